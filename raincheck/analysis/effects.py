@@ -101,13 +101,16 @@ def bootstrap_mean_uplift(places: DataFrame, resamples: int = 1000, seed: int =
     """
     known = places.where("uplift IS NOT NULL").select("location_id", "uplift")
     numbered = checkpointed(with_rank(known, ["location_id"], "number").drop("location_id"))
-    n_places, mean = numbered.agg(F.count("*"), F.avg("uplift")).first()
+    n_places, mean, lowest, highest = numbered.selectExpr("count(*)", "avg(uplift)", "min(uplift)", "max(uplift)").first()
     draws = (
         numbered.repartition(places.sparkSession.sparkContext.defaultParallelism, "number")
         .selectExpr("number AS slot", f"explode(sequence(1, {resamples})) AS resample")
         .selectExpr("resample", f"pmod(xxhash64({seed}, resample, slot), {max(n_places, 1)}) + 1 AS number")
     )
-    means = draws.join(numbered, "number").groupBy("resample").agg(F.avg("uplift").alias("mean"))
+    # Decimal sums do not depend on the order of their terms. Rounding must not push a mean past the values.
+    exact_mean = F.expr("double(sum(cast(uplift AS decimal(38, 15)))) / count(*)")
+    resampled = F.least(F.greatest(exact_mean, F.lit(lowest)), F.lit(highest))
+    means = draws.join(numbered, "number").groupBy("resample").agg(resampled.alias("mean"))
     return means.select(
         F.lit(n_places).cast("bigint").alias("n_places"),
         F.lit(mean).cast("double").alias("mean_uplift"),

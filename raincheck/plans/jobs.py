@@ -38,9 +38,11 @@ def import_events(warehouse: Warehouse, archive: str, files_per_commit: int = FI
     while batch := list(islice(sources, files_per_commit)):
         last_id = highest_id(warehouse.loaded_files.read(), "last_id")
         parsed = events.parse_lines(with_new_ids(event_files.read_lines(spark, archive, batch), last_id))
-        faults = warehouse.held_files.append(events.faults_per_file(parsed))
+        held = warehouse.held_files.append(events.faults_per_file(parsed)).select("path")
+        if held.distinct().count() == len(batch):
+            continue
         # The broadcast has at most one row per reason and file of this commit.
-        sound = parsed.join(F.broadcast(faults.select("path")), "path", "left_anti")
+        sound = parsed.join(F.broadcast(held), "path", "left_anti")
         appended.append(warehouse.events.append(events.with_day(sound.select("id", *events.EVENT_FIELDS, "path"))))
         _record_loaded_files(warehouse)
     return union_all(appended).drop("day")

@@ -20,11 +20,12 @@ class Refresh:
     """One run of the jobs. Starting it again with the same ``run_id`` goes on where it stopped.
 
     The input's events, users and weather only seed an empty warehouse; from then on the stored tables count.
+    Event files come from the ``archive`` folder, or without one from the input's table of event lines.
     """
 
     inputs: Dataset
-    archive: str
     warehouse: Warehouse
+    archive: str | None = None
     run_id: str = field(default_factory=lambda: uuid4().hex)
     profile_days: DayRange = jobs.PROFILE_DAYS
     weather_days: DayRange = jobs.WEATHER_DAYS
@@ -52,7 +53,7 @@ class Refresh:
 
     def _import_events(self) -> None:
         self._seed_events()
-        jobs.import_events(self.warehouse, self.archive)
+        jobs.import_events(self.warehouse, self.archive or self.inputs.unpack_archive())
 
     def _refresh_profiles(self) -> None:
         self._seed_events()

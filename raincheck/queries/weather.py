@@ -62,8 +62,7 @@ def precipitation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Run all jobs in order, from waiting files and landed responses on; return the precipitation report."""
-    data = Dataset(spark, folder)
-    refresh = Refresh(data, data.unpack_archive(), Warehouse.at(spark, warehouse))
+    refresh = Refresh(Dataset(spark, folder), Warehouse.at(spark, warehouse))
     refresh.run()
     return refresh.report()
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck import schemas
-from raincheck.sources.folders import literal_path
+from raincheck.sources.folders import Folder, literal_path
 
 # File streams watch nested folders, work off a backlog in bounded batches, and never skip a file for its age.
 FILE_STREAM = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
@@ -20,13 +20,16 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """One of ``schemas.INPUT_TABLES``, read with its declared schema."""
-        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(literal_path(self._path(name)))
 
     def table_for_parsing(self, name: str) -> DataFrame:
         """A table of text that is costly to parse, dealt out to all cores if it has fewer files than that."""
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+        return rows.repartition(cores) if Folder(self.spark, self._path(name)).count_files() < cores else rows
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
 
 def stream_table(spark: SparkSession, name: str, folder: str) -> DataFrame:

@@ -110,11 +110,14 @@ class Table:
         return [commit for commit in commits if commit.number >= start]
 
     def _load(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(f"{self.schema}, commit string")
-        if not commits:
-            return reader.load([]).limit(0)
-        folders = [literal_path(f"{self.path}/{commit.folder}") for commit in commits]
-        return reader.option("basePath", self.path).load(folders)
+        reader = self.spark.read.schema(f"{self.schema}, commit string")
+        folders = [f"{self.path}/{commit.folder}" for commit in commits]
+        if self.file_format == "text":
+            # The text reader rejects partition columns for which it finds no folders.
+            folders = [folder for folder in folders if Folder(self.spark, folder).find("[^_]*")]
+        if not folders:
+            return reader.parquet().limit(0)
+        return reader.load([literal_path(folder) for folder in folders], self.file_format, basePath=self.path)
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         tag = tag or uuid4().hex

@@ -7,6 +7,8 @@ import pytest
 
 from raincheck.plans.warehouse import Warehouse
 from raincheck.session import build_session
+from tests.builders import write_inputs
+from tests.odd_inputs import odd_tables
 from tests.support import AT_SCALE, settings
 
 
@@ -44,3 +46,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def at_scale(spark):
     with settings(spark, AT_SCALE):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from raincheck import queries, schemas
+from raincheck.sources.tables import Table
 
 # Makes small data take the paths of large data: no automatic broadcasts, many slices, and nearly every key hot.
 # The time zone has a daylight saving gap within the sample data, and must not change any result.
@@ -103,3 +104,26 @@ def final_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop_after_each_write(monkeypatch, only: str | None = None) -> set:
+    """Crash right after each commit to any table, or to the one named. Returns the set of commits crashed after.
+
+    Untagged commits to one table count as one, unless that table is the one named.
+    """
+    write, stops = Table._write, set()
+
+    def write_and_stop(table, rows, kind, tag):
+        written = write(table, rows, kind, tag)
+        commit = (table.path, len(table.tags()) if only else tag)
+        if commit not in stops and table.path.endswith(f"/{only}" if only else ""):
+            stops.add(commit)
+            raise Stopped
+        return written
+
+    monkeypatch.setattr(Table, "_write", write_and_stop)
+    return stops
