@@ -26,7 +26,10 @@ def hour_gaps(events: DataFrame) -> DataFrame:
     """
     hours = events.where("createdat IS NOT NULL").groupBy(epoch_hour("createdat").alias("hour")).count()
     around = hours.selectExpr("count", "posexplode(sequence(hour - 1, hour + 1)) AS (side, hour)")
-    sides = (F.expr(f"max(count) FILTER (WHERE side = {i}) AS {name}") for i, name in enumerate(["after", "n_events", "before"]))
+    sides = (
+        F.expr(f"max(count) FILTER (WHERE side = {i}) AS {name}")
+        for i, name in enumerate(["after", "n_events", "before"])
+    )
     edges = around.groupBy("hour").agg(*sides).where("n_events IS NOT NULL AND (before IS NULL OR after IS NULL)")
     following = F.lead(F.struct("hour", "n_events")).over(Window.orderBy("hour"))
     return (

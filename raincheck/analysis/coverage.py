@@ -63,7 +63,11 @@ def costliest_unmatched_places(events: DataFrame, users: DataFrame, flagged: Dat
         .agg(F.sum("n_events").alias("n_events"), F.sum("n_users").alias("n_users"), F.count("*").alias("n_spellings"))
     )
     order = [F.desc("n_events"), *map(F.asc_nulls_last, place)]
-    return totals.orderBy(*order).limit(top).select(F.row_number().over(Window.orderBy(*order)).alias("place_rank"), "*")
+    return (
+        totals.orderBy(*order)
+        .limit(top)
+        .select(F.row_number().over(Window.orderBy(*order)).alias("place_rank"), "*")
+    )
 
 
 def calendar_gaps(weather: DataFrame) -> DataFrame:

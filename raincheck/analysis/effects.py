@@ -4,7 +4,7 @@ That table has one row per place, day and datatype. A window over one place is t
 however busy the place is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from raincheck.functions.dates import weekday
@@ -13,10 +13,13 @@ from raincheck.functions.places import country_code
 from raincheck.operators.readings import RAIN, STORED_DATATYPES
 from raincheck.operators.weather import by_date
 from raincheck.primitives.ordering import with_rank
+from raincheck.primitives.rows import never_broadcast
 from raincheck.sources.scratch import checkpointed
 
+_BROADCAST_PLACES = 500_000
 
-def _calendar_days(first: int, last: int):
+
+def _calendar_days(first: int, last: int) -> WindowSpec:
     """The rows of the same place from ``first`` to ``last`` days after a row. Missing days are not bridged."""
     return Window.partitionBy("location_id").orderBy(F.unix_date("day")).rangeBetween(first, last)
 
@@ -75,7 +78,9 @@ def wet_against_dry(weather: DataFrame, min_days: int = 5) -> DataFrame:
     moments = []
     for side, count in sides.items():
         variance = F.when(varies(count), F.var_samp(count)).otherwise(0)
-        moments += [F.count(count).alias(f"{side}_days"), F.avg(count).alias(f"{side}_mean"), variance.alias(f"{side}_var")]
+        moments += [
+            F.count(count).alias(f"{side}_days"), F.avg(count).alias(f"{side}_mean"), variance.alias(f"{side}_var")
+        ]
     return (
         by_date(weather, RAIN)
         .groupBy("location_id")
@@ -101,16 +106,18 @@ def bootstrap_mean_uplift(places: DataFrame, resamples: int = 1000, seed: int =
     """
     known = places.where("uplift IS NOT NULL").select("location_id", "uplift")
     numbered = checkpointed(with_rank(known, ["location_id"], "number").drop("location_id"))
-    n_places, mean, lowest, highest = numbered.selectExpr("count(*)", "avg(uplift)", "min(uplift)", "max(uplift)").first()
+    summary = numbered.selectExpr("count(*)", "avg(uplift)", "min(uplift)", "max(uplift)")
+    n_places, mean, lowest, highest = summary.first()
     draws = (
         numbered.repartition(places.sparkSession.sparkContext.defaultParallelism, "number")
         .selectExpr("number AS slot", f"explode(sequence(1, {resamples})) AS resample")
         .selectExpr("resample", f"pmod(xxhash64({seed}, resample, slot), {max(n_places, 1)}) + 1 AS number")
     )
-    # Decimal sums do not depend on the order of their terms. Rounding must not push a mean past the values.
-    exact_mean = F.expr("double(sum(cast(uplift AS decimal(38, 15)))) / count(*)")
-    resampled = F.least(F.greatest(exact_mean, F.lit(lowest)), F.lit(highest))
-    means = draws.join(numbered, "number").groupBy("resample").agg(resampled.alias("mean"))
+    drawn = draws.join(F.broadcast(numbered) if n_places <= _BROADCAST_PLACES else never_broadcast(numbered), "number")
+    # Sums of whole units do not depend on the order of their terms. Rounding must not push a mean past the values.
+    unit = max(abs(lowest or 0), abs(highest or 0), 1) * max(n_places, 1) / 2**62
+    resampled = F.sum((F.col("uplift") / unit).cast("bigint")) * unit / F.count("*")
+    means = drawn.groupBy("resample").agg(F.least(F.greatest(resampled, F.lit(lowest)), F.lit(highest)).alias("mean"))
     return means.select(
         F.lit(n_places).cast("bigint").alias("n_places"),
         F.lit(mean).cast("double").alias("mean_uplift"),
@@ -145,7 +152,9 @@ def weekday_profile(weather: DataFrame) -> DataFrame:
         .where("count > 0")
         .selectExpr("*", "count / avg(count) OVER (PARTITION BY location_id) AS relative")
         .groupBy(country_code("location_id").alias("country_code"), weekday("day").alias("weekday"), sky.alias("sky"))
-        .agg(F.count("*").alias("n_days"), F.sum("count").alias("total_count"), F.avg("relative").alias("mean_relative"))
+        .agg(
+            F.count("*").alias("n_days"), F.sum("count").alias("total_count"), F.avg("relative").alias("mean_relative")
+        )
     )
 
 
@@ -186,6 +195,8 @@ def anomalies(weather: DataFrame, history_days: int = 28, factor: int = 3, min_b
         by_date(weather, RAIN)
         .withColumn("history", history)
         .withColumns({"baseline": median_of_sorted("history"), "n_history": F.size("history")})
-        .selectExpr("location_id", "day", "count", "baseline", "n_history", f"{direction} AS direction", "value AS prcp")
+        .selectExpr(
+            "location_id", "day", "count", "baseline", "n_history", f"{direction} AS direction", "value AS prcp"
+        )
         .where(f"2 * n_history >= {history_days} AND baseline >= {min_baseline} AND direction IS NOT NULL")
     )

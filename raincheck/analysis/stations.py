@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from raincheck.operators.readings import PAGE_SIZE, PLACE_DAY, RESPONSE_ORDER, SERIES, STORED_DATATYPES, TEMPERATURES
 from raincheck.primitives.ordering import aggregate_with_median
 from raincheck.primitives.skew import spread_join
-from raincheck.sources.scratch import checkpointed
+from raincheck.sources.scratch import staged
 
 
 def first_page_loss(readings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -28,7 +28,7 @@ def first_page_loss(readings: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
 def daily_summary(usable: DataFrame) -> DataFrame:
     """The first reading beside the range, mean and median of all stations, per place, day and datatype."""
     return aggregate_with_median(
-        checkpointed(usable.drop("station")),
+        staged(usable.drop("station")),
         SERIES,
         "value",
         "median_value",
@@ -42,7 +42,7 @@ def daily_summary(usable: DataFrame) -> DataFrame:
 
 def temperature_outliers(usable: DataFrame, degrees: float = 15, min_stations: int = 5) -> DataFrame:
     """The temperatures more than ``degrees`` from the median of their place and day, where enough stations report."""
-    temperatures = checkpointed(usable.where(F.col("datatype").isin(*TEMPERATURES)))
+    temperatures = staged(usable.where(F.col("datatype").isin(*TEMPERATURES)))
     groups = aggregate_with_median(
         temperatures,
         SERIES,

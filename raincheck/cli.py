@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--weather-days", **_DAYS, default=WEATHER_DAYS, help="which days get their weather")
     refresh.add_argument("--include-unknown", action="store_true", help="also add authors without a stored profile")
     refresh.add_argument("--translate-codes", action="store_true", help="match countries through country_codes")
+    refresh.add_argument("--all-spellings", action="store_true", help="count every profile text that matches a place")
     refresh.add_argument("--all-pages", action="store_true", help="look for readings beyond an answer's first page")
     return parser
 
@@ -74,6 +75,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
         weather_days=DayRange(*arguments.weather_days),
         include_unknown=arguments.include_unknown,
         translate_codes=arguments.translate_codes,
+        all_spellings=arguments.all_spellings,
         all_pages=arguments.all_pages,
     )
     print(f"run {refresh.run_id}", flush=True)

@@ -23,7 +23,7 @@ def parse_document(text: str, schema: str) -> Column:
 
     def only_value(found: Column) -> Column:
         well_formed = found["damaged"].isNull() | F.try_parse_json(envelope).isNotNull()
-        return F.when(found["closed"] & (F.size(found["values"]) == 1) & well_formed, found["values"][0])
+        return F.when(found["closed"].isNotNull() & (F.size(found["values"]) == 1) & well_formed, found["values"][0])
 
     return F.transform(F.array(parsed), only_value)[0]
 

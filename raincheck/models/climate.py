@@ -57,4 +57,6 @@ def _standardised(features: DataFrame) -> DataFrame:
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
     """Each cluster's size and its centre in the features' own units."""
-    return clustered.groupBy("cluster").agg(F.count("*").alias("n_places"), *(F.avg(name).alias(name) for name in FEATURES))
+    return clustered.groupBy("cluster").agg(
+        F.count("*").alias("n_places"), *(F.avg(name).alias(name) for name in FEATURES)
+    )

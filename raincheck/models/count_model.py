@@ -33,7 +33,6 @@ class _Slope(NamedTuple):
     likelihood: float
     gradient: np.ndarray
     information: np.ndarray
-    n_samples: int
 
 
 def fit_count_model(weather: DataFrame) -> CountModel:
@@ -43,15 +42,15 @@ def fit_count_model(weather: DataFrame) -> CountModel:
     solution = _climb(samples, start) if _is_invertible(start.information) else None
     betas = ["double(NULL)"] * len(TERMS) if solution is None else _literals(solution)
 
-    terms = samples.sparkSession.range(1).selectExpr(
-        f"stack({len(TERMS)}, {', '.join(f'{term!r}, {beta}' for term, beta in zip(TERMS, betas))}) AS (term, coefficient)"
-    )
+    pairs = ", ".join(f"'{term}', {beta}" for term, beta in zip(TERMS, betas))
+    size = samples.selectExpr("count(*) AS n_samples")
+    terms = size.selectExpr(f"stack({len(TERMS)}, {pairs}) AS (term, coefficient)", "n_samples")
     at_origin = _linear(betas, [f"min(origin.{term})" for term in TERMS])
     constant = f"ln(sum(count) / sum(exp({_linear(betas, TERMS)}))) - {at_origin} AS coefficient"
     places = samples.groupBy("location_id").agg(F.lit("place").alias("term"), F.expr(constant))
     return CountModel(
-        terms.selectExpr("term", "exp(coefficient) AS rate_ratio", f"{start.n_samples}L AS n_samples"),
-        terms.unionByName(places, allowMissingColumns=True),
+        terms.selectExpr("term", "exp(coefficient) AS rate_ratio", "n_samples"),
+        terms.drop("n_samples").unionByName(places, allowMissingColumns=True),
     )
 
 
@@ -80,7 +79,6 @@ def _slope_at(samples: DataFrame, betas: np.ndarray) -> _Slope:
     """The log-likelihood up to a constant, its gradient and the information matrix."""
     pairs = list(product(TERMS, repeat=2))
     sums = [
-        "count(*) AS n",
         "sum(count) AS total",
         "sum(count * score) AS fit",
         "sum(weight) AS mass",
@@ -88,15 +86,16 @@ def _slope_at(samples: DataFrame, betas: np.ndarray) -> _Slope:
         *(f"sum(weight * {term}) / sum(weight) AS mean_{term}" for term in TERMS),
         *(f"sum(weight * {a} * {b}) / sum(weight) AS mean_{a}_{b}" for a, b in pairs),
     ]
-    scored = samples.selectExpr("*", f"{_linear(_literals(betas), TERMS)} AS score").selectExpr("*", "exp(score) AS weight")
+    scored = samples.selectExpr("*", f"{_linear(_literals(betas), TERMS)} AS score").selectExpr(
+        "*", "exp(score) AS weight"
+    )
     overall = scored.groupBy("location_id").agg(*map(F.expr, sums)).selectExpr(
-        "sum(n)",
         "sum(fit - total * ln(mass))",
         *(f"sum(seen_{term} - total * mean_{term})" for term in TERMS),
         *(f"sum(total * (mean_{a}_{b} - mean_{a} * mean_{b}))" for a, b in pairs),
     )
-    n_samples, likelihood, *rest = (value or 0 for value in overall.first())
-    return _Slope(likelihood, np.array(rest[: len(TERMS)]), np.reshape(rest[len(TERMS) :], (len(TERMS), -1)), n_samples)
+    likelihood, *rest = (value or 0 for value in overall.first())
+    return _Slope(likelihood, np.array(rest[: len(TERMS)]), np.reshape(rest[len(TERMS) :], (len(TERMS), -1)))
 
 
 def _is_invertible(information: np.ndarray) -> bool:

@@ -75,15 +75,21 @@ def _with_explained(places: DataFrame, days: np.ndarray, effects: np.ndarray) ->
 
     means = places.select("days", *(place_mean(name).alias(f"mean_{name}") for name in _SERIES))
     rows = means.selectExpr("*", "posexplode(days) AS (pos, row)")
-    explained = ((lookups[name](F.col("row.day")) - F.col(f"mean_{name}")).alias(f"explained_{name}") for name in _SERIES)
+    explained = (
+        (lookups[name](F.col("row.day")) - F.col(f"mean_{name}")).alias(f"explained_{name}") for name in _SERIES
+    )
     return rows.select("pos", "row.*", *explained)
 
 
 def _residuals(places: DataFrame, days: np.ndarray, effects: np.ndarray) -> DataFrame:
-    return _with_explained(places, days, effects).selectExpr("pos", *(f"{name} - explained_{name} AS {name}" for name in _SERIES))
+    return _with_explained(places, days, effects).selectExpr(
+        "pos", *(f"{name} - explained_{name} AS {name}" for name in _SERIES)
+    )
 
 
-def _day_effects(places: DataFrame, days: np.ndarray, n_rows: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
+def _day_effects(
+    places: DataFrame, days: np.ndarray, n_rows: np.ndarray, sums: np.ndarray, squares: np.ndarray
+) -> np.ndarray:
     """Solve the normal equations of the day effects for both series at once, scaled by each day's rows."""
     effects, remaining = np.zeros_like(sums), sums.copy()
     direction = remaining / n_rows
@@ -92,7 +98,11 @@ def _day_effects(places: DataFrame, days: np.ndarray, n_rows: np.ndarray, sums:
         unsolved = error > _SOLVED_BELOW * squares
         if not unsolved.any():
             return effects
-        per_day = _with_explained(places, days, direction).groupBy("day").sum(*(f"explained_{name}" for name in _SERIES))
+        per_day = (
+            _with_explained(places, days, direction)
+            .groupBy("day")
+            .sum(*(f"explained_{name}" for name in _SERIES))
+        )
         change = np.array(sorted(per_day.collect()))[:, 1:]
         step = np.divide(error, (direction * change).sum(axis=0), out=np.zeros(2), where=unsolved)
         effects += step * direction

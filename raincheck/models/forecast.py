@@ -27,7 +27,9 @@ def split_history(weather: DataFrame, horizon: int = HORIZON_DAYS) -> tuple[Data
 
 def _with_conditions(rows: DataFrame) -> DataFrame:
     band = F.coalesce(rain_band("value").cast("string"), F.lit("unknown"))
-    return rows.withColumns({"weekday": F.concat(F.lit("weekday "), weekday("day")), "rain": F.concat(F.lit("rain "), band)})
+    return rows.withColumns(
+        {"weekday": F.concat(F.lit("weekday "), weekday("day")), "rain": F.concat(F.lit("rain "), band)}
+    )
 
 
 def _with_factor(rows: DataFrame, factors: DataFrame) -> DataFrame:

@@ -32,7 +32,10 @@ def fit_per_place(weather: DataFrame, min_days: int = 20) -> DataFrame:
         (varies("rain") & varies("temp") & varies("weekend")).alias("all_vary"),
         F.collect_list(F.struct(*variables)).alias("days"),
         *(F.expr(f"avg({name}) AS mean_{name}") for name in variables),
-        *(F.expr(f"covar_pop({a}, {b}) AS {_covariance(a, b)}") for a, b in combinations_with_replacement(variables, 2)),
+        *(
+            F.expr(f"covar_pop({a}, {b}) AS {_covariance(a, b)}")
+            for a, b in combinations_with_replacement(variables, 2)
+        ),
     )
     determinant = _determinant(list(TERMS))
     variances = " * ".join(_covariance(term, term) for term in TERMS)

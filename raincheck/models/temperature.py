@@ -61,7 +61,8 @@ def _with_season(rows: DataFrame) -> DataFrame:
     """Add the mean of the known days nearby, or a line across a longer gap, and each day's departure from it."""
     place = Window.partitionBy("location_id")
     nearby = place.orderBy(F.unix_date("day")).rangeBetween(-SEASON_REACH_DAYS, SEASON_REACH_DAYS)
-    across_gap = "before.value + (after.value - before.value) * datediff(day, before.day) / datediff(after.day, before.day)"
+    progress = "datediff(day, before.day) / datediff(after.day, before.day)"
+    across_gap = f"before.value + (after.value - before.value) * {progress}"
     return (
         rows.selectExpr("*", f"if(abs(known) <= {_PLAUSIBLE_DEGREES}, known, NULL) AS trusted")
         .withColumns(
@@ -79,7 +80,10 @@ def _with_season(rows: DataFrame) -> DataFrame:
 
 def _with_lingering(rows: DataFrame) -> DataFrame:
     """Add the best linear guess between two known days for a departure that fades by a fixed share each day."""
-    weights = (f"coalesce(pow({PERSISTENCE_PER_DAY}, abs(datediff(day, {side}.day))), 0) AS {side}_weight" for side in ("before", "after"))
+    weights = (
+        f"coalesce(pow({PERSISTENCE_PER_DAY}, abs(datediff(day, {side}.day))), 0) AS {side}_weight"
+        for side in ("before", "after")
+    )
     lingering = """(before_weight * (1 - pow(after_weight, 2)) * coalesce(before.value, 0)
                     + after_weight * (1 - pow(before_weight, 2)) * coalesce(after.value, 0))
                    / (1 - pow(before_weight * after_weight, 2)) AS lingering"""

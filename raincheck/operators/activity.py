@@ -49,10 +49,14 @@ def daily_activity(events: DataFrame, users: DataFrame, places: DataFrame, days:
 
 
 def daily_place_totals(events: DataFrame, users: DataFrame, places: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Events, authors and texts per day and place, for mappings that give a place several spellings."""
+    """Like ``daily_activity`` for mappings that give a place several spellings: one row per day and place."""
     counted = at_places(events_per_text(in_range(events, days), users, "day"), places)
     return counted.groupBy("day", "location_id").agg(
-        F.sum("n_events").alias("count"), F.sum("n_users").alias("n_users"), F.count("*").alias("n_spellings")
+        F.min("location_name").alias("location_name"),
+        F.min("country_nid").alias("country_nid"),
+        F.sum("n_events").alias("count"),
+        F.sum("n_users").alias("n_users"),
+        F.count("*").alias("n_spellings"),
     )
 
 
@@ -62,7 +66,9 @@ def residents(users: DataFrame, by_text: DataFrame, text: str = "profile_locatio
     return spread_join(located, by_text, [text], spread_by=["userid"])
 
 
-def with_author(events: DataFrame, by_author: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+def with_author(
+    events: DataFrame, by_author: DataFrame, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join single events to a table keyed by ``userid``, spreading the busiest accounts over many tasks."""
     return spread_join(events, by_author, ["userid"], how, spread_by=["id"], like=like)
 

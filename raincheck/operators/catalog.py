@@ -60,14 +60,20 @@ def one_row_per_place(catalog: DataFrame, *keys: str) -> DataFrame:
     return (
         catalog.where("id IS NOT NULL")
         .groupBy(*keys)
-        .agg(F.expr("min(name) AS name"), F.expr("date(min(mindate)) AS mindate"), F.expr("date(max(maxdate)) AS maxdate"))
+        .agg(
+            F.expr("min(name) AS name"),
+            F.expr("date(min(mindate)) AS mindate"),
+            F.expr("date(max(maxdate)) AS maxdate"),
+        )
     )
 
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The places that a new catalog adds, removes, renames or gives another period."""
     before, after = (
-        one_row_per_place(side, "category", "id").selectExpr("category", "id", f"struct(name, mindate, maxdate) AS {name}")
+        one_row_per_place(side, "category", "id").selectExpr(
+            "category", "id", f"struct(name, mindate, maxdate) AS {name}"
+        )
         for side, name in ((old, "old"), (new, "new"))
     )
     change = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'

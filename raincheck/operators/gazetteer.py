@@ -26,7 +26,8 @@ def build_gazetteer(geocodes: DataFrame) -> DataFrame:
     """
     own_name = "coalesce(components[0].long_name, shortname)"
     qualified = f"array({own_name} || ' ' || wider.long_name, {own_name} || ' ' || wider.short_name)"
-    wordings = f"array(location, {own_name}) || flatten(transform(slice(components, 2, n_components), wider -> {qualified}))"
+    with_wider = f"flatten(transform(slice(components, 2, n_components), wider -> {qualified}))"
+    wordings = f"array(location, {own_name}) || {with_wider}"
     phrases = (
         geocodes.where("n_components > 0")
         .selectExpr("location", *PLACE_COLUMNS, f"posexplode({wordings}) AS (i, wording)")
@@ -47,9 +48,13 @@ def resolve_texts(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
         unknown.where(F.length("phrase") >= SHORTEST_MISTYPED_TEXT).selectExpr("phrase AS text"),
         gazetteer.selectExpr("phrase AS text", "donor AS label"),
     )
-    guesses = typos.selectExpr("text AS phrase", "label AS by_typo").join(_mentions(unknown, gazetteer), "phrase", "full")
+    guesses = typos.selectExpr("text AS phrase", "label AS by_typo").join(
+        _mentions(unknown, gazetteer), "phrase", "full"
+    )
     answers = gazetteer.selectExpr("phrase", "'wording' AS method", "donor").unionByName(
-        guesses.selectExpr("phrase", "if(by_typo IS NULL, 'mention', 'typo') AS method", "coalesce(by_typo, donor) AS donor")
+        guesses.selectExpr(
+            "phrase", "if(by_typo IS NULL, 'mention', 'typo') AS method", "coalesce(by_typo, donor) AS donor"
+        )
     )
     resolved = spread_join(worded, answers, ["phrase"], "left", spread_by=["location"])
     return resolved.selectExpr(*texts.columns, "coalesce(method, 'none') AS method", "donor")

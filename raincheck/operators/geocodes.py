@@ -59,7 +59,9 @@ def answer_histogram(locations: DataFrame) -> DataFrame:
     canonical = with_computed(locations, "canonical", canonical_json("data"))
     groups = checkpointed(
         canonical.groupBy(F.isnull("canonical"), F.sha2(F.coalesce("canonical", "data"), 256))
-        .agg(F.expr("min(location) AS first_location"), F.expr("min_by(data, location) AS data"), F.expr("count(*) AS c"))
+        .agg(
+            F.expr("min(location) AS first_location"), F.expr("min_by(data, location) AS data"), F.expr("count(*) AS c")
+        )
         .select("first_location", "data", "c")
     )
     ranks = with_rank(groups.groupBy("c").count(), [F.desc("c")], "frequency_rank", weight="count")

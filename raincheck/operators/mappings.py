@@ -92,13 +92,21 @@ def with_match_flags(geocodes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``country_matched``, ``city_matched`` and ``matched``: whether a text matches any place at all."""
     known = catalog_keys(catalog).groupBy("shortname").agg(F.collect_set("kind").alias("kinds"))
     joined = spread_join(geocodes, known, ["shortname"], "left", spread_by=["location"])
-    flags = (f"({kind}_like AND array_contains(kinds, '{kind}')) IS TRUE AS {kind}_matched" for kind in ("country", "city"))
+    flags = (
+        f"({kind}_like AND array_contains(kinds, '{kind}')) IS TRUE AS {kind}_matched" for kind in ("country", "city")
+    )
     return joined.selectExpr(*geocodes.columns, *flags).selectExpr("*", "country_matched OR city_matched AS matched")
 
 
 def match_status(geocodes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each text with its match flags, and ``country_kept`` and ``city_kept``: whether it is a place's spelling."""
-    geocodes = checkpointed(geocodes.select("location", "n_results", "shortname", "components", "country_like", "city_like"))
+    geocodes = checkpointed(
+        geocodes.select("location", "n_results", "shortname", "components", "country_like", "city_like")
+    )
     kept = place_mapping(geocodes, catalog).groupBy(F.col("profile_location").alias("location"))
     kept = kept.agg(F.expr("max(kind = 'country') AS country_kept"), F.expr("max(kind = 'city') AS city_kept"))
-    return with_match_flags(geocodes, catalog).join(kept, "location", "left").fillna(False, ["country_kept", "city_kept"])
+    return (
+        with_match_flags(geocodes, catalog)
+        .join(kept, "location", "left")
+        .fillna(False, ["country_kept", "city_kept"])
+    )

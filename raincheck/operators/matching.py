@@ -45,7 +45,9 @@ def resolve_homonyms(geocodes: DataFrame, catalog: DataFrame, crosswalk: DataFra
     instead of all its namesakes.
     """
     cities = with_match_key(catalog).where((F.col("category") == CITIES) & F.col("id").isNotNull())
-    cities = checkpointed(cities.select("id", "name", F.col("match_key").alias("shortname"), country_code("id").alias("fips")))
+    cities = checkpointed(
+        cities.select("id", "name", F.col("match_key").alias("shortname"), country_code("id").alias("fips"))
+    )
     namesakes = cities.groupBy("shortname").agg(F.count_distinct("id").cast("int").alias("n_candidates"))
     in_country = cities.groupBy("shortname", "fips").agg(F.min("id").alias("by_country"))
     in_state = _with_states(cities).groupBy("shortname", "fips", "state").agg(F.min("id").alias("by_state"))
@@ -94,7 +96,9 @@ def nearest_cities(geocodes: DataFrame, resolved: DataFrame, radius_km: float =
 
 def best_places(geocodes: DataFrame, catalog: DataFrame, crosswalk: DataFrame, users: DataFrame) -> DataFrame:
     """One place per text: by name, else by radius, else its state's most named city, else its country."""
-    named = checkpointed(resolve_homonyms(geocodes, catalog, crosswalk).where("n_id IS NOT NULL").select("location", "n_id"))
+    named = checkpointed(
+        resolve_homonyms(geocodes, catalog, crosswalk).where("n_id IS NOT NULL").select("location", "n_id")
+    )
     nearby = nearest_cities(geocodes, named).selectExpr("location", "n_id AS by_radius")
     texts = geocodes.select("location", "country", "state")
     votes = texts.join(named, "location").groupBy("country", "state", "n_id").count()

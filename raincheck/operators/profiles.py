@@ -25,7 +25,8 @@ def lookup_reason() -> Column:
     """Why an event's author needs a lookup, over the columns of ``activity.authors``; null if they do not."""
     return F.expr(
         f"""CASE WHEN user_id IS NULL THEN 'unknown' WHEN location IS NOT NULL THEN NULL
-                 WHEN statuscode IS NULL THEN 'no_status' WHEN statuscode NOT IN ({NO_LOCATION}, {GONE}) THEN 'retry' END"""
+                 WHEN statuscode IS NULL THEN 'no_status'
+                 WHEN statuscode NOT IN ({NO_LOCATION}, {GONE}) THEN 'retry' END"""
     )
 
 
@@ -97,7 +98,8 @@ def read_responses(responses: DataFrame) -> DataFrame:
                  ELSE {NO_LOCATION} END AS code""",
         f"""CASE WHEN http_status = {GONE} THEN NULL
                  WHEN (http_status BETWEEN 200 AND 299) IS NOT TRUE THEN 'status'
-                 WHEN profile.id IS NULL OR (length(profile.login) BETWEEN 1 AND {longest_login}) IS NOT TRUE THEN 'body'
+                 WHEN profile.id IS NULL OR (length(profile.login) BETWEEN 1 AND {longest_login}) IS NOT TRUE
+                 THEN 'body'
             END AS reject_reason""",
     ).distinct()
 
@@ -106,7 +108,9 @@ def assign_ids(responses: DataFrame, asked_id: Column) -> DataFrame:
     """Turn read responses into results. A found profile has its own id; any other goes to the id asked about."""
     identified = responses.withColumn("id", F.when(F.col("code") == FOUND, F.col("profile_id")).otherwise(asked_id))
     judged = identified.withColumn("reject_reason", F.expr("coalesce(reject_reason, if(id IS NULL, 'userid', NULL))"))
-    accepted_only = (f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in ("id", "login", "location", "code"))
+    accepted_only = (
+        f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in ("id", "login", "location", "code")
+    )
     return judged.selectExpr("seq", *accepted_only, "reject_reason", "username", "fetched")
 
 
@@ -122,7 +126,9 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 def candidate_results(wanted: DataFrame, responses: DataFrame) -> DataFrame:
     """Each candidate's first usable result, and all its unusable ones as rejected results."""
     asked = wanted.selectExpr("username", "userid AS asked", "stored_login")
-    answered = checkpointed(spread_join(read_responses(responses), asked, ["username"], spread_by=["seq"], like=responses))
+    answered = checkpointed(
+        spread_join(read_responses(responses), asked, ["username"], spread_by=["seq"], like=responses)
+    )
     first_usable = first_per_group(answered.where("reject_reason IS NULL"), ["username"], ["seq"])
     stored_id = F.when(F.col("stored_login").isNotNull(), F.col("asked").try_cast("bigint"))
     considered = first_usable.unionByName(answered.where("reject_reason IS NOT NULL"))
@@ -176,7 +182,9 @@ def apply_results(
             "statuscode": F.when(has_status, F.col("code")),
         }
     )
-    conflicts = decided.where(refused).selectExpr("seq", "'login_taken' AS reason", "id", "new_login AS name", "n_results")
+    conflicts = decided.where(refused).selectExpr(
+        "seq", "'login_taken' AS reason", "id", "new_login AS name", "n_results"
+    )
     unusable = results.where("reject_reason IS NOT NULL").selectExpr(
         "seq", "reject_reason AS reason", "id", "username AS name", "1L AS n_results"
     )
@@ -192,7 +200,9 @@ def location_history(sightings: DataFrame) -> DataFrame:
     """One row per id and stretch of lookups that agree on the location, valid until the next stretch begins."""
     numbered = with_run_number(sightings, "id", ["fetched", "seq"], "location", "version")
     # A lookup counts for its own version and bounds the one before, which saves a second pass for valid_to.
-    roles = numbered.selectExpr("id", "location", "fetched", "posexplode(array(version, version - 1)) AS (ends, version)")
+    roles = numbered.selectExpr(
+        "id", "location", "fetched", "posexplode(array(version, version - 1)) AS (ends, version)"
+    )
     return (
         roles.where("version > 0")
         .groupBy("id", F.col("version").cast("int").alias("version"))

@@ -9,7 +9,7 @@ from raincheck import schemas
 from raincheck.functions.dates import iso_timestamp
 from raincheck.functions.numbers import LARGEST_STORED_VALUE
 from raincheck.operators.pages import decode_pages, first_landings
-from raincheck.primitives.rows import first_per_group
+from raincheck.primitives.rows import first_per_group, never_broadcast
 from raincheck.primitives.skew import spread_join
 
 # The weather service's datatypes for precipitation and for mean, highest and lowest temperature.
@@ -38,12 +38,16 @@ def decode_weather_pages(pages: DataFrame) -> DataFrame:
 
 def flatten_readings(decoded: DataFrame) -> DataFrame:
     """One row per result of each page's first readable landing, with its position ``pos`` in the response."""
-    results = first_landings(decoded, PLACE_DAY).selectExpr(*PLACE_DAY, "page_offset", "posexplode(results) AS (i, result)")
+    results = first_landings(decoded, PLACE_DAY).selectExpr(
+        *PLACE_DAY, "page_offset", "day || 'T00:00:00' AS midnight", "posexplode(results) AS (i, result)"
+    )
+    # Nearly all results carry the page's own midnight, which a comparison finds far faster than parsing does.
+    own_day = F.when(F.col("result.date") == F.col("midnight"), F.col("day").cast("timestamp_ntz"))
     return results.select(
         *PLACE_DAY,
         "page_offset",
         F.expr("page_offset + i AS pos"),
-        iso_timestamp("result.date").alias("reading_date"),
+        own_day.otherwise(iso_timestamp("result.date")).alias("reading_date"),
         "result.datatype",
         "result.station",
         "result.value",
@@ -63,8 +67,8 @@ def usable_readings(readings: DataFrame) -> DataFrame:
 def mark_usable(readings: DataFrame) -> DataFrame:
     """Add ``usable`` to all readings. The join is on their unique position, so no station can skew it."""
     position = [*PLACE_DAY, "page_offset", "pos"]
-    marked = readings.join(usable_readings(readings).selectExpr(*position, "true AS usable"), position, "left")
-    return marked.fillna(False, ["usable"])
+    usable = never_broadcast(usable_readings(readings).selectExpr(*position, "true AS usable"))
+    return readings.join(usable, position, "left").fillna(False, ["usable"])
 
 
 def first_readings(readings: DataFrame) -> DataFrame:

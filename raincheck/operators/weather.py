@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.functions.dates import ALL_DAYS, DayRange, day_text, iso_timestamp, weekday
 from raincheck.functions.numbers import overflows, stored_value
-from raincheck.operators.pages import first_landings
+from raincheck.operators.pages import first_landings, unreadable_pages
 from raincheck.operators.readings import (
     PAGE_SIZE,
     PLACE_DAY,
@@ -97,7 +97,9 @@ def offered_rows(activity: DataFrame, answers: DataFrame) -> DataFrame:
     Unanswered activity gets nothing, because a placeholder would stop the lookup from ever being made.
     """
     each = ", ".join(f"'{datatype}', {datatype}" for datatype in STORED_DATATYPES)
-    results = activity.join(answers, PLACE_DAY).selectExpr("*", f"stack({len(STORED_DATATYPES)}, {each}) AS (datatype, result)")
+    results = activity.join(answers, PLACE_DAY).selectExpr(
+        "*", f"stack({len(STORED_DATATYPES)}, {each}) AS (datatype, result)"
+    )
     return results.select(
         "seq",
         F.col("day").alias("activity_day"),
@@ -111,10 +113,11 @@ def offered_rows(activity: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def overflowing_values(offered: DataFrame) -> DataFrame:
-    """The offered readings that are too large to store and became placeholders, as rejects."""
+def rejects(decoded: DataFrame, offered: DataFrame) -> DataFrame:
+    """The unreadable pages, and the offered readings that are too large to store and became placeholders."""
     detail = "concat_ws(' ', location_id, activity_day, datatype, reading) AS detail"
-    return offered.where(overflows("reading")).selectExpr("seq", "'overflow' AS reason", detail)
+    too_large = offered.where(overflows("reading")).selectExpr("seq", "'overflow' AS reason", detail)
+    return unreadable_pages(decoded).unionByName(too_large)
 
 
 def unstored_rows(offered: DataFrame, weather: DataFrame, priority: str = "activity_day") -> DataFrame:
@@ -135,13 +138,17 @@ def restated_counts(weather: DataFrame, activity: DataFrame) -> DataFrame:
 
 def filled_placeholders(weather: DataFrame, usable: DataFrame) -> DataFrame:
     """The placeholders for which a usable reading exists, with its ``value``, ``station`` and ``pos``."""
-    firsts = _by_midnight(first_readings(usable)).select(*SERIES, stored_value("value").alias("value"), "station", "pos")
+    firsts = _by_midnight(first_readings(usable)).select(
+        *SERIES, stored_value("value").alias("value"), "station", "pos"
+    )
     return weather.where("value IS NULL").drop("value").join(firsts, SERIES)
 
 
 def side_by_side(weather: DataFrame) -> DataFrame:
     """One row per place and day, with the activity count once and a column for each datatype."""
-    values = (F.expr(f"max(if(datatype = '{datatype}', value, NULL)) AS {datatype.lower()}") for datatype in STORED_DATATYPES)
+    values = (
+        F.expr(f"max(if(datatype = '{datatype}', value, NULL)) AS {datatype.lower()}") for datatype in STORED_DATATYPES
+    )
     return (
         by_date(weather)
         .groupBy(*PLACE_DAY)

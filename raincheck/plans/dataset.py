@@ -68,9 +68,13 @@ class Dataset(Inputs):
         """Events per day and place."""
         return activity.daily_activity(self.events(), self.users(), self.places(), days)
 
+    def profile_responses(self) -> DataFrame:
+        """The landed profile lookups."""
+        return self.table_for_parsing("profile_responses")
+
     def profile_results(self) -> DataFrame:
         """What each landed profile lookup says."""
-        return profiles.decode_responses(self.table("profile_responses"))
+        return profiles.decode_responses(self.profile_responses())
 
     def weather_pages(self) -> DataFrame:
         """The landed weather pages."""

@@ -38,10 +38,12 @@ def import_events(warehouse: Warehouse, archive: str, files_per_commit: int = FI
     while batch := list(islice(sources, files_per_commit)):
         last_id = highest_id(warehouse.loaded_files.read(), "last_id")
         parsed = events.parse_lines(with_new_ids(event_files.read_lines(spark, archive, batch), last_id))
-        held = warehouse.held_files.append(events.faults_per_file(parsed)).select("path")
-        if held.distinct().count() == len(batch):
+        faults = checkpointed(events.faults_per_file(parsed))
+        warehouse.held_files.append_missing(faults)
+        held = faults.select("path").distinct()
+        if held.count() == len(batch):
             continue
-        # The broadcast has at most one row per reason and file of this commit.
+        # The broadcast has at most files_per_commit rows.
         sound = parsed.join(F.broadcast(held), "path", "left_anti")
         appended.append(warehouse.events.append(events.with_day(sound.select("id", *events.EVENT_FIELDS, "path"))))
         _record_loaded_files(warehouse)
@@ -66,7 +68,7 @@ def upsert_users(
 ) -> None:
     """Apply profile lookup results to the stored users."""
     changes = profiles.apply_results(warehouse.users.read(), results, barred, status_on_insert)
-    warehouse.profile_rejects.append(changes.rejects, tag)
+    warehouse.profile_rejects.append_missing(changes.rejects, tag)
     warehouse.users.upsert(changes.rows, tag)
 
 
@@ -100,10 +102,16 @@ def refresh_catalog(warehouse: Warehouse, catalog_pages: DataFrame, tag: str | N
 
 
 def refresh_mapping(
-    warehouse: Warehouse, geocodes: DataFrame, places: DataFrame, tag: str | None = None, crosswalk: DataFrame | None = None
+    warehouse: Warehouse,
+    geocodes: DataFrame,
+    places: DataFrame,
+    tag: str | None = None,
+    crosswalk: DataFrame | None = None,
+    all_spellings: bool = False,
 ) -> DataFrame:
     """Replace the country and city mappings in one write, and return them."""
-    return warehouse.mapping.replace(mappings.place_mapping(geocodes, places, crosswalk), tag)
+    build = mappings.all_spellings_mapping if all_spellings else mappings.place_mapping
+    return warehouse.mapping.replace(build(geocodes, places, crosswalk), tag)
 
 
 def enrich_weather(
@@ -119,7 +127,7 @@ def enrich_weather(
     decoded = checkpointed(weather.decode_answers(weather_pages, days, all_pages))
     pending = weather.pending_activity(activity, stored, days)
     offered = checkpointed(weather.offered_rows(pending, weather.first_answers(decoded, all_pages)))
-    warehouse.weather_rejects.append(pages.unreadable_pages(decoded).union(weather.overflowing_values(offered)), tag)
+    warehouse.weather_rejects.append_missing(weather.rejects(decoded, offered), tag)
     warehouse.weather.append(weather.new_rows(offered, stored), tag)
 
 

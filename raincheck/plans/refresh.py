@@ -11,6 +11,7 @@ from raincheck.plans import jobs
 from raincheck.plans.dataset import Dataset
 from raincheck.plans.warehouse import Warehouse
 from raincheck.sources.folders import Folder
+from raincheck.sources.tables import Table
 
 JOBS = ("import_events", "refresh_profiles", "refresh_catalog", "refresh_mapping", "enrich_weather", "write_report")
 
@@ -19,7 +20,7 @@ JOBS = ("import_events", "refresh_profiles", "refresh_catalog", "refresh_mapping
 class Refresh:
     """One run of the jobs. Starting it again with the same ``run_id`` goes on where it stopped.
 
-    The input's events, users and weather only seed an empty warehouse; from then on the stored tables count.
+    The input's events, users, catalog and weather only seed an empty warehouse; from then on the stored tables count.
     Event files come from the ``archive`` folder, or without one from the input's table of event lines.
     """
 
@@ -31,6 +32,7 @@ class Refresh:
     weather_days: DayRange = jobs.WEATHER_DAYS
     include_unknown: bool = False
     translate_codes: bool = False
+    all_spellings: bool = False
     all_pages: bool = False
 
     def run(self, *names: str) -> list[str]:
@@ -48,37 +50,47 @@ class Refresh:
         """The stored report, in report order."""
         return report.in_report_order(self.warehouse.report.read())
 
-    def _seed_events(self) -> None:
-        self.warehouse.events.seed(events.with_day(self.inputs.events()))
+    def _needs(self, *tables: Table) -> None:
+        """Start those of the tables that were never written from the inputs, which are not read otherwise."""
+        store, inputs = self.warehouse, self.inputs
+        seeds = {
+            store.events: lambda: events.with_day(inputs.events()),
+            store.users: inputs.users,
+            store.catalog: lambda: catalog.on_one_line(inputs.catalog_records()),
+            store.mapping: inputs.mapping,
+            store.weather: inputs.weather,
+        }
+        for table in tables:
+            if not table.tags():
+                table.seed(seeds[table]())
 
     def _import_events(self) -> None:
-        self._seed_events()
+        self._needs(self.warehouse.events)
         jobs.import_events(self.warehouse, self.archive or self.inputs.unpack_archive())
 
     def _refresh_profiles(self) -> None:
-        self._seed_events()
-        self.warehouse.users.seed(self.inputs.users())
-        responses = self.inputs.table("profile_responses")
-        stored = self.warehouse.events.read()
-        jobs.refresh_profiles(self.warehouse, stored, responses, self.profile_days, self.run_id, self.include_unknown)
+        store = self.warehouse
+        self._needs(store.events, store.users)
+        loaded, responses = store.events.read(), self.inputs.profile_responses()
+        jobs.refresh_profiles(store, loaded, responses, self.profile_days, self.run_id, self.include_unknown)
 
     def _refresh_catalog(self) -> None:
         jobs.refresh_catalog(self.warehouse, self.inputs.table("catalog_pages"), self.run_id)
 
     def _refresh_mapping(self) -> None:
-        places = catalog.from_records(self.warehouse.catalog.read())
+        store = self.warehouse
+        self._needs(store.catalog)
+        places = catalog.from_records(store.catalog.read())
         crosswalk = self.inputs.table("country_codes") if self.translate_codes else None
-        jobs.refresh_mapping(self.warehouse, self.inputs.geocodes(), places, self.run_id, crosswalk)
+        jobs.refresh_mapping(store, self.inputs.geocodes(), places, self.run_id, crosswalk, self.all_spellings)
 
     def _enrich_weather(self) -> None:
         store = self.warehouse
-        self._seed_events()
-        store.users.seed(self.inputs.users())
-        store.weather.seed(self.inputs.weather())
+        self._needs(store.events, store.users, store.mapping, store.weather)
         places = mappings.places_by_text(store.mapping.read())
-        counts = activity.daily_activity(store.events.read(), store.users.read(), places, self.weather_days)
+        counts = activity.daily_place_totals(store.events.read(), store.users.read(), places, self.weather_days)
         jobs.enrich_weather(store, counts, self.inputs.weather_pages(), self.weather_days, self.run_id, self.all_pages)
 
     def _write_report(self) -> None:
-        self.warehouse.weather.seed(self.inputs.weather())
+        self._needs(self.warehouse.weather)
         self.warehouse.report.replace(report.weather_report(self.warehouse.weather.read()), self.run_id)

@@ -28,13 +28,19 @@ class Warehouse:
         self.loaded_files = self.table("loaded_files", "path string, n_events bigint, last_id bigint")
         self.users = self.table("users", schemas.USERS, key=("id",))
         self.locations = self.table("locations", schemas.LOCATIONS)
-        self.catalog = self.table("catalog", "jsonrecord string, category string", partition_by="category", file_format="text")
+        self.catalog = self.table(
+            "catalog", "jsonrecord string, category string", partition_by="category", file_format="text"
+        )
         self.mapping = self.table("place_mapping", _MAPPING)
         self.weather = self.table("location_weather", schemas.LOCATION_WEATHER, key=("id",))
         self.report = self.table("precipitation_report", _REPORT)
 
-        self.held_files = self.table("rejects/event_files", "path string, reason string, n_lines bigint, example string")
-        self.profile_rejects = self.table("rejects/profiles", "seq bigint, reason string, id bigint, name string, n_results bigint")
+        self.held_files = self.table(
+            "rejects/event_files", "path string, reason string, n_lines bigint, example string"
+        )
+        self.profile_rejects = self.table(
+            "rejects/profiles", "seq bigint, reason string, id bigint, name string, n_results bigint"
+        )
         self.catalog_rejects = self.table("rejects/catalog", _PAGE_REJECTS)
         self.weather_rejects = self.table("rejects/weather", _PAGE_REJECTS)
 

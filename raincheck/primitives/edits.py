@@ -9,6 +9,8 @@ character dropped. Candidates are counted per fingerprint before the join, so lo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raincheck.primitives.rows import never_broadcast
+
 _HALVES = {"high": 1, "low": 2}
 
 
@@ -27,7 +29,7 @@ def within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     # An equal candidate also agrees with every blanked position, which must not count again.
     n_equal = "sum(if(kind = 'equal', n, 0))"
     matches = (
-        sought.join(offered, ["kind", *_HALVES])
+        sought.join(never_broadcast(offered), ["kind", *_HALVES])
         .groupBy("digest")
         .agg(
             F.expr("min(struct(int(kind != 'equal') AS distance, label))").alias("nearest"),

@@ -7,14 +7,15 @@ That table is as small as the number of shuffle partitions, so it is broadcast.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from raincheck.functions.numbers import median_of_sorted
 from raincheck.primitives.skew import hot_key_test, spread_join
 from raincheck.sources.scratch import checkpointed
 
-_ID_BITS_PER_LEVEL = 21
+_BLOCK_BITS = 18
+_SHELF_BITS = 23
 
 
 def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -22,7 +23,7 @@ def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpointed(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
 
 
-def _earlier_slices():
+def _earlier_slices() -> WindowSpec:
     return Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -47,11 +48,11 @@ def with_running_max(rows: DataFrame, unique_id: str, value: str, name: str) ->
     Unique ids bound a slice without sampling: ids that agree in their upper bits form a block, and blocks form
     shelves in the same way. No window sees more than a few million rows, and the rows are shuffled once.
     """
-    blocked = rows.withColumn("_block", F.shiftright(unique_id, _ID_BITS_PER_LEVEL))
+    blocked = rows.withColumn("_block", F.shiftright(unique_id, _BLOCK_BITS))
     blocks = checkpointed(
         blocked.groupBy("_block")
         .agg(F.max(value).alias("_max"))
-        .withColumn("_slice", F.shiftright("_block", _ID_BITS_PER_LEVEL))
+        .withColumn("_slice", F.shiftright("_block", _SHELF_BITS))
     )
     shelves = blocks.groupBy("_slice").agg(F.max("_max").alias("_max"))
     before_shelf = shelves.select("_slice", F.max("_max").over(_earlier_slices()).alias("_before"))

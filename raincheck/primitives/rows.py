@@ -25,6 +25,11 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.withColumn("_place", place).where(f"_place <= {n}").drop("_place")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with exploded rows shuffle. Spark sizes them as if there were one per row they came from."""
+    return rows.hint("merge")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)

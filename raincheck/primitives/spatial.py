@@ -67,7 +67,9 @@ def link_points(points: DataFrame, link_km: float) -> DataFrame:
     placed = points.withColumn("position", position("lat", "lng", chord_km(link_km) / math.sqrt(3)))
     placed = checkpointed(placed.withColumn("cell", F.expr(cell)))
     components = connected_components(_linked_cells(placed.select("cell", "position").distinct()))
-    labelled = spread_join(placed, components.withColumnRenamed("node", "cell"), ["cell"], "left", spread_by=points.columns)
+    labelled = spread_join(
+        placed, components.withColumnRenamed("node", "cell"), ["cell"], "left", spread_by=points.columns
+    )
     return labelled.select(*points.columns, F.coalesce("component", "cell").alias("cluster"))
 
 

@@ -24,7 +24,7 @@ def daily_activity_all_spellings(spark: SparkSession, folder: str, days: DayRang
     """Events per day and catalog place, over every profile text that matches the place."""
     data = Dataset(spark, folder)
     places = mappings.places_by_text(mappings.all_spellings_mapping(data.geocodes(), data.catalog()))
-    return activity.daily_place_totals(data.events(), data.users(), places, days)
+    return activity.daily_place_totals(data.events(), data.users(), places, days).drop("location_name", "country_nid")
 
 
 def event_geolocation_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,9 @@ def user_rain_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct authors and repositories per country and week."""
     data = Dataset(spark, folder)
-    return sketches.weekly_distinct_counts(activity.with_author(in_range(data.events(), ALL_DAYS), _home_countries(data)))
+    return sketches.weekly_distinct_counts(
+        activity.with_author(in_range(data.events(), ALL_DAYS), _home_countries(data))
+    )
 
 
 def approx_rolling_active_users(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -106,10 +106,15 @@ WINDOW place AS (PARTITION BY day, location_id) QUALIFY count >= 5 AND user_even
 
 USER_RAIN_SENSITIVITY = f"""
 WITH observed AS (SELECT location_id, day, value >= 1 AS wet FROM ({FIRST_USABLE_READINGS}) WHERE datatype = 'PRCP'),
-days AS (SELECT location_id, count(*) FILTER (wet) AS wet_days, count(*) FILTER (NOT wet) AS dry_days FROM observed GROUP BY 1)
+days AS (
+    SELECT location_id, count(*) FILTER (wet) AS wet_days, count(*) FILTER (NOT wet) AS dry_days
+    FROM observed GROUP BY 1
+)
 SELECT user_id, location_id, wet_days, dry_days, count(*) FILTER (wet) AS wet_events,
-       count(*) FILTER (NOT wet) AS dry_events, (wet_events / wet_days) / (nullif(dry_events, 0) / dry_days) AS rate_ratio
-FROM ({AUTHORED_EVENTS}) JOIN (SELECT profile_location AS location, n_id AS location_id FROM ({MAPPING})) USING (location)
+       count(*) FILTER (NOT wet) AS dry_events,
+       (wet_events / wet_days) / (nullif(dry_events, 0) / dry_days) AS rate_ratio
+FROM ({AUTHORED_EVENTS})
+JOIN (SELECT profile_location AS location, n_id AS location_id FROM ({MAPPING})) USING (location)
 JOIN observed USING (location_id, day) JOIN days USING (location_id)
 WHERE wet_days > 0 AND dry_days > 0 GROUP BY user_id, location_id, wet_days, dry_days
 """

@@ -119,7 +119,9 @@ SELECT e.*, e.createdat::DATE AS day, u.id AS user_id, u.login, u.location, u.st
 FROM gh_events e LEFT JOIN users u ON u.id::VARCHAR = e.userid
 """
 
-PLACED_EVENTS = f"SELECT * FROM ({AUTHORED_EVENTS}) JOIN ({PLACES}) ON location = profile_location WHERE day IS NOT NULL"
+PLACED_EVENTS = f"""
+SELECT * FROM ({AUTHORED_EVENTS}) JOIN ({PLACES}) ON location = profile_location WHERE day IS NOT NULL
+"""
 
 COUNTRY_EVENTS = f"SELECT * FROM ({AUTHORED_EVENTS}) JOIN ({GEOCODES}) USING (location) WHERE country IS NOT NULL"
 

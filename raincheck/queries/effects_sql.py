@@ -9,7 +9,8 @@ def _pearson(x: str, y: str) -> str:
 
 WEATHER_ACTIVITY_CORRELATION = f"""
 SELECT location_id, datatype, count(*) AS n_days, avg(value) AS mean_value, avg(count) AS mean_count,
-       {_pearson("value", "count")} AS correlation, if(count(DISTINCT value) > 1, regr_slope(count, value), NULL) AS slope
+       {_pearson("value", "count")} AS correlation,
+       if(count(DISTINCT value) > 1, regr_slope(count, value), NULL) AS slope
 FROM location_weather WHERE value IS NOT NULL GROUP BY ALL HAVING n_days >= 10
 """
 
@@ -25,7 +26,8 @@ FROM ranked GROUP BY ALL HAVING n_days >= 10
 """
 
 RAIN_LAG_CORRELATION = f"""
-SELECT location_id, (b.day - a.day)::INT AS lag_days, count(*) AS n_pairs, {_pearson("a.value", "b.count")} AS correlation
+SELECT location_id, (b.day - a.day)::INT AS lag_days, count(*) AS n_pairs,
+       {_pearson("a.value", "b.count")} AS correlation
 FROM ({_RAIN}) a JOIN ({_RAIN}) b USING (location_id)
 WHERE a.value IS NOT NULL AND lag_days BETWEEN -3 AND 3 GROUP BY ALL HAVING n_pairs >= 10
 """
@@ -48,7 +50,8 @@ WITH banded AS (
                 WHEN value < 1 THEN 0 WHEN value < 5 THEN 1 WHEN value < 20 THEN 5 ELSE 20 END::INT AS band_start
     FROM location_weather WHERE datatype IN ('PRCP', 'TAVG') AND value IS NOT NULL
 )
-SELECT datatype, band_start, count(*) AS n_days, count(DISTINCT location_id) AS n_places, sum(count)::BIGINT AS observed,
+SELECT datatype, band_start, count(*) AS n_days, count(DISTINCT location_id) AS n_places,
+       sum(count)::BIGINT AS observed,
        sum(usual) AS expected, observed / nullif(expected, 0) AS activity_index
 FROM banded GROUP BY datatype, band_start
 """
@@ -63,7 +66,8 @@ FROM scaled GROUP BY ALL
 
 WET_SPELLS = f"""
 WITH wet AS (
-    SELECT *, day - row_number() OVER (PARTITION BY location_id ORDER BY day)::INT AS run FROM ({_RAIN}) WHERE value >= 1
+    SELECT *, day - row_number() OVER (PARTITION BY location_id ORDER BY day)::INT AS run
+    FROM ({_RAIN}) WHERE value >= 1
 )
 SELECT location_id, min(day) AS spell_start, max(day) AS spell_end, count(*)::INT AS n_days,
        sum(value)::DECIMAL(17, 2) AS total_prcp, avg(count) AS mean_count,

@@ -9,7 +9,7 @@ from raincheck.plans.dataset import Dataset
 from raincheck.plans.warehouse import Warehouse
 from raincheck.primitives.rows import union_all
 from raincheck.sources.event_files import is_due
-from raincheck.sources.scratch import checkpointed
+from raincheck.sources.scratch import staged
 
 
 def import_events(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -21,13 +21,13 @@ def import_events(spark: SparkSession, folder: str, warehouse: str | None = None
 
 def event_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of waiting event files that would not load, and why."""
-    return events.bad_lines(Dataset(spark, folder).table("event_lines").where(is_due("path")))
+    return events.bad_lines(Dataset(spark, folder).table_for_parsing("event_lines").where(is_due("path")))
 
 
 def duplicate_events(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Store the events without those loaded more than once; return the surplus ids and the id kept for each."""
     loaded = Dataset(spark, folder).events()
-    distinct = checkpointed(events.distinct_events(loaded))
+    distinct = staged(events.distinct_events(loaded))
     Warehouse.at(spark, warehouse).publish("distinct_events", distinct.drop("n_copies"))
     return events.surplus_copies(loaded, distinct)
 
@@ -45,7 +45,7 @@ def archive_hour_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The stored and incoming rows that break a length, not-null, unique or range rule."""
     data = Dataset(spark, folder)
-    incoming = constraints.incoming_profiles(data.table("profile_responses"))
+    incoming = constraints.incoming_profiles(data.profile_responses())
     logins = data.users().select("id", "login").union(incoming.select("id", "login"))
     return union_all(
         [

@@ -39,13 +39,13 @@ def geocode_requests(spark: SparkSession, folder: str, warehouse: str | None = N
 def geocode_reuse(spark: SparkSession, folder: str) -> DataFrame:
     """New profile texts that can reuse the answer of one that differs only in case, spacing or Unicode form."""
     data = Dataset(spark, folder)
-    return geocodes.reusable_answers(data.users(), data.table("locations"))
+    return geocodes.reusable_answers(data.users(), data.locations())
 
 
 def fuzzy_location_match(spark: SparkSession, folder: str) -> DataFrame:
     """New profile texts that are one typo away from a geocoded one."""
     data = Dataset(spark, folder)
-    return geocodes.mistyped_texts(data.users(), data.table("locations"))
+    return geocodes.mistyped_texts(data.users(), data.locations())
 
 
 def geocode_profile_texts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -71,7 +71,9 @@ def countries_in_profiles(spark: SparkSession, folder: str, warehouse: str | Non
 def cities_in_profiles(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Store the mapping of geocoded profile texts to catalog cities of that name, one text per city."""
     stored = Warehouse.at(spark, warehouse).publish("cities_in_profiles", Dataset(spark, folder).mapping(CITIES))
-    return stored.selectExpr("n_id", "profile_location", "shortname", "n_name", "array_size(components) AS n_components")
+    return stored.selectExpr(
+        "n_id", "profile_location", "shortname", "n_name", "array_size(components) AS n_components"
+    )
 
 
 def mapping_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -143,7 +143,8 @@ offers AS (
     SELECT location, id, 'country', 4 FROM g JOIN country_codes ON iso = country JOIN ({_COUNTRY_IDS}) ON code = fips
     UNION ALL SELECT location, NULL, 'none', 5 FROM g
 )
-SELECT location, n_id, method, coalesce(n_users, 0) AS n_users FROM offers LEFT JOIN ({_USERS_PER_TEXT}) USING (location)
+SELECT location, n_id, method, coalesce(n_users, 0) AS n_users
+FROM offers LEFT JOIN ({_USERS_PER_TEXT}) USING (location)
 QUALIFY row_number() OVER (PARTITION BY location ORDER BY preference) = 1
 """
 
@@ -151,7 +152,9 @@ METRO_AREAS = f"""
 WITH RECURSIVE points AS (
     SELECT location, lat, lng FROM ({GEOCODES}) WHERE lat IS NOT NULL AND lng IS NOT NULL AND locality IS NOT NULL
 ),
-links AS MATERIALIZED (SELECT a.location AS here, b.location AS there FROM points a, points b WHERE {_DISTANCE_KM} <= 10),
+links AS MATERIALIZED (
+    SELECT a.location AS here, b.location AS there FROM points a, points b WHERE {_DISTANCE_KM} <= 10
+),
 reach(location, other) AS (
     SELECT location, location FROM points UNION SELECT location, there FROM reach JOIN links ON here = other
 )

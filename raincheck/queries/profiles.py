@@ -40,7 +40,7 @@ def refresh_profiles(
     """Complete the candidates' stored profiles from their first usable lookups; return the users table."""
     data, store = Dataset(spark, folder), Warehouse.at(spark, warehouse)
     store.users.seed(data.users())
-    jobs.refresh_profiles(store, data.events(), data.table("profile_responses"), days)
+    jobs.refresh_profiles(store, data.events(), data.profile_responses(), days)
     return store.users.read()
 
 

@@ -24,7 +24,8 @@ SELECT *, row_number() OVER (ORDER BY n_events DESC, username) AS queue_rank FRO
 
 _CLASSIFIED_RESPONSES = f"""
 SELECT seq, username, userid, fetched, http_status, profile.id AS profile_id,
-       if(http_status = 404, username, profile.login) AS login, if(http_status = 404, NULL, profile.location) AS location,
+       if(http_status = 404, username, profile.login) AS login,
+       if(http_status = 404, NULL, profile.location) AS location,
        CASE WHEN http_status = 404 THEN 404
             WHEN http_status // 100 = 2 AND profile.id IS NOT NULL AND length(profile.login) BETWEEN 1 AND 200
             THEN if(coalesce(profile.location, '') = '', 204, 200) END AS code

@@ -36,7 +36,9 @@ def events_in_range(spark: SparkSession, folder: str, days: DayRange = PROFILE_D
 def events_with_users(spark: SparkSession, folder: str) -> DataFrame:
     """The events whose author is a stored user, with that user's profile text."""
     data = Dataset(spark, folder)
-    return activity.with_author(data.events(), activity.authors(data.users())).select("id", "userid", "createdat", "location")
+    return activity.with_author(data.events(), activity.authors(data.users())).select(
+        "id", "userid", "createdat", "location"
+    )
 
 
 def events_left_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,14 +58,16 @@ def incomplete_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_on_username(spark: SparkSession, folder: str, days: DayRange = PROFILE_DAYS) -> DataFrame:
     """The profile candidates of each single day: the earliest event per day and name."""
     named = profiles.named_events(incomplete_profiles(spark, folder), days)
-    return first_per_group(named, ["day", "username"], ["createdat", "userid"]).select("day", "username", "userid", "login")
+    return first_per_group(named, ["day", "username"], ["createdat", "userid"]).select(
+        "day", "username", "userid", "login"
+    )
 
 
 def profile_status(spark: SparkSession, folder: str, days: DayRange = PROFILE_DAYS) -> DataFrame:
     """The id, location and status code that each candidate's first usable lookup gives."""
     data = Dataset(spark, folder)
     wanted = profiles.candidates(data.events(), data.users(), days)
-    results = profiles.candidate_results(wanted, data.table("profile_responses"))
+    results = profiles.candidate_results(wanted, data.profile_responses())
     return results.where("reject_reason IS NULL").select("seq", "id", "login", "location", "code")
 
 
@@ -112,7 +116,9 @@ def json_path_text(spark: SparkSession, folder: str, path: str = "$[0].address_c
 def geocode_components(spark: SparkSession, folder: str) -> DataFrame:
     """The address components of each text's first geocoder result, one per row."""
     parts = Dataset(spark, folder).geocodes().selectExpr("location", "shortname", "posexplode(components) AS (i, part)")
-    return parts.selectExpr("location", "shortname", "i + 1 AS position", "part.short_name", "array_join(part.types, ' ') AS types")
+    return parts.selectExpr(
+        "location", "shortname", "i + 1 AS position", "part.short_name", "array_join(part.types, ' ') AS types"
+    )
 
 
 def component_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +175,9 @@ def location_resolve(spark: SparkSession, folder: str) -> DataFrame:
 def geolocated_events(spark: SparkSession, folder: str) -> DataFrame:
     """The single events behind the daily counts, each with its place."""
     data = Dataset(spark, folder)
-    return activity.located_events(data.events(), data.users(), data.places()).select("id", "day", *activity.PLACE_COLUMNS)
+    return activity.located_events(data.events(), data.users(), data.places()).select(
+        "id", "day", *activity.PLACE_COLUMNS
+    )
 
 
 def activity_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,7 +101,8 @@ DISTINCT_ON_CITY = f"SELECT {_MATCH} FROM ({MAPPING}) WHERE kind = 'city'"
 LOCATION_RESOLVE = PLACES
 
 GEOLOCATED_EVENTS = f"""
-SELECT id, day, location_id, location_name, profile_location, country, country_nid, city, city_nid FROM ({PLACED_EVENTS})
+SELECT id, day, location_id, location_name, profile_location, country, country_nid, city, city_nid
+FROM ({PLACED_EVENTS})
 """
 
 ACTIVITY_COUNTS = f"""
@@ -163,7 +164,8 @@ SELECT location_name, count(*) AS location_count FROM location_weather WHERE loc
 """
 
 WEATHER_WITH_LOCATION_COUNT = f"""
-SELECT location_name, * EXCLUDE (location_name) FROM location_weather LEFT JOIN ({LOCATION_ROW_COUNTS}) USING (location_name)
+SELECT location_name, * EXCLUDE (location_name)
+FROM location_weather LEFT JOIN ({LOCATION_ROW_COUNTS}) USING (location_name)
 """
 
 REPORT_ORDER = f"""

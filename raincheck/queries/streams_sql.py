@@ -33,7 +33,8 @@ STREAMED_WEATHER_WITHOUT_IDS = unstored_for(PENDING_ACTIVITY, "seq")
 
 STREAM_PAGE_COMPLETION = f"""
 WITH downloads AS (
-    SELECT location_id, day, count(DISTINCT seq) AS n_landings, count(DISTINCT seq) FILTER (page IS NULL) AS n_unreadable,
+    SELECT location_id, day, count(DISTINCT seq) AS n_landings,
+           count(DISTINCT seq) FILTER (page IS NULL) AS n_unreadable,
            coalesce(list(page_offset) FILTER (page IS NOT NULL), []) AS landed,
            max(page.metadata.resultset.count) AS total, max(page.metadata.resultset."limit") AS page_size,
            if(total >= 1 AND page_size >= 1, generate_series(1, total, page_size), [1]) AS needed

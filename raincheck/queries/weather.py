@@ -10,12 +10,12 @@ from raincheck.plans.dataset import Dataset
 from raincheck.plans.jobs import WEATHER_DAYS
 from raincheck.plans.refresh import Refresh
 from raincheck.plans.warehouse import Warehouse
-from raincheck.sources.scratch import checkpointed
+from raincheck.sources.scratch import checkpointed, staged
 
 
 def measurement_pages_flatten(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """All station readings in the landed pages, with the usable ones marked. Unreadable pages are set aside."""
-    decoded = checkpointed(readings.decode_weather_pages(Dataset(spark, folder).weather_pages()))
+    decoded = staged(readings.decode_weather_pages(Dataset(spark, folder).weather_pages()))
     Warehouse.at(spark, warehouse).publish("rejects/weather_pages", pages.unreadable_pages(decoded))
     return readings.mark_usable(readings.flatten_readings(decoded))
 
@@ -52,7 +52,9 @@ def weather_backfill(spark: SparkSession, folder: str, warehouse: str | None = N
     """Fill stored placeholders from readings that landed late or beyond the first page; return those filled."""
     data, store = Dataset(spark, folder), Warehouse.at(spark, warehouse)
     store.weather.seed(data.weather())
-    return jobs.backfill_weather(store, data.usable_readings()).select("id", *readings.SERIES, "value", "station", "pos")
+    return jobs.backfill_weather(store, data.usable_readings()).select(
+        "id", *readings.SERIES, "value", "station", "pos"
+    )
 
 
 def precipitation_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,17 +85,22 @@ FROM location_weather GROUP BY ALL
 """
 
 WEATHER_CALENDAR_GAPS = """
-WITH calendar AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM location_weather),
+WITH calendar AS (
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM location_weather
+),
 missing AS (
     SELECT location_id, day FROM (SELECT DISTINCT location_id FROM location_weather), calendar
     EXCEPT SELECT location_id, day::DATE FROM location_weather
 ),
 runs AS (SELECT *, day - row_number() OVER (PARTITION BY location_id ORDER BY day)::INT AS run FROM missing)
-SELECT location_id, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS n_days FROM runs GROUP BY location_id, run
+SELECT location_id, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS n_days
+FROM runs GROUP BY location_id, run
 """
 
 PLACEHOLDER_COVERAGE = f"""
-WITH periods AS (SELECT id, min(mindate)::DATE AS since, max(maxdate)::DATE AS until FROM ({STORED_CATALOG}) GROUP BY id)
+WITH periods AS (
+    SELECT id, min(mindate)::DATE AS since, max(maxdate)::DATE AS until FROM ({STORED_CATALOG}) GROUP BY id
+)
 SELECT location_id, datatype, count(*) AS n_rows, count(*) - count(value) AS n_placeholders,
        count(value) / count(*) AS filled_share, bool_or(p.id IS NOT NULL) AS in_catalog,
        count(*) FILTER (value IS NULL AND (day < since OR day > until)) AS n_outside

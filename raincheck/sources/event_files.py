@@ -14,7 +14,8 @@ from raincheck.sources.inputs import FILE_STREAM
 
 DUE_FILE_NAME = "parsed_events.tsv"
 
-_PART = r"(?s)\A(?:.*/)?folder=%2F([^/]*)/file=([^/]*)/[^/]*\z"
+_URI = "_metadata.file_path"
+_IS_PART = f"contains({_URI}, '/file={DUE_FILE_NAME}/')"
 
 
 def is_due(path: str) -> Column:
@@ -25,12 +26,8 @@ def is_due(path: str) -> Column:
 def write_archive(lines: DataFrame, archive: str, subfolders: Sequence[str] = ()) -> None:
     """Lay ``(path, line_no, line)`` rows out as the files of a new archive, below the ``subfolders`` columns."""
     layout = [*subfolders, "folder", "file"]
-    placed = lines.withColumns(
-        {
-            "folder": F.concat(F.lit("/"), F.regexp_extract("path", r"(?s)\A(.*/)", 1)),
-            "file": F.substring_index("path", "/", -1),
-        }
-    )
+    named = lines.withColumn("file", F.substring_index("path", "/", -1))
+    placed = named.withColumn("folder", F.expr("'/' || left(path, length(path) - length(file))"))
     ordered = placed.orderBy(*layout, "line_no").select(*layout, "line")
     ordered.write.partitionBy(*layout).text(archive)
 
@@ -38,33 +35,36 @@ def write_archive(lines: DataFrame, archive: str, subfolders: Sequence[str] = ()
 def list_due_files(spark: SparkSession, archive: str) -> DataFrame:
     """The ``path`` of each due file and the ``source`` to read it from. No file is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal_path(archive))
-    stored_at = _percent_decode(F.col("_metadata.file_path"))
-    source = F.when(stored_at.rlike(_PART), F.regexp_replace(stored_at, r"/[^/]*\z", "")).otherwise(stored_at)
-    files = listing.select(_path(spark, archive).alias("path"), source.alias("source"))
-    return files.where(is_due("path")).groupBy("path").agg(F.min("source").alias("source"))
+    source = _decoded(f"if({_IS_PART}, regexp_replace({_URI}, '/[^/]*$', ''), {_URI})")
+    return _of_due_files(listing, archive, f"{source} AS source").groupBy("path").agg(F.min("source").alias("source"))
 
 
 def read_lines(spark: SparkSession, archive: str, sources: Sequence[str] | None = None) -> DataFrame:
     """The ``(path, line)`` rows of all due files, or only of the given sources from ``list_due_files``."""
     paths = [literal_path(source) for source in ([archive] if sources is None else sources)]
-    return _due_lines(spark.read.text(paths, recursiveFileLookup=True), archive)
+    return _of_due_files(spark.read.text(paths, recursiveFileLookup=True), archive, "value AS line")
 
 
 def stream_lines(spark: SparkSession, archive: str) -> DataFrame:
     """The ``(path, line)`` rows of due files as they arrive."""
-    return _due_lines(spark.readStream.options(**FILE_STREAM).text(literal_path(archive)), archive)
+    return _of_due_files(spark.readStream.options(**FILE_STREAM).text(literal_path(archive)), archive, "value AS line")
 
 
-def _due_lines(text: DataFrame, archive: str) -> DataFrame:
-    lines = text.select(_path(text.sparkSession, archive).alias("path"), F.col("value").alias("line"))
-    return lines.where(is_due("path"))
+def _of_due_files(scan: DataFrame, archive: str, column: str) -> DataFrame:
+    """The ``path`` and one more column for the rows of due files. Spark skips other files without opening them.
 
+    The path is worked out for every line, so it uses plain string functions and decodes only where it must.
+    """
+    ordinary = _decoded(f"substr({_URI}, {len(Folder(scan.sparkSession, archive).uri) + 2})")
+    # A folder's name is escaped once as a partition value and once more in the URI.
+    escaped = f"substr(substring_index(substring_index({_URI}, '/', -3), '/', 1), {len('folder=%252F') + 1})"
+    folder = _decoded(f"replace({escaped}, '%252F', '/')", times=2)
+    due = scan.where(f"_metadata.file_name = '{DUE_FILE_NAME}' OR {_IS_PART}")
+    return due.selectExpr(f"if({_IS_PART}, {folder} || '{DUE_FILE_NAME}', {ordinary}) AS path", column)
 
-def _path(spark: SparkSession, archive: str) -> Column:
-    start = len(Folder(spark, archive).uri) + 2
-    relative = _percent_decode(F.substr("_metadata.file_path", F.lit(start)))
-    return F.when(relative.rlike(_PART), _percent_decode(F.regexp_replace(relative, _PART, "$1$2"))).otherwise(relative)
 
-
-def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _decoded(text: str, times: int = 1) -> str:
+    decoded = text
+    for _ in range(times):
+        decoded = f"url_decode(replace({decoded}, '+', '%2B'))"
+    return f"if(contains({text}, '%'), {decoded}, {text})"

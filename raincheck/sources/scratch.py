@@ -35,9 +35,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, whose true size the optimizer knows.
+    """Like ``checkpointed``, but as Parquet: slower to start, yet compact, read by column and of known size.
 
-    Loops of joins need this: a checkpoint keeps its estimated size, and each join multiplies the estimates.
+    That suits results as large as the events or readings, and loops, where each join multiplies size estimates.
     """
     path = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)

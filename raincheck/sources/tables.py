@@ -86,6 +86,10 @@ class Table:
         """Add the rows, and return them as stored."""
         return self._write(rows, "append", tag)
 
+    def append_missing(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add the distinct rows that the table does not hold yet, as for rejects that every run finds again."""
+        self.append(rows.subtract(self.read()), tag)
+
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add the rows, one per key, each taking the place of a stored row with that key.
 

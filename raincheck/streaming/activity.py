@@ -49,9 +49,15 @@ def closed_counts(warehouse: Warehouse) -> Table:
     return warehouse.table("live/closed_day_activity", _COUNTS)
 
 
-def count_closed_days(events: DataFrame, locate: Locator, warehouse: Warehouse, delay: str = "24 hours") -> DataStreamWriter:
+def count_closed_days(
+    events: DataFrame, locate: Locator, warehouse: Warehouse, delay: str = "24 hours"
+) -> DataStreamWriter:
     """Publish a day's counts once, when any event is ``delay`` past its end. Its state is then dropped."""
-    timed = events.where("createdat IS NOT NULL").withColumn("time", utc_instant("createdat")).withWatermark("time", delay)
+    timed = (
+        events.where("createdat IS NOT NULL")
+        .withColumn("time", utc_instant("createdat"))
+        .withWatermark("time", delay)
+    )
     counts = locate(timed).groupBy(F.window("time", "1 day"), "location_id", "location_name").count()
     days = counts.select(utc_date("window.start").alias("day"), "location_id", "location_name", "count")
     target = closed_counts(warehouse)
@@ -74,7 +80,9 @@ def pair_with_rain(events: DataFrame, pages: DataFrame, locate: Locator, warehou
     both = (
         counted.unionByName(answers, allowMissingColumns=True)
         .groupBy("day", "location_id")
-        .agg(F.count("is_event").alias("count"), F.min("seq").alias("answer_seq"), F.min_by("prcp", "seq").alias("prcp"))
+        .agg(
+            F.count("is_event").alias("count"), F.min("seq").alias("answer_seq"), F.min_by("prcp", "seq").alias("prcp")
+        )
     )
     target = counts_with_rain(warehouse)
     return each_batch(both.where("count > 0 AND answer_seq IS NOT NULL"), target, target.upsert, "update")

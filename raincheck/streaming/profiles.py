@@ -18,10 +18,14 @@ _RESULTS = (
 
 def requested_profiles(warehouse: Warehouse) -> Table:
     """The lookups that ``request_profiles`` asked for."""
-    return warehouse.table("live/profile_requests", "username string, event_id bigint, userid string, createdat timestamp_ntz")
+    return warehouse.table(
+        "live/profile_requests", "username string, event_id bigint, userid string, createdat timestamp_ntz"
+    )
 
 
-def request_profiles(events: DataFrame, users: DataFrame, warehouse: Warehouse, days: DayRange = PROFILE_DAYS) -> DataStreamWriter:
+def request_profiles(
+    events: DataFrame, users: DataFrame, warehouse: Warehouse, days: DayRange = PROFILE_DAYS
+) -> DataStreamWriter:
     """Request each name once, at the first event of an author with an incomplete profile."""
     target = requested_profiles(warehouse)
 

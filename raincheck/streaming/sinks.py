@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from raincheck.sources.tables import Table
 
 
-def each_batch(stream: DataFrame, target: Table, write: Callable[[DataFrame, str], object], mode: str = "append") -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, target: Table, write: Callable[[DataFrame, str], object], mode: str = "append"
+) -> DataStreamWriter:
     """Call ``write(batch, tag)`` for each batch. Its last write must be to ``target``, under that tag.
 
     The stream's progress is kept in the target's folder, so the two cannot be separated.
@@ -22,7 +24,11 @@ def each_batch(stream: DataFrame, target: Table, write: Callable[[DataFrame, str
         else:
             write(batch, tag)
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{target.path}/_progress").foreachBatch(write_once)
+    return (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", f"{target.path}/_progress")
+        .foreachBatch(write_once)
+    )
 
 
 def catch_up(job: DataStreamWriter) -> None:

@@ -35,7 +35,7 @@ def enrich(landed: DataFrame, pending: DataFrame, warehouse: Warehouse) -> DataS
         answered = offers.read().selectExpr("location_id", "activity_day AS day")
         unanswered = owed.read().join(answered, PLACE_DAY, "left_anti")
         offered = offers.append(weather.offered_rows(unanswered, weather.first_answers(decoded)), tag)
-        warehouse.weather_rejects.append(pages.unreadable_pages(decoded).union(weather.overflowing_values(offered)), tag)
+        warehouse.weather_rejects.append_missing(weather.rejects(decoded, offered), tag)
         warehouse.weather.append(weather.new_rows(offered, warehouse.weather.read(), priority="seq"), tag)
 
     return each_batch(weather.decode_answers(landed), warehouse.weather, write)

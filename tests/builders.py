@@ -17,7 +17,9 @@ from raincheck.functions.places import COUNTRY, LOCALITY, STATE
 
 def _arrow(schema: str, rows) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark, schema: str, rows) -> DataFrame:
@@ -42,7 +44,9 @@ def january(day: int, hour: float = 0) -> datetime:
 
 
 def event(event_id: int, userid: str | None, createdat: datetime | None, **fields) -> dict:
-    return {"id": event_id, "type": "PushEvent", "userid": userid, "username": f"user{userid}", "createdat": createdat} | fields
+    return {
+        "id": event_id, "type": "PushEvent", "userid": userid, "username": f"user{userid}", "createdat": createdat
+    } | fields
 
 
 def event_line(userid: str = "1", time: str = "2020-01-06T10:00:00Z", reponame: str = "a/b") -> str:

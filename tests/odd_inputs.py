@@ -22,7 +22,9 @@ TEXTS = [
 KEPT_TEXTS = [f"\t\t{i}" for i in range(9)]
 NAMES = [f"name{i}" for i in range(24)] + ["Name1", "NAME2", "7", " name3", "x" * 201]
 USER_IDS = [*range(25), 2**40, -3]
-BROKEN_BODIES = [None, "", "null", "[]", "<html>busy</html>", '{"results": [{"a', "{} and more", "{}{}", "{'id': 1}", "7"]
+BROKEN_BODIES = [
+    None, "", "null", "[]", "<html>busy</html>", '{"results": [{"a', "{} and more", "{}{}", "{'id': 1}", "7"
+]
 
 
 def odd_tables(seed: int) -> dict[str, list]:
@@ -54,7 +56,9 @@ def _userid(random: Random) -> str | None:
 
 
 def _time(random: Random) -> datetime:
-    day = random.choice([january(random.randint(4, 12))] * 5 + [january(0), datetime(2020, 3, 8), datetime(2020, 3, 31)])
+    day = random.choice(
+        [january(random.randint(4, 12))] * 5 + [january(0), datetime(2020, 3, 8), datetime(2020, 3, 31)]
+    )
     return day + timedelta(seconds=random.choice([0, 9000, 86399.5, 86400, random.randrange(86400)]))
 
 
@@ -81,11 +85,15 @@ def _events(random: Random) -> list:
 
 
 def _event_lines(random: Random) -> list:
-    times = ["2020-01-06T10:00:00Z", "2020-03-08 02:30:00", '"2020-01-07T23:59:59.25+05:30"', "2020-01-08T00:00:00-0800", ""]
+    times = [
+        "2020-01-06T10:00:00Z", "2020-03-08 02:30:00", '"2020-01-07T23:59:59.25+05:30"', "2020-01-08T00:00:00-0800", ""
+    ]
     texts = ["a/b", "", '""', '"a\tb"', '"say ""hi"""', "back\\slash\\", " padded ", "🌧" * 50, "\\N", '""""', "#x"]
 
     def line(time: str, language: str = "Kelp") -> str:
-        return "\t".join([random.choice(texts), time, "1", random.choice(texts), _userid(random) or "", "name1", language, "", ""])
+        return "\t".join(
+            [random.choice(texts), time, "1", random.choice(texts), _userid(random) or "", "name1", language, "", ""]
+        )
 
     bad = ["", "only\ttwo", line(times[0]) + "\tmore", line(times[0]) + '"open', line(times[0], "l" * 51)]
     bad += [line(time) for time in ["2020-02-30T00:00:00", "2020-01-06", '""', "1578268800", "2020-01-06T25:00:00"]]
@@ -122,12 +130,19 @@ def _users(random: Random) -> list:
 def _kept_locations() -> list:
     """Towns, a country, and a text that is both a country and a city."""
     towns = [city(text, name) for text, name in zip(KEPT_TEXTS[2:], [town for town in TOWNS if town != "AA"])]
-    return [geocoded(KEPT_TEXTS[0], component("AA", COUNTRY, STATE)), geocoded(KEPT_TEXTS[1], component("BB", COUNTRY)), *towns]
+    return [
+        geocoded(KEPT_TEXTS[0], component("AA", COUNTRY, STATE)),
+        geocoded(KEPT_TEXTS[1], component("BB", COUNTRY)),
+        *towns,
+    ]
 
 
 def _location(random: Random, text: str) -> dict:
     if random.random() < 0.15:
-        return {"location": text, "data": random.choice([None, "null", "[]", "[null]", "[{}]", '{"address_components": []}', "[{"])}
+        return {
+            "location": text,
+            "data": random.choice([None, "null", "[]", "[null]", "[{}]", '{"address_components": []}', "[{"]),
+        }
     town, state = component(random.choice(TOWNS), LOCALITY), component(random.choice(STATES), STATE)
     country = component(random.choice(CODES), COUNTRY, "political")
     parts = random.choice(
@@ -149,7 +164,9 @@ def _location(random: Random, text: str) -> dict:
 
 def _records(random: Random, prefix: str) -> list:
     ids = [None, *(place for place in PLACE_IDS if place.startswith(prefix)), f"{prefix}:AA9", "X"]
-    dates = ["1763-01-01T00:00:00.000+00:00", "2020-01-08T23:00:00.000-05:00", "2020-01-20", "1500-02-28", "ongoing", None]
+    dates = [
+        "1763-01-01T00:00:00.000+00:00", "2020-01-08T23:00:00.000-05:00", "2020-01-20", "1500-02-28", "ongoing", None
+    ]
     suffixes = [", AA", ", ST AA", ", N W BB", ", Lower Side, ST BB", ",  AA", ""]
     rows = [
         record(
@@ -172,7 +189,16 @@ def _profile_responses(random: Random) -> list:
         body = profile_body(user_id, login, random.choice([None, "", " ", *TEXTS[:9]]))
         userid = _userid(random)
         status = random.choice([200] * 8 + [203, 404, 404, 403, None])
-        rows.append((seq, f"name{userid}", userid, status, random.choice([body] * 8 + [random.choice(BROKEN_BODIES)]), _time(random)))
+        rows.append(
+            (
+                seq,
+                f"name{userid}",
+                userid,
+                status,
+                random.choice([body] * 8 + [random.choice(BROKEN_BODIES)]),
+                _time(random),
+            )
+        )
     return _with_copies(random, rows)
 
 
@@ -218,5 +244,14 @@ def _weather(random: Random) -> list:
             for datatype in ("PRCP", "TAVG"):
                 if random.random() < 0.85:
                     value = random.choice(values)
-                    rows.append((datatype, january(day), value and Decimal(value), random.choice(names), place, random.choice(counts)))
+                    rows.append(
+                        (
+                            datatype,
+                            january(day),
+                            value and Decimal(value),
+                            random.choice(names),
+                            place,
+                            random.choice(counts),
+                        )
+                    )
     return [(i, *row) for i, row in enumerate(random.sample(rows, len(rows)))]

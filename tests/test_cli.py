@@ -24,8 +24,12 @@ def test_a_wrong_query_or_option_is_refused(arguments):
 
 
 def test_one_job_runs_by_name_and_once_per_run(odd, warehouse, capsys):
-    command = ["refresh", "--inputs", odd, "--warehouse", warehouse.folder, "--job", "refresh_catalog", "--run-id", "today"]
+    command = [
+        "refresh", "--inputs", odd, "--warehouse", warehouse.folder, "--job", "refresh_catalog", "--run-id", "today"
+    ]
     main(command)
     main(command)
-    assert capsys.readouterr().out.splitlines()[1::2] == ["finished: refresh_catalog", "finished: nothing was left to do"]
+    assert capsys.readouterr().out.splitlines()[1::2] == [
+        "finished: refresh_catalog", "finished: nothing was left to do"
+    ]
     assert warehouse.catalog.tags() == ["today"] and not warehouse.events.tags()

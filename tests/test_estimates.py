@@ -17,12 +17,17 @@ def folder(request) -> str:
 
 def test_small_distinct_counts_are_exact(spark, folder):
     assert_matches_sql(activity.approx_active_users(spark, folder), folder, activity_sql.EXACT_ACTIVE_USERS)
-    assert_matches_sql(activity.approx_rolling_active_users(spark, folder), folder, activity_sql.EXACT_ROLLING_ACTIVE_USERS)
+    assert_matches_sql(
+        activity.approx_rolling_active_users(spark, folder), folder, activity_sql.EXACT_ROLLING_ACTIVE_USERS
+    )
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     rows = spark.range(200_000).selectExpr(
-        "'AA' AS country", "DATE '2020-01-06' + int(id div 50000) AS day", "string(id) AS userid", "string(id div 4) AS repoid"
+        "'AA' AS country",
+        "DATE '2020-01-06' + int(id div 50000) AS day",
+        "string(id) AS userid",
+        "string(id div 4) AS repoid",
     )
     ((*_, users, repositories),) = rows_of(sketches.weekly_distinct_counts(rows))
     assert (users, repositories) == pytest.approx((200_000, 50_000), rel=0.05)
@@ -36,7 +41,9 @@ def assert_heavy_accounts(reported, exact: dict) -> None:
     total, estimates = sum(exact.values()), {userid: estimate for userid, estimate, _ in reported}
     assert {row[2] for row in reported} == {total}
     assert {userid for userid, n in exact.items() if n > 0.005 * total} <= estimates.keys()
-    assert all(exact[userid] >= 0.004 * total and abs(n - exact[userid]) <= 0.001 * total for userid, n in estimates.items())
+    assert all(
+        exact[userid] >= 0.004 * total and abs(n - exact[userid]) <= 0.001 * total for userid, n in estimates.items()
+    )
 
 
 def test_heavy_accounts(spark, folder):
@@ -45,7 +52,8 @@ def test_heavy_accounts(spark, folder):
 
 
 def test_heavy_accounts_among_far_more_accounts_than_are_tracked(spark):
-    userid = "CASE WHEN id < 2010 THEN 'early' WHEN id % 199 = 0 THEN 'steady' WHEN id % 251 = 0 THEN 'light' ELSE string(id) END"
+    userid = """CASE WHEN id < 2010 THEN 'early' WHEN id % 199 = 0 THEN 'steady'
+                     WHEN id % 251 = 0 THEN 'light' ELSE string(id) END"""
     rows = spark.range(0, 400_000, 1, 7).selectExpr(f"{userid} AS userid")
     assert_heavy_accounts(rows_of(sketches.heavy_accounts(rows)), dict(rows_of(rows.groupBy("userid").count())))
 
@@ -54,7 +62,9 @@ def test_quantiles_are_readings_of_about_the_right_rank(spark, folder):
     sql = f"SELECT location_id[6:7], datatype, list(value) FROM ({common_sql.READINGS}) WHERE usable GROUP BY ALL"
     groups = {(code, datatype): np.array(values) for code, datatype, values in rows_of(run_sql(folder, sql))}
     result = rows_of(weather.approx_reading_quantiles(spark, folder))
-    assert [row[:5] for row in result] == [(*key, len(values), values.min(), values.max()) for key, values in groups.items()]
+    assert [row[:5] for row in result] == [
+        (*key, len(values), values.min(), values.max()) for key, values in groups.items()
+    ]
     for row in result:
         values = groups[row[:2]]
         for q, estimate in zip((0.5, 0.9, 0.99), row[5:]):
@@ -72,8 +82,12 @@ def test_the_bootstrap_interval_is_near_the_normal_one(spark, sample):
 
 
 def test_the_bootstrap_repeats_itself_and_stays_within_the_uplifts(spark, at_scale):
-    places = frame(spark, "location_id string, uplift double", [(f"P{i}", i * i / 10) for i in range(9)] + [("Q", None)])
+    places = frame(
+        spark, "location_id string, uplift double", [(f"P{i}", i * i / 10) for i in range(9)] + [("Q", None)]
+    )
     interval = rows_of(effects.bootstrap_mean_uplift(places))
     assert_rows(effects.bootstrap_mean_uplift(places.repartition(3)), interval)
     assert 0 <= interval[0][2] < interval[0][3] <= 6.4
-    assert rows_of(effects.bootstrap_mean_uplift(places.selectExpr("location_id", "0.1D AS uplift")))[0][2:] == (0.1, 0.1)
+    assert rows_of(
+        effects.bootstrap_mean_uplift(places.selectExpr("location_id", "0.1D AS uplift"))
+    )[0][2:] == (0.1, 0.1)

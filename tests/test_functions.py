@@ -26,7 +26,9 @@ def test_iso_times_keep_the_wall_clock(spark):
         "2020-01-06T10:11:12Z": datetime(2020, 1, 6, 10, 11, 12),
         "2020-01-06 10:11:12.5-08:00": datetime(2020, 1, 6, 10, 11, 12, 500000),
         "1500-02-28": datetime(1500, 2, 28),
-        **dict.fromkeys([None, "", "2020", "10:11", " 2020-01-06", "2020-01-06\n", "2020-02-30", "2020-01-06T24:00:00"]),
+        **dict.fromkeys(
+            [None, "", "2020", "10:11", " 2020-01-06", "2020-01-06\n", "2020-02-30", "2020-01-06T24:00:00"]
+        ),
     }
     check(spark, dates.iso_timestamp("x"), cases)
     check(spark, dates.iso_timestamp("x", time_required=True), {"2020-01-06": None})
@@ -41,7 +43,9 @@ def test_day_ranges_are_inclusive_and_may_be_open(spark):
 
 def test_a_reversed_range_has_no_days(spark):
     ranges = [{"a": date(2020, 2, 28), "b": date(2020, 3, 1)}, {"a": date(2020, 3, 1), "b": date(2020, 2, 28)}]
-    assert evaluate(spark, F.array_size(dates.days_between("x.a", "x.b")), ranges, "struct<a: date, b: date>") == [3, None]
+    assert evaluate(
+        spark, F.array_size(dates.days_between("x.a", "x.b")), ranges, "struct<a: date, b: date>"
+    ) == [3, None]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
@@ -55,7 +59,9 @@ def test_hours_and_days_ignore_the_session_zone(spark, zone):
 
 
 def test_only_one_complete_object_is_a_document(spark):
-    damaged = [None, "", "null", "7", '{"a": 1', '{"a": 1} x', '{"a": 1}{}', "{},{}", '{"a": 1}]', '[{"a": 1}]', "{'a': 1}"]
+    damaged = [
+        None, "", "null", "7", '{"a": 1', '{"a": 1} x', '{"a": 1}{}', "{},{}", '{"a": 1}]', '[{"a": 1}]', "{'a': 1}"
+    ]
     cases = {
         ' {"a": 1, "other": [1]}\n': {"a": 1, "b": None},
         "{}": {"a": None, "b": None},
@@ -66,7 +72,11 @@ def test_only_one_complete_object_is_a_document(spark):
 
 
 def test_a_lone_object_is_not_a_list(spark):
-    check(spark, documents.parse_document("x", "array<struct<a: int>>"), {'{"a": 1}': None, "[]": [], "[{}]": [{"a": None}]})
+    check(
+        spark,
+        documents.parse_document("x", "array<struct<a: int>>"),
+        {'{"a": 1}': None, "[]": [], "[{}]": [{"a": None}]},
+    )
 
 
 def test_canonical_json_is_equal_exactly_for_equal_values(spark):
@@ -89,7 +99,11 @@ def test_canonical_json_is_equal_exactly_for_equal_values(spark):
     canonical = dict(zip(texts, evaluate(spark, documents.canonical_json("x"), texts)))
     assert all(len({canonical[spelling] for spelling in group}) == 1 for group in groups)
     assert len(set(canonical.values()) - {None}) == len(groups)
-    check(spark, documents.canonical_json("x"), dict.fromkeys([None, "", "[1", "[1] 2", "[01]", "{}}", "words", '1,"c":2']))
+    check(
+        spark,
+        documents.canonical_json("x"),
+        dict.fromkeys([None, "", "[1", "[1] 2", "[01]", "{}}", "words", '1,"c":2']),
+    )
 
 
 def test_quoting_protects_tabs_and_tells_empty_from_null(spark):

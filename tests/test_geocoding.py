@@ -27,7 +27,9 @@ def test_the_histogram_groups_equal_documents(spark, request, at_scale, dataset)
     for location, data in rows_of(run_sql(folder, "SELECT location, data FROM locations")):
         groups[document_of(data)].append((location, data))
     sizes = [len(members) for members in groups.values()]
-    expected = [(*members[0], len(members), 1 + sum(size > len(members) for size in sizes)) for members in groups.values()]
+    expected = [
+        (*members[0], len(members), 1 + sum(size > len(members) for size in sizes)) for members in groups.values()
+    ]
     histogram = places.geocode_histogram(spark, folder).collect()
     assert_rows(histogram, expected)
     assert [row.c for row in histogram] == sorted(sizes, reverse=True)
@@ -46,10 +48,17 @@ def test_new_texts_are_resolved_and_stored_once(spark, tmp_path, warehouse, at_s
     folder = b.write_inputs(
         tmp_path / "inputs",
         users=[b.user(i, text) for i, text in enumerate([*expected, "Aldby", " ", None])],
-        locations=[b.city("Aldby", "Aldby"), b.city("my town", "Aldby", country="BB"), b.city("P.A.", "Port Ash"), {"location": "moon"}],
+        locations=[
+            b.city("Aldby", "Aldby"),
+            b.city("my town", "Aldby", country="BB"),
+            b.city("P.A.", "Port Ash"),
+            {"location": "moon"},
+        ],
     )
     resolved = places.geocode_profile_texts(spark, folder, warehouse.folder)
-    assert_rows(resolved.select("location", "method", "locality", "country"), [(text, *row) for text, row in expected.items()])
+    assert_rows(
+        resolved.select("location", "method", "locality", "country"), [(text, *row) for text, row in expected.items()]
+    )
     assert warehouse.locations.read().count() == 4 + 5
 
     again = places.geocode_profile_texts(spark, folder, warehouse.folder)
@@ -61,7 +70,9 @@ def test_held_out_texts_get_the_geocoders_place(spark, data_dir):
     geocodes = Dataset(spark, str(data_dir / "sf0.1")).geocodes().where("shortname IS NOT NULL")
     held_out = F.pmod(F.hash("location"), 5) == 0
     known = geocodes.where(~held_out)
-    resolved = gazetteer.resolve_texts(geocodes.where(held_out).select("location", "shortname"), gazetteer.build_gazetteer(known))
+    resolved = gazetteer.resolve_texts(
+        geocodes.where(held_out).select("location", "shortname"), gazetteer.build_gazetteer(known)
+    )
     texts = resolved.join(known.selectExpr("location AS donor", "shortname AS guess"), "donor", "left").toPandas()
     findable = texts[texts.shortname.isin(known.toPandas().shortname)]
     answered = texts.dropna(subset="guess")

@@ -60,7 +60,13 @@ def test_an_interrupted_import_neither_loses_nor_doubles_a_file(warehouse, tmp_p
 def test_an_upsert_equals_applying_results_one_by_one(spark, warehouse):
     random = Random(1)
     results = [
-        (seq, random.randrange(40), f"user{random.randrange(30)}", random.choice([None, "", "A"]), random.choice([200, 204, 404]))
+        (
+            seq,
+            random.randrange(40),
+            f"user{random.randrange(30)}",
+            random.choice([None, "", "A"]),
+            random.choice([200, 204, 404]),
+        )
         for seq in range(90)
     ]
     expected, refused = {i: [f"user{i}", "old", 500] for i in range(8)}, set()
@@ -75,7 +81,10 @@ def test_an_upsert_equals_applying_results_one_by_one(spark, warehouse):
 
     schema = "seq bigint, id bigint, login string, location string, code int, reject_reason string, username string"
     jobs.upsert_users(warehouse, b.frame(spark, schema, random.sample(results, len(results))))
-    assert_rows(warehouse.users.read().select("id", "login", "location", "statuscode"), [(i, *row) for i, row in expected.items()])
+    assert_rows(
+        warehouse.users.read().select("id", "login", "location", "statuscode"),
+        [(i, *row) for i, row in expected.items()],
+    )
     assert_rows(warehouse.profile_rejects.read().select("id", "reason"), [(i, "login_taken") for i in refused])
 
 
@@ -88,14 +97,20 @@ def test_unknown_authors_are_added_only_on_request(spark, warehouse, include_unk
         (3, "user1", "1", 200, b.profile_body(1, "user1", "Later"), b.january(7)),
         (4, "user2", "2", 404, None, b.january(7)),
     ]
-    jobs.refresh_profiles(warehouse, events, b.frame(spark, schemas.PROFILE_RESPONSES, responses), include_unknown=include_unknown)
+    jobs.refresh_profiles(
+        warehouse, events, b.frame(spark, schemas.PROFILE_RESPONSES, responses), include_unknown=include_unknown
+    )
     assert_rows(warehouse.users.read().select("id", "location", "statuscode"), expected)
 
 
 def test_a_catalog_refresh_replaces_the_files(spark, warehouse):
-    jobs.import_catalog(warehouse, b.frame(spark, "category string, jsonrecord string", [("CITY", '{"id": "CITY:AA1"}')]))
+    jobs.import_catalog(
+        warehouse, b.frame(spark, "category string, jsonrecord string", [("CITY", '{"id": "CITY:AA1"}')])
+    )
     body = b.page_body([{"id": "FIPS:AA", "name": "Côte, d'Or", "mindate": "1763-01-01", "extra": 1}])
-    jobs.refresh_catalog(warehouse, b.frame(spark, schemas.CATALOG_PAGES, [(1, "CNTRY", 1, body[:30]), (2, "CNTRY", 1, body)]))
+    jobs.refresh_catalog(
+        warehouse, b.frame(spark, schemas.CATALOG_PAGES, [(1, "CNTRY", 1, body[:30]), (2, "CNTRY", 1, body)])
+    )
     line = """{"mindate":"1763-01-01T00:00:00.000+00:00","maxdate":null,"name":"Côte, d'Or","id":"FIPS:AA"}"""
     assert_rows(warehouse.catalog.read(), [(line, "CNTRY")])
     assert_rows(warehouse.catalog_rejects.read(), [(1, "unreadable", body[:30])])
@@ -119,12 +134,18 @@ def town(spark, tmp_path) -> str:
     sixth = b.january(6)
     return b.write_inputs(
         tmp_path / "inputs",
-        gh_events=[b.event(day, "1", b.january(day, 23.9999)) for day in (6, 7, 8, 9)],
-        users=[b.user(1, "Aldby")],
-        locations=[b.city("Aldby", "Aldby")],
+        gh_events=[b.event(day, "1", b.january(day, 23.9999)) for day in (6, 7, 8, 9)] + [b.event(1, "2", sixth)],
+        users=[b.user(1, "Aldby"), b.user(2, "aldby, aa")],
+        locations=[b.city("Aldby", "Aldby"), b.city("aldby, aa", "Aldby")],
         city_records=[b.record("CITY:AA1", "Aldby, AA")],
         measurement_pages=[
-            (1, "CITY:AA1", sixth, 1, b.page_body([b.reading("PRCP", 1e6, sixth), b.reading("PRCP", 2.5, sixth, "S2")])),
+            (
+                1,
+                "CITY:AA1",
+                sixth,
+                1,
+                b.page_body([b.reading("PRCP", 1e6, sixth), b.reading("PRCP", 2.5, sixth, "S2")]),
+            ),
             (2, "CITY:AA1", sixth, 26, b.page_body([b.reading("TAVG", -3, sixth)])),
             (3, "CITY:AA1", b.january(7), 1, "{}"),
             (4, "CITY:AA1", b.january(8), 1, '{"results": ['),
@@ -134,18 +155,23 @@ def town(spark, tmp_path) -> str:
 
 def test_answers_make_rows_and_unanswered_days_stay_pending(spark, town, warehouse):
     first = rows_of(weather.enrich_weather(spark, town, warehouse.folder))
-    assert_rows([row[1:4] for row in first], [(kind, b.january(day), None) for day in (6, 7) for kind in ("PRCP", "TAVG")])
-    assert_rows(warehouse.weather_rejects.read().select("seq", "reason"), [(1, "overflow"), (4, "unreadable")])
+    assert_rows(
+        [row[1:4] for row in first], [(kind, b.january(day), None) for day in (6, 7) for kind in ("PRCP", "TAVG")]
+    )
     assert rows_of(weather.enrich_weather(spark, town, warehouse.folder)) == first
+    assert_rows(warehouse.weather_rejects.read().select("seq", "reason"), [(1, "overflow"), (4, "unreadable")])
 
 
-def test_later_pages_count_on_request(spark, town, warehouse):
-    data = Dataset(spark, town)
-    jobs.enrich_weather(warehouse, data.activity(), data.weather_pages(), all_pages=True)
-    assert_rows(warehouse.weather.read().dropna().select("datatype", "value"), [("TAVG", Decimal(-3))])
+def test_later_pages_and_other_spellings_count_on_request(spark, town, warehouse):
+    Refresh(Dataset(spark, town), warehouse, all_spellings=True, all_pages=True).run(
+        "refresh_mapping", "enrich_weather"
+    )
+    assert_rows(warehouse.weather.read().dropna().select("datatype", "value", "count"), [("TAVG", Decimal(-3), 2)])
 
 
-@pytest.mark.parametrize(("repair", "column"), [(weather.weather_backfill, "value"), (weather.weather_count_restate, "count")])
+@pytest.mark.parametrize(
+    ("repair", "column"), [(weather.weather_backfill, "value"), (weather.weather_count_restate, "count")]
+)
 def test_a_repair_changes_one_column_and_then_has_nothing_to_do(spark, odd, warehouse, repair, column):
     changed = repair(spark, odd, warehouse.folder)
     before, after = Dataset(spark, odd).weather(), warehouse.weather.read()
@@ -169,7 +195,10 @@ def test_a_range_of_activity_is_the_union_of_its_days(spark, town):
 def test_the_report_is_delivered_in_collation_order(spark, tmp_path):
     names = [None, "a b", "a-b", "a1", "ab", "Ab", "áb", "b", "Z"]
     lines = [(name, value) for name in names for value in (Decimal(-1), Decimal(2), None)]
-    rows = [(i, "PRCP", b.january(i), value, name, "P", 1) for i, (name, value) in enumerate(Random(2).sample(lines, len(lines)))]
+    rows = [
+        (i, "PRCP", b.january(i), value, name, "P", 1)
+        for i, (name, value) in enumerate(Random(2).sample(lines, len(lines)))
+    ]
     report = weather.precipitation_report(spark, b.write_inputs(tmp_path, location_weather=rows)).collect()
     assert [(row.location_name, row.measurement) for row in report] == lines
 
@@ -179,8 +208,9 @@ def tables_after_a_refresh(inputs: str, folder: Path) -> str:
     folder.mkdir()
     for table in schemas.INPUT_TABLES:
         pq.write_table(run_sql(inputs, f"FROM {table}"), folder / f"{table}.parquet")
+    imported = f"SELECT 0, * EXCLUDE (path) FROM ({events_sql.IMPORTED_EVENTS_WITHOUT_IDS})"
     for table, sql in {
-        "gh_events": f"FROM gh_events UNION ALL SELECT 0, * EXCLUDE (path) FROM ({events_sql.IMPORTED_EVENTS_WITHOUT_IDS})",
+        "gh_events": f"FROM gh_events UNION ALL {imported}",
         "users": profiles_sql.REFRESH_PROFILES,
         "country_records": f"SELECT jsonrecord FROM ({steps_sql.CATALOG_NDJSON_SINK}) WHERE category = 'CNTRY'",
         "city_records": f"SELECT jsonrecord FROM ({steps_sql.CATALOG_NDJSON_SINK}) WHERE category = 'CITY'",
@@ -203,4 +233,6 @@ def test_a_refresh_that_stops_after_every_write_ends_the_same(spark, odd, wareho
         with suppress(Stopped):
             refresh.run()
     assert len(stops) > 2 * len(JOBS) and refresh.run() == []
-    assert_matches_sql(refresh.report(), tables_after_a_refresh(odd, tmp_path / "expected"), weather_sql.PRECIPITATION_REPORT)
+    assert_matches_sql(
+        refresh.report(), tables_after_a_refresh(odd, tmp_path / "expected"), weather_sql.PRECIPITATION_REPORT
+    )

@@ -26,7 +26,9 @@ def both_values(place, day, rain, temp, count):
 
 def complete_days(weather) -> pd.DataFrame:
     rows = weather.toPandas().dropna(subset="value").astype({"value": float})
-    days = rows[rows.datatype == "PRCP"].merge(rows[rows.datatype == "TAVG"], on=["location_id", "day"], suffixes=("", "_t"))
+    days = rows[rows.datatype == "PRCP"].merge(
+        rows[rows.datatype == "TAVG"], on=["location_id", "day"], suffixes=("", "_t")
+    )
     return days.assign(rain=days.value, temp=days.value_t, weekend=(days.day.dt.dayofweek >= 5) * 1.0)
 
 
@@ -60,7 +62,9 @@ PANELS = {
 @pytest.mark.parametrize("panel", PANELS)
 def test_fixed_effects_on_awkward_panels(spark, panel):
     cells = [(p, d, PANELS[panel](p, d)) for p in range(6) for d in range(14)]
-    weather = weather_of(spark, [(f"P{p}", b.january(d), "PRCP", rain, (p + 3) * (d + 2) % 11 + 1) for p, d, rain in cells if rain])
+    weather = weather_of(
+        spark, [(f"P{p}", b.january(d), "PRCP", rain, (p + 3) * (d + 2) % 11 + 1) for p, d, rain in cells if rain]
+    )
     assert_rows(fixed_effects.rain_elasticity(weather), [dense_fixed_effects(weather)])
 
 
@@ -75,7 +79,11 @@ def test_place_regressions_equal_least_squares(stored_weather):
 
 
 def test_a_perfect_fit_is_exact_and_collinear_terms_give_nulls(spark):
-    rows = [row for d in range(30) for row in both_values("exact", d, d % 4, d * d % 13, 1000 + 2 * (d % 4) + 3 * (d * d % 13))]
+    rows = [
+        row
+        for d in range(30)
+        for row in both_values("exact", d, d % 4, d * d % 13, 1000 + 2 * (d % 4) + 3 * (d * d % 13))
+    ]
     rows += [row for d in range(30) for row in both_values("collinear", d, d * 0.1, 7.3 - d * 0.3, d % 5)]
     expected = [("exact", 30, 1000.0, 2.0, 3.0, 0.0, 0.0), ("collinear", 30, *[None] * 5)]
     assert_rows(place_regression.fit_per_place(weather_of(spark, rows)), expected)
@@ -99,13 +107,20 @@ def test_the_count_model_maximises_the_likelihood(stored_weather):
 
 
 def test_the_count_model_survives_a_burst_and_a_wild_temperature(spark):
-    rows = [row for d in range(1, 40) for row in both_values("P", d, 5 * (d % 19 == 0), d % 7, 5000 if d == 19 else 1 + d % 2)]
+    rows = [
+        row
+        for d in range(1, 40)
+        for row in both_values("P", d, 5 * (d % 19 == 0), d % 7, 5000 if d == 19 else 1 + d % 2)
+    ]
     assert_at_the_maximum(weather_of(spark, rows + both_values("P", 40, 0, 9999, 3)))
 
 
 def test_the_count_model_has_no_ratios_if_rain_never_changes_within_a_place(spark):
     rows = [row for d in range(14) for p in (0, 1) for row in both_values(f"P{p}", d, 5 * p, d, d + 1)]
-    assert_rows(count_model.fit_count_model(weather_of(spark, rows)).rate_ratios, [(term, None, 28) for term in count_model.TERMS])
+    assert_rows(
+        count_model.fit_count_model(weather_of(spark, rows)).rate_ratios,
+        [(term, None, 28) for term in count_model.TERMS],
+    )
 
 
 def predictions_of(weather):
@@ -120,7 +135,9 @@ def test_forecasts_cover_the_last_two_weeks_and_ignore_their_counts(stored_weath
     history = rain[rain.day < start].groupby("location_id")["count"].agg(["size", "mean"]).query("size >= 28")
     recent = rain[rain.day >= start].join(history, on="location_id", how="inner")
     predictions = predictions_of(stored_weather)
-    assert_rows(predictions.drop("predicted"), zip(recent.location_id, recent.day.dt.date, recent["count"], recent["mean"]))
+    assert_rows(
+        predictions.drop("predicted"), zip(recent.location_id, recent.day.dt.date, recent["count"], recent["mean"])
+    )
     assert all(0 <= row[-1] < np.inf for row in rows_of(predictions))
 
     altered = stored_weather.withColumn("count", F.expr(f"if(day >= '{start}', count * 9 + 4, count)"))
@@ -133,7 +150,9 @@ def stored_metrics(warehouse, name: str):
 
 def test_the_forecast_beats_the_mean(spark, sample, warehouse):
     rows = models.activity_forecast(spark, sample, warehouse.folder).toPandas()
-    model, baseline = (((rows[guess] - rows.actual).abs() / rows.baseline.clip(lower=1)).mean() for guess in ("predicted", "baseline"))
+    model, baseline = (
+        ((rows[guess] - rows.actual).abs() / rows.baseline.clip(lower=1)).mean() for guess in ("predicted", "baseline")
+    )
     assert len(rows) >= 200 and model <= 0.95 * baseline
     assert stored_metrics(warehouse, "forecast")[:3] == pytest.approx((len(rows), model, baseline))
 
@@ -141,14 +160,24 @@ def test_the_forecast_beats_the_mean(spark, sample, warehouse):
 def test_temperature_estimates_cover_the_unknown_days_and_ignore_held_out_values(stored_weather):
     rows = stored_weather.where("datatype = 'TAVG'").toPandas()
     hidden = rows.value.isna() | (rows.day.dt.day % 5 == 0)
-    known = rows[~hidden].astype({"value": float}).groupby("location_id").value.agg(["size", "mean"]).query("size >= 10")
+    known = (
+        rows[~hidden].astype({"value": float})
+        .groupby("location_id")
+        .value.agg(["size", "mean"])
+        .query("size >= 10")
+    )
     asked = rows[hidden].join(known, on="location_id", how="inner")
     estimates = temperature.estimate_temperatures(stored_weather, temperature.every_fifth_day())
     assert_rows(estimates.drop("estimate"), zip(asked.location_id, asked.day.dt.date, asked.value, asked["mean"]))
     assert np.isfinite([row[-1] for row in rows_of(estimates)]).all()
 
-    altered = stored_weather.withColumn("value", F.when(temperature.every_fifth_day(), -F.col("value")).otherwise(F.col("value")))
-    assert_rows(temperature.estimate_temperatures(altered, temperature.every_fifth_day()).drop("actual"), estimates.drop("actual"))
+    altered = stored_weather.withColumn(
+        "value", F.when(temperature.every_fifth_day(), -F.col("value")).otherwise(F.col("value"))
+    )
+    assert_rows(
+        temperature.estimate_temperatures(altered, temperature.every_fifth_day()).drop("actual"),
+        estimates.drop("actual"),
+    )
 
 
 def test_temperature_estimates_beat_the_mean(spark, sample, warehouse):
@@ -159,10 +188,19 @@ def test_temperature_estimates_beat_the_mean(spark, sample, warehouse):
 
 
 def test_climate_clusters_are_a_converged_grouping(stored_weather):
-    places = climate.cluster_places(climate.climate_features(stored_weather)).toPandas().set_index("location_id").sort_index()
+    places = (
+        climate.cluster_places(climate.climate_features(stored_weather))
+        .toPandas()
+        .set_index("location_id")
+        .sort_index()
+    )
     values = stored_weather.toPandas().astype({"value": float}).dropna(subset="value").set_index("location_id")
-    temps, wet = values.value[values.datatype == "TAVG"].groupby(level=0), (values.value[values.datatype == "PRCP"] >= 1).groupby(level=0)
-    features = pd.concat([temps.mean()[temps.size() >= 10], temps.std(ddof=0), wet.mean()[wet.size() >= 10]], axis=1).dropna()
+    temps, wet = values.value[values.datatype == "TAVG"].groupby(level=0), (
+        values.value[values.datatype == "PRCP"] >= 1
+    ).groupby(level=0)
+    features = pd.concat(
+        [temps.mean()[temps.size() >= 10], temps.std(ddof=0), wet.mean()[wet.size() >= 10]], axis=1
+    ).dropna()
     assert_rows(places[list(climate.FEATURES)].itertuples(), features.itertuples())
 
     points = ((features - features.mean()) / features.std(ddof=0)).sort_index()
@@ -181,7 +219,11 @@ def test_few_distinct_climates_each_get_a_cluster(spark):
 def test_guessed_countries_beat_the_most_common_one(spark, data_dir, warehouse):
     users = models.infer_user_country(spark, str(data_dir / "sf0.1"), warehouse.folder).toPandas()
     train, test = users[users.role == "train"], users[users.role == "test"]
-    right, usual = (test.known_country == test.predicted_country).mean(), (test.known_country == train.known_country.mode()[0]).mean()
+    right, usual = (
+        (test.known_country == test.predicted_country)
+        .mean(), (test.known_country == train.known_country.mode()[0])
+        .mean()
+    )
     assert len(test) >= 200 and right >= usual + 0.1
     assert users.predicted_country.isin(train.known_country).all()
     assert stored_metrics(warehouse, "user_country")[:3] == pytest.approx((len(test), right, usual))
@@ -190,18 +232,29 @@ def test_guessed_countries_beat_the_most_common_one(spark, data_dir, warehouse):
 
 def test_countries_of_test_users_do_not_reach_the_model(spark, tmp_path):
     homes = {1: "A", 2: "B", 5: "C", 7: None, 8: "A"}
-    events = [b.event(100 * i + n, str(i), b.january(n, 3 if i in (1, 5) else 15)) for i in homes for n in range(9 if i == 8 else 10)]
+    events = [
+        b.event(100 * i + n, str(i), b.january(n, 3 if i in (1, 5) else 15))
+        for i in homes
+        for n in range(9 if i == 8 else 10)
+    ]
     folder = b.write_inputs(
         tmp_path,
         gh_events=[*events, b.event(0, "8", None)],
         users=[b.user(i, home) for i, home in homes.items()],
         locations=[b.city(text, text, country=text * 2) for text in "ABC"],
     )
-    expected = [(1, 10, "AA", "train", "AA"), (2, 10, "BB", "train", "BB"), (5, 10, "CC", "test", "AA"), (7, 10, None, "unknown", "BB")]
+    expected = [
+        (1, 10, "AA", "train", "AA"),
+        (2, 10, "BB", "train", "BB"),
+        (5, 10, "CC", "test", "AA"),
+        (7, 10, None, "unknown", "BB"),
+    ]
     assert_rows(models.infer_user_country(spark, folder), expected)
 
 
 def test_a_single_known_country_is_everyones_guess(spark):
     schema = "user_id bigint, known_country string, role string, habits array<int>"
     labelled = b.frame(spark, schema, [(1, "AA", "train", [1]), (2, None, "unknown", [2])])
-    assert_rows(country.predict_countries(labelled, country.fit_classifier(labelled)).select("predicted_country"), [("AA",)] * 2)
+    assert_rows(
+        country.predict_countries(labelled, country.fit_classifier(labelled)).select("predicted_country"), [("AA",)] * 2
+    )

@@ -19,7 +19,9 @@ def test_daily_activity_reads_two_columns_and_counts_before_it_joins(spark, odd,
     assert "ReadSchema: struct<userid:string,createdat:timestamp_ntz>" in plan
     assert "GreaterThanOrEqual(createdat" in plan
     above_the_scan = plan[: plan.index("FileScan parquet [userid")]
-    assert above_the_scan.rindex("partial_count") > max(above_the_scan.rindex("Join"), above_the_scan.rindex("Exchange"))
+    assert above_the_scan.rindex("partial_count") > max(
+        above_the_scan.rindex("Join"), above_the_scan.rindex("Exchange")
+    )
 
 
 def test_stored_events_are_read_by_day(spark, odd, warehouse):
@@ -32,13 +34,17 @@ def test_repeated_landings_are_dropped_before_the_shuffle(spark, odd):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(Dataset(spark, odd).readings()))
 
 
-@pytest.mark.parametrize(("name", "n_documents"), [("daily_geo_activity", 2), ("first_page_loss", 1), ("city_geocodes", 1)])
+@pytest.mark.parametrize(
+    ("name", "n_documents"), [("daily_geo_activity", 2), ("first_page_loss", 1), ("city_geocodes", 1)]
+)
 def test_each_document_is_parsed_once_and_in_the_jvm(spark, odd, name, n_documents):
     plan = final_plan(queries.by_name()[name](spark, odd))
     assert plan.count("from_json(") == n_documents
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("name", ["nearest_city_match", "fuzzy_location_match", "pending_weather", "language_mix_by_country"])
+@pytest.mark.parametrize(
+    "name", ["nearest_city_match", "fuzzy_location_match", "pending_weather", "language_mix_by_country"]
+)
 def test_searches_are_equi_joins_that_need_no_broadcast(spark, odd, at_scale, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast", final_plan(queries.by_name()[name](spark, odd)))

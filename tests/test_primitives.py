@@ -37,7 +37,9 @@ def components_of(nodes, edges) -> set[frozenset]:
 
 def kilometres(p, q) -> float:
     (lat, lng), (other_lat, other_lng) = (map(math.radians, point) for point in (p, q))
-    h = math.sin((other_lat - lat) / 2) ** 2 + math.cos(lat) * math.cos(other_lat) * math.sin((other_lng - lng) / 2) ** 2
+    h = math.sin(
+        (other_lat - lat) / 2
+    ) ** 2 + math.cos(lat) * math.cos(other_lat) * math.sin((other_lng - lng) / 2) ** 2
     return 2 * 6371 * math.asin(math.sqrt(min(h, 1)))
 
 
@@ -76,7 +78,9 @@ def test_a_spread_join_deals_a_hot_key_to_all_tasks(spark):
 
 def test_ranks_equal_those_of_one_window(timeline):
     order = [F.desc("key"), F.asc_nulls_last("value")]
-    assert_rows(ordering.with_rank(timeline, order, "r"), timeline.withColumn("r", F.rank().over(Window.orderBy(*order))))
+    assert_rows(
+        ordering.with_rank(timeline, order, "r"), timeline.withColumn("r", F.rank().over(Window.orderBy(*order)))
+    )
 
 
 def test_filling_forward_crosses_slices_but_not_keys(timeline):
@@ -171,7 +175,9 @@ def test_one_edit_matches_equal_those_of_all_pairs(spark):
     candidates = [(word, i) for i, word in enumerate(random.choices(words, k=120))]
     expected = []
     for text in texts:
-        if near := sorted((distance, label) for word, label in candidates if (distance := edit_distance(text, word)) <= 1):
+        if near := sorted(
+            (distance, label) for word, label in candidates if (distance := edit_distance(text, word)) <= 1
+        ):
             expected.append((text, *near[0], len(near)))
     found = within_one_edit(frame(spark, "text string", zip(texts)), frame(spark, "text string, label int", candidates))
     assert_rows(found, expected)

@@ -52,7 +52,9 @@ def test_queries_without_sql_accept_empty_tables(spark, empty, name):
     assert len(queries.by_name()[name](spark, empty).collect()) == fixed_rows.get(name, 0)
 
 
-@pytest.mark.parametrize("name", ["match_coverage", "import_catalogs", "weather_calendar_gaps", "fork_roots", "metro_areas"])
+@pytest.mark.parametrize(
+    "name", ["match_coverage", "import_catalogs", "weather_calendar_gaps", "fork_roots", "metro_areas"]
+)
 def test_on_empty_tables(spark, empty, name):
     query, sql = WITH_SQL[name]
     assert_matches_sql(query(spark, empty), empty, sql)

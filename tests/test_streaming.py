@@ -42,7 +42,9 @@ def test_a_crash_after_every_write_changes_nothing(spark, odd, monkeypatch, name
 
     in_order = replay.Replay.of_table
     if name in IN_ANY_ORDER:
-        monkeypatch.setattr(replay.Replay, "of_table", lambda rows, key: in_order(rows.withColumn("turn", F.hash(key)), "turn"))
+        monkeypatch.setattr(
+            replay.Replay, "of_table", lambda rows, key: in_order(rows.withColumn("turn", F.hash(key)), "turn")
+        )
     monkeypatch.setattr(replay, "catch_up", catch_up_despite_crashes)
     monkeypatch.setattr(streams, "play", crash_and_play)
 
@@ -76,7 +78,9 @@ def inbox(tmp_path) -> Path:
 
 def test_any_event_closes_a_day_and_nothing_reopens_it(spark, warehouse, inbox, at_scale, monkeypatch):
     users = b.frame(spark, schemas.USERS, [b.user(1, "Aldby")])
-    places = b.frame(spark, "profile_location string, location_id string, location_name string", [("Aldby", "P", "Aldby")])
+    places = b.frame(
+        spark, "profile_location string, location_id string, location_name string", [("Aldby", "P", "Aldby")]
+    )
     locate = activity.Locator(users, places, b.frame(spark, schemas.EVENTS, [b.event(i, "1", None) for i in range(9)]))
     job = activity.count_closed_days(stream_table(spark, "gh_events", str(inbox)), locate, warehouse)
     closed = activity.closed_counts(warehouse)
