@@ -1,6 +1,6 @@
 """Groups of places with a similar climate."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from raincheck.sources.scratch import checkpointed
 
 FEATURES = ("mean_temp", "temp_sd", "wet_share")
 
-_SEEDS = range(50)
+_MAX_STARTS = 6
 _MAX_ITERATIONS = 300
 _CONSTANT_BELOW = 1e-9
 
@@ -37,12 +37,23 @@ def cluster_places(features: DataFrame, n_clusters: int = 4) -> DataFrame:
         own_cluster = F.array_position(F.lit(distinct).cast("array<array<double>>"), F.col("point")) - 1
         return points.select(*features.columns, own_cluster.cast("int").alias("cluster"))
     points = points.withColumn("point", array_to_vector("point"))
-    for seed in _SEEDS:
+    return _best_grouping(points, n_clusters).transform(points).drop("point")
+
+
+def _best_grouping(points: DataFrame, n_clusters: int) -> KMeansModel:
+    """k-means can settle on a poor grouping, so it starts anew, a few times, while half the variance is left."""
+    found = []
+    for seed in range(_MAX_STARTS):
         means = KMeans(featuresCol="point", predictionCol="cluster", k=n_clusters, seed=seed, maxIter=_MAX_ITERATIONS)
         model = means.fit(points)
-        if all(model.summary.clusterSizes):
-            return model.transform(points).drop("point")
-    raise ArithmeticError(f"k-means did not find {n_clusters} clusters")
+        sizes = model.summary.clusterSizes
+        if all(sizes) and model.summary.trainingCost <= sum(sizes) * len(FEATURES) / 2:
+            return model
+        if all(sizes):
+            found.append(model)
+    if not found:
+        raise ArithmeticError(f"k-means did not find {n_clusters} clusters")
+    return min(found, key=lambda model: model.summary.trainingCost)
 
 
 def _standardised(features: DataFrame) -> DataFrame:

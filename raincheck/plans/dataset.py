@@ -35,7 +35,7 @@ class Dataset(Inputs):
 
     def locations(self) -> DataFrame:
         """The geocoder's raw answers."""
-        return self.table_for_parsing("locations")
+        return self.table_on_all_cores("locations")
 
     def geocodes(self) -> DataFrame:
         """The geocoder's answers, typed."""
@@ -70,7 +70,7 @@ class Dataset(Inputs):
 
     def profile_responses(self) -> DataFrame:
         """The landed profile lookups."""
-        return self.table_for_parsing("profile_responses")
+        return self.table_on_all_cores("profile_responses")
 
     def profile_results(self) -> DataFrame:
         """What each landed profile lookup says."""
@@ -78,7 +78,7 @@ class Dataset(Inputs):
 
     def weather_pages(self) -> DataFrame:
         """The landed weather pages."""
-        return self.table_for_parsing("measurement_pages")
+        return self.table_on_all_cores("measurement_pages")
 
     def pending_activity(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """The events per day and place that have no stored weather."""

@@ -21,7 +21,7 @@ def import_events(spark: SparkSession, folder: str, warehouse: str | None = None
 
 def event_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of waiting event files that would not load, and why."""
-    return events.bad_lines(Dataset(spark, folder).table_for_parsing("event_lines").where(is_due("path")))
+    return events.bad_lines(Dataset(spark, folder).table_on_all_cores("event_lines").where(is_due("path")))
 
 
 def duplicate_events(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -12,12 +12,12 @@ from raincheck.streaming.replay import Replay, play
 
 
 def _replayed(data: Dataset, table: str, order_by: str) -> tuple[Replay, DataFrame]:
-    replay = Replay.of_table(data.table(table), order_by)
+    replay = Replay.of_table(data.table_on_all_cores(table), order_by)
     return replay, stream_table(data.spark, table, replay.inbox)
 
 
-def _locator(data: Dataset) -> activity.Locator:
-    return activity.Locator(data.users(), data.places(), data.events())
+def _locator(data: Dataset, store: Warehouse) -> activity.Locator:
+    return activity.Locator(data.users(), data.places(), data.events(), store)
 
 
 def stream_events_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Keep live counts per day and place, correcting them when late events arrive."""
     data, store = Dataset(spark, folder), Warehouse.at(spark)
     replay, arriving = _replayed(data, "gh_events", "id")
-    play(activity.count_live(arriving, _locator(data), store), replay)
+    play(activity.count_live(arriving, _locator(data, store), store), replay)
     return activity.live_counts(store).read()
 
 
@@ -47,7 +47,7 @@ def stream_closed_day_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each day's counts once, a day after it ends, and never change them."""
     data, store = Dataset(spark, folder), Warehouse.at(spark)
     replay, arriving = _replayed(data, "gh_events", "id")
-    play(activity.count_closed_days(arriving, _locator(data), store), replay)
+    play(activity.count_closed_days(arriving, _locator(data, store), store), replay)
     return activity.closed_counts(store).read()
 
 
@@ -56,7 +56,7 @@ def stream_activity_weather_join(spark: SparkSession, folder: str) -> DataFrame:
     data, store = Dataset(spark, folder), Warehouse.at(spark)
     event_replay, arriving = _replayed(data, "gh_events", "id")
     page_replay, landing = _replayed(data, "measurement_pages", "seq")
-    play(activity.pair_with_rain(arriving, landing, _locator(data), store), event_replay, page_replay)
+    play(activity.pair_with_rain(arriving, landing, _locator(data, store), store), event_replay, page_replay)
     return activity.counts_with_rain(store).read()
 
 

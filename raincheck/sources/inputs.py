@@ -22,8 +22,8 @@ class Inputs:
         """One of ``schemas.INPUT_TABLES``, read with its declared schema."""
         return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(literal_path(self._path(name)))
 
-    def table_for_parsing(self, name: str) -> DataFrame:
-        """A table of text that is costly to parse, dealt out to all cores if it has fewer files than that."""
+    def table_on_all_cores(self, name: str) -> DataFrame:
+        """A table whose rows are costly to process, dealt out to all cores if it has fewer files than that."""
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
         return rows.repartition(cores) if Folder(self.spark, self._path(name)).count_files() < cores else rows

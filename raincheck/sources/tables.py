@@ -56,7 +56,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not change the returned DataFrame."""
         live = self._live()
-        rows = self._load([commit for commit in live if commit.kind != "upsert"]).drop("commit")
+        rows = self._rows([commit for commit in live if commit.kind != "upsert"])
         upserts = [commit for commit in live if commit.kind == "upsert"]
         if not upserts:
             return rows
@@ -67,28 +67,28 @@ class Table:
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
-        return self._load([]).drop("commit")
+        return self._rows([])
 
     def written_by(self, *tags: str) -> DataFrame:
         """The rows of the writes with those tags."""
-        return self._load([commit for commit in self._finished() if commit.tag in tags]).drop("commit")
+        return self._rows([commit for commit in self._finished() if commit.tag in tags])
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of the rows, unless it has been written before."""
         if not self.tags():
-            self.replace(rows, "seed")
+            self._write(rows, "replace", "seed")
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
-        return self._write(rows, "replace", tag)
+        return self._rows([self._write(rows, "replace", tag)])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add the rows, and return them as stored."""
-        return self._write(rows, "append", tag)
+        return self._rows([self._write(rows, "append", tag)])
 
     def append_missing(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add the distinct rows that the table does not hold yet, as for rejects that every run finds again."""
-        self.append(rows.subtract(self.read()), tag)
+        self._write(rows.subtract(self.read()), "append", tag)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add the rows, one per key, each taking the place of a stored row with that key.
@@ -100,7 +100,7 @@ class Table:
         if sum(commit.kind == "upsert" for commit in self._live()) < UPSERTS_BEFORE_REWRITE:
             self._write(rows, "upsert", tag)
         else:
-            self.replace(self._merge(self.read(), rows), tag)
+            self._write(self._merge(self.read(), rows), "replace", tag)
 
     def _merge(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, list(self.key), "left_anti").select(rows.columns).unionByName(changes)
@@ -113,6 +113,9 @@ class Table:
         start = max((commit.number for commit in commits if commit.kind == "replace"), default=0)
         return [commit for commit in commits if commit.number >= start]
 
+    def _rows(self, commits: list[_Commit]) -> DataFrame:
+        return self._load(commits).drop("commit")
+
     def _load(self, commits: list[_Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, commit string")
         folders = [f"{self.path}/{commit.folder}" for commit in commits]
@@ -123,12 +126,12 @@ class Table:
             return reader.parquet().limit(0)
         return reader.load([literal_path(folder) for folder in folders], self.file_format, basePath=self.path)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> _Commit:
         tag = tag or uuid4().hex
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"a tag may hold letters, digits, dots and dashes only: {tag!r}")
-        if tag in self.tags():
-            return self.written_by(tag)
+        if earlier := [commit for commit in self._finished() if commit.tag == tag]:
+            return earlier[0]
         attempts = [_Commit.of(folder).number for folder in Folder(self.spark, self.path).find("commit=*")]
         commit = _Commit(max(attempts, default=0) + 1, kind, tag)
         # Rebalancing merges small partitions into few files and splits large ones over many tasks.
@@ -136,4 +139,4 @@ class Table:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
             f"{self.path}/{commit.folder}", format=self.file_format, partitionBy=self.partition_by
         )
-        return self._load([commit]).drop("commit")
+        return commit

@@ -10,7 +10,6 @@ from raincheck.operators.events import in_range
 from raincheck.operators.readings import PLACE_DAY, RAIN
 from raincheck.operators.weather import decode_answers
 from raincheck.plans.warehouse import Warehouse
-from raincheck.sources.scratch import staged
 from raincheck.sources.tables import Table
 from raincheck.streaming.sinks import each_batch
 
@@ -18,13 +17,14 @@ _COUNTS = "day date, location_id string, location_name string, count bigint"
 
 
 class Locator:
-    """Gives streamed events their places, from a snapshot of who lives where.
+    """Gives streamed events their places, from a snapshot of who lives where that it keeps in the warehouse.
 
     A stream cannot be sampled for hot accounts, so they are taken from a static ``history`` of events.
     """
 
-    def __init__(self, users: DataFrame, places: DataFrame, history: DataFrame):
-        self._homes = staged(residents(users, places).select("userid", "location_id", "location_name"))
+    def __init__(self, users: DataFrame, places: DataFrame, history: DataFrame, warehouse: Warehouse):
+        homes = residents(users, places).select("userid", "location_id", "location_name")
+        self._homes = warehouse.publish("live/homes", homes)
         self._history = history.fillna("", ["userid"])
 
     def __call__(self, events: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """Loading and deduplicating events as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from raincheck import schemas
 from raincheck.operators.events import EVENT_FIELDS, distinct_events, parse_lines, unseen_events, with_day
 from raincheck.plans.warehouse import Warehouse
 from raincheck.sources.tables import Table
-from raincheck.streaming.sinks import each_batch
+from raincheck.streaming.sinks import each_batch, stored_on_days_of
 
 
 def ingested_events(warehouse: Warehouse) -> Table:
@@ -47,8 +46,7 @@ def deduplicate(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     target = unique_events(warehouse)
 
     def write(batch: DataFrame, tag: str) -> None:
-        days = [f"DATE '{row.day}'" for row in with_day(batch).selectExpr("string(day)").dropna().distinct().collect()]
-        seen = target.read().where(F.expr(f"day IS NULL OR day IN ({', '.join(['NULL', *days])})"))
+        seen = stored_on_days_of(with_day(batch), target)
         target.append(with_day(unseen_events(distinct_events(batch).drop("n_copies"), seen)), tag)
 
     return each_batch(events, target, write)

@@ -31,6 +31,13 @@ def each_batch(
     )
 
 
+def stored_on_days_of(batch: DataFrame, table: Table) -> DataFrame:
+    """The table's rows on the days that a batch touches. Naming the days lets Spark skip the files of all others."""
+    days = [row.day for row in batch.selectExpr("string(day)").distinct().collect()]
+    listed = ", ".join(["NULL", *(f"DATE '{day}'" for day in days if day)])
+    return table.read().where(f"day IN ({listed}) OR (day IS NULL AND {None in days})")
+
+
 def catch_up(job: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()

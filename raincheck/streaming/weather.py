@@ -8,7 +8,7 @@ from raincheck.operators.readings import PLACE_DAY, with_page_day
 from raincheck.plans.warehouse import Warehouse
 from raincheck.primitives.skew import spread_join
 from raincheck.sources.tables import Table
-from raincheck.streaming.sinks import each_batch
+from raincheck.streaming.sinks import each_batch, stored_on_days_of
 
 _PENDING = "location_id string, day date, location_name string, count bigint"
 _OFFERS = (
@@ -55,8 +55,9 @@ def track_downloads(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     target = download_statuses(warehouse)
 
     def write(batch: DataFrame, tag: str) -> None:
-        touched = log.append(batch, tag).select(PLACE_DAY).distinct()
-        landings = spread_join(log.read().distinct(), touched, PLACE_DAY, spread_by=["seq"], like=log.read())
+        touched = log.append(batch.distinct(), tag).select(PLACE_DAY)
+        logged = stored_on_days_of(touched, log)
+        landings = spread_join(logged, touched.distinct(), PLACE_DAY, spread_by=["seq"]).distinct()
         target.upsert(pages.download_status(landings, PLACE_DAY), tag)
 
     return each_batch(pages.decode_pages(with_page_day(landed)).drop("body", "first_record"), target, write)

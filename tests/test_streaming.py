@@ -81,7 +81,8 @@ def test_any_event_closes_a_day_and_nothing_reopens_it(spark, warehouse, inbox,
     places = b.frame(
         spark, "profile_location string, location_id string, location_name string", [("Aldby", "P", "Aldby")]
     )
-    locate = activity.Locator(users, places, b.frame(spark, schemas.EVENTS, [b.event(i, "1", None) for i in range(9)]))
+    history = b.frame(spark, schemas.EVENTS, [b.event(i, "1", None) for i in range(9)])
+    locate = activity.Locator(users, places, history, warehouse)
     job = activity.count_closed_days(stream_table(spark, "gh_events", str(inbox)), locate, warehouse)
     closed = activity.closed_counts(warehouse)
     stop_after_each_write(monkeypatch)
