@@ -1,11 +1,20 @@
 """How far the single reading that the weather job stores represents all stations of a place."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from raincheck.operators.readings import PAGE_SIZE, PLACE_DAY, RESPONSE_ORDER, SERIES, STORED_DATATYPES, TEMPERATURES
-from raincheck.primitives.ordering import aggregate_with_median
-from raincheck.primitives.skew import spread_join
+from raincheck.functions.numbers import median_of_sorted
+from raincheck.operators.readings import (
+    PAGE_SIZE,
+    PLACE_DAY,
+    RESPONSE_ORDER,
+    SERIES,
+    STORED_DATATYPES,
+    TEMPERATURES,
+    per_download,
+    usable_readings,
+)
+from raincheck.primitives.ordering import medians_by_rank
 from raincheck.sources.scratch import staged
 
 
@@ -25,36 +34,51 @@ def first_page_loss(readings: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     )
 
 
-def daily_summary(usable: DataFrame) -> DataFrame:
+def daily_summary(pages: DataFrame) -> DataFrame:
     """The first reading beside the range, mean and median of all stations, per place, day and datatype."""
-    return aggregate_with_median(
-        staged(usable.drop("station")),
-        SERIES,
-        "value",
-        "median_value",
-        F.count("*").alias("n_stations"),
-        F.expr(f"min_by(value, {RESPONSE_ORDER})").alias("first_reading"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-    )
+
+    def summarise(usable: DataFrame, *more: Column) -> DataFrame:
+        return usable.groupBy(*SERIES).agg(
+            F.count("*").alias("n_stations"),
+            F.expr(f"min_by(value, {RESPONSE_ORDER})").alias("first_reading"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            *more,
+        )
+
+    def in_one_task(readings: DataFrame) -> DataFrame:
+        groups = summarise(usable_readings(readings), F.sort_array(F.collect_list("value")).alias("sorted"))
+        return groups.withColumn("median_value", median_of_sorted("sorted")).drop("sorted")
+
+    def across_tasks(readings: DataFrame) -> DataFrame:
+        usable = staged(usable_readings(readings).drop("station"))
+        return summarise(usable).join(medians_by_rank(usable, SERIES, "value", "median_value"), SERIES)
+
+    return per_download(pages, in_one_task, across_tasks)
 
 
-def temperature_outliers(usable: DataFrame, degrees: float = 15, min_stations: int = 5) -> DataFrame:
+def temperature_outliers(pages: DataFrame, degrees: float = 15, min_stations: int = 5) -> DataFrame:
     """The temperatures more than ``degrees`` from the median of their place and day, where enough stations report."""
-    temperatures = staged(usable.where(F.col("datatype").isin(*TEMPERATURES)))
-    groups = aggregate_with_median(
-        temperatures,
-        SERIES,
-        "value",
-        "median_value",
-        F.count("*").alias("n_stations"),
-        F.expr(f"min({RESPONSE_ORDER})").alias("first"),
-        F.expr("max(value) - min(value)").alias("spread"),
-    )
-    suspect = groups.where(f"n_stations >= {min_stations} AND spread > {degrees}")
+    of_series = {"n_stations": F.count("*"), "first": F.min(F.expr(RESPONSE_ORDER))}
+
+    def temperatures(readings: DataFrame) -> DataFrame:
+        return usable_readings(readings.where(F.col("datatype").isin(*TEMPERATURES)))
+
+    def in_one_task(readings: DataFrame) -> DataFrame:
+        series = Window.partitionBy(*SERIES)
+        aggregates = {**of_series, "median_value": F.median("value")}
+        return temperatures(readings).withColumns({name: value.over(series) for name, value in aggregates.items()})
+
+    def across_tasks(readings: DataFrame) -> DataFrame:
+        usable = staged(temperatures(readings))
+        groups = usable.groupBy(*SERIES).agg(*(value.alias(name) for name, value in of_series.items()))
+        groups = groups.join(medians_by_rank(usable, SERIES, "value", "median_value"), SERIES)
+        # The broadcast has three rows for each of at most skew.MAX_HOT_KEYS downloads.
+        return usable.join(F.broadcast(groups), SERIES)
+
     return (
-        spread_join(temperatures, suspect, SERIES, spread_by=["station"])
-        .where(f"abs(value - median_value) > {degrees}")
+        per_download(pages, in_one_task, across_tasks)
+        .where(f"n_stations >= {min_stations} AND abs(value - median_value) > {degrees}")
         .selectExpr(*SERIES, "station", "value", "median_value", "n_stations", f"{RESPONSE_ORDER} = first AS is_first")
     )

@@ -1,62 +1,106 @@
-"""The command line: list the queries, run one, or run the batch jobs."""
+"""The command line: run queries, batch jobs and streams, and look after a warehouse."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 from uuid import uuid4
 
 from raincheck import queries
 from raincheck.functions.dates import DayRange
+from raincheck.plans import backup
 from raincheck.plans.dataset import Dataset
 from raincheck.plans.jobs import PROFILE_DAYS, WEATHER_DAYS
-from raincheck.plans.refresh import JOBS, Refresh
+from raincheck.plans.refresh import JOBS, MATCHINGS, Refresh
 from raincheck.plans.warehouse import Warehouse
 from raincheck.session import build_session
+from raincheck.sources.inputs import Inputs
+from raincheck.streaming.jobs import JOBS as STREAMING_JOBS
+from raincheck.streaming.sinks import catch_up
 
 _DAYS = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
+_INPUTS = {"required": True, "help": "the folder of input tables"}
+_WAREHOUSE = {"required": True, "help": "the folder of stored tables"}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, or in the process's own arguments."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("raincheck").setLevel(logging.INFO)
+    try:
+        arguments.command(arguments)
+    except backup.BackupError as error:
+        raise SystemExit(f"raincheck: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="raincheck", description="Relate developer activity to place and weather.")
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    query = commands.add_parser("query", help="run one query")
-    query.set_defaults(command=_query, fail=query.error)
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(command=run, fail=subparser.error)
+        return subparser
+
+    command("list", _list)
+    command("describe", _describe).add_argument("name", help="one of the names that 'list' prints")
+
+    query = command("query", _query)
     query.add_argument("name", help="one of the names that 'list' prints")
-    query.add_argument("--inputs", required=True, help="the folder of input tables")
-    query.add_argument("--warehouse", help="where a query that stores tables keeps them")
+    query.add_argument("--inputs", **_INPUTS)
+    query.add_argument("--warehouse", help="stored tables to read in place of the inputs', and to store in")
     query.add_argument("--days", **_DAYS, help="the days to cover, for a query that takes a range")
     query.add_argument("--output", help="a new folder for the result as Parquet; otherwise its first rows are shown")
 
-    refresh = commands.add_parser("refresh", help="run the batch jobs in order")
-    refresh.set_defaults(command=_refresh)
-    refresh.add_argument("--inputs", required=True, help="the folder of input tables")
-    refresh.add_argument("--warehouse", required=True, help="the folder of stored tables")
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("--inputs", **_INPUTS)
+    refresh.add_argument("--warehouse", **_WAREHOUSE)
     refresh.add_argument("--archive", help="the folder of event files; by default the inputs' event_lines are used")
     refresh.add_argument("--job", action="append", choices=JOBS, default=[], help="run only this job; may be repeated")
     refresh.add_argument("--run-id", default=uuid4().hex, help="give a stopped run's id again to resume it")
     refresh.add_argument("--profile-days", **_DAYS, default=PROFILE_DAYS, help="whose authors get their profiles")
     refresh.add_argument("--weather-days", **_DAYS, default=WEATHER_DAYS, help="which days get their weather")
     refresh.add_argument("--include-unknown", action="store_true", help="also add authors without a stored profile")
+    refresh.add_argument("--matching", choices=MATCHINGS, default="one-spelling", help="how texts find their place")
     refresh.add_argument("--translate-codes", action="store_true", help="match countries through country_codes")
-    refresh.add_argument("--all-spellings", action="store_true", help="count every profile text that matches a place")
     refresh.add_argument("--all-pages", action="store_true", help="look for readings beyond an answer's first page")
+
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=STREAMING_JOBS)
+    stream.add_argument("--inputs", **_INPUTS)
+    stream.add_argument("--warehouse", **_WAREHOUSE)
+    stream.add_argument("--landing", required=True, help="the archive, or a folder with a subfolder <table>.parquet")
+    stream.add_argument("--days", **_DAYS, help="the days to cover, for a job that takes a range")
+    stream.add_argument("--every", help="keep running at an interval such as '5 minutes'; otherwise catch up and stop")
+
+    status = command("status", _status)
+    status.add_argument("--warehouse", **_WAREHOUSE)
+    status.add_argument("--superseded", action="store_true", help="list the folders that no new reader needs instead")
+
+    for name, run in (("backup", _backup), ("restore", _restore)):
+        copy = command(name, run)
+        copy.add_argument("--warehouse", **_WAREHOUSE)
+        copy.add_argument("--backup", required=True, help="the folder of the backup")
     return parser
 
 
 def _list(_: argparse.Namespace) -> None:
+    """List the queries."""
     for name, query in queries.by_name().items():
         print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _describe(arguments: argparse.Namespace) -> None:
+    """Explain one query."""
+    print(inspect.getdoc(_named_query(arguments)))
+
+
 def _query(arguments: argparse.Namespace) -> None:
-    query = queries.by_name().get(arguments.name) or arguments.fail(f"there is no query {arguments.name}")
-    given = {"warehouse": arguments.warehouse, "days": arguments.days and DayRange(*arguments.days)}
-    options = {name: value for name, value in given.items() if value}
-    for name in options.keys() - inspect.signature(query).parameters.keys():
-        arguments.fail(f"{arguments.name} takes no --{name}")
+    """Run one query."""
+    query = _named_query(arguments)
+    options = _options_for(query, arguments, warehouse=arguments.warehouse, days=_day_range(arguments))
     result = query(build_session(), arguments.inputs, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -65,24 +109,67 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    spark = build_session()
+    """Run the batch jobs in order."""
     refresh = Refresh(
-        inputs=Dataset(spark, arguments.inputs),
-        warehouse=Warehouse(spark, arguments.warehouse),
+        Dataset(build_session(), arguments.inputs, arguments.warehouse),
         archive=arguments.archive,
         run_id=arguments.run_id,
         profile_days=DayRange(*arguments.profile_days),
         weather_days=DayRange(*arguments.weather_days),
         include_unknown=arguments.include_unknown,
+        matching=arguments.matching,
         translate_codes=arguments.translate_codes,
-        all_spellings=arguments.all_spellings,
         all_pages=arguments.all_pages,
     )
     print(f"run {refresh.run_id}", flush=True)
     print(f"finished: {', '.join(refresh.run(*arguments.job)) or 'nothing was left to do'}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in ``argv``, or in the process's own arguments."""
-    arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+def _stream(arguments: argparse.Namespace) -> None:
+    """Run a streaming job from its saved progress."""
+    build = STREAMING_JOBS[arguments.name]
+    options = _options_for(build, arguments, days=_day_range(arguments))
+    spark = build_session()
+    job = build(Dataset(spark, arguments.inputs, arguments.warehouse), Inputs(spark, arguments.landing), **options)
+    if arguments.every:
+        job.trigger(processingTime=arguments.every).start().awaitTermination()
+    else:
+        catch_up(job)
+
+
+def _status(arguments: argparse.Namespace) -> None:
+    """Show the size and latest write of each table of the batch jobs."""
+    for name, table in Warehouse(build_session(), arguments.warehouse).tables.items():
+        if arguments.superseded:
+            for folder in table.superseded_folders():
+                print(folder)
+        elif tags := table.tags():
+            print(f"{name:24} {table.read().count():>15,} rows   last write: {tags[-1]}")
+
+
+def _backup(arguments: argparse.Namespace) -> None:
+    """Copy the tables of the batch jobs to a new folder, and check the copy."""
+    spark = build_session()
+    backup.back_up(Warehouse(spark, arguments.warehouse), Warehouse(spark, arguments.backup)).show(truncate=False)
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    """Check a backup and start a new warehouse from it."""
+    spark = build_session()
+    backup.restore(Warehouse(spark, arguments.backup), Warehouse(spark, arguments.warehouse))
+
+
+def _named_query(arguments: argparse.Namespace) -> Callable:
+    return queries.by_name().get(arguments.name) or arguments.fail(f"there is no query {arguments.name}")
+
+
+def _day_range(arguments: argparse.Namespace) -> DayRange | None:
+    return DayRange(*arguments.days) if arguments.days else None
+
+
+def _options_for(function: Callable, arguments: argparse.Namespace, **options) -> dict:
+    """Those of the options that were given. Giving one that the function does not take is a usage error."""
+    given = {name: value for name, value in options.items() if value}
+    for name in given.keys() - inspect.signature(function).parameters.keys():
+        arguments.fail(f"{arguments.name} takes no --{name}")
+    return given

@@ -15,7 +15,7 @@ def complete_days(weather: DataFrame) -> DataFrame:
     """
     return (
         by_date(weather)
-        .where("value IS NOT NULL")
+        .where(F.col("datatype").isin(RAIN, TEMPERATURE) & F.col("value").isNotNull())
         .repartition("location_id")
         .groupBy(*PLACE_DAY)
         .agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.dates import ALL_DAYS, DayRange
 from raincheck.operators.events import in_range
+from raincheck.operators.mappings import catalog_keys, with_match_flags
 from raincheck.primitives.skew import spread_join
 from raincheck.sources.scratch import staged
 
@@ -48,15 +49,31 @@ def daily_activity(events: DataFrame, users: DataFrame, places: DataFrame, days:
     return counted.selectExpr("day", *PLACE_COLUMNS, "n_events AS count")
 
 
-def daily_place_totals(events: DataFrame, users: DataFrame, places: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Like ``daily_activity`` for mappings that give a place several spellings: one row per day and place."""
-    counted = at_places(events_per_text(in_range(events, days), users, "day"), places)
-    return counted.groupBy("day", "location_id").agg(
-        F.min("location_name").alias("location_name"),
-        F.min("country_nid").alias("country_nid"),
-        F.sum("n_events").alias("count"),
-        F.sum("n_users").alias("n_users"),
-        F.count("*").alias("n_spellings"),
+def merge_spellings(activity: DataFrame) -> DataFrame:
+    """One row of ``daily_activity`` per day and place, for mappings that give a place several profile texts."""
+    described = (F.min(column).alias(column) for column in PLACE_COLUMNS if column != "location_id")
+    return activity.groupBy("day", "location_id").agg(*described, F.sum("count").alias("count"))
+
+
+def activity_over_spellings(
+    events: DataFrame, users: DataFrame, geocodes: DataFrame, catalog: DataFrame, days: DayRange = ALL_DAYS
+) -> DataFrame:
+    """Events, authors and profile texts per day and place, over every text that matches the place.
+
+    Texts are added up per name before they meet the places of that name, so spellings and namesakes never multiply.
+    """
+    names = with_match_flags(geocodes, catalog).where("matched")
+    names = names.selectExpr("location", "shortname", "if(city_matched, 'city', 'country') AS kind")
+    totals = [F.sum(column).alias(column) for column in ("count", "n_users", "n_spellings")]
+    return (
+        events_per_text(in_range(events, days), users, "day")
+        .selectExpr("location", "day", "n_events AS count", "n_users", "1L AS n_spellings")
+        .join(names, "location")
+        .groupBy("kind", "shortname", "day")
+        .agg(*totals)
+        .join(catalog_keys(catalog), ["kind", "shortname"])
+        .groupBy("day", F.col("n_id").alias("location_id"))
+        .agg(*totals)
     )
 
 

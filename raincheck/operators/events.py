@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.functions.dates import DayRange, iso_timestamp
 from raincheck.functions.delimited import has_open_quote, split_fields, unquote
+from raincheck.primitives.pruning import possible_partners
 from raincheck.primitives.rows import with_computed
 from raincheck.primitives.skew import spread_join
+from raincheck.sources.scratch import staged
 
 EVENT_FIELDS = schemas.column_names(schemas.EVENT_FIELDS)
 
@@ -68,11 +70,19 @@ def _with_content(events: DataFrame) -> DataFrame:
 
 def surplus_copies(events: DataFrame, distinct: DataFrame) -> DataFrame:
     """The ids that ``distinct_events`` left out, each with the id that was kept instead."""
-    repeated = _with_content(distinct.where("n_copies > 1")).selectExpr("content", "id AS kept_id", "n_copies")
+    # Staging shows Spark how few the repeated events usually are, so that it need not shuffle all others.
+    repeated = staged(_with_content(distinct.where("n_copies > 1")).selectExpr("content", "id AS kept_id", "n_copies"))
     copies = spread_join(_with_content(events).select("content", "id"), repeated, ["content"], spread_by=["id"])
     return copies.where("id != kept_id").select("id", "kept_id", "n_copies")
 
 
 def unseen_events(events: DataFrame, seen: DataFrame) -> DataFrame:
-    """The events that have no copy among those seen."""
-    return _with_content(events).join(_with_content(seen), "content", "left_anti").select(events.columns)
+    """One row, with the smallest ``id``, for each distinct event that has no copy among those seen."""
+    earlier = possible_partners(seen.select(EVENT_FIELDS), events, EVENT_FIELDS).withColumn("seen", F.lit(True))
+    return (
+        events.unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*EVENT_FIELDS)
+        .agg(F.min("id").alias("id"), F.count("seen").alias("n_seen"))
+        .where("n_seen = 0")
+        .select("id", *EVENT_FIELDS)
+    )

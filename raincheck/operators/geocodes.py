@@ -90,13 +90,13 @@ def _donors(locations: DataFrame) -> DataFrame:
 def reusable_answers(users: DataFrame, locations: DataFrame) -> DataFrame:
     """Unknown texts that differ from a geocoded ``donor`` only in case, spacing or Unicode form."""
     donors = (
-        _donors(locations)
-        .withColumn("normal_form", normal_form("location"))
+        with_computed(_donors(locations), "normal_form", normal_form("location"))
         .groupBy("normal_form")
         .agg(F.min("location").alias("donor"), F.count("*").alias("n_donors"))
     )
-    texts = checkpointed(unknown_texts(users, locations).withColumn("normal_form", normal_form("location")))
-    matched = spread_join(texts.where("normal_form != ''"), donors, ["normal_form"], spread_by=["location"])
+    texts = with_computed(unknown_texts(users, locations), "normal_form", normal_form("location"))
+    texts = texts.where("normal_form != ''")
+    matched = spread_join(texts, donors, ["normal_form"], spread_by=["location"], costly=True)
     return matched.select("location", "normal_form", "donor", "n_donors", "n_users")
 
 

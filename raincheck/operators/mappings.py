@@ -59,8 +59,9 @@ def place_mapping(geocodes: DataFrame, catalog: DataFrame, crosswalk: DataFrame
 
 def all_spellings_mapping(geocodes: DataFrame, catalog: DataFrame, crosswalk: DataFrame | None = None) -> DataFrame:
     """The mapping with every text that matches a place."""
-    candidates, keys = checkpointed(_candidates(geocodes)), catalog_keys(catalog, crosswalk)
-    return spread_join(candidates, keys, ["kind", "shortname"], spread_by=["profile_location"]).select(MAPPING_COLUMNS)
+    candidates, keys = _candidates(geocodes), catalog_keys(catalog, crosswalk)
+    matches = spread_join(candidates, keys, ["kind", "shortname"], spread_by=["profile_location"], costly=True)
+    return matches.select(MAPPING_COLUMNS)
 
 
 def places_by_text(mapping: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def mapping_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def with_match_flags(geocodes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``country_matched``, ``city_matched`` and ``matched``: whether a text matches any place at all."""
     known = catalog_keys(catalog).groupBy("shortname").agg(F.collect_set("kind").alias("kinds"))
-    joined = spread_join(geocodes, known, ["shortname"], "left", spread_by=["location"])
+    joined = spread_join(geocodes, known, ["shortname"], "left", spread_by=["location"], costly=True)
     flags = (
         f"({kind}_like AND array_contains(kinds, '{kind}')) IS TRUE AS {kind}_matched" for kind in ("country", "city")
     )

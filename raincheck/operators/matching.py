@@ -10,7 +10,7 @@ from raincheck.functions.places import country_code
 from raincheck.operators.activity import users_per_text
 from raincheck.operators.catalog import CITIES, COUNTRIES, with_match_key
 from raincheck.operators.geocodes import HAS_POINT
-from raincheck.operators.mappings import catalog_keys
+from raincheck.operators.mappings import MAPPING_COLUMNS, catalog_keys
 from raincheck.primitives.rows import first_per_group
 from raincheck.primitives.skew import spread_join
 from raincheck.primitives.spatial import link_points, nearest_within
@@ -94,7 +94,7 @@ def nearest_cities(geocodes: DataFrame, resolved: DataFrame, radius_km: float =
     return matched.selectExpr("location", "site AS n_id", "distance_km", "int(n_within) AS n_within")
 
 
-def best_places(geocodes: DataFrame, catalog: DataFrame, crosswalk: DataFrame, users: DataFrame) -> DataFrame:
+def best_places(geocodes: DataFrame, catalog: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One place per text: by name, else by radius, else its state's most named city, else its country."""
     named = checkpointed(
         resolve_homonyms(geocodes, catalog, crosswalk).where("n_id IS NOT NULL").select("location", "n_id")
@@ -112,16 +112,24 @@ def best_places(geocodes: DataFrame, catalog: DataFrame, crosswalk: DataFrame, u
         .join(_country_ids(catalog, crosswalk, "country", "by_country"), "country", "left")
         .join(named.withColumnRenamed("n_id", "by_name"), "location", "left")
         .join(nearby, "location", "left")
-        .join(users_per_text(users), "location", "left")
         .selectExpr(
             "location",
             f"coalesce({', '.join(f'by_{method}' for method in methods)}) AS n_id",
             f"CASE {first_method} ELSE 'none' END AS method",
-            "coalesce(n_users, 0) AS n_users",
         )
     )
 
 
+def best_place_mapping(geocodes: DataFrame, catalog: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The ``best_places`` as a mapping that events can be counted by. Texts without a place are left out."""
+    geocodes = checkpointed(geocodes)
+    places = catalog_keys(catalog, crosswalk).groupBy("n_id")
+    places = places.agg(*(F.min(column).alias(column) for column in ("kind", "n_name", "shortname")))
+    texts = best_places(geocodes, catalog, crosswalk).join(geocodes.select("location", "components"), "location")
+    placed = spread_join(texts, places, ["n_id"], spread_by=["location"], costly=True)
+    return placed.withColumnRenamed("location", "profile_location").select(MAPPING_COLUMNS)
+
+
 def metro_areas(geocodes: DataFrame, users: DataFrame, link_km: float = METRO_LINK_KM) -> DataFrame:
     """Merge localities that short steps connect into areas, each named after its smallest text."""
     points = geocodes.where(f"locality IS NOT NULL AND {HAS_POINT}").select("location", "lat", "lng")

@@ -11,6 +11,7 @@ from raincheck.functions.documents import parse_document
 from raincheck.operators.activity import authors
 from raincheck.operators.events import in_range
 from raincheck.primitives.ordering import with_rank, with_run_number
+from raincheck.primitives.pruning import possible_partners
 from raincheck.primitives.rows import first_per_group, with_computed
 from raincheck.primitives.skew import spread_join
 from raincheck.sources.scratch import checkpointed
@@ -42,7 +43,7 @@ def named_events(events: DataFrame, days: DayRange) -> DataFrame:
 
 def _with_profiles(accounts: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows per id and name to profiles. A missing or placeholder id can go with any number of names."""
-    return spread_join(checkpointed(accounts), profiles, ["userid"], how, spread_by=["username"])
+    return spread_join(accounts, profiles, ["userid"], how, spread_by=["username"], costly=True)
 
 
 def candidates(events: DataFrame, users: DataFrame, days: DayRange, include_unknown: bool = False) -> DataFrame:
@@ -91,6 +92,7 @@ def read_responses(responses: DataFrame) -> DataFrame:
         "username",
         "userid",
         "fetched",
+        "http_status",
         "profile.id AS profile_id",
         f"if(http_status = {GONE}, username, profile.login) AS login",
         f"if(http_status = {GONE}, NULL, profile.location) AS location",
@@ -151,28 +153,24 @@ def apply_results(
     aggregation does it. A new id needs a login that nobody claimed before it, and is refused for good otherwise;
     ``barred`` lists the ids refused earlier. A new row has no status unless ``status_on_insert`` is set.
     """
-    outcomes = (
-        results.where("reject_reason IS NULL")
-        .groupBy("id")
-        .agg(
-            F.min("seq").alias("seq"),
-            F.min_by("login", "seq").alias("new_login"),
-            F.max_by("location", "seq").alias("new_location"),
-            F.max_by("code", "seq").alias("code"),
-            F.count("*").alias("n_results"),
-        )
+    accepted = results.where("reject_reason IS NULL")
+    outcomes = accepted.groupBy("id").agg(
+        F.min("seq").alias("seq"),
+        F.min_by("login", "seq").alias("new_login"),
+        F.max_by("location", "seq").alias("new_location"),
+        F.max_by("code", "seq").alias("code"),
+        F.count("*").alias("n_results"),
     )
-    matched = checkpointed(outcomes.join(users, "id", "left"))
-    claims = matched.where("login IS NULL")
-    if barred is not None:
-        claims = claims.join(barred, "id", "left_anti")
+    stored = possible_partners(users, accepted, ["id"])
+    not_new = stored.select("id") if barred is None else stored.select("id").union(barred)
     granted = (
-        claims.groupBy(F.col("new_login").alias("login"))
+        outcomes.join(not_new, "id", "left_anti")
+        .groupBy(F.col("new_login").alias("login"))
         .agg(F.min_by("id", "seq").alias("id"))
-        .join(users.select("login"), "login", "left_anti")
+        .join(possible_partners(users.select("login"), accepted, ["login"]), "login", "left_anti")
         .selectExpr("id", "true AS granted")
     )
-    decided = matched.join(granted, "id", "left")
+    decided = checkpointed(outcomes.join(stored, "id", "left").join(granted, "id", "left"))
     refused = F.expr("login IS NULL AND granted IS NULL")
     has_status = F.lit(status_on_insert) | F.expr("login IS NOT NULL OR n_results > 1")
     rows = decided.where(~refused).withColumns(

@@ -1,8 +1,12 @@
-"""Station readings from landed weather pages."""
+"""Station readings from landed weather pages.
+
+A download is all pages for one place and day. A reading is *sound* if it is complete, can be stored and is dated
+that day. It is *usable* if it is its station's first sound reading of that datatype in the download.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck import schemas
@@ -10,7 +14,7 @@ from raincheck.functions.dates import iso_timestamp
 from raincheck.functions.numbers import LARGEST_STORED_VALUE
 from raincheck.operators.pages import decode_pages, first_landings
 from raincheck.primitives.rows import first_per_group, never_broadcast
-from raincheck.primitives.skew import spread_join
+from raincheck.primitives.skew import Step, per_key, spread_join
 
 # The weather service's datatypes for precipitation and for mean, highest and lowest temperature.
 RAIN = "PRCP"
@@ -21,6 +25,12 @@ STORED_DATATYPES = (RAIN, TEMPERATURE)
 PAGE_SIZE = 25
 PLACE_DAY = ["location_id", "day"]
 SERIES = [*PLACE_DAY, "datatype"]
+STATION_SERIES = [*SERIES, "station"]
+
+_SOUND = (
+    f"(datatype IS NOT NULL AND station IS NOT NULL AND abs(value) <= {LARGEST_STORED_VALUE}D"
+    " AND date(reading_date) <=> day) IS TRUE"
+)
 
 # Position, then page, as one number, so that "first" is a plain hash aggregate.
 RESPONSE_ORDER = "shiftleft(bigint(pos), 32) + page_offset"
@@ -54,21 +64,43 @@ def flatten_readings(decoded: DataFrame) -> DataFrame:
     )
 
 
+def per_download(pages: DataFrame, in_one_task: Step, across_tasks: Step) -> DataFrame:
+    """Run a step on the readings of each download of the landed pages. See ``skew.per_key`` for its two forms.
+
+    An ordinary download is shuffled once, as pages. Its readings, many times as numerous, never leave that task.
+    """
+
+    def on_readings(step: Step) -> Step:
+        return lambda landed: step(flatten_readings(decode_pages(landed, schemas.READING)))
+
+    return per_key(with_page_day(pages), PLACE_DAY, on_readings(in_one_task), on_readings(across_tasks), PAGE_SIZE)
+
+
+def sound_readings(readings: DataFrame) -> DataFrame:
+    """The sound readings. The first of a series is always usable, so finding it needs no more than this."""
+    return readings.where(_SOUND)
+
+
 def usable_readings(readings: DataFrame) -> DataFrame:
-    """Each station's first sound reading per place, day and datatype: complete, storable and dated that day."""
-    sound = readings.where(
-        f"datatype IS NOT NULL AND station IS NOT NULL AND abs(value) <= {LARGEST_STORED_VALUE}D"
-        " AND date(reading_date) <=> day"
-    )
-    firsts = (F.expr(f"min_by({column}, {RESPONSE_ORDER}) AS {column}") for column in ("page_offset", "pos", "value"))
-    return sound.groupBy(*SERIES, "station").agg(*firsts)
+    """The usable readings."""
+    return first_per_group(sound_readings(readings), STATION_SERIES, ["pos", "page_offset"]).drop("reading_date")
+
+
+def marked_readings(pages: DataFrame) -> DataFrame:
+    """All readings of the landed pages, with ``usable`` added."""
+
+    def by_window(readings: DataFrame) -> DataFrame:
+        sound_first = Window.partitionBy(*STATION_SERIES).orderBy(F.desc("usable"), "pos", "page_offset")
+        judged = readings.withColumn("usable", F.expr(_SOUND))
+        return judged.withColumn("usable", F.col("usable") & (F.row_number().over(sound_first) == 1))
 
+    def by_join(readings: DataFrame) -> DataFrame:
+        # The position is unique, so not even a station that fills the whole download can skew the join.
+        position = [*PLACE_DAY, "page_offset", "pos"]
+        usable = never_broadcast(usable_readings(readings).selectExpr(*position, "true AS usable"))
+        return readings.join(usable, position, "left").fillna(False, ["usable"])
 
-def mark_usable(readings: DataFrame) -> DataFrame:
-    """Add ``usable`` to all readings. The join is on their unique position, so no station can skew it."""
-    position = [*PLACE_DAY, "page_offset", "pos"]
-    usable = never_broadcast(usable_readings(readings).selectExpr(*position, "true AS usable"))
-    return readings.join(usable, position, "left").fillna(False, ["usable"])
+    return per_download(pages, by_window, by_join)
 
 
 def first_readings(readings: DataFrame) -> DataFrame:
@@ -87,4 +119,4 @@ def first_values(readings: DataFrame, datatypes: Sequence[str] = STORED_DATATYPE
 
 def with_first_values(events: DataFrame, readings: DataFrame) -> DataFrame:
     """Add the ``first_values`` of their place and day to single events, null where there are none."""
-    return spread_join(events, first_values(readings), PLACE_DAY, "left", spread_by=["id"])
+    return spread_join(events, first_values(readings), PLACE_DAY, "left", spread_by=["id"], costly=True)

@@ -54,9 +54,9 @@ def in_report_order(report: DataFrame) -> DataFrame:
     return report.orderBy("report_rank", "location_id", "day")
 
 
-def weather_report(weather: DataFrame, datatype: str = RAIN) -> DataFrame:
-    """The report for one datatype, in report order."""
+def ranked_report(weather: DataFrame, datatype: str = RAIN) -> DataFrame:
+    """The rows of the report for one datatype, each with its ``report_rank``."""
     line = F.struct("location_name", "measurement").alias("line")
     rows = measurements(weather, datatype).select("*", line)
     ranks = ranked_lines(weather, datatype).select(line, "location_count", "report_rank")
-    return in_report_order(spread_join(rows, ranks, ["line"], spread_by=["location_id", "day"]).drop("line"))
+    return spread_join(rows, ranks, ["line"], spread_by=["location_id", "day"]).drop("line")

@@ -17,9 +17,13 @@ from raincheck.operators.readings import (
     STORED_DATATYPES,
     decode_weather_pages,
     first_readings,
+    flatten_readings,
+    sound_readings,
     with_page_day,
 )
+from raincheck.primitives.pruning import possible_partners
 from raincheck.primitives.rows import first_per_group, highest_id, with_new_ids
+from raincheck.primitives.skew import spread_join
 
 # What every lookup asks the weather service for: its daily summaries, in metric units.
 DATASET = "GHCND"
@@ -122,7 +126,8 @@ def rejects(decoded: DataFrame, offered: DataFrame) -> DataFrame:
 
 def unstored_rows(offered: DataFrame, weather: DataFrame, priority: str = "activity_day") -> DataFrame:
     """One offered row per key that is not stored: the one lowest in ``priority``."""
-    return first_per_group(offered, SERIES, [priority]).join(weather, SERIES, "left_anti")
+    stored = possible_partners(weather.select(SERIES), offered, SERIES)
+    return first_per_group(offered, SERIES, [priority]).join(stored, SERIES, "left_anti")
 
 
 def new_rows(offered: DataFrame, weather: DataFrame, priority: str = "activity_day") -> DataFrame:
@@ -136,12 +141,18 @@ def restated_counts(weather: DataFrame, activity: DataFrame) -> DataFrame:
     return weather.withColumnRenamed("count", "old_count").join(recounted, PLACE_DAY).where("count != old_count")
 
 
-def filled_placeholders(weather: DataFrame, usable: DataFrame) -> DataFrame:
-    """The placeholders for which a usable reading exists, with its ``value``, ``station`` and ``pos``."""
-    firsts = _by_midnight(first_readings(usable)).select(
-        *SERIES, stored_value("value").alias("value"), "station", "pos"
+def filled_placeholders(weather: DataFrame, pages: DataFrame) -> DataFrame:
+    """The placeholders for which the landed pages hold a usable reading, with its ``value``, ``station`` and ``pos``.
+
+    Only the pages of a place and day with a placeholder are parsed.
+    """
+    placeholders = weather.where("value IS NULL").drop("value")
+    wanted = spread_join(
+        with_page_day(pages), by_date(placeholders).select(PLACE_DAY), PLACE_DAY, "left_semi", spread_by=["seq"]
     )
-    return weather.where("value IS NULL").drop("value").join(firsts, SERIES)
+    firsts = first_readings(sound_readings(flatten_readings(decode_weather_pages(wanted))))
+    values = _by_midnight(firsts).select(*SERIES, stored_value("value").alias("value"), "station", "pos")
+    return placeholders.join(values, SERIES)
 
 
 def side_by_side(weather: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
-"""The input tables together with the derived tables that many jobs start from."""
+"""The tables as they stand, and the derived tables that many jobs start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from raincheck.functions.dates import ALL_DAYS, DayRange
-from raincheck.operators import activity, catalog, geocodes, mappings, profiles, readings, weather
+from raincheck.operators import activity, catalog, events, geocodes, mappings, profiles, readings, weather
+from raincheck.plans.warehouse import Warehouse
 from raincheck.primitives.rows import union_all
 from raincheck.sources.event_files import write_archive
 from raincheck.sources.inputs import Inputs
@@ -12,65 +14,105 @@ from raincheck.sources.scratch import scratch_folder
 _RECORD_TABLES = {catalog.COUNTRIES: "country_records", catalog.CITIES: "city_records"}
 
 
-class Dataset(Inputs):
-    """Lazy DataFrames over one input folder."""
+class Dataset:
+    """Lazy DataFrames over an input folder and a warehouse.
+
+    Events, users, catalog, mapping and weather come from the warehouse once a job has stored them there, and from
+    the inputs until then. Landed responses always come from the inputs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, warehouse: str | None = None):
+        self.spark = spark
+        self.inputs = Inputs(spark, folder)
+        self._warehouse = Warehouse(spark, warehouse) if warehouse else None
+
+    @property
+    def warehouse(self) -> Warehouse:
+        """Where jobs store their tables: the given warehouse, or else a new one in the shared scratch space."""
+        if self._warehouse is None:
+            self._warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+        return self._warehouse
+
+    def warehouse_with(self, name: str) -> Warehouse:
+        """The warehouse, ready for a job that changes that table. The table starts out as a copy of the input."""
+        table = self.warehouse.tables[name]
+        if not table.exists():
+            rows = self.inputs.table(name)
+            table.seed(events.with_day(rows) if table is self.warehouse.events else rows)
+        return self.warehouse
 
     def events(self) -> DataFrame:
         """The events loaded so far."""
-        return self.table("gh_events")
+        return self._current("gh_events").drop("path")
 
     def unpack_archive(self) -> str:
         """Lay the table of event lines out as an archive in scratch space, and return its folder."""
         archive = scratch_folder(self.spark, "archive")
-        write_archive(self.table("event_lines"), archive)
+        write_archive(self.inputs.table("event_lines"), archive)
         return archive
 
     def users(self) -> DataFrame:
         """The stored profiles."""
-        return self.table("users")
+        return self._current("users")
 
     def weather(self) -> DataFrame:
         """The stored weather with its activity counts."""
-        return self.table("location_weather")
+        return self._current("location_weather")
 
     def locations(self) -> DataFrame:
-        """The geocoder's raw answers."""
-        return self.table_on_all_cores("locations")
+        """The geocoder's raw answers, and those that the warehouse has added for texts the geocoder has not seen."""
+        answers = self.inputs.table_on_all_cores("locations")
+        if not self._holds("locations"):
+            return answers
+        return answers.unionByName(self.warehouse.locations.read().join(answers, "location", "left_anti"))
 
     def geocodes(self) -> DataFrame:
         """The geocoder's answers, typed."""
         return geocodes.parse_geocodes(self.locations())
 
-    def catalog_records(self, *categories: str) -> DataFrame:
-        """The stored catalog's ``(category, jsonrecord)`` rows of the given categories, or of both."""
-        return union_all(
-            self.table(_RECORD_TABLES[category]).selectExpr(f"'{category}' AS category", "jsonrecord")
-            for category in categories or _RECORD_TABLES
-        )
+    def crosswalk(self) -> DataFrame:
+        """The geocoder's country codes beside the catalog's."""
+        return self.inputs.table("country_codes")
+
+    def input_records(self) -> DataFrame:
+        """The ``(category, jsonrecord)`` rows of the inputs' two catalogs."""
+        return self._input_records(*_RECORD_TABLES)
 
-    def catalog(self, *categories: str) -> DataFrame:
-        """The stored catalog, typed."""
-        return catalog.from_records(self.catalog_records(*categories))
+    def catalog(self, category: str | None = None) -> DataFrame:
+        """The stored catalog, or one category of it, typed."""
+        categories = [category] if category else list(_RECORD_TABLES)
+        if self._holds("catalog"):
+            return catalog.from_records(self.warehouse.catalog.read().where(F.col("category").isin(categories)))
+        return catalog.from_records(self._input_records(*categories))
+
+    def catalog_pages(self) -> DataFrame:
+        """The landed pages of a newer catalog."""
+        return self.inputs.table("catalog_pages")
 
     def downloaded_catalog(self) -> DataFrame:
         """The newer catalog in the landed pages, typed."""
-        return catalog.from_pages(catalog.decode_catalog_pages(self.table("catalog_pages")))
+        return catalog.from_pages(catalog.decode_catalog_pages(self.catalog_pages()))
+
+    def mapping(self, category: str | None = None) -> DataFrame:
+        """One profile text per place of the stored catalog, matched afresh."""
+        return mappings.place_mapping(self.geocodes(), self.catalog(category))
 
-    def mapping(self, *categories: str) -> DataFrame:
-        """One profile text per place of the stored catalog."""
-        return mappings.place_mapping(self.geocodes(), self.catalog(*categories))
+    def mapping_in_use(self) -> DataFrame:
+        """The mapping that events are counted by: the stored one if there is one, whichever way it was matched."""
+        return self.warehouse.mapping.read() if self._holds("place_mapping") else self.mapping()
 
     def places(self) -> DataFrame:
         """The places for which each mapped profile text counts."""
-        return mappings.places_by_text(self.mapping())
+        return mappings.places_by_text(self.mapping_in_use())
 
     def activity(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """Events per day and place."""
-        return activity.daily_activity(self.events(), self.users(), self.places(), days)
+        counts = activity.daily_activity(self.events(), self.users(), self.places(), days)
+        return activity.merge_spellings(counts) if self._holds("place_mapping") else counts
 
     def profile_responses(self) -> DataFrame:
         """The landed profile lookups."""
-        return self.table_on_all_cores("profile_responses")
+        return self.inputs.table_on_all_cores("profile_responses")
 
     def profile_results(self) -> DataFrame:
         """What each landed profile lookup says."""
@@ -78,7 +120,7 @@ class Dataset(Inputs):
 
     def weather_pages(self) -> DataFrame:
         """The landed weather pages."""
-        return self.table_on_all_cores("measurement_pages")
+        return self.inputs.table_on_all_cores("measurement_pages")
 
     def pending_activity(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """The events per day and place that have no stored weather."""
@@ -92,6 +134,14 @@ class Dataset(Inputs):
         """All station readings in the landed weather pages."""
         return readings.flatten_readings(readings.decode_weather_pages(self.weather_pages()))
 
-    def usable_readings(self) -> DataFrame:
-        """One sound reading per place, day, datatype and station."""
-        return readings.usable_readings(self.readings())
+    def _holds(self, name: str) -> bool:
+        return self._warehouse is not None and self._warehouse.tables[name].exists()
+
+    def _current(self, name: str) -> DataFrame:
+        return self.warehouse.tables[name].read() if self._holds(name) else self.inputs.table(name)
+
+    def _input_records(self, *categories: str) -> DataFrame:
+        return union_all(
+            self.inputs.table(_RECORD_TABLES[category]).select(F.lit(category).alias("category"), "jsonrecord")
+            for category in categories
+        )

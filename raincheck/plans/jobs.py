@@ -4,6 +4,7 @@ A job writes its rejects first and its main table last. Given the same ``tag`` a
 finished, so a job that was stopped ends in the same tables as one that was not.
 """
 
+import logging
 from datetime import date
 from itertools import islice
 
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.dates import DayRange
-from raincheck.operators import catalog, events, mappings, pages, profiles, weather
+from raincheck.operators import catalog, events, pages, profiles, weather
 from raincheck.plans.warehouse import Warehouse
-from raincheck.primitives.rows import highest_id, union_all, with_new_ids
+from raincheck.primitives.rows import highest_id, with_new_ids
 from raincheck.sources import event_files
 from raincheck.sources.scratch import checkpointed
 
@@ -23,31 +24,38 @@ WEATHER_DAYS = DayRange(date(2020, 1, 6), date(2020, 1, 31))
 
 FILES_PER_COMMIT = 10_000
 
+log = logging.getLogger(__name__)
+
 
 def import_events(warehouse: Warehouse, archive: str, files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
     """Load the archive's new files, each whole or not at all, and return the appended events.
 
     Files are chosen by name, so those loaded earlier are never opened again. A file with a bad line is listed in
-    ``held_files`` and tried again by the next run.
+    ``held_files`` and tried again by the next run. A stop loses the work on at most ``files_per_commit`` files.
     """
-    spark = warehouse.spark
     _record_loaded_files(warehouse)
-    waiting = event_files.list_due_files(spark, archive).join(warehouse.loaded_files.read(), "path", "left_anti")
-    sources = (file.source for file in waiting.orderBy("path").toLocalIterator())
-    appended = [warehouse.events.no_rows()]
-    while batch := list(islice(sources, files_per_commit)):
-        last_id = highest_id(warehouse.loaded_files.read(), "last_id")
-        parsed = events.parse_lines(with_new_ids(event_files.read_lines(spark, archive, batch), last_id))
-        faults = checkpointed(events.faults_per_file(parsed))
-        warehouse.held_files.append_missing(faults)
-        held = faults.select("path").distinct()
-        if held.count() == len(batch):
-            continue
-        # The broadcast has at most files_per_commit rows.
-        sound = parsed.join(F.broadcast(held), "path", "left_anti")
-        appended.append(warehouse.events.append(events.with_day(sound.select("id", *events.EVENT_FIELDS, "path"))))
-        _record_loaded_files(warehouse)
-    return union_all(appended).drop("day")
+    due = event_files.list_due_files(warehouse.spark, archive)
+    waiting = due.join(warehouse.loaded_files.read(), "path", "left_anti").orderBy("path").toLocalIterator()
+    tags = []
+    while files := {file.path: file.source for file in islice(waiting, files_per_commit)}:
+        held = _hold_back_bad_files(warehouse, event_files.read_lines(warehouse.spark, archive, files.values()))
+        log.info("loading %d event files and holding back %d", len(files) - len(held), len(held))
+        if sound := [source for path, source in files.items() if path not in held]:
+            tags.append(_append_events(warehouse, event_files.read_lines(warehouse.spark, archive, sound)))
+            _record_loaded_files(warehouse)
+    return warehouse.events.written_by(*tags).drop("day")
+
+
+def _hold_back_bad_files(warehouse: Warehouse, lines: DataFrame) -> set[str]:
+    """List the faults of one commit's files as rejects, and return the paths of the files that have any."""
+    faults = checkpointed(events.faults_per_file(events.parse_lines(lines)))
+    warehouse.held_files.append_missing(faults)
+    return {fault.path for fault in faults.select("path").collect()}
+
+
+def _append_events(warehouse: Warehouse, lines: DataFrame) -> str:
+    parsed = events.parse_lines(with_new_ids(lines, highest_id(warehouse.loaded_files.read(), "last_id")))
+    return warehouse.events.append(events.with_day(parsed.select("id", *events.EVENT_FIELDS, "path")))
 
 
 def _record_loaded_files(warehouse: Warehouse) -> None:
@@ -91,7 +99,8 @@ def refresh_profiles(
 
 def import_catalog(warehouse: Warehouse, records: DataFrame, tag: str | None = None) -> DataFrame:
     """Replace both catalog files by ``(category, jsonrecord)`` rows, and return the typed catalog they hold."""
-    return catalog.from_records(warehouse.catalog.replace(catalog.on_one_line(records), tag))
+    warehouse.catalog.replace(catalog.on_one_line(records), tag)
+    return catalog.from_records(warehouse.catalog.read())
 
 
 def refresh_catalog(warehouse: Warehouse, catalog_pages: DataFrame, tag: str | None = None) -> DataFrame:
@@ -101,17 +110,9 @@ def refresh_catalog(warehouse: Warehouse, catalog_pages: DataFrame, tag: str | N
     return import_catalog(warehouse, catalog.to_records(catalog.from_pages(decoded)), tag)
 
 
-def refresh_mapping(
-    warehouse: Warehouse,
-    geocodes: DataFrame,
-    places: DataFrame,
-    tag: str | None = None,
-    crosswalk: DataFrame | None = None,
-    all_spellings: bool = False,
-) -> DataFrame:
-    """Replace the country and city mappings in one write, and return them."""
-    build = mappings.all_spellings_mapping if all_spellings else mappings.place_mapping
-    return warehouse.mapping.replace(build(geocodes, places, crosswalk), tag)
+def refresh_mapping(warehouse: Warehouse, mapping: DataFrame, tag: str | None = None) -> DataFrame:
+    """Replace the country and city mappings in one write, and return them as that write stored them."""
+    return warehouse.mapping.written_by(warehouse.mapping.replace(mapping, tag))
 
 
 def enrich_weather(
@@ -136,9 +137,9 @@ def restate_counts(warehouse: Warehouse, activity: DataFrame) -> DataFrame:
     return _update_weather(warehouse, weather.restated_counts(warehouse.weather.read(), activity))
 
 
-def backfill_weather(warehouse: Warehouse, usable: DataFrame) -> DataFrame:
-    """Fill stored placeholders from usable readings, and return the filled rows."""
-    return _update_weather(warehouse, weather.filled_placeholders(warehouse.weather.read(), usable))
+def backfill_weather(warehouse: Warehouse, weather_pages: DataFrame) -> DataFrame:
+    """Fill stored placeholders from the usable readings of any page, and return the filled rows."""
+    return _update_weather(warehouse, weather.filled_placeholders(warehouse.weather.read(), weather_pages))
 
 
 def _update_weather(warehouse: Warehouse, changes: DataFrame) -> DataFrame:

@@ -1,96 +1,103 @@
 """All batch jobs in order, from waiting files and landed responses to the precipitation report."""
 
+import logging
+import time
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from raincheck.functions.dates import DayRange
-from raincheck.operators import activity, catalog, events, mappings, report
+from raincheck.operators import mappings, matching, report
 from raincheck.plans import jobs
 from raincheck.plans.dataset import Dataset
-from raincheck.plans.warehouse import Warehouse
 from raincheck.sources.folders import Folder
-from raincheck.sources.tables import Table
 
 JOBS = ("import_events", "refresh_profiles", "refresh_catalog", "refresh_mapping", "enrich_weather", "write_report")
 
+# The ways to match profile texts to places, from the one that locates the fewest events to the one with the most.
+MATCHINGS = {
+    "one-spelling": mappings.place_mapping,
+    "all-spellings": mappings.all_spellings_mapping,
+    "best-place": matching.best_place_mapping,
+}
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Refresh:
     """One run of the jobs. Starting it again with the same ``run_id`` goes on where it stopped.
 
-    The input's events, users, catalog and weather only seed an empty warehouse; from then on the stored tables count.
-    Event files come from the ``archive`` folder, or without one from the input's table of event lines.
+    :param archive: the folder of event files. Without one, the inputs' table of event lines is loaded.
+    :param include_unknown: also look up authors who have no stored profile or status.
+    :param matching: one of ``MATCHINGS``.
+    :param translate_codes: match countries through the table of country codes, as ``best-place`` always does.
+    :param all_pages: look for a reading beyond the first page of an answer.
     """
 
-    inputs: Dataset
-    warehouse: Warehouse
+    data: Dataset
     archive: str | None = None
     run_id: str = field(default_factory=lambda: uuid4().hex)
     profile_days: DayRange = jobs.PROFILE_DAYS
     weather_days: DayRange = jobs.WEATHER_DAYS
     include_unknown: bool = False
+    matching: str = "one-spelling"
     translate_codes: bool = False
-    all_spellings: bool = False
     all_pages: bool = False
 
+    def __post_init__(self) -> None:
+        if self.matching not in MATCHINGS:
+            raise ValueError(f"unknown matching {self.matching!r}; choose from {', '.join(MATCHINGS)}")
+
     def run(self, *names: str) -> list[str]:
         """Run the named jobs, or all, in their order. Returns those that this run had not finished before."""
         if unknown := set(names) - set(JOBS):
             raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {', '.join(JOBS)}")
-        progress = Folder(self.warehouse.spark, f"{self.warehouse.folder}/runs/{self.run_id}")
+        progress = Folder(self.data.spark, f"{self.data.warehouse.folder}/runs/{self.run_id}")
         due = [job for job in JOBS if job in (names or JOBS) and not progress.holds(f"{job}.done")]
         for job in due:
+            log.info("run %s: starting %s", self.run_id, job)
+            started = time.monotonic()
             getattr(self, f"_{job}")()
             progress.mark(f"{job}.done")
+            log.info("run %s: finished %s in %.1f s", self.run_id, job, time.monotonic() - started)
         return due
 
     def report(self) -> DataFrame:
         """The stored report, in report order."""
-        return report.in_report_order(self.warehouse.report.read())
-
-    def _needs(self, *tables: Table) -> None:
-        """Start those of the tables that were never written from the inputs, which are not read otherwise."""
-        store, inputs = self.warehouse, self.inputs
-        seeds = {
-            store.events: lambda: events.with_day(inputs.events()),
-            store.users: inputs.users,
-            store.catalog: lambda: catalog.on_one_line(inputs.catalog_records()),
-            store.mapping: inputs.mapping,
-            store.weather: inputs.weather,
-        }
-        for table in tables:
-            if not table.tags():
-                table.seed(seeds[table]())
+        return report.in_report_order(self.data.warehouse.report.read())
 
     def _import_events(self) -> None:
-        self._needs(self.warehouse.events)
-        jobs.import_events(self.warehouse, self.archive or self.inputs.unpack_archive())
+        jobs.import_events(self.data.warehouse_with("gh_events"), self.archive or self.data.unpack_archive())
 
     def _refresh_profiles(self) -> None:
-        store = self.warehouse
-        self._needs(store.events, store.users)
-        loaded, responses = store.events.read(), self.inputs.profile_responses()
-        jobs.refresh_profiles(store, loaded, responses, self.profile_days, self.run_id, self.include_unknown)
+        jobs.refresh_profiles(
+            self.data.warehouse_with("users"),
+            self.data.events(),
+            self.data.profile_responses(),
+            days=self.profile_days,
+            tag=self.run_id,
+            include_unknown=self.include_unknown,
+        )
 
     def _refresh_catalog(self) -> None:
-        jobs.refresh_catalog(self.warehouse, self.inputs.table("catalog_pages"), self.run_id)
+        jobs.refresh_catalog(self.data.warehouse, self.data.catalog_pages(), self.run_id)
 
     def _refresh_mapping(self) -> None:
-        store = self.warehouse
-        self._needs(store.catalog)
-        places = catalog.from_records(store.catalog.read())
-        crosswalk = self.inputs.table("country_codes") if self.translate_codes else None
-        jobs.refresh_mapping(store, self.inputs.geocodes(), places, self.run_id, crosswalk, self.all_spellings)
+        crosswalk = self.data.crosswalk() if self.translate_codes or self.matching == "best-place" else None
+        mapping = MATCHINGS[self.matching](self.data.geocodes(), self.data.catalog(), crosswalk)
+        jobs.refresh_mapping(self.data.warehouse, mapping, self.run_id)
 
     def _enrich_weather(self) -> None:
-        store = self.warehouse
-        self._needs(store.events, store.users, store.mapping, store.weather)
-        places = mappings.places_by_text(store.mapping.read())
-        counts = activity.daily_place_totals(store.events.read(), store.users.read(), places, self.weather_days)
-        jobs.enrich_weather(store, counts, self.inputs.weather_pages(), self.weather_days, self.run_id, self.all_pages)
+        jobs.enrich_weather(
+            self.data.warehouse_with("location_weather"),
+            self.data.activity(self.weather_days),
+            self.data.weather_pages(),
+            days=self.weather_days,
+            tag=self.run_id,
+            all_pages=self.all_pages,
+        )
 
     def _write_report(self) -> None:
-        self._needs(self.warehouse.weather)
-        self.warehouse.report.replace(report.weather_report(self.warehouse.weather.read()), self.run_id)
+        self.data.warehouse.report.replace(report.ranked_report(self.data.weather()), self.run_id)

@@ -3,51 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck import schemas
-from raincheck.sources.scratch import scratch_folder
 from raincheck.sources.tables import Table
 
-_MAPPING = (
-    "kind string, n_id string, n_name string, profile_location string, shortname string, "
-    f"components {schemas.ADDRESS_COMPONENTS}"
-)
-_REPORT = (
-    "day timestamp_ntz, weekday int, datatype string, measurement decimal(7,2), location_id string, "
-    "location_name string, commit_count int, location_count bigint, report_rank bigint"
-)
-_PAGE_REJECTS = "seq bigint, reason string, detail string"
-
 
 class Warehouse:
-    """A folder of stored tables. Events are partitioned by day and the catalog files by category."""
+    """A folder of stored tables. ``tables`` holds those of the batch jobs by name; each is also an attribute.
+
+    Published results and the tables of streaming jobs lie in the same folder, under names of their own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-
-        self.events = self.table("events", f"{schemas.EVENTS}, path string, day date", partition_by="day")
-        self.loaded_files = self.table("loaded_files", "path string, n_events bigint, last_id bigint")
-        self.users = self.table("users", schemas.USERS, key=("id",))
-        self.locations = self.table("locations", schemas.LOCATIONS)
-        self.catalog = self.table(
-            "catalog", "jsonrecord string, category string", partition_by="category", file_format="text"
-        )
-        self.mapping = self.table("place_mapping", _MAPPING)
-        self.weather = self.table("location_weather", schemas.LOCATION_WEATHER, key=("id",))
-        self.report = self.table("precipitation_report", _REPORT)
-
-        self.held_files = self.table(
-            "rejects/event_files", "path string, reason string, n_lines bigint, example string"
-        )
-        self.profile_rejects = self.table(
-            "rejects/profiles", "seq bigint, reason string, id bigint, name string, n_results bigint"
-        )
-        self.catalog_rejects = self.table("rejects/catalog", _PAGE_REJECTS)
-        self.weather_rejects = self.table("rejects/weather", _PAGE_REJECTS)
-
-    @classmethod
-    def at(cls, spark: SparkSession, folder: str | None = None) -> "Warehouse":
-        """The warehouse in that folder, or a new one in the shared scratch space."""
-        return cls(spark, folder or scratch_folder(spark, "warehouse"))
+        self.tables: dict[str, Table] = {}
+
+        self.events = self._keep("gh_events", schemas.STORED_EVENTS, partition_by="day", bulk=True)
+        self.loaded_files = self._keep("loaded_files", schemas.LOADED_FILES)
+        self.users = self._keep("users", schemas.USERS, key=("id",))
+        self.locations = self._keep("locations", schemas.LOCATIONS)
+        self.catalog = self._keep("catalog", schemas.CATALOG_FILES, partition_by="category", file_format="text")
+        self.mapping = self._keep("place_mapping", schemas.PLACE_MAPPING)
+        self.weather = self._keep("location_weather", schemas.LOCATION_WEATHER, key=("id",))
+        self.report = self._keep("precipitation_report", schemas.PRECIPITATION_REPORT)
+
+        self.held_files = self._keep("rejects/event_files", schemas.FILE_REJECTS)
+        self.profile_rejects = self._keep("rejects/profiles", schemas.PROFILE_REJECTS)
+        self.catalog_rejects = self._keep("rejects/catalog", schemas.PAGE_REJECTS)
+        self.weather_rejects = self._keep("rejects/weather", schemas.PAGE_REJECTS)
 
     def table(self, name: str, schema: str, **layout) -> Table:
         """A table of this warehouse. ``layout`` takes the further fields of ``Table``."""
@@ -55,4 +37,9 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a result in place of its earlier version, and return it as stored."""
-        return self.table(name, rows.schema.toNullable().toDDL()).replace(rows)
+        table = self.table(name, rows.schema.toNullable().toDDL())
+        return table.written_by(table.replace(rows))
+
+    def _keep(self, name: str, schema: str, **layout) -> Table:
+        self.tables[name] = self.table(name, schema, **layout)
+        return self.tables[name]

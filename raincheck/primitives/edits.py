@@ -3,13 +3,16 @@
 A text's fingerprint is the XOR of a 128-bit hash of each character with its position. Leaving a character out
 then costs one more XOR, so all variants of a text take time linear in its length. Two texts differ by a
 substitution if they agree with the same position blanked, and by an insertion if one equals the other with a
-character dropped. Candidates are counted per fingerprint before the join, so look-alikes never fan out.
+character dropped. Candidates are counted per fingerprint before the join, so look-alikes never fan out. Those that
+share neither end with any text are set aside beforehand.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.primitives.rows import never_broadcast
+from raincheck.primitives.skew import spread_join
+from raincheck.sources.scratch import staged
 
 _HALVES = {"high": 1, "low": 2}
 
@@ -20,10 +23,12 @@ def within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     Returns one row per matched ``text``: the ``distance`` and ``label`` of the nearest candidate, the smallest
     label among equally near ones, and ``n_matches``, the number of candidate rows within one edit.
     """
+    wanted = texts.select("text").distinct().withColumn("digest", F.expr("unhex(sha2(text, 256))"))
     distinct = candidates.groupBy("text").agg(F.min("label").alias("label"), F.count("*").alias("n"))
-    offered = _fingerprints(distinct, whole_as="shorter", dropped_as="longer")
+    ends = _with_ends(texts).select("end").distinct()
+    similar = spread_join(_with_ends(distinct), staged(ends), ["end"], "left_semi", spread_by=["text"], costly=True)
+    offered = _fingerprints(similar.drop("end").distinct(), whole_as="shorter", dropped_as="longer")
     offered = offered.groupBy("kind", *_HALVES).agg(F.min("label").alias("label"), F.sum("n").alias("n"))
-    wanted = texts.select("text").distinct().withColumn("digest", F.expr("unhex(sha2(text, 256))"))
     sought = _fingerprints(wanted, whole_as="longer", dropped_as="shorter")
 
     # An equal candidate also agrees with every blanked position, which must not count again.
@@ -39,6 +44,16 @@ def within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     return wanted.join(matches, "digest").select("text", "nearest.distance", "nearest.label", "n_matches")
 
 
+def _with_ends(texts: DataFrame) -> DataFrame:
+    """Repeat each text with hashes of its ends. One edit leaves either half of the shorter text as it was."""
+    ends = (
+        f"xxhash64('{side}', {shorter}, {side}(text, int({shorter} div 2)))"
+        for side in ("left", "right")
+        for shorter in ("length(text)", "(length(text) - 1)")
+    )
+    return texts.selectExpr("*", f"explode(array({', '.join(ends)})) AS end")
+
+
 def _fingerprints(texts: DataFrame, whole_as: str, dropped_as: str) -> DataFrame:
     """The fingerprints of distinct texts, with the other columns. ``kind`` says what the candidate is."""
     carried = [column for column in texts.columns if column != "text"]

@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from raincheck.functions.numbers import median_of_sorted
-from raincheck.primitives.skew import hot_key_test, spread_join
+from raincheck.primitives.skew import spread_join
 from raincheck.sources.scratch import checkpointed
 
 _BLOCK_BITS = 18
@@ -97,22 +96,8 @@ def with_run_number(rows: DataFrame, key: str, order: Sequence[str], value: str,
     return marked.join(F.broadcast(carried), ["_slice", key], "left").select(*rows.columns, number.alias(name))
 
 
-def aggregate_with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, *others: Column) -> DataFrame:
-    """Group by non-null keys and compute the ``others`` aggregates and the exact median of a non-null ``value``.
-
-    Ordinary groups sort their values in an array. Hot groups are ranked across tasks instead.
-    """
-    is_hot = hot_key_test(rows, keys)
-    ordinary = F.col(value) if is_hot is None else F.when(~is_hot, F.col(value))
-    groups = rows.groupBy(*keys).agg(*others, F.sort_array(F.collect_list(ordinary)).alias(name))
-    groups = groups.withColumn(name, median_of_sorted(name))
-    if is_hot is None:
-        return groups
-    ranked = _medians_by_rank(rows.where(is_hot), keys, value)
-    return groups.join(ranked, list(keys), "left").withColumn(name, F.coalesce(name, "_median")).drop("_median")
-
-
-def _medians_by_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def medians_by_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The exact median of a non-null ``value`` per non-null key, for groups of any size."""
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_ties"))
     ranked = checkpointed(with_rank(counts, [*keys, value], "_rank", weight="_ties"))
     middles = ranked.groupBy(*keys).agg(
@@ -120,4 +105,4 @@ def _medians_by_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFr
         F.expr("min(_rank) + sum(_ties) div 2").alias("_upper"),
     )
     placed = spread_join(ranked, middles, keys, spread_by=[value])
-    return placed.where("_rank <= _upper AND _rank + _ties > _lower").groupBy(*keys).agg(F.avg(value).alias("_median"))
+    return placed.where("_rank <= _upper AND _rank + _ties > _lower").groupBy(*keys).agg(F.avg(value).alias(name))

@@ -25,6 +25,12 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return rows.withColumn("_place", place).where(f"_place <= {n}").drop("_place")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that ``explain("cost")`` gives the rows is within the session's broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have a join with exploded rows shuffle. Spark sizes them as if there were one per row they came from."""
     return rows.hint("merge")

@@ -1,26 +1,33 @@
-"""Joins whose key may be hot: a bot's user id, a common profile text, the day of a big city.
+"""Joins and per-key steps whose key may be hot: a bot's user id, a common profile text, the day of a big city.
 
-Where rows can be counted before a join, the operators do that instead and need nothing from this module.
+Hot keys are estimated from a sample. The estimate only decides how work is spread, never a result. Where rows can
+be counted before a join, the operators do that instead and need nothing from this module.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raincheck.primitives.rows import fits_broadcast
+from raincheck.sources.scratch import staged
+
 HOT_KEY_SETTING = "spark.raincheck.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_SALTS_PER_PARTITION = 4
+
+Step = Callable[[DataFrame], DataFrame]
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> Column | None:
     """A condition that holds for keys with more rows than one task should get; ``None`` if there are none.
 
-    The keys are estimated now, from a sample. A key beyond the ``MAX_HOT_KEYS`` largest has under a thousandth
-    of the rows. The estimate only decides how work is spread, never a result.
+    The rows are sampled now, and each counts as ``weight`` rows. A key beyond the ``MAX_HOT_KEYS`` largest has under
+    a thousandth of the rows and is treated as an ordinary one.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS))) / weight
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
@@ -36,21 +43,43 @@ def spread_join(
     *,
     spread_by: Sequence[str],
     like: DataFrame | None = None,
+    costly: bool = False,
 ) -> DataFrame:
-    """``rows.join(lookup, on, how)``, with the rows of each hot key salted across all shuffle partitions.
+    """``rows.join(lookup, on, how)``, without sending all rows of a hot key to one task.
 
-    Only the lookup rows of hot keys are copied, and Spark still broadcasts the lookup if it finds it small.
-    ``spread_by`` names columns that vary among the rows of a key; their hash is the salt, so a task that is run
-    again sends each row where it went before. ``like`` is sampled for hot keys in place of ``rows``, for rows that
-    are a stream or costly to compute.
+    A lookup within the session's broadcast threshold is broadcast. Beyond that size, the rows of each hot key are
+    salted across all shuffle partitions, and only the lookup rows of those keys are copied.
+
+    :param spread_by: columns that vary among the rows of a key. Their hash is the salt, so a task that is run again
+        sends each row where it went before.
+    :param like: rows to sample for hot keys instead, such as the history of a stream.
+    :param costly: stage the rows before they are sampled, so that they are computed once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied lookup rows")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    if costly:
+        rows = staged(rows)
     is_hot = hot_key_test(rows if like is None else like, on)
     if is_hot is None:
         return rows.join(lookup, list(on), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, 4 * partitions).otherwise(1)
+    salts = F.when(is_hot, _SALTS_PER_PARTITION * partitions).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], in_one_task: Step, across_tasks: Step, weight: int = 1) -> DataFrame:
+    """Run a step that treats each key on its own, in the form that suits the key's size.
+
+    ``in_one_task`` gets the rows of ordinary keys, partitioned by key, so none of its windows and groupings needs
+    another shuffle. ``across_tasks`` gets those of hot keys, evenly spread, and must give the same result without
+    gathering a key. ``weight`` is the number of rows that the step makes of each row.
+    """
+    is_hot = hot_key_test(rows, keys, weight)
+    if is_hot is None:
+        return in_one_task(rows.repartition(*keys))
+    ordinary = in_one_task(rows.where(~is_hot).repartition(*keys))
+    return ordinary.unionByName(across_tasks(rows.where(is_hot).hint("rebalance")))

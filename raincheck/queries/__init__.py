@@ -1,7 +1,8 @@
 """Ready-made jobs and reports. Each takes a session and the folder of input tables, and returns a DataFrame.
 
-Those that store something also take a ``warehouse`` folder. Without one they use a new folder in the shared
-scratch space. The input tables are never changed.
+Given a ``warehouse`` folder too, a query reads the tables that jobs have stored there in place of the inputs', and
+stores its own there. Without one it reads the inputs and stores in the shared scratch space. The input tables are
+never changed.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL wherever SQL can, for the tests.
 """
@@ -11,9 +12,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from raincheck.queries import activity, catalog, effects, events, models, places, profiles, steps, streams, weather
-
-MODULES = (events, profiles, catalog, places, activity, weather, effects, models, streams, steps)
+from raincheck.queries import (
+    activity,
+    catalog,
+    effects,
+    events,
+    models,
+    places,
+    profiles,
+    steps,
+    streams,
+    upkeep,
+    weather,
+)
+
+MODULES = (events, profiles, catalog, places, activity, weather, upkeep, effects, models, streams, steps)
 
 
 def by_name() -> dict[str, Callable[..., DataFrame]]:

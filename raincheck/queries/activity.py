@@ -1,100 +1,165 @@
-"""Activity by day, place and account."""
+"""Activity by day, place and account.
+
+An event's author is the user whose id is spelled exactly like its ``userid``, and the author's profile text is the
+only clue to where the event happened. Events that were loaded twice count twice.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck.analysis import accounts, coverage, regions, sketches
 from raincheck.functions.dates import ALL_DAYS, DayRange
-from raincheck.operators import activity, mappings, profiles, readings
+from raincheck.operators import activity, mappings, matching, profiles, readings
 from raincheck.operators.events import in_range
 from raincheck.operators.geocodes import countries_by_text
 from raincheck.plans.dataset import Dataset
-from raincheck.plans.warehouse import Warehouse
+from raincheck.sources.scratch import staged
 
 
 def _home_countries(data: Dataset) -> DataFrame:
-    return activity.residents(data.users(), countries_by_text(data.geocodes()), "location")
+    """Each located author's country, staged so that joins go by its true size."""
+    return staged(activity.residents(data.users(), countries_by_text(data.geocodes()), "location").drop("location"))
+
+
+def daily_geo_activity(
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = ALL_DAYS
+) -> DataFrame:
+    """Events per day and catalog place: the numbers that the weather is compared with.
+
+    A place gets the events of authors with exactly the profile text that the mapping keeps for it. A city goes
+    before a country, and cities that share a name each get the full count. Undated events are left out.
+    """
+    return Dataset(spark, folder, warehouse).activity(days)
 
 
-def daily_geo_activity(spark: SparkSession, folder: str, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Events per day and catalog place, by the one profile text that the mappings keep for each place."""
-    return Dataset(spark, folder).activity(days)
+def daily_activity_all_spellings(
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = ALL_DAYS
+) -> DataFrame:
+    """Events per day and catalog place, over every profile text that matches the place.
 
+    Beside ``daily_geo_activity`` this shows what keeping one spelling loses. Each row also counts the authors and the
+    spellings behind it.
+    """
+    data = Dataset(spark, folder, warehouse)
+    return activity.activity_over_spellings(data.events(), data.users(), data.geocodes(), data.catalog(), days)
 
-def daily_activity_all_spellings(spark: SparkSession, folder: str, days: DayRange = ALL_DAYS) -> DataFrame:
-    """Events per day and catalog place, over every profile text that matches the place."""
-    data = Dataset(spark, folder)
-    places = mappings.places_by_text(mappings.all_spellings_mapping(data.geocodes(), data.catalog()))
-    return activity.daily_place_totals(data.events(), data.users(), places, days).drop("location_name", "country_nid")
 
+def daily_activity_best_places(
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = ALL_DAYS
+) -> DataFrame:
+    """Events per day and place when every text counts once, for the place that ``best_place_match`` gives it.
 
-def event_geolocation_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """At which stage each day's events are lost on their way to a place."""
-    data = Dataset(spark, folder)
+    Namesakes no longer share events, and small towns count for a city nearby or for their country. These are the
+    counts that a refresh with ``--matching best-place`` stores.
+    """
+    data = Dataset(spark, folder, warehouse)
+    places = mappings.places_by_text(matching.best_place_mapping(data.geocodes(), data.catalog(), data.crosswalk()))
+    counts = activity.merge_spellings(activity.daily_activity(data.events(), data.users(), places, days))
+    return counts.select("day", "location_id", "count")
+
+
+def event_geolocation_funnel(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """At which stage each day's events are lost on their way to a place.
+
+    Every event has exactly one outcome, from ``unknown_author`` to ``counted``, so a day's shares add up to 1.
+    Undated events appear under a null day.
+    """
+    data = Dataset(spark, folder, warehouse)
     return coverage.event_funnel(data.events(), data.users(), mappings.match_status(data.geocodes(), data.catalog()))
 
 
 def events_with_weather(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store every event that can be located, with its place and that day's rain and temperature."""
-    data = Dataset(spark, folder)
+    """Store every event that can be located, with its place and that day's rain and temperature.
+
+    There is one row per event and place. The values are the first usable readings on any landed page; an event
+    without them stays, with nulls.
+    """
+    data = Dataset(spark, folder, warehouse)
     located = activity.located_events(data.events(), data.users(), data.places())
-    enriched = readings.with_first_values(located, data.usable_readings())
-    columns = ["id", "location_id", "userid", "type", "createdat", "prcp", "tavg"]
-    return Warehouse.at(spark, warehouse).publish("events_with_weather", enriched.select(columns))
+    columns = ["id", "location_id", "userid", "type", "createdat"]
+    enriched = readings.with_first_values(located.select(*columns, "day"), readings.sound_readings(data.readings()))
+    return data.warehouse.publish("events_with_weather", enriched.select(*columns, "prcp", "tavg"))
 
 
-def activity_by_location_asof(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily events per country, by where each author lived at the time."""
-    data = Dataset(spark, folder)
+def activity_by_location_asof(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Daily events per country, by where each author lived at the time.
+
+    The latest profile lookup up to an event decides, and the stored profile before the first lookup. ``n_reassigned``
+    counts the events that the stored profile alone would put elsewhere or nowhere.
+    """
+    data = Dataset(spark, folder, warehouse)
     sightings = profiles.location_sightings(data.profile_results())
     return regions.activity_as_of(data.events(), data.users(), data.geocodes(), sightings)
 
 
-def top_places_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's ten most active cities, with their share and their count on the day before."""
-    return regions.busiest_cities(Dataset(spark, folder).activity())
+def top_places_per_day(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Each day's ten most active cities, with their share of all cities and their count on the day before."""
+    return regions.busiest_cities(Dataset(spark, folder, warehouse).activity())
+
 
+def monthly_place_rollup(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Monthly events and authors per locality, state, country and the world, without needing the catalog.
 
-def monthly_place_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly events and authors per locality, state, country and the world, without needing the catalog."""
-    data = Dataset(spark, folder)
+    A geocoded country is enough for an event to count. ``level`` tells a total from an unknown state or locality,
+    since both show as null.
+    """
+    data = Dataset(spark, folder, warehouse)
     return regions.monthly_rollup(data.events(), data.users(), data.geocodes())
 
 
-def language_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    """The programming languages that each country pushes to more than the world does."""
-    data = Dataset(spark, folder)
+def language_mix_by_country(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The programming languages that each country pushes to more than the world does.
+
+    Shares are of authors rather than of pushes, so that a bot counts as one. A ``lift`` above 1 marks a favourite.
+    """
+    data = Dataset(spark, folder, warehouse)
     return regions.language_mix(data.events(), data.users(), data.geocodes())
 
 
-def local_hour_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each country's activity by local weekday and hour, since events are in UTC and weather days are local."""
-    data = Dataset(spark, folder)
+def local_hour_activity(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Each country's activity by local weekday and hour, since events are in UTC and weather days are local.
+
+    Local time goes by longitude, an hour per 15 degrees. ``n_other_day`` counts the events that it moves to another
+    date, which are those at risk of being paired with the wrong day's weather.
+    """
+    data = Dataset(spark, folder, warehouse)
     return regions.local_hours(data.events(), data.users(), data.geocodes())
 
 
-def dominant_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The days and places whose count is mostly one account, and the count without it."""
-    data = Dataset(spark, folder)
+def dominant_accounts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The days and places whose count is mostly one account, and the count without it.
+
+    Such days say little about the weather. Days with fewer than five events are not reported.
+    """
+    data = Dataset(spark, folder, warehouse)
     return accounts.dominant_accounts(data.events(), data.users(), data.places())
 
 
-def user_rain_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's event rate on wet days over that on dry days, idle days included."""
-    data = Dataset(spark, folder)
-    return accounts.rain_sensitivity(data.events(), data.users(), data.mapping(), data.usable_readings())
+def user_rain_sensitivity(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Each user's event rate on wet days over that on dry days, idle days included.
+
+    Days come from the landed readings, because the stored weather only covers days with activity. A place needs both
+    kinds of day, and a user an event on one of them.
+    """
+    data = Dataset(spark, folder, warehouse)
+    sound = readings.sound_readings(data.readings())
+    return accounts.rain_sensitivity(data.events(), data.users(), data.mapping_in_use(), sound)
 
 
-def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct authors and repositories per country and week."""
-    data = Dataset(spark, folder)
-    return sketches.weekly_distinct_counts(
-        activity.with_author(in_range(data.events(), ALL_DAYS), _home_countries(data))
-    )
+def approx_active_users(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Estimated distinct authors and repositories per country and week, beside the exact number of events.
+
+    Weeks start on Monday. Small counts are exact and large ones have a standard error of about 1%.
+    """
+    data = Dataset(spark, folder, warehouse)
+    located = activity.with_author(in_range(data.events(), ALL_DAYS), _home_countries(data))
+    return sketches.weekly_distinct_counts(located)
 
 
 def approx_rolling_active_users(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store a sketch of the authors per country and day; estimate the last 7 and 28 days' authors from them."""
-    data = Dataset(spark, folder)
+    """Store a sketch of the authors per country and day; estimate the last 7 and 28 days' authors from them.
+
+    Sketches merge, so any other span of days can be estimated from the stored table without reading events again.
+    """
+    data = Dataset(spark, folder, warehouse)
     user_days = in_range(data.events(), ALL_DAYS).groupBy("userid", "day").count().join(_home_countries(data), "userid")
-    stored = Warehouse.at(spark, warehouse).publish("daily_author_sketches", sketches.daily_summaries(user_days))
-    return sketches.rolling_users(stored)
+    return sketches.rolling_users(data.warehouse.publish("daily_author_sketches", sketches.daily_summaries(user_days)))

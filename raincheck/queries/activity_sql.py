@@ -10,6 +10,7 @@ from raincheck.queries.common_sql import (
     MATCHES,
     PLACED_EVENTS,
 )
+from raincheck.queries.places_sql import BEST_PLACE_MATCH
 from raincheck.queries.profiles_sql import PROFILE_LOCATION_HISTORY
 
 DAILY_GEO_ACTIVITY = ACTIVITY
@@ -23,6 +24,12 @@ SELECT day, n_id AS location_id, count(*) AS count, count(DISTINCT user_id) AS n
 FROM ({AUTHORED_EVENTS}) JOIN places ON profile_location = location WHERE day IS NOT NULL GROUP BY ALL
 """
 
+DAILY_ACTIVITY_BEST_PLACES = f"""
+SELECT day, n_id AS location_id, count(*) AS count
+FROM ({AUTHORED_EVENTS}) JOIN ({BEST_PLACE_MATCH}) USING (location)
+WHERE day IS NOT NULL AND n_id IS NOT NULL GROUP BY ALL
+"""
+
 EVENT_GEOLOCATION_FUNNEL = f"""
 WITH judged AS (
     SELECT day,

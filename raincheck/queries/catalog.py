@@ -1,34 +1,46 @@
-"""The catalog of countries and cities, and the pages it is downloaded in."""
+"""The weather service's catalog of countries and cities, and the pages it is downloaded in."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck.operators import catalog, pages, readings
 from raincheck.plans import jobs
 from raincheck.plans.dataset import Dataset
-from raincheck.plans.warehouse import Warehouse
 
 
 def import_catalogs(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store the catalog records as JSON-lines files and read them back typed, with their match keys."""
-    records = Dataset(spark, folder).catalog_records()
-    return catalog.with_match_key(jobs.import_catalog(Warehouse.at(spark, warehouse), records))
+    """Store the inputs' catalog records as JSON-lines files and read them back typed, with their match keys.
+
+    The files replace any earlier catalog. Repeated records stay, lines that are not a JSON object give no row, and a
+    date that cannot be read is null.
+    """
+    data = Dataset(spark, folder, warehouse)
+    return catalog.with_match_key(jobs.import_catalog(data.warehouse, data.input_records()))
 
 
 def refresh_catalog(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Replace the catalog files by the landed download and read them back typed."""
-    return jobs.refresh_catalog(Warehouse.at(spark, warehouse), Dataset(spark, folder).table("catalog_pages"))
+    """Replace the catalog files by the landed download and read them back typed.
+
+    The first readable landing of each page counts, and unreadable ones go to ``rejects/catalog``. A missing page does
+    not stop the job, so look at ``page_requests`` and ``catalog_changes`` first.
+    """
+    data = Dataset(spark, folder, warehouse)
+    return jobs.refresh_catalog(data.warehouse, data.catalog_pages())
 
 
-def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """What the landed download would add, remove, rename or redate in the stored catalog."""
-    data = Dataset(spark, folder)
+def catalog_changes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """What the landed download would add, remove, rename or redate in the stored catalog, one row per place."""
+    data = Dataset(spark, folder, warehouse)
     return catalog.differences(data.catalog(), data.downloaded_catalog())
 
 
-def page_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages of catalog and weather downloads that have yet to be fetched."""
-    data = Dataset(spark, folder)
-    of_catalog = data.table("catalog_pages").selectExpr(
+def page_requests(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The pages of catalog and weather downloads that have yet to be fetched.
+
+    The largest total and page size that a download's readable pages announce say which pages it has. A download
+    without a readable page is asked for its first one again.
+    """
+    data = Dataset(spark, folder, warehouse)
+    of_catalog = data.catalog_pages().selectExpr(
         "'catalog' AS source", "category AS request_key", "date(NULL) AS day", "page_offset", "body"
     )
     of_weather = readings.with_page_day(data.weather_pages()).selectExpr(

@@ -1,4 +1,8 @@
-"""Does the weather move activity? Statistics on the stored weather table."""
+"""Does the weather move activity? Statistics on the stored weather table.
+
+A day is wet from 1 mm of rain on. Placeholders and missing days are unknown, never taken as dry or idle. Places are
+told apart by id, since names are shared.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,46 +10,70 @@ from raincheck.analysis import effects
 from raincheck.plans.dataset import Dataset
 
 
-def weather_activity_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """The correlation of daily activity with rain and with temperature in each place."""
-    return effects.linear_correlation(Dataset(spark, folder).weather())
+def weather_activity_correlation(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The correlation of daily activity with rain and with temperature in each place.
+
+    A place and datatype needs ten measured days. ``slope`` is in events per millimetre or per degree.
+    """
+    return effects.linear_correlation(Dataset(spark, folder, warehouse).weather())
+
+
+def rain_rank_correlation(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The rank correlation of rain and activity in each place, which bursts and downpours cannot decide.
+
+    A place needs ten measured days. ``n_zero`` counts those without any rain, which all share one rank.
+    """
+    return effects.rank_correlation(Dataset(spark, folder, warehouse).weather())
+
+
+def rain_lag_correlation(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Whether activity follows or anticipates rain by up to three days.
+
+    A positive ``lag_days`` pairs rain with later activity. A place and lag needs ten pairs.
+    """
+    return effects.lagged_correlation(Dataset(spark, folder, warehouse).weather())
+
 
+def wet_dry_activity(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Mean activity on wet and on dry days in each place, with Welch's test statistic.
 
-def rain_rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """The rank correlation of rain and activity in each place, which bursts and downpours cannot decide."""
-    return effects.rank_correlation(Dataset(spark, folder).weather())
+    A place needs five days of each kind. An ``uplift`` of 0.1 means a tenth more events on wet days.
+    """
+    return effects.wet_against_dry(Dataset(spark, folder, warehouse).weather())
 
 
-def rain_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether activity follows or anticipates rain by up to three days."""
-    return effects.lagged_correlation(Dataset(spark, folder).weather())
+def rain_effect_bootstrap(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The mean uplift of activity on wet days, with a 95% interval from resampling places a thousand times.
 
+    Every place weighs the same. The draws are seeded, so the same data gives the same interval.
+    """
+    return effects.bootstrap_mean_uplift(wet_dry_activity(spark, folder, warehouse))
 
-def wet_dry_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean activity on wet and on dry days in each place, with a test statistic."""
-    return effects.wet_against_dry(Dataset(spark, folder).weather())
 
+def weather_band_activity(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """How activity departs from a place's usual weekday level in each band of rain and of temperature.
 
-def rain_effect_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
-    """The mean uplift of activity on wet days, with a confidence interval from resampling places."""
-    return effects.bootstrap_mean_uplift(wet_dry_activity(spark, folder))
+    Rain bands start at 0, 1, 5 and 20 mm, and temperature bands are 5 degrees wide. An index of 1 means no effect.
+    """
+    return effects.activity_by_band(Dataset(spark, folder, warehouse).weather())
 
 
-def weather_band_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """How activity departs from a place's usual weekday level in each band of rain and of temperature."""
-    return effects.activity_by_band(Dataset(spark, folder).weather())
+def weekday_rain_profile(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Relative activity by country, weekday and sky, to see whether rain matters more at weekends.
 
+    Each day is measured against its place's mean, so that a large city weighs no more than a small one.
+    """
+    return effects.weekday_profile(Dataset(spark, folder, warehouse).weather())
 
-def weekday_rain_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Relative activity by country, weekday and sky, to see whether rain matters more at weekends."""
-    return effects.weekday_profile(Dataset(spark, folder).weather())
 
+def wet_spells(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Runs of at least three wet days in each place, with the activity during them and on the place's dry days."""
+    return effects.wet_spells(Dataset(spark, folder, warehouse).weather())
 
-def wet_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of rainy days in each place, with the activity during them."""
-    return effects.wet_spells(Dataset(spark, folder).weather())
 
+def activity_anomalies(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The days when a place's activity jumps or collapses against its last four weeks, with that day's rain.
 
-def activity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """The days when a place's activity jumps or collapses against its last four weeks, with that day's rain."""
-    return effects.anomalies(Dataset(spark, folder).weather())
+    A day stands out at three times or a third of the median, if that median rests on 14 days and is at least 5.
+    """
+    return effects.anomalies(Dataset(spark, folder, warehouse).weather())

@@ -6,45 +6,64 @@ from raincheck.analysis import accounts, archive, sketches
 from raincheck.operators import constraints, events
 from raincheck.plans import jobs
 from raincheck.plans.dataset import Dataset
-from raincheck.plans.warehouse import Warehouse
 from raincheck.primitives.rows import union_all
 from raincheck.sources.event_files import is_due
-from raincheck.sources.scratch import staged
 
 
 def import_events(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Append each waiting event file to the stored events once, whole or not at all; return the new events."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark, warehouse)
-    store.events.seed(events.with_day(data.events()))
-    return jobs.import_events(store, data.unpack_archive())
+    """Append each waiting event file to the stored events once, whole or not at all; return the new events.
 
+    Files named ``parsed_events.tsv`` are due. One bad line holds its file back, and ``rejects/event_files`` says why.
+    New events get ids above all stored ones and keep the ``path`` of their file.
+    """
+    data = Dataset(spark, folder, warehouse)
+    return jobs.import_events(data.warehouse_with("gh_events"), data.unpack_archive())
 
-def event_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of waiting event files that would not load, and why."""
-    return events.bad_lines(Dataset(spark, folder).table_on_all_cores("event_lines").where(is_due("path")))
+
+def event_line_rejects(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The lines of waiting event files that would not load, and why.
+
+    The ``reason`` is an open ``quote``, a wrong ``field_count``, an impossible ``timestamp`` or a field that is
+    ``too_long``, checked in that order. ``file_lines`` shows how much the line holds back.
+    """
+    lines = Dataset(spark, folder, warehouse).inputs.table_on_all_cores("event_lines")
+    return events.bad_lines(lines.where(is_due("path")))
 
 
 def duplicate_events(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store the events without those loaded more than once; return the surplus ids and the id kept for each."""
-    loaded = Dataset(spark, folder).events()
-    distinct = staged(events.distinct_events(loaded))
-    Warehouse.at(spark, warehouse).publish("distinct_events", distinct.drop("n_copies"))
-    return events.surplus_copies(loaded, distinct)
+    """Store the events without those loaded more than once; return the surplus ids and the id kept for each.
+
+    Copies agree in everything but their id, and the smallest id stays. The stored table ``distinct_events`` also says
+    how many copies each event had.
+    """
+    data = Dataset(spark, folder, warehouse)
+    loaded = data.events()
+    return events.surplus_copies(loaded, data.warehouse.publish("distinct_events", events.distinct_events(loaded)))
+
+
+def late_events(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """How late each day's events were loaded, which shows how long a day must stay open.
 
+    Ids give the load order. An event is late by as much as it is older than the newest event loaded before it.
+    """
+    return archive.lateness_per_day(Dataset(spark, folder, warehouse).events())
 
-def late_events(spark: SparkSession, folder: str) -> DataFrame:
-    """How late each day's events were loaded, which shows how long a day must stay open."""
-    return archive.lateness_per_day(Dataset(spark, folder).events())
 
+def archive_hour_gaps(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The runs of hours missing from the archive, which would otherwise pass for quiet ones.
 
-def archive_hour_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The hours missing from the archive, which would otherwise pass for quiet ones."""
-    return archive.hour_gaps(Dataset(spark, folder).events())
+    Busy hours on both sides of a gap suggest a lost file rather than a lull.
+    """
+    return archive.hour_gaps(Dataset(spark, folder, warehouse).events())
 
 
-def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored and incoming rows that break a length, not-null, unique or range rule."""
-    data = Dataset(spark, folder)
+def constraint_violations(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The stored and incoming rows that break a length, not-null, unique or range rule.
+
+    Files enforce none of these, so run this before handing the tables to a database. A ``rule`` reads like
+    ``users.login.unique``, and ``row_key`` is the id, sequence number, login or place to look at.
+    """
+    data = Dataset(spark, folder, warehouse)
     incoming = constraints.incoming_profiles(data.profile_responses())
     logins = data.users().select("id", "login").union(incoming.select("id", "login"))
     return union_all(
@@ -59,16 +78,26 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts, mostly bots, that make about half a percent of all events or more."""
-    return sketches.heavy_accounts(Dataset(spark, folder).events())
+def approx_heavy_accounts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The accounts, mostly bots, that make about half a percent of all events or more.
+
+    A sketch finds them in one pass without counting every account, and is off by less than 0.05% of the total.
+    """
+    return sketches.heavy_accounts(Dataset(spark, folder, warehouse).events())
+
+
+def account_identity_groups(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Account ids tied together by renames and reused names, for which a lookup by name may mislead.
 
+    Ids that ever went by the same name, in any case, form a group, directly or through others. A group is named
+    after its smallest id. An id with one name all to itself is not listed.
+    """
+    return accounts.identity_groups(Dataset(spark, folder, warehouse).events())
 
-def account_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Account ids tied together by renames and reused names, for which a lookup by name may mislead."""
-    return accounts.identity_groups(Dataset(spark, folder).events())
 
+def fork_roots(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Each fork's original repository, so that work on forks can be credited to it.
 
-def fork_roots(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fork's original repository, so that work on forks can be credited to it."""
-    return accounts.fork_origins(Dataset(spark, folder).events())
+    ``depth`` counts the forks in between, this one included. Where the links form a loop, it and the root are null.
+    """
+    return accounts.fork_origins(Dataset(spark, folder, warehouse).events())

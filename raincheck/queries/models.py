@@ -1,4 +1,4 @@
-"""Models fitted to the stored weather and to the events."""
+"""Models fitted to the stored weather and to the events. They are stored under ``models`` and scored in ``metrics``."""
 
 from uuid import uuid4
 
@@ -6,61 +6,87 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raincheck.models import climate, count_model, country, fixed_effects, forecast, place_regression, temperature
 from raincheck.plans.dataset import Dataset
-from raincheck.plans.warehouse import Warehouse
 from raincheck.sources.scratch import checkpointed
 
 
-def rain_effect_fixed_effects(spark: SparkSession, folder: str) -> DataFrame:
-    """Rain's effect on activity once each place's level and each date's worldwide swing are removed."""
-    return fixed_effects.rain_elasticity(Dataset(spark, folder).weather())
+def rain_effect_fixed_effects(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Rain's effect on activity once each place's level and each date's worldwide swing are removed.
 
+    The one row holds ``beta``, the least-squares coefficient of log(1 + rain) on log(count). It is null if places and
+    dates alone account for all variation in rain.
+    """
+    return fixed_effects.rain_elasticity(Dataset(spark, folder, warehouse).weather())
 
-def place_weather_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """A linear model per place that explains daily activity by rain, temperature and weekend."""
-    return place_regression.fit_per_place(Dataset(spark, folder).weather())
+
+def place_weather_regression(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """A linear model per place that explains daily activity by rain, temperature and weekend.
+
+    A place needs 20 days with both values. Its coefficients are null if the terms cannot be told apart there.
+    """
+    return place_regression.fit_per_place(Dataset(spark, folder, warehouse).weather())
 
 
 def activity_count_model(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store one count model over all places; return how rain, temperature and weekends multiply activity."""
-    model = count_model.fit_count_model(Dataset(spark, folder).weather())
-    Warehouse.at(spark, warehouse).publish("models/activity_counts", model.coefficients)
+    """Store one Poisson model over all places; return how rain, temperature and weekends multiply activity.
+
+    The ratios are for a wet day, for ten degrees more, and for a Saturday or Sunday. Each place has its own level.
+    """
+    data = Dataset(spark, folder, warehouse)
+    model = count_model.fit_count_model(data.weather())
+    data.warehouse.publish("models/activity_counts", model.coefficients)
     return model.rate_ratios
 
 
 def activity_forecast(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Predict each place's last two weeks of activity from the days before. Stores the model and its errors."""
-    store = Warehouse.at(spark, warehouse)
-    training, recent = forecast.split_history(Dataset(spark, folder).weather())
-    factors = store.publish("models/forecast_factors", forecast.fit_factors(training))
-    levels = store.publish("models/forecast_levels", forecast.fit_levels(training, factors))
+    """Predict each place's last two weeks of activity from the days before. Stores the model and its errors.
+
+    The model sees the weekday and rain of those two weeks, but not their counts. A place needs 28 earlier days, whose
+    mean is the ``baseline`` to beat.
+    """
+    data = Dataset(spark, folder, warehouse)
+    training, recent = forecast.split_history(data.weather())
+    factors = data.warehouse.publish("models/forecast_factors", forecast.fit_factors(training))
+    levels = data.warehouse.publish("models/forecast_levels", forecast.fit_levels(training, factors))
     predictions = checkpointed(forecast.predict(recent, factors, levels))
-    store.publish("metrics/forecast", forecast.forecast_errors(predictions))
+    data.warehouse.publish("metrics/forecast", forecast.forecast_errors(predictions))
     return predictions
 
 
 def impute_missing_temperature(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store temperature estimates for placeholders and held-out days, apart from measurements, and their errors."""
-    store = Warehouse.at(spark, warehouse)
-    estimates = temperature.estimate_temperatures(Dataset(spark, folder).weather(), temperature.every_fifth_day())
-    stored = store.publish("temperature_estimates", estimates)
-    store.publish("metrics/temperature_estimates", temperature.estimate_errors(stored))
+    """Store temperature estimates for placeholders and held-out days, apart from measurements, and their errors.
+
+    Every fifth day of a month is hidden from the model, so its ``actual`` value shows how good the estimates are. A
+    place needs ten other measured days, whose mean is the ``baseline`` to beat.
+    """
+    data = Dataset(spark, folder, warehouse)
+    estimates = temperature.estimate_temperatures(data.weather(), temperature.every_fifth_day())
+    stored = data.warehouse.publish("temperature_estimates", estimates)
+    data.warehouse.publish("metrics/temperature_estimates", temperature.estimate_errors(stored))
     return stored
 
 
 def place_climate_clusters(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Places grouped by climate, to compare weather effects among similar ones. Stores the groups' centres."""
-    clustered = climate.cluster_places(climate.climate_features(Dataset(spark, folder).weather()))
-    Warehouse.at(spark, warehouse).publish("models/climate_centres", climate.cluster_centres(clustered))
+    """Places in four groups by climate, to compare weather effects among similar ones. Stores the groups' centres.
+
+    Climate is the mean and spread of temperature and the share of wet days, each from at least ten days.
+    """
+    data = Dataset(spark, folder, warehouse)
+    clustered = climate.cluster_places(climate.climate_features(data.weather()))
+    data.warehouse.publish("models/climate_centres", climate.cluster_centres(clustered))
     return clustered
 
 
 def infer_user_country(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Guess each active user's country from their hours and languages. Stores the model and its accuracy."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark, warehouse)
+    """Guess each active user's country from their hours and languages. Stores the model and its accuracy.
+
+    A user needs ten dated events. The ``role`` says whether their known country trained the model, tests it, or is
+    ``unknown``, which are the users that the guess is for.
+    """
+    data = Dataset(spark, folder, warehouse)
     labelled = checkpointed(country.labelled_users(data.events(), data.users(), data.geocodes()))
     model = country.fit_classifier(labelled)
     if model:
-        model.save(f"{store.folder}/models/user_country/{uuid4().hex}")
+        model.save(f"{data.warehouse.folder}/models/user_country/{uuid4().hex}")
     predictions = checkpointed(country.predict_countries(labelled, model))
-    store.publish("metrics/user_country", country.accuracy(predictions))
+    data.warehouse.publish("metrics/user_country", country.accuracy(predictions))
     return predictions

@@ -1,14 +1,18 @@
-"""From profile texts to places: geocoding, matching and how well they work."""
+"""From profile texts to places: geocoding, matching and how well they work.
+
+Texts are compared exactly unless a query says otherwise. Where one of several texts or ids has to be chosen, the
+smallest in byte order is, so that results do not depend on the order of rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck.analysis import coverage
 from raincheck.functions.text import is_blank
 from raincheck.operators import gazetteer, geocodes, mappings, matching
+from raincheck.operators.activity import users_per_text
 from raincheck.operators.catalog import CITIES, COUNTRIES
 from raincheck.plans import jobs
 from raincheck.plans.dataset import Dataset
-from raincheck.plans.warehouse import Warehouse
 from raincheck.sources.scratch import checkpointed
 
 _ADDRESS = ["shortname", "locality", "state", "country", "lat", "lng"]
@@ -19,112 +23,167 @@ def _addresses(data: Dataset) -> DataFrame:
 
 
 def structured_locations(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store the geocoder's answers as a typed table of locality, state, country and coordinates."""
-    typed = Dataset(spark, folder).geocodes().select("location", "n_results", "n_components", *_ADDRESS)
-    return Warehouse.at(spark, warehouse).publish("structured_locations", typed)
+    """Store the geocoder's answers as a typed table of locality, state, country and coordinates.
+
+    Every text gets a row, from the first result of its answer. A failed or empty answer has no results and nulls.
+    """
+    data = Dataset(spark, folder, warehouse)
+    typed = data.geocodes().select("location", "n_results", "n_components", *_ADDRESS)
+    return data.warehouse.publish("structured_locations", typed)
+
 
+def geocode_histogram(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Profile texts per identical geocoder answer, most frequent first, which brings up failures and synonyms.
 
-def geocode_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile texts per identical geocoder answer, most frequent first."""
-    return geocodes.answer_histogram(Dataset(spark, folder).locations())
+    Answers are compared as JSON values, so their key order, spacing and escapes make no difference.
+    """
+    return geocodes.answer_histogram(Dataset(spark, folder, warehouse).locations())
 
 
 def geocode_requests(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store the profile texts that still need the geocoder, with the users and events waiting on each."""
-    data = Dataset(spark, folder)
+    """Store the profile texts that still need the geocoder, with the users and events waiting on each.
+
+    A text is ``new`` if it was never sent, and ``failed`` if no list of results came back. An empty list is final, and
+    blank texts are not worth a request.
+    """
+    data = Dataset(spark, folder, warehouse)
     texts = geocodes.texts_to_geocode(data.events(), data.users(), data.geocodes())
-    return Warehouse.at(spark, warehouse).publish("requests/geocodes", texts)
+    return data.warehouse.publish("requests/geocodes", texts)
+
 
+def geocode_reuse(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """New profile texts that can reuse the answer of one that differs only in case, spacing or Unicode form.
 
-def geocode_reuse(spark: SparkSession, folder: str) -> DataFrame:
-    """New profile texts that can reuse the answer of one that differs only in case, spacing or Unicode form."""
-    data = Dataset(spark, folder)
+    Each row saves a geocoder call. Its ``donor`` is a text whose answer has at least one result.
+    """
+    data = Dataset(spark, folder, warehouse)
     return geocodes.reusable_answers(data.users(), data.locations())
 
 
-def fuzzy_location_match(spark: SparkSession, folder: str) -> DataFrame:
-    """New profile texts that are one typo away from a geocoded one."""
-    data = Dataset(spark, folder)
+def fuzzy_location_match(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """New profile texts that are one typo away from a geocoded one, ignoring case.
+
+    A typo adds, drops or changes one character. Texts of under five characters are too ambiguous to link.
+    """
+    data = Dataset(spark, folder, warehouse)
     return geocodes.mistyped_texts(data.users(), data.locations())
 
 
 def geocode_profile_texts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Geocode new profile texts from the stored answers and add them to the stored locations.
+    """Geocode new profile texts from the stored answers and add them to the warehouse's locations.
 
-    Returns each new text with its place and the method that found it; those of method ``none`` are not stored.
+    Returns each new text with its place and the method that found it; those of method ``none`` are not added. Later
+    jobs use an added answer until the geocoder delivers its own for that text.
     """
-    data, store = Dataset(spark, folder), Warehouse.at(spark, warehouse)
-    store.locations.seed(data.table("locations"))
-    known = store.locations.read()
+    data = Dataset(spark, folder, warehouse)
+    known = data.locations()
     texts = geocodes.unknown_texts(data.users(), known).where(~is_blank("location"))
-    resolved = checkpointed(gazetteer.resolve_texts(texts, gazetteer.build_gazetteer(geocodes.parse_geocodes(known))))
-    added = store.locations.append(gazetteer.borrowed_answers(resolved, known))
+    # Only the geocoder's own answers teach the gazetteer, so that one guess is never built on another.
+    answers = data.inputs.table_on_all_cores("locations")
+    resolved = checkpointed(gazetteer.resolve_texts(texts, gazetteer.build_gazetteer(geocodes.parse_geocodes(answers))))
+    stored = data.warehouse.locations
+    added = stored.written_by(stored.append(gazetteer.borrowed_answers(resolved, answers)))
     return resolved.join(geocodes.parse_geocodes(added).select("location", *_ADDRESS), "location", "left")
 
 
 def countries_in_profiles(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store the mapping of profile texts that name just a country to catalog countries, one text per country."""
-    stored = Warehouse.at(spark, warehouse).publish("countries_in_profiles", Dataset(spark, folder).mapping(COUNTRIES))
+    """Store the mapping of profile texts that name just a country to catalog countries, one text per country.
+
+    The geocoder's code is compared with the catalog's as it is; ``countries_by_crosswalk`` shows where that misleads.
+    """
+    data = Dataset(spark, folder, warehouse)
+    stored = data.warehouse.publish("countries_in_profiles", data.mapping(COUNTRIES))
     return stored.selectExpr("shortname", "profile_location", "n_name AS n_shortname", "n_id")
 
 
 def cities_in_profiles(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store the mapping of geocoded profile texts to catalog cities of that name, one text per city."""
-    stored = Warehouse.at(spark, warehouse).publish("cities_in_profiles", Dataset(spark, folder).mapping(CITIES))
+    """Store the mapping of geocoded profile texts to catalog cities of that name, one text per city.
+
+    A text must lie in a state but not in a minor division of one. Only names are compared, so namesakes in different
+    countries get the same text; ``city_homonym_resolve`` tells them apart.
+    """
+    data = Dataset(spark, folder, warehouse)
+    stored = data.warehouse.publish("cities_in_profiles", data.mapping(CITIES))
     return stored.selectExpr(
         "n_id", "profile_location", "shortname", "n_name", "array_size(components) AS n_components"
     )
 
 
 def mapping_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Replace the stored catalog's mappings by those of the landed download; return what changed per place."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark, warehouse)
-    old = jobs.refresh_mapping(store, data.geocodes(), data.catalog(), tag="seed")
-    return mappings.mapping_changes(old, jobs.refresh_mapping(store, data.geocodes(), data.downloaded_catalog()))
+    """Replace the stored catalog's mappings by those of the landed download; return what changed per place.
+
+    Countries and cities are replaced in a single write, so a reader never sees one refreshed without the other.
+    """
+    data = Dataset(spark, folder, warehouse)
+    texts = checkpointed(data.geocodes().select("location", "shortname", "components", "country_like", "city_like"))
+    old = jobs.refresh_mapping(data.warehouse, mappings.place_mapping(texts, data.catalog()), tag="seed")
+    new = jobs.refresh_mapping(data.warehouse, mappings.place_mapping(texts, data.downloaded_catalog()))
+    return mappings.mapping_changes(old, new)
 
 
-def match_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How many profile texts survive each stage from geocoding to the mappings."""
-    data = Dataset(spark, folder)
+def match_coverage(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """How many profile texts survive each stage from geocoding to the mappings, and their percentage of all."""
+    data = Dataset(spark, folder, warehouse)
     return coverage.text_funnel(mappings.match_status(data.geocodes(), data.catalog()))
 
 
-def unmatched_places_ranked(spark: SparkSession, folder: str) -> DataFrame:
-    """The hundred geocoded places that lose the most events because the catalog has no match for them."""
-    data = Dataset(spark, folder)
-    addresses = checkpointed(data.geocodes().select("location", "country_like", "city_like", *_ADDRESS))
+def unmatched_places_ranked(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The hundred geocoded places that lose the most events because the catalog has no match for them.
+
+    All spellings of a name, state and country count together. These are the places most worth matching by hand.
+    """
+    data = Dataset(spark, folder, warehouse)
+    addresses = data.geocodes().select("location", "country_like", "city_like", "shortname", "state", "country")
     flagged = mappings.with_match_flags(addresses, data.catalog())
     return coverage.costliest_unmatched_places(data.events(), data.users(), flagged)
 
 
-def countries_by_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
-    """Country texts matched through the code lookup, showing where comparing codes literally goes wrong."""
-    data = Dataset(spark, folder)
-    return matching.compare_code_systems(data.geocodes(), data.catalog(COUNTRIES), data.table("country_codes"))
+def countries_by_crosswalk(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Country texts matched through the code lookup, showing where comparing codes literally goes wrong.
+
+    The ``verdict`` says what translating does to a text's country: ``same``, ``corrected``, ``gained``, ``lost``, or
+    ``none`` if neither way finds one.
+    """
+    data = Dataset(spark, folder, warehouse)
+    return matching.compare_code_systems(data.geocodes(), data.catalog(COUNTRIES), data.crosswalk())
+
+
+def city_homonym_resolve(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """One catalog city per profile text, told from its namesakes by country and state.
 
+    ``basis`` says whether the city agrees in ``state`` or just in ``country``. A text whose namesakes are all abroad
+    gets no city.
+    """
+    data = Dataset(spark, folder, warehouse)
+    return matching.resolve_homonyms(_addresses(data), data.catalog(CITIES), data.crosswalk())
 
-def city_homonym_resolve(spark: SparkSession, folder: str) -> DataFrame:
-    """One catalog city per profile text, told from its namesakes by country and state."""
-    data = Dataset(spark, folder)
-    return matching.resolve_homonyms(_addresses(data), data.catalog(CITIES), data.table("country_codes"))
 
+def nearest_city_match(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The nearest catalog city within 50 km of each geocoded text, so that small towns get weather too.
 
-def nearest_city_match(spark: SparkSession, folder: str) -> DataFrame:
-    """The nearest catalog city within 50 km of each geocoded text, so that small towns get weather too."""
-    data = Dataset(spark, folder)
+    The catalog has no coordinates, so only cities that ``city_homonym_resolve`` gives a text with a point take part.
+    """
+    data = Dataset(spark, folder, warehouse)
     addresses = _addresses(data)
-    resolved = matching.resolve_homonyms(addresses, data.catalog(CITIES), data.table("country_codes"))
+    resolved = matching.resolve_homonyms(addresses, data.catalog(CITIES), data.crosswalk())
     return matching.nearest_cities(addresses, resolved)
 
 
 def best_place_match(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store each profile text's best catalog place: by name, else radius, else state, else country."""
-    data = Dataset(spark, folder)
-    best = matching.best_places(_addresses(data), data.catalog(), data.table("country_codes"), data.users())
-    return Warehouse.at(spark, warehouse).publish("best_places", best)
+    """Store each profile text's best catalog place: by name, else radius, else state, else country.
 
+    Every geocoded text gets one row, with the ``method`` that placed it and the number of users who wrote it.
+    """
+    data = Dataset(spark, folder, warehouse)
+    best = matching.best_places(_addresses(data), data.catalog(), data.crosswalk())
+    counted = best.join(users_per_text(data.users()), "location", "left").fillna(0, ["n_users"])
+    return data.warehouse.publish("best_places", counted)
 
-def metro_areas(spark: SparkSession, folder: str) -> DataFrame:
-    """Geocoded localities merged into areas by steps of at most 10 km, so that they can share a weather series."""
-    data = Dataset(spark, folder)
+
+def metro_areas(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Geocoded localities merged into areas by steps of at most 10 km, so that they can share a weather series.
+
+    Each text gets its ``area``, which is named after the smallest text in it, and that area's texts and users.
+    """
+    data = Dataset(spark, folder, warehouse)
     return matching.metro_areas(data.geocodes(), data.users())

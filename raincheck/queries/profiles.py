@@ -1,58 +1,92 @@
-"""Keeping user profiles up to date."""
+"""Keeping user profiles up to date. Profiles are looked up by name, and stored by id."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raincheck.analysis import lookups
 from raincheck.functions.dates import DayRange
 from raincheck.operators import profiles
 from raincheck.plans import jobs
 from raincheck.plans.dataset import Dataset
 from raincheck.plans.jobs import PROFILE_DAYS
-from raincheck.plans.warehouse import Warehouse
 from raincheck.sources.scratch import checkpointed
 
 
 def profile_candidates(
-    spark: SparkSession, folder: str, warehouse: str | None = None, days: DayRange = PROFILE_DAYS
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = PROFILE_DAYS
 ) -> DataFrame:
-    """Store the names to look up: active authors whose profile has no location and no final status."""
-    data = Dataset(spark, folder)
-    wanted = profiles.candidates(data.events(), data.users(), days)
-    return Warehouse.at(spark, warehouse).publish("requests/profiles", wanted)
+    """Store the names to look up: active authors whose profile has no location and no final status.
+
+    Each name is listed once, with the day of its earliest such event. Authors without a stored profile or without any
+    status are not listed; ``profile_fetch_queue`` has them too.
+    """
+    data = Dataset(spark, folder, warehouse)
+    return data.warehouse.publish("requests/profiles", profiles.candidates(data.events(), data.users(), days))
 
 
 def profile_fetch_queue(
-    spark: SparkSession, folder: str, warehouse: str | None = None, days: DayRange = PROFILE_DAYS
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = PROFILE_DAYS
 ) -> DataFrame:
-    """Store a queue of all authors without a location, busiest first, to make the most of a lookup quota."""
-    data = Dataset(spark, folder)
-    queue = profiles.fetch_queue(data.events(), data.users(), days)
-    return Warehouse.at(spark, warehouse).publish("requests/profile_queue", queue)
+    """Store a queue of all authors without a location, busiest first, to make the most of a lookup quota.
+
+    The ``reason`` is ``unknown`` without a stored profile, ``no_status`` if it was never looked up, or else ``retry``.
+    """
+    data = Dataset(spark, folder, warehouse)
+    return data.warehouse.publish("requests/profile_queue", profiles.fetch_queue(data.events(), data.users(), days))
+
+
+def profile_retry_queue(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Store the names whose lookups have all failed, with the time from which to try each again.
+
+    The wait starts at a minute and doubles with every failure, up to a day.
+    """
+    data = Dataset(spark, folder, warehouse)
+    queue = lookups.retry_queue(profiles.read_responses(data.profile_responses()))
+    return data.warehouse.publish("requests/profile_retries", queue)
+
 
+def lookup_throughput(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Profile lookups per hour by outcome, which shows when the quota ran out and how much of it found a location."""
+    return lookups.hourly_throughput(profiles.read_responses(Dataset(spark, folder, warehouse).profile_responses()))
 
-def profile_responses_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Each landed lookup as found, without location, gone or rejected."""
-    return Dataset(spark, folder).profile_results().drop("username", "fetched")
+
+def profile_responses_decode(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Each landed lookup as found (200), without location (204), gone (404) or rejected.
+
+    A lookup is rejected for its HTTP ``status``, for a ``body`` without a usable id and login, or because its result
+    would have to be filed under a malformed ``userid``.
+    """
+    return Dataset(spark, folder, warehouse).profile_results().drop("username", "fetched")
 
 
 def refresh_profiles(
-    spark: SparkSession, folder: str, warehouse: str | None = None, days: DayRange = PROFILE_DAYS
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = PROFILE_DAYS
 ) -> DataFrame:
-    """Complete the candidates' stored profiles from their first usable lookups; return the users table."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark, warehouse)
-    store.users.seed(data.users())
-    jobs.refresh_profiles(store, data.events(), data.profile_responses(), days)
-    return store.users.read()
+    """Complete the candidates' stored profiles from their first usable lookups; return the users table.
+
+    Results are applied as in ``users_upsert``. A candidate without a usable lookup is left for a later run.
+    """
+    data = Dataset(spark, folder, warehouse)
+    jobs.refresh_profiles(data.warehouse_with("users"), data.events(), data.profile_responses(), days)
+    return data.users()
 
 
 def users_upsert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Replay all landed lookups into the stored users, keeping logins unique; return the users table."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark, warehouse)
-    store.users.seed(data.users())
-    jobs.upsert_users(store, checkpointed(data.profile_results()))
-    return store.users.read()
+    """Replay all landed lookups into the stored users, keeping logins unique; return the users table.
+
+    A known user takes the location and status of their last result. A new one is added unless their login is taken.
+    Failed lookups and refused users go to ``rejects/profiles``.
+    """
+    data = Dataset(spark, folder, warehouse)
+    jobs.upsert_users(data.warehouse_with("users"), checkpointed(data.profile_results()))
+    return data.users()
 
 
 def profile_location_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Store each account's locations over time, which the users table overwrites."""
-    sightings = profiles.location_sightings(Dataset(spark, folder).profile_results())
-    return Warehouse.at(spark, warehouse).publish("location_history", profiles.location_history(sightings))
+    """Store each account's locations over time, which the users table overwrites.
+
+    A new ``version`` begins whenever a lookup shows another location than the one fetched before it, and is valid
+    until the next begins.
+    """
+    data = Dataset(spark, folder, warehouse)
+    history = profiles.location_history(profiles.location_sightings(data.profile_results()))
+    return data.warehouse.publish("location_history", history)

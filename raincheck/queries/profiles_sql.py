@@ -81,3 +81,17 @@ SELECT id, version, nullif(text, '') AS location, min(fetched) AS valid_from,
        lead(min(fetched)) OVER (PARTITION BY id ORDER BY version) AS valid_to, count(*) AS n_responses
 FROM numbered GROUP BY id, version, text
 """
+
+PROFILE_RETRY_QUEUE = f"""
+SELECT username, count(*) AS n_attempts, last(http_status ORDER BY seq) AS last_status, max(fetched) AS last_attempt,
+       last_attempt + to_minutes(least(2 ** least(n_attempts - 1, 20), 24 * 60)::INT) AS retry_at
+FROM ({_CLASSIFIED_RESPONSES}) GROUP BY username HAVING count(code) = 0
+"""
+
+LOOKUP_THROUGHPUT = f"""
+SELECT date_trunc('hour', fetched) AS hour, count(*) AS n_lookups,
+       count(*) FILTER (code = 200) AS n_located, count(*) FILTER (code = 204) AS n_unlocated,
+       count(*) FILTER (code = 404) AS n_gone, count(*) FILTER (http_status IN (403, 429)) AS n_throttled,
+       n_lookups - count(code) - n_throttled AS n_failed
+FROM ({_CLASSIFIED_RESPONSES}) GROUP BY 1
+"""

@@ -10,267 +10,288 @@ from raincheck.operators.catalog import CITIES, COUNTRIES
 from raincheck.operators.readings import PLACE_DAY, SERIES
 from raincheck.plans.dataset import Dataset
 from raincheck.plans.jobs import PROFILE_DAYS, WEATHER_DAYS
-from raincheck.plans.warehouse import Warehouse
 from raincheck.primitives.rows import first_per_group, highest_id, with_new_ids
 from raincheck.sources.event_files import is_due, read_lines
+from raincheck.sources.scratch import checkpointed
 
+SHORT_NAME_PATH = "$[0].address_components[0].short_name"
 
-def events_tsv_scan(spark: SparkSession, folder: str) -> DataFrame:
+
+def events_tsv_scan(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The sound lines of the archive's due files as typed events."""
-    parsed = events.parse_lines(read_lines(spark, Dataset(spark, folder).unpack_archive()))
+    parsed = events.parse_lines(read_lines(spark, Dataset(spark, folder, warehouse).unpack_archive()))
     return parsed.where("reason IS NULL").drop("line", "reason")
 
 
 def surrogate_ids(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Store a distinct id, above those of all loaded events, for each line of the due files."""
-    data = Dataset(spark, folder)
-    numbered = with_new_ids(data.table("event_lines").where(is_due("path")), highest_id(data.events()))
-    return Warehouse.at(spark, warehouse).publish("numbered_lines", numbered)
+    data = Dataset(spark, folder, warehouse)
+    numbered = with_new_ids(data.inputs.table("event_lines").where(is_due("path")), highest_id(data.events()))
+    return data.warehouse.publish("numbered_lines", numbered)
 
 
-def events_in_range(spark: SparkSession, folder: str, days: DayRange = PROFILE_DAYS) -> DataFrame:
+def events_in_range(
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = PROFILE_DAYS
+) -> DataFrame:
     """The events of a range of whole days."""
-    return events.in_range(Dataset(spark, folder).events(), days)
+    return events.in_range(Dataset(spark, folder, warehouse).events(), days)
 
 
-def events_with_users(spark: SparkSession, folder: str) -> DataFrame:
+def events_with_users(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The events whose author is a stored user, with that user's profile text."""
-    data = Dataset(spark, folder)
-    return activity.with_author(data.events(), activity.authors(data.users())).select(
-        "id", "userid", "createdat", "location"
-    )
+    data = Dataset(spark, folder, warehouse)
+    joined = activity.with_author(data.events(), activity.authors(data.users()))
+    return joined.select("id", "userid", "createdat", "location")
 
 
-def events_left_users(spark: SparkSession, folder: str) -> DataFrame:
+def events_left_users(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Every event with what is stored about its author, if anything."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, warehouse)
     joined = activity.with_author(data.events(), activity.authors(data.users()), "left")
     return joined.select("id", "username", "userid", "login", "user_id", "location", "statuscode")
 
 
-def incomplete_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def incomplete_profiles(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The events whose author has no location and a status that is not final."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, warehouse)
     joined = activity.with_author(data.events(), profiles.incomplete_authors(data.users()))
     return joined.select("id", "createdat", "username", "userid", "login", "statuscode")
 
 
-def distinct_on_username(spark: SparkSession, folder: str, days: DayRange = PROFILE_DAYS) -> DataFrame:
+def distinct_on_username(
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = PROFILE_DAYS
+) -> DataFrame:
     """The profile candidates of each single day: the earliest event per day and name."""
-    named = profiles.named_events(incomplete_profiles(spark, folder), days)
-    return first_per_group(named, ["day", "username"], ["createdat", "userid"]).select(
-        "day", "username", "userid", "login"
-    )
+    named = profiles.named_events(incomplete_profiles(spark, folder, warehouse), days)
+    earliest = first_per_group(named, ["day", "username"], ["createdat", "userid"])
+    return earliest.select("day", "username", "userid", "login")
 
 
-def profile_status(spark: SparkSession, folder: str, days: DayRange = PROFILE_DAYS) -> DataFrame:
+def profile_status(
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = PROFILE_DAYS
+) -> DataFrame:
     """The id, location and status code that each candidate's first usable lookup gives."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, warehouse)
     wanted = profiles.candidates(data.events(), data.users(), days)
     results = profiles.candidate_results(wanted, data.profile_responses())
     return results.where("reject_reason IS NULL").select("seq", "id", "login", "location", "code")
 
 
-def catalog_pages_flatten(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_pages_flatten(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The catalog records in the landed pages."""
-    return Dataset(spark, folder).downloaded_catalog()
+    return Dataset(spark, folder, warehouse).downloaded_catalog()
 
 
 def catalog_ndjson_sink(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Write the downloaded catalog as JSON-lines files; return their lines."""
-    return Warehouse.at(spark, warehouse).catalog.replace(catalog.to_records(catalog_pages_flatten(spark, folder)))
+    """Replace the warehouse's catalog files by the download, as JSON lines; return those lines."""
+    data = Dataset(spark, folder, warehouse)
+    data.warehouse.catalog.replace(catalog.to_records(data.downloaded_catalog()))
+    return data.warehouse.catalog.read()
 
 
 def catalog_ndjson_scan(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The raw lines of the warehouse's catalog files, which start out as the stored records."""
-    stored = Warehouse.at(spark, warehouse).catalog
-    stored.seed(catalog.on_one_line(Dataset(spark, folder).catalog_records()))
-    return stored.read()
+    data = Dataset(spark, folder, warehouse)
+    data.warehouse.catalog.seed(catalog.on_one_line(data.input_records()))
+    return data.warehouse.catalog.read()
 
 
-def catalog_typed(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_typed(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The stored catalog records as typed rows."""
-    return Dataset(spark, folder).catalog()
+    return Dataset(spark, folder, warehouse).catalog()
 
 
-def country_code(spark: SparkSession, folder: str) -> DataFrame:
+def country_code(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The country code in the id of each catalog record."""
-    return catalog_typed(spark, folder).select("category", "id", places.country_code("id").alias("code"))
+    records = Dataset(spark, folder, warehouse).catalog()
+    return records.select("category", "id", places.country_code("id").alias("code"))
 
 
-def city_name(spark: SparkSession, folder: str) -> DataFrame:
+def city_name(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The bare name of each catalog city."""
-    return Dataset(spark, folder).catalog(CITIES).select("id", "name", places.bare_city_name("name").alias("bare_name"))
+    cities = Dataset(spark, folder, warehouse).catalog(CITIES)
+    return cities.select("id", "name", places.bare_city_name("name").alias("bare_name"))
 
 
-def page_metadata(spark: SparkSession, folder: str) -> DataFrame:
+def page_metadata(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """What each landed weather page says about its download, with the defaults for a page that says nothing."""
-    return pages.decode_pages(Dataset(spark, folder).weather_pages()).drop("body")
+    return pages.decode_pages(Dataset(spark, folder, warehouse).weather_pages()).drop("body")
 
 
-def json_path_text(spark: SparkSession, folder: str, path: str = "$[0].address_components[0].short_name") -> DataFrame:
+def json_path_text(
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, path: str = SHORT_NAME_PATH
+) -> DataFrame:
     """The text at a JSON path of each geocoder answer, for fields that the typed table lacks too."""
-    return Dataset(spark, folder).locations().select("location", documents.json_path_text("data", path).alias("text"))
+    answers = Dataset(spark, folder, warehouse).locations()
+    return answers.select("location", documents.json_path_text("data", path).alias("text"))
 
 
-def geocode_components(spark: SparkSession, folder: str) -> DataFrame:
+def geocode_components(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The address components of each text's first geocoder result, one per row."""
-    parts = Dataset(spark, folder).geocodes().selectExpr("location", "shortname", "posexplode(components) AS (i, part)")
+    typed = Dataset(spark, folder, warehouse).geocodes()
+    parts = typed.selectExpr("location", "shortname", "posexplode(components) AS (i, part)")
     return parts.selectExpr(
         "location", "shortname", "i + 1 AS position", "part.short_name", "array_join(part.types, ' ') AS types"
     )
 
 
-def component_count(spark: SparkSession, folder: str) -> DataFrame:
+def component_count(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The number of address components of each text."""
-    return Dataset(spark, folder).geocodes().select("location", "n_components")
+    return Dataset(spark, folder, warehouse).geocodes().select("location", "n_components")
 
 
-def has_component_type(spark: SparkSession, folder: str) -> DataFrame:
+def has_component_type(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Which of the kinds of component that decide a match each text has."""
     kinds = {"has_country": places.COUNTRY, "has_state": places.STATE, "has_minor_division": places.MINOR_DIVISION}
     flags = (places.has_component_type("components", kind).alias(name) for name, kind in kinds.items())
-    return Dataset(spark, folder).geocodes().select("location", *flags)
+    return Dataset(spark, folder, warehouse).geocodes().select("location", *flags)
 
 
-def country_geocodes(spark: SparkSession, folder: str) -> DataFrame:
+def country_geocodes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The texts that could match a country."""
-    return Dataset(spark, folder).geocodes().where("country_like").select("location", "shortname")
+    return Dataset(spark, folder, warehouse).geocodes().where("country_like").select("location", "shortname")
 
 
-def city_geocodes(spark: SparkSession, folder: str) -> DataFrame:
+def city_geocodes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The texts that could match a city."""
-    return Dataset(spark, folder).geocodes().where("city_like").select("location", "shortname")
+    return Dataset(spark, folder, warehouse).geocodes().where("city_like").select("location", "shortname")
 
 
 def _matches(data: Dataset, category: str) -> DataFrame:
     return mappings.all_spellings_mapping(data.geocodes(), data.catalog(category))
 
 
-def country_matches(spark: SparkSession, folder: str) -> DataFrame:
+def country_matches(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Every text with the catalog country that it matches."""
-    return _matches(Dataset(spark, folder), COUNTRIES).drop("kind", "components")
+    return _matches(Dataset(spark, folder, warehouse), COUNTRIES).drop("kind", "components")
 
 
-def city_matches(spark: SparkSession, folder: str) -> DataFrame:
+def city_matches(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Every text with each catalog city that it matches."""
-    return _matches(Dataset(spark, folder), CITIES).drop("kind", "components")
+    return _matches(Dataset(spark, folder, warehouse), CITIES).drop("kind", "components")
 
 
-def distinct_on_country(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_on_country(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The one match that is kept per country."""
-    return Dataset(spark, folder).mapping(COUNTRIES).drop("kind", "components")
+    return Dataset(spark, folder, warehouse).mapping(COUNTRIES).drop("kind", "components")
 
 
-def distinct_on_city(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_on_city(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The one match that is kept per city."""
-    return Dataset(spark, folder).mapping(CITIES).drop("kind", "components")
+    return Dataset(spark, folder, warehouse).mapping(CITIES).drop("kind", "components")
 
 
-def location_resolve(spark: SparkSession, folder: str) -> DataFrame:
+def location_resolve(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The place id and name for which each kept text counts: its cities, or else its country."""
-    return Dataset(spark, folder).places()
+    return Dataset(spark, folder, warehouse).places()
 
 
-def geolocated_events(spark: SparkSession, folder: str) -> DataFrame:
+def geolocated_events(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The single events behind the daily counts, each with its place."""
-    data = Dataset(spark, folder)
-    return activity.located_events(data.events(), data.users(), data.places()).select(
-        "id", "day", *activity.PLACE_COLUMNS
-    )
+    data = Dataset(spark, folder, warehouse)
+    located = activity.located_events(data.events(), data.users(), data.places())
+    return located.select("id", "day", *activity.PLACE_COLUMNS)
 
 
-def activity_counts(spark: SparkSession, folder: str) -> DataFrame:
+def activity_counts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Events and authors per day and profile text, before texts without a place drop out."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, warehouse)
     return activity.events_per_text(events.in_range(data.events(), dates.ALL_DAYS), data.users(), "day")
 
 
-def null_to_empty(spark: SparkSession, folder: str) -> DataFrame:
+def null_to_empty(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The daily activity with empty texts for a missing city or country, for consumers that know no null."""
-    return Dataset(spark, folder).activity().fillna("")
+    return Dataset(spark, folder, warehouse).activity().fillna("")
 
 
-def weather_presence_counts(spark: SparkSession, folder: str) -> DataFrame:
+def weather_presence_counts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The number of stored weather rows per place and day. Any row at all stops a lookup."""
-    return weather.by_date(Dataset(spark, folder).weather()).groupBy(*PLACE_DAY).agg(F.count("*").alias("n_rows"))
+    stored = weather.by_date(Dataset(spark, folder, warehouse).weather())
+    return stored.groupBy(*PLACE_DAY).agg(F.count("*").alias("n_rows"))
 
 
-def pending_weather(spark: SparkSession, folder: str, days: DayRange = WEATHER_DAYS) -> DataFrame:
+def pending_weather(
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = WEATHER_DAYS
+) -> DataFrame:
     """The daily activity that has no stored weather yet."""
-    return Dataset(spark, folder).pending_activity(days)
+    return Dataset(spark, folder, warehouse).pending_activity(days)
 
 
-def first_page_limit(spark: SparkSession, folder: str, page_size: int = readings.PAGE_SIZE) -> DataFrame:
+def first_page_limit(
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, page_size: int = readings.PAGE_SIZE
+) -> DataFrame:
     """The readings that fit on the first page of each answer."""
-    return Dataset(spark, folder).readings().where(F.col("pos") <= page_size)
+    return Dataset(spark, folder, warehouse).readings().where(F.col("pos") <= page_size)
 
 
-def first_measurement(spark: SparkSession, folder: str) -> DataFrame:
+def first_measurement(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The first reading of each place, day and datatype, usable or not."""
-    return readings.first_readings(Dataset(spark, folder).readings())
+    return readings.first_readings(Dataset(spark, folder, warehouse).readings())
 
 
-def measurement_decimal(spark: SparkSession, folder: str) -> DataFrame:
+def measurement_decimal(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Each reading with the value that would be stored for it, and whether it is too large for that."""
     stored = [numbers.stored_value("value").alias("stored"), numbers.overflows("value").alias("overflows")]
-    return Dataset(spark, folder).readings().select(*PLACE_DAY, "page_offset", "pos", "value", *stored)
+    return Dataset(spark, folder, warehouse).readings().select(*PLACE_DAY, "page_offset", "pos", "value", *stored)
 
 
-def activity_with_readings(spark: SparkSession, folder: str) -> DataFrame:
+def activity_with_readings(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The daily activity that has an answer, with the answer's first rain and temperature as they stand."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, warehouse)
     answered = data.activity().join(data.answers(), PLACE_DAY)
     return answered.selectExpr(*PLACE_DAY, "count", "seq", "PRCP.value AS prcp", "TAVG.value AS tavg")
 
 
-def measurements_densify(spark: SparkSession, folder: str) -> DataFrame:
+def measurements_densify(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The rain row and the temperature row that each answered day and place yields, placeholders included."""
-    data = Dataset(spark, folder)
+    data = Dataset(spark, folder, warehouse)
     return weather.offered_rows(data.activity(), data.answers())
 
 
-def weather_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
+def weather_insert_ignore(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Of all rows that the answers yield, those whose key is not stored, one per key."""
-    fresh = weather.unstored_rows(measurements_densify(spark, folder), Dataset(spark, folder).weather())
+    data = Dataset(spark, folder, warehouse)
+    fresh = weather.unstored_rows(checkpointed(weather.offered_rows(data.activity(), data.answers())), data.weather())
     return fresh.select(*SERIES, "value", "location_name", "count")
 
 
-def day_spine(spark: SparkSession, folder: str) -> DataFrame:
+def day_spine(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Every day from each place's first to its last stored weather, with the day's half-open bounds."""
-    spans = weather.by_date(Dataset(spark, folder).weather()).groupBy("location_id")
+    spans = weather.by_date(Dataset(spark, folder, warehouse).weather()).groupBy("location_id")
     spans = spans.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     days = spans.select("location_id", F.explode(dates.days_between("first", "last")).alias("day"))
     return days.selectExpr("*", "cast(day AS timestamp_ntz) AS begins", "cast(day + 1 AS timestamp_ntz) AS ends")
 
 
-def day_format(spark: SparkSession, folder: str) -> DataFrame:
+def day_format(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Each event's day and second as the texts that lookups use."""
     texts = [dates.day_text("createdat").alias("day_text"), dates.second_text("createdat").alias("second_text")]
-    return Dataset(spark, folder).events().select("id", *texts)
+    return Dataset(spark, folder, warehouse).events().select("id", *texts)
 
 
-def weekday(spark: SparkSession, folder: str) -> DataFrame:
+def weekday(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The weekday of each stored weather row, from Sunday 0."""
-    return Dataset(spark, folder).weather().select("id", "day", dates.weekday("day").alias("weekday"))
+    return Dataset(spark, folder, warehouse).weather().select("id", "day", dates.weekday("day").alias("weekday"))
 
 
-def weather_by_datatype(spark: SparkSession, folder: str, datatype: str = readings.RAIN) -> DataFrame:
+def weather_by_datatype(
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, datatype: str = readings.RAIN
+) -> DataFrame:
     """The stored rows of one datatype under the report's column names."""
-    return report.measurements(Dataset(spark, folder).weather(), datatype)
+    return report.measurements(Dataset(spark, folder, warehouse).weather(), datatype)
 
 
-def location_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+def location_row_counts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The number of stored weather rows per place name."""
-    return report.rows_per_name(Dataset(spark, folder).weather())
+    return report.rows_per_name(Dataset(spark, folder, warehouse).weather())
 
 
-def weather_with_location_count(spark: SparkSession, folder: str) -> DataFrame:
+def weather_with_location_count(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Each stored weather row with the number of rows that share its place name."""
-    stored = Dataset(spark, folder).weather()
+    stored = Dataset(spark, folder, warehouse).weather()
     return report.with_location_count(stored, stored, spread_by="id")
 
 
-def report_order(spark: SparkSession, folder: str) -> DataFrame:
+def report_order(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The distinct lines of the precipitation report in its order, each with its rank and its number of rows."""
-    return report.ranked_lines(Dataset(spark, folder).weather()).orderBy("report_rank")
+    return report.ranked_lines(Dataset(spark, folder, warehouse).weather()).orderBy("report_rank")

@@ -1,94 +1,113 @@
-"""The streaming jobs run over the stored history: each input is replayed in batches, with a restart after each."""
+"""The streaming jobs run over the inputs' history, which is replayed in batches with a restart after each.
+
+A replay always writes to a new scratch warehouse, so it cannot count rows into a live one a second time.
+``python -m raincheck stream`` runs the same jobs on files as they really arrive.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck.plans.dataset import Dataset
-from raincheck.plans.jobs import WEATHER_DAYS
-from raincheck.plans.warehouse import Warehouse
-from raincheck.sources.event_files import stream_lines
-from raincheck.sources.inputs import stream_table
-from raincheck.streaming import activity, events, profiles, weather
-from raincheck.streaming.replay import Replay, play
-
-
-def _replayed(data: Dataset, table: str, order_by: str) -> tuple[Replay, DataFrame]:
-    replay = Replay.of_table(data.table_on_all_cores(table), order_by)
-    return replay, stream_table(data.spark, table, replay.inbox)
+from raincheck.streaming import activity, events, jobs, profiles, weather
+from raincheck.streaming.replay import Replay
 
-
-def _locator(data: Dataset, store: Warehouse) -> activity.Locator:
-    return activity.Locator(data.users(), data.places(), data.events(), store)
+# All that the counting jobs read of an event. Their replays copy no more than this.
+_COUNTED = ("id", "userid", "createdat")
 
 
 def stream_events_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load event files as they arrive, each once, setting bad lines aside."""
-    store, replay = Warehouse.at(spark), Replay.of_event_files(Dataset(spark, folder).table("event_lines"))
-    play(events.ingest(stream_lines(spark, replay.inbox), store), replay)
-    return events.ingested_events(store).read().drop("day")
+    """Load event files as they arrive, each once.
+
+    Unlike the batch import, this does not hold a file back for a bad line. The line goes to ``rejects/event_lines``
+    and the rest loads.
+    """
+    data, replay = Dataset(spark, folder), Replay(spark)
+    replay.add_event_files(data.inputs.table("event_lines"))
+    replay.play(jobs.ingest_events(data, replay.landing))
+    return events.ingested_events(data.warehouse).read().drop("day")
 
 
 def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Drop events that are delivered again, so that reloaded files do not inflate counts."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark)
-    replay, arriving = _replayed(data, "gh_events", "id")
-    play(events.deduplicate(arriving, store), replay)
-    return events.unique_events(store).read().drop("day")
+    """Drop events that are delivered again, however much later, so that reloaded files do not inflate counts."""
+    data, replay = Dataset(spark, folder), Replay(spark)
+    replay.add_table("gh_events", data.events(), order_by="id")
+    replay.play(jobs.deduplicate_events(data, replay.landing))
+    return events.unique_events(data.warehouse).read().drop("day")
 
 
 def stream_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep live counts per day and place, correcting them when late events arrive."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark)
-    replay, arriving = _replayed(data, "gh_events", "id")
-    play(activity.count_live(arriving, _locator(data, store), store), replay)
-    return activity.live_counts(store).read()
+    """Keep live counts per day and place, correcting them when late events arrive.
+
+    No event is too late, so the counts end up as those of ``daily_geo_activity``.
+    """
+    data, replay = Dataset(spark, folder), Replay(spark)
+    replay.add_table("gh_events", data.events().select(*_COUNTED), order_by="id")
+    replay.play(jobs.count_activity(data, replay.landing))
+    return activity.live_counts(data.warehouse).read()
 
 
 def stream_closed_day_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish each day's counts once, a day after it ends, and never change them."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark)
-    replay, arriving = _replayed(data, "gh_events", "id")
-    play(activity.count_closed_days(arriving, _locator(data, store), store), replay)
-    return activity.closed_counts(store).read()
+    """Publish each day's counts once, a day after it ends, and never change them.
+
+    Time is that of the newest event seen, so the last days stay unpublished. Events that come after their day has
+    closed are dropped; ``late_events`` shows how many those are.
+    """
+    data, replay = Dataset(spark, folder), Replay(spark)
+    replay.add_table("gh_events", data.events().select(*_COUNTED), order_by="id")
+    replay.play(jobs.count_closed_days(data, replay.landing))
+    return activity.closed_counts(data.warehouse).read()
 
 
 def stream_activity_weather_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair live counts with rain while events and weather answers both arrive as streams."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark)
-    event_replay, arriving = _replayed(data, "gh_events", "id")
-    page_replay, landing = _replayed(data, "measurement_pages", "seq")
-    play(activity.pair_with_rain(arriving, landing, _locator(data, store), store), event_replay, page_replay)
-    return activity.counts_with_rain(store).read()
+    """Pair live counts with rain while events and weather answers both arrive as streams.
+
+    A day and place appears once it has both an event and a readable first page, in whichever order they come.
+    """
+    data, replay = Dataset(spark, folder), Replay(spark)
+    replay.add_table("gh_events", data.events().select(*_COUNTED), order_by="id")
+    replay.add_table("measurement_pages", data.weather_pages(), order_by="seq")
+    replay.play(jobs.pair_with_rain(data, replay.landing))
+    return activity.counts_with_rain(data.warehouse).read()
 
 
 def stream_profile_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Request a profile lookup once, as soon as an author with an incomplete profile becomes active."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark)
-    replay, arriving = _replayed(data, "gh_events", "id")
-    play(profiles.request_profiles(arriving, data.users(), store), replay)
-    return profiles.requested_profiles(store).read()
+    """Request a profile lookup once, as soon as an author with an incomplete profile becomes active.
+
+    The names are those of ``profile_candidates``, each with the first event to arrive rather than the oldest.
+    """
+    data, replay = Dataset(spark, folder), Replay(spark)
+    replay.add_table("gh_events", data.events().select(*_COUNTED, "username"), order_by="id")
+    replay.play(jobs.request_profiles(data, replay.landing))
+    return profiles.requested_profiles(data.warehouse).read()
 
 
 def stream_users_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply profile lookups to the stored users as they land; return the users table."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark)
-    store.users.seed(data.users())
-    replay, landing = _replayed(data, "profile_responses", "seq")
-    play(profiles.apply_responses(landing, store), replay)
-    return store.users.read()
+    """Apply profile lookups to the stored users as they land; return the users table.
+
+    A lookup that lands again is recognised, so the table ends up as after ``users_upsert``.
+    """
+    data, replay = Dataset(spark, folder), Replay(spark)
+    replay.add_table("profile_responses", data.inputs.table("profile_responses"), order_by="seq")
+    replay.play(jobs.apply_profiles(data, replay.landing))
+    return data.users()
 
 
 def stream_enrich_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Store weather for pending days and places as their answers land; return the appended rows."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark)
-    store.weather.seed(data.weather())
-    replay, landing = _replayed(data, "measurement_pages", "seq")
-    play(weather.enrich(landing, data.pending_activity(WEATHER_DAYS), store), replay)
-    return store.weather.written_by(*store.weather.tags()[1:])
+    """Store weather for pending days and places as their answers land; return the appended rows.
+
+    What is pending is fixed when the job first starts. Of two answers that give the same row, the earlier wins.
+    """
+    data, replay = Dataset(spark, folder), Replay(spark)
+    replay.add_table("measurement_pages", data.weather_pages(), order_by="seq")
+    replay.play(jobs.enrich_weather(data, replay.landing))
+    return weather.enriched_rows(data.warehouse)
 
 
 def stream_page_completion(spark: SparkSession, folder: str) -> DataFrame:
-    """Track which weather downloads are complete while their pages land."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark)
-    replay, landing = _replayed(data, "measurement_pages", "seq")
-    play(weather.track_downloads(landing, store), replay)
-    return weather.download_statuses(store).read()
+    """Track which weather downloads are complete while their pages land.
+
+    Each place and day shows the pages it needs and has, and how many of its landings were unreadable.
+    """
+    data, replay = Dataset(spark, folder), Replay(spark)
+    replay.add_table("measurement_pages", data.weather_pages(), order_by="seq")
+    replay.play(jobs.track_downloads(data, replay.landing))
+    return weather.download_statuses(data.warehouse).read()

@@ -1,4 +1,8 @@
-"""Fetching, storing and repairing weather, and the report that it leads to."""
+"""Fetching, storing and repairing weather, and the report that it leads to.
+
+The stored weather has a rain row and a temperature row per place and day, each with that day's number of events.
+Where an answer had no such reading, the row is a *placeholder* with a null value.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,98 +12,125 @@ from raincheck.operators import pages, readings, report, weather
 from raincheck.plans import jobs
 from raincheck.plans.dataset import Dataset
 from raincheck.plans.jobs import WEATHER_DAYS
-from raincheck.plans.refresh import Refresh
-from raincheck.plans.warehouse import Warehouse
-from raincheck.sources.scratch import checkpointed, staged
+from raincheck.sources.scratch import checkpointed
+
+
+def _pages_as_filed(data: Dataset) -> DataFrame:
+    """The landed pages for ``readings.per_download``, which deals them out to the tasks itself."""
+    return data.inputs.table("measurement_pages")
 
 
 def measurement_pages_flatten(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """All station readings in the landed pages, with the usable ones marked. Unreadable pages are set aside."""
-    decoded = staged(readings.decode_weather_pages(Dataset(spark, folder).weather_pages()))
-    Warehouse.at(spark, warehouse).publish("rejects/weather_pages", pages.unreadable_pages(decoded))
-    return readings.mark_usable(readings.flatten_readings(decoded))
+    """All station readings in the landed pages, with the usable ones marked. Unreadable pages are set aside.
+
+    ``pos`` is a reading's position in its whole answer. A reading is usable if it is complete, fits the stored value,
+    is dated the day asked for, and is the first such of its station and datatype.
+    """
+    data = Dataset(spark, folder, warehouse)
+    data.warehouse.publish("rejects/weather_pages", pages.unreadable_pages(pages.decode_pages(data.weather_pages())))
+    return readings.marked_readings(_pages_as_filed(data))
 
 
 def weather_requests(
-    spark: SparkSession, folder: str, warehouse: str | None = None, days: DayRange = WEATHER_DAYS
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = WEATHER_DAYS
 ) -> DataFrame:
-    """The weather lookups owed for days and places with activity. Those not landed yet are stored as requests."""
-    data = Dataset(spark, folder)
+    """The weather lookups owed for days and places with activity. Those not landed yet are stored as requests.
+
+    Any stored row for the day, even a placeholder, settles a place. ``count`` lets a fetcher start with the busiest.
+    """
+    data = Dataset(spark, folder, warehouse)
     owed = checkpointed(weather.lookup_requests(data.pending_activity(days), data.answers(days)))
-    Warehouse.at(spark, warehouse).publish("requests/weather", owed.where("NOT landed").drop("landed"))
+    data.warehouse.publish("requests/weather", owed.where("NOT landed").drop("landed"))
     return owed
 
 
 def enrich_weather(
-    spark: SparkSession, folder: str, warehouse: str | None = None, days: DayRange = WEATHER_DAYS
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = WEATHER_DAYS
 ) -> DataFrame:
-    """Store rain and temperature beside the activity of each answered day and place; return the weather table."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark, warehouse)
-    store.weather.seed(data.weather())
-    jobs.enrich_weather(store, data.activity(days), data.weather_pages(), days)
-    return store.weather.read()
+    """Store rain and temperature beside the activity of each answered day and place; return the weather table.
+
+    The values are the first of their datatype on the answer's first page. Stored rows are never changed, unanswered
+    days stay pending, and unreadable pages and oversized values go to ``rejects/weather``.
+    """
+    data = Dataset(spark, folder, warehouse)
+    jobs.enrich_weather(data.warehouse_with("location_weather"), data.activity(days), data.weather_pages(), days)
+    return data.weather()
 
 
 def weather_count_restate(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Correct the counts stored beside the weather after late events or changed profiles; return the changes."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark, warehouse)
-    store.weather.seed(data.weather())
-    changed = jobs.restate_counts(store, data.activity())
+    """Correct the counts stored beside the weather after late events or changed profiles; return the changes.
+
+    Days for which no events are at hand keep their counts, so history survives when old events are archived.
+    """
+    data = Dataset(spark, folder, warehouse)
+    changed = jobs.restate_counts(data.warehouse_with("location_weather"), data.activity())
     return changed.selectExpr("id", *readings.SERIES, "old_count", "count AS new_count")
 
 
 def weather_backfill(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Fill stored placeholders from readings that landed late or beyond the first page; return those filled."""
-    data, store = Dataset(spark, folder), Warehouse.at(spark, warehouse)
-    store.weather.seed(data.weather())
-    return jobs.backfill_weather(store, data.usable_readings()).select(
-        "id", *readings.SERIES, "value", "station", "pos"
-    )
+    """Fill stored placeholders from readings that landed late or beyond the first page; return those filled.
 
+    Each takes the first usable reading of its place, day and datatype. Measured values are never replaced.
+    """
+    data = Dataset(spark, folder, warehouse)
+    filled = jobs.backfill_weather(data.warehouse_with("location_weather"), data.weather_pages())
+    return filled.select("id", *readings.SERIES, "value", "station", "pos")
 
-def precipitation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's rain beside its activity, weekday and the place's sample size, in report order."""
-    return report.weather_report(Dataset(spark, folder).weather())
 
+def precipitation_report(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Each day's rain beside its activity, weekday and the place's sample size, in report order.
 
-def full_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Run all jobs in order, from waiting files and landed responses on; return the precipitation report."""
-    refresh = Refresh(Dataset(spark, folder), Warehouse.at(spark, warehouse))
-    refresh.run()
-    return refresh.report()
+    The place names with the most stored rows come first, then names in English order, then days from dry to wet.
+    Rows that tie share their ``report_rank``.
+    """
+    return report.in_report_order(report.ranked_report(Dataset(spark, folder, warehouse).weather()))
 
 
 def place_day_weather(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Store one analysis row per place and day, with rain, temperature and activity side by side."""
-    return Warehouse.at(spark, warehouse).publish("place_days", weather.side_by_side(Dataset(spark, folder).weather()))
+    data = Dataset(spark, folder, warehouse)
+    return data.warehouse.publish("place_days", weather.side_by_side(data.weather()))
+
 
+def weather_calendar_gaps(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The date ranges for which a place has no stored weather, between the first and last day of the whole table."""
+    return coverage.calendar_gaps(Dataset(spark, folder, warehouse).weather())
 
-def weather_calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The date ranges for which a place has no stored weather."""
-    return coverage.calendar_gaps(Dataset(spark, folder).weather())
 
+def placeholder_coverage(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """How much stored weather is missing per place and datatype, and how much of that its data period explains.
 
-def placeholder_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How much stored weather is missing per place, and how much of that its data period explains."""
-    data = Dataset(spark, folder)
+    ``n_outside`` counts the placeholders on days for which the catalog promises no data, so no backfill will help.
+    """
+    data = Dataset(spark, folder, warehouse)
     return coverage.placeholder_shares(data.weather(), data.catalog())
 
 
-def first_page_loss(spark: SparkSession, folder: str) -> DataFrame:
-    """How often reading only the first page hides a place's rain or temperature."""
-    return stations.first_page_loss(Dataset(spark, folder).readings())
+def first_page_loss(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """How often reading only the first page hides a place's rain or temperature.
+
+    Each answered day counts as seen, as hidden on a later page, or as absent from all pages that have landed.
+    """
+    return stations.first_page_loss(Dataset(spark, folder, warehouse).readings())
 
 
-def station_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+def station_daily_summary(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """All stations of a place and day summarised beside the first reading, which is the one that gets stored."""
-    return stations.daily_summary(Dataset(spark, folder).usable_readings())
+    return stations.daily_summary(_pages_as_filed(Dataset(spark, folder, warehouse)))
+
+
+def station_outliers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Temperatures more than 15 degrees from the median of their place and day, where five or more stations report.
 
+    ``is_first`` marks the harmful ones: those at the head of their answer, which the weather job would store.
+    """
+    return stations.temperature_outliers(_pages_as_filed(Dataset(spark, folder, warehouse)))
 
-def station_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Temperatures far from those of the other stations of their place and day."""
-    return stations.temperature_outliers(Dataset(spark, folder).usable_readings())
 
+def approx_reading_quantiles(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Typical and extreme readings per country and datatype, to define heavy rain or heat locally.
 
-def approx_reading_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Typical and extreme readings per country and datatype, to define heavy rain or heat locally."""
-    return sketches.reading_quantiles(Dataset(spark, folder).usable_readings())
+    The percentiles are actual readings whose rank is off by at most 0.05%. Counts and extremes are exact.
+    """
+    landed = _pages_as_filed(Dataset(spark, folder, warehouse))
+    return sketches.reading_quantiles(readings.per_download(landed, readings.usable_readings, readings.usable_readings))

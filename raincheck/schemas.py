@@ -66,6 +66,22 @@ CATALOG_RECORD = "struct<mindate: string, maxdate: string, name: string, id: str
 READING = "struct<date: string, datatype: string, station: string, value: double>"
 PAGE_METADATA = "struct<resultset: struct<offset: int, count: int, limit: int>>"
 
+# The tables that only a warehouse has. A stored event also names its file, and its day is its partition.
+STORED_EVENTS = f"{EVENTS}, path string, day date"
+LOADED_FILES = "path string, n_events bigint, last_id bigint"
+CATALOG_FILES = "jsonrecord string, category string"
+PLACE_MAPPING = (
+    "kind string, n_id string, n_name string, profile_location string, shortname string, "
+    f"components {ADDRESS_COMPONENTS}"
+)
+PRECIPITATION_REPORT = (
+    "day timestamp_ntz, weekday int, datatype string, measurement decimal(7,2), location_id string, "
+    "location_name string, commit_count int, location_count bigint, report_rank bigint"
+)
+FILE_REJECTS = "path string, reason string, n_lines bigint, example string"
+PROFILE_REJECTS = "seq bigint, reason string, id bigint, name string, n_results bigint"
+PAGE_REJECTS = "seq bigint, reason string, detail string"
+
 
 def column_names(schema: str) -> list[str]:
     """The column names of one of the flat schemas above, in order."""

@@ -4,7 +4,7 @@ A file's ``path`` is relative to the archive. A file is either an ordinary one o
 ``folder=<its folder>/file=<its name>`` of parts, so that no single task has to write a large file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def list_due_files(spark: SparkSession, archive: str) -> DataFrame:
     return _of_due_files(listing, archive, f"{source} AS source").groupBy("path").agg(F.min("source").alias("source"))
 
 
-def read_lines(spark: SparkSession, archive: str, sources: Sequence[str] | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, archive: str, sources: Iterable[str] | None = None) -> DataFrame:
     """The ``(path, line)`` rows of all due files, or only of the given sources from ``list_due_files``."""
     paths = [literal_path(source) for source in ([archive] if sources is None else sources)]
     return _of_due_files(spark.read.text(paths, recursiveFileLookup=True), archive, "value AS line")

@@ -34,9 +34,10 @@ class Folder:
         found = self._files.globStatus(self._as_path(f"{literal_path(self.path)}/{pattern}")) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
-    def count_files(self) -> int:
-        """The number of files at or below this path."""
-        return self._files.getContentSummary(self._as_path(self.path)).getFileCount()
+    def measure(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        summary = self._files.getContentSummary(self._as_path(self.path))
+        return summary.getFileCount(), summary.getLength()
 
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""

@@ -10,6 +10,9 @@ from raincheck.sources.folders import Folder, literal_path
 # File streams watch nested folders, work off a backlog in bounded batches, and never skip a file for its age.
 FILE_STREAM = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
 
+# The usual size of a Parquet row group, which is the smallest part of a file that a task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -18,20 +21,22 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """One of ``schemas.INPUT_TABLES``, read with its declared schema."""
-        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(literal_path(self._path(name)))
+        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(literal_path(self.path(name)))
 
     def table_on_all_cores(self, name: str) -> DataFrame:
-        """A table whose rows are costly to process, dealt out to all cores if it has fewer files than that."""
+        """A table whose rows are costly to parse, dealt out to all cores if its scan would leave some idle."""
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if Folder(self.spark, self._path(name)).count_files() < cores else rows
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
+        n_files, n_bytes = Folder(self.spark, self.path(name)).measure()
+        return rows.repartition(cores) if max(n_files, n_bytes / _ROW_GROUP_BYTES) < cores else rows
 
-def stream_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """The rows of an input table as its Parquet files arrive in a folder or below it, oldest files first."""
-    return spark.readStream.schema(schemas.INPUT_TABLES[name]).options(**FILE_STREAM).parquet(literal_path(folder))
+    def stream(self, name: str) -> DataFrame:
+        """The rows of a table as its files arrive in its folder or below it, oldest files first."""
+        reader = self.spark.readStream.schema(schemas.INPUT_TABLES[name]).options(**FILE_STREAM)
+        return reader.parquet(literal_path(self.path(name)))

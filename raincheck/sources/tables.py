@@ -5,9 +5,10 @@ readers see a table before or after a write and never in between, a write that s
 may read the table it is about to change. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
+import logging
 import re
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,17 @@ from raincheck.primitives.rows import first_per_group
 from raincheck.sources.folders import Folder, literal_path
 
 UPSERTS_BEFORE_REWRITE = 16
+APPENDS_BEFORE_MERGE = 64
+
+log = logging.getLogger(__name__)
+
+# A replace takes the place of all earlier writes, and a merge of all earlier appends.
+_Kind = Literal["replace", "append", "merge", "upsert"]
 
 
 class _Commit(NamedTuple):
     number: int
-    kind: str
+    kind: _Kind
     tag: str
 
     @classmethod
@@ -39,7 +46,8 @@ class Table:
     """A stored table.
 
     Each write takes an optional ``tag`` naming the run or batch. A tag is written once and skipped from then
-    on, which is what lets a stopped job start again without doubling rows.
+    on, which is what lets a stopped job start again without doubling rows. Small appends are merged now and then,
+    so that a stream does not leave readers ever more files; ``bulk`` turns that off for a table of large ones.
     """
 
     spark: SparkSession
@@ -48,10 +56,21 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     file_format: str = "parquet"
+    bulk: bool = False
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._finished())
 
     def tags(self) -> list[str]:
         """The tags of all finished writes, oldest first."""
-        return [commit.tag for commit in self._finished()]
+        return [commit.tag for commit in self._finished() if commit.kind != "merge"]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of the writes that later ones have taken the place of."""
+        finished = self._finished()
+        live = set(self._live())
+        return [f"{self.path}/{commit.folder}" for commit in finished if commit not in live]
 
     def read(self) -> DataFrame:
         """The table as of now. Later writes do not change the returned DataFrame."""
@@ -63,11 +82,7 @@ class Table:
         changes = self._load(upserts)
         if len(upserts) > 1:
             changes = first_per_group(changes, self.key, [F.desc("commit")])
-        return self._merge(rows, changes.drop("commit"))
-
-    def no_rows(self) -> DataFrame:
-        """An empty DataFrame with the table's columns."""
-        return self._rows([])
+        return self._changed(rows, changes.drop("commit"))
 
     def written_by(self, *tags: str) -> DataFrame:
         """The rows of the writes with those tags."""
@@ -75,20 +90,23 @@ class Table:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of the rows, unless it has been written before."""
-        if not self.tags():
+        if not self.exists():
             self._write(rows, "replace", "seed")
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make the rows the whole table, and return them as stored."""
-        return self._rows([self._write(rows, "replace", tag)])
+    def replace(self, rows: DataFrame, tag: str | None = None) -> str:
+        """Make the rows the whole table, and return the write's tag."""
+        return self._write(rows, "replace", tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add the rows, and return them as stored."""
-        return self._rows([self._write(rows, "append", tag)])
+    def append(self, rows: DataFrame, tag: str | None = None) -> str:
+        """Add the rows, and return the write's tag."""
+        appends = [commit for commit in self._live() if commit.kind == "append"]
+        if len(appends) >= APPENDS_BEFORE_MERGE and not self.bulk:
+            self._write(self._rows(appends).hint("rebalance"), "merge", None)
+        return self._write(rows, "append", tag)
 
     def append_missing(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add the distinct rows that the table does not hold yet, as for rejects that every run finds again."""
-        self._write(rows.subtract(self.read()), "append", tag)
+        self.append(rows.subtract(self.read()), tag)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add the rows, one per key, each taking the place of a stored row with that key.
@@ -100,18 +118,23 @@ class Table:
         if sum(commit.kind == "upsert" for commit in self._live()) < UPSERTS_BEFORE_REWRITE:
             self._write(rows, "upsert", tag)
         else:
-            self._write(self._merge(self.read(), rows), "replace", tag)
+            self._write(self._changed(self.read(), rows), "replace", tag)
 
-    def _merge(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, list(self.key), "left_anti").select(rows.columns).unionByName(changes)
 
     def _finished(self) -> list[_Commit]:
         return [_Commit.of(marker) for marker in Folder(self.spark, self.path).find("commit=*/_SUCCESS")]
 
     def _live(self) -> list[_Commit]:
-        commits = self._finished()
-        start = max((commit.number for commit in commits if commit.kind == "replace"), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        live = []
+        for commit in self._finished():
+            if commit.kind == "replace":
+                live = []
+            elif commit.kind == "merge":
+                live = [earlier for earlier in live if earlier.kind != "append"]
+            live.append(commit)
+        return live
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:
         return self._load(commits).drop("commit")
@@ -126,17 +149,18 @@ class Table:
             return reader.parquet().limit(0)
         return reader.load([literal_path(folder) for folder in folders], self.file_format, basePath=self.path)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> _Commit:
+    def _write(self, rows: DataFrame, kind: _Kind, tag: str | None) -> str:
         tag = tag or uuid4().hex
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"a tag may hold letters, digits, dots and dashes only: {tag!r}")
-        if earlier := [commit for commit in self._finished() if commit.tag == tag]:
-            return earlier[0]
+        if tag in self.tags():
+            log.info("%s already holds the write %s", self.path, tag)
+            return tag
         attempts = [_Commit.of(folder).number for folder in Folder(self.spark, self.path).find("commit=*")]
-        commit = _Commit(max(attempts, default=0) + 1, kind, tag)
+        folder = f"{self.path}/{_Commit(max(attempts, default=0) + 1, kind, tag).folder}"
         # Rebalancing merges small partitions into few files and splits large ones over many tasks.
         writer = rows.hint("rebalance", self.partition_by).write if self.partition_by else rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-            f"{self.path}/{commit.folder}", format=self.file_format, partitionBy=self.partition_by
-        )
-        return commit
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, format=self.file_format, partitionBy=self.partition_by)
+        log.info("wrote %s", folder)
+        return tag

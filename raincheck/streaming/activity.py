@@ -19,12 +19,13 @@ _COUNTS = "day date, location_id string, location_name string, count bigint"
 class Locator:
     """Gives streamed events their places, from a snapshot of who lives where that it keeps in the warehouse.
 
-    A stream cannot be sampled for hot accounts, so they are taken from a static ``history`` of events.
+    Each ``job`` has its own snapshot, so that several can start at once. A stream cannot be sampled for hot accounts,
+    so they are taken from a static ``history`` of events.
     """
 
-    def __init__(self, users: DataFrame, places: DataFrame, history: DataFrame, warehouse: Warehouse):
+    def __init__(self, users: DataFrame, places: DataFrame, history: DataFrame, warehouse: Warehouse, job: str):
         homes = residents(users, places).select("userid", "location_id", "location_name")
-        self._homes = warehouse.publish("live/homes", homes)
+        self._homes = warehouse.publish(f"live/homes/{job}", homes)
         self._history = history.fillna("", ["userid"])
 
     def __call__(self, events: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from raincheck import schemas
-from raincheck.operators.events import EVENT_FIELDS, distinct_events, parse_lines, unseen_events, with_day
+from raincheck.operators.events import EVENT_FIELDS, parse_lines, unseen_events, with_day
 from raincheck.plans.warehouse import Warehouse
 from raincheck.sources.tables import Table
 from raincheck.streaming.sinks import each_batch, stored_on_days_of
@@ -47,6 +47,6 @@ def deduplicate(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def write(batch: DataFrame, tag: str) -> None:
         seen = stored_on_days_of(with_day(batch), target)
-        target.append(with_day(unseen_events(distinct_events(batch).drop("n_copies"), seen)), tag)
+        target.append(with_day(unseen_events(batch, seen)), tag)
 
     return each_batch(events, target, write)

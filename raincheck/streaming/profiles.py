@@ -7,6 +7,7 @@ from raincheck.functions.dates import DayRange
 from raincheck.operators.profiles import decode_responses, first_loaded_candidates
 from raincheck.plans.jobs import PROFILE_DAYS, upsert_users
 from raincheck.plans.warehouse import Warehouse
+from raincheck.primitives.pruning import possible_partners
 from raincheck.sources.tables import Table
 from raincheck.streaming.sinks import each_batch
 
@@ -30,7 +31,8 @@ def request_profiles(
     target = requested_profiles(warehouse)
 
     def write(batch: DataFrame, tag: str) -> None:
-        target.append(first_loaded_candidates(batch, users, days).join(target.read(), "username", "left_anti"), tag)
+        requested = possible_partners(target.read().select("username"), batch, ["username"])
+        target.append(first_loaded_candidates(batch, users, days).join(requested, "username", "left_anti"), tag)
 
     return each_batch(events.select("id", "userid", "username", "createdat"), target, write)
 
@@ -43,8 +45,9 @@ def apply_responses(responses: DataFrame, warehouse: Warehouse) -> DataStreamWri
     log = warehouse.table("live/profile_results", _RESULTS)
 
     def write(batch: DataFrame, tag: str) -> None:
-        fresh = log.append(decode_responses(batch).join(log.read(), "seq", "left_anti"), tag)
+        applied = possible_partners(log.read().select("seq"), batch, ["seq"])
+        log.append(decode_responses(batch).join(applied, "seq", "left_anti"), tag)
         refused = warehouse.profile_rejects.read().where("reason = 'login_taken'").select("id")
-        upsert_users(warehouse, fresh, tag, barred=refused)
+        upsert_users(warehouse, log.written_by(tag), tag, barred=refused)
 
     return each_batch(responses, warehouse.users, write)

@@ -1,4 +1,4 @@
-"""Replay stored history through a streaming job, batch by batch, for instance to backfill its tables."""
+"""Replay stored history through a streaming job, batch by batch, for instance to try the job before it goes live."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from raincheck.sources.event_files import write_archive
 from raincheck.sources.folders import Folder
+from raincheck.sources.inputs import Inputs
 from raincheck.sources.scratch import scratch_folder
 from raincheck.streaming.sinks import catch_up
 
@@ -13,40 +14,38 @@ BATCHES = 3
 
 
 class Replay:
-    """Batches of files that wait to be delivered to an ``inbox`` folder. A batch may have any number of files."""
+    """Batches of files that wait to be delivered to a ``landing`` folder. A batch may have any number of files."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, batches: int = BATCHES):
         folder = scratch_folder(spark, "replay")
-        self._waiting = Folder(spark, f"{folder}/waiting")
-        self._inbox = Folder(spark, f"{folder}/inbox")
-        self._inbox.create()
-        self.inbox = self._inbox.path
-
-    @classmethod
-    def of_table(cls, rows: DataFrame, order_by: str, batches: int = BATCHES) -> "Replay":
-        """A table as Parquet batches of similar size, in ascending order of a bigint column."""
-        replay = cls(rows.sparkSession)
-        cuts = rows.approxQuantile(order_by, [i / batches for i in range(1, batches)], 0.01)
-        number = " + ".join(["0", *(f"int({order_by} > {int(cut)})" for cut in cuts)])
-        rows.withColumn("batch", F.expr(number)).write.partitionBy("batch").parquet(replay._waiting.path)
-        return replay
-
-    @classmethod
-    def of_event_files(cls, lines: DataFrame, batches: int = BATCHES) -> "Replay":
-        """Event lines as batches of whole files."""
-        replay = cls(lines.sparkSession)
-        write_archive(lines.withColumn("batch", F.pmod(F.hash("path"), batches)), replay._waiting.path, ["batch"])
-        return replay
-
-    def deliver(self) -> bool:
-        """Move the next batch into the inbox. Returns whether there was one."""
-        waiting = self._waiting.find("batch=*")
-        if waiting:
-            self._waiting.hand_over(min(waiting, key=lambda name: int(name.removeprefix("batch="))), self._inbox)
-        return bool(waiting)
-
-
-def play(job: DataStreamWriter, *replays: Replay) -> None:
-    """Deliver a batch of every replay and let the job catch up from its saved progress, until all are delivered."""
-    while sum(replay.deliver() for replay in replays):
-        catch_up(job)
+        self.landing = Inputs(spark, f"{folder}/landing")
+        self._waiting = Inputs(spark, f"{folder}/waiting")
+        self._batches = batches
+        self._routes: list[tuple[Folder, Folder]] = []
+
+    def add_table(self, name: str, rows: DataFrame, order_by: str) -> None:
+        """Cut a table into Parquet batches of similar size, in ascending order of a whole-number column."""
+        shares = [i / self._batches for i in range(self._batches)]
+        cuts = rows.agg(F.percentile_approx(order_by, shares, 100)).first()[0] or []
+        number = sum(((F.col(order_by) > cut).cast("int") for cut in cuts[1:]), F.lit(0))
+        rows.withColumn("batch", number).write.partitionBy("batch").parquet(self._waiting.path(name))
+        self._route(self._waiting.path(name), self.landing.path(name))
+
+    def add_event_files(self, lines: DataFrame) -> None:
+        """Cut event lines into batches of whole files."""
+        waiting = f"{self._waiting.folder}/archive"
+        write_archive(lines.withColumn("batch", F.pmod(F.hash("path"), self._batches)), waiting, ["batch"])
+        self._route(waiting, self.landing.folder)
+
+    def play(self, job: DataStreamWriter) -> None:
+        """Deliver one batch of everything at a time. After each, the job starts from its saved progress."""
+        for number in range(self._batches):
+            for waiting, landing in self._routes:
+                if waiting.holds(f"batch={number}"):
+                    waiting.hand_over(f"batch={number}", landing)
+            catch_up(job)
+
+    def _route(self, waiting: str, landing: str) -> None:
+        target = Folder(self.landing.spark, landing)
+        target.create()
+        self._routes.append((Folder(self.landing.spark, waiting), target))

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from raincheck.sources.tables import Table
 
+BATCH_TAG = "batch-"
+
 
 def each_batch(
     stream: DataFrame, target: Table, write: Callable[[DataFrame, str], object], mode: str = "append"
@@ -17,7 +19,7 @@ def each_batch(
     """
 
     def write_once(batch: DataFrame, number: int) -> None:
-        tag = f"batch-{number}"
+        tag = f"{BATCH_TAG}{number}"
         if tag in target.tags():
             # The batch was stored just before a stop. It still has to be computed for Spark to advance its state.
             batch.write.format("noop").mode("append").save()

@@ -7,8 +7,9 @@ from raincheck.operators import pages, weather
 from raincheck.operators.readings import PLACE_DAY, with_page_day
 from raincheck.plans.warehouse import Warehouse
 from raincheck.primitives.skew import spread_join
+from raincheck.sources.scratch import checkpointed
 from raincheck.sources.tables import Table
-from raincheck.streaming.sinks import each_batch, stored_on_days_of
+from raincheck.streaming.sinks import BATCH_TAG, each_batch, stored_on_days_of
 
 _PENDING = "location_id string, day date, location_name string, count bigint"
 _OFFERS = (
@@ -31,16 +32,23 @@ def enrich(landed: DataFrame, pending: DataFrame, warehouse: Warehouse) -> DataS
     owed.seed(pending.select(*PLACE_DAY, "location_name", "count"))
     offers = warehouse.table("live/weather_offers", _OFFERS)
 
-    def write(decoded: DataFrame, tag: str) -> None:
+    def write(batch: DataFrame, tag: str) -> None:
+        decoded = checkpointed(batch)
         answered = offers.read().selectExpr("location_id", "activity_day AS day")
         unanswered = owed.read().join(answered, PLACE_DAY, "left_anti")
-        offered = offers.append(weather.offered_rows(unanswered, weather.first_answers(decoded)), tag)
+        offers.append(weather.offered_rows(unanswered, weather.first_answers(decoded)), tag)
+        offered = offers.written_by(tag)
         warehouse.weather_rejects.append_missing(weather.rejects(decoded, offered), tag)
         warehouse.weather.append(weather.new_rows(offered, warehouse.weather.read(), priority="seq"), tag)
 
     return each_batch(weather.decode_answers(landed), warehouse.weather, write)
 
 
+def enriched_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows that ``enrich`` added to the warehouse's weather."""
+    return warehouse.weather.written_by(*(tag for tag in warehouse.weather.tags() if tag.startswith(BATCH_TAG)))
+
+
 def download_statuses(warehouse: Warehouse) -> Table:
     """The status that ``track_downloads`` keeps for each place and day."""
     return warehouse.table("live/download_status", _STATUS, key=("location_id", "day"))
@@ -55,7 +63,8 @@ def track_downloads(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     target = download_statuses(warehouse)
 
     def write(batch: DataFrame, tag: str) -> None:
-        touched = log.append(batch.distinct(), tag).select(PLACE_DAY)
+        log.append(batch.distinct(), tag)
+        touched = log.written_by(tag).select(PLACE_DAY)
         logged = stored_on_days_of(touched, log)
         landings = spread_join(logged, touched.distinct(), PLACE_DAY, spread_by=["seq"]).distinct()
         target.upsert(pages.download_status(landings, PLACE_DAY), tag)

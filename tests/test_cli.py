@@ -1,9 +1,15 @@
 """The command line."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from raincheck import queries
 from raincheck.cli import main
+from raincheck.queries import streams_sql
+from raincheck.streaming.activity import live_counts
+from tests.support import assert_matches_sql
 
 
 def test_list_describes_every_query(capsys):
@@ -11,25 +17,63 @@ def test_list_describes_every_query(capsys):
     assert [line.split(maxsplit=1)[0] for line in capsys.readouterr().out.splitlines()] == list(queries.by_name())
 
 
+def test_describe_prints_more_than_the_summary(capsys):
+    main(["describe", "enrich_weather"])
+    assert "rejects/weather" in capsys.readouterr().out
+
+
 def test_a_query_writes_its_result_for_the_given_days(spark, odd, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "daily_geo_activity", "--inputs", odd, "--days", "2020-01-06", "2020-01-07", "--output", output])
     assert {str(row.day) for row in spark.read.parquet(output).collect()} == {"2020-01-06", "2020-01-07"}
 
 
-@pytest.mark.parametrize("arguments", [["no_such_query"], ["wet_spells", "--warehouse", "somewhere"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["no_such_query"],
+        ["stream_daily_activity", "--warehouse", "somewhere"],
+        ["wet_spells", "--days", "2020-01-06", "2020-01-07"],
+    ],
+)
 def test_a_wrong_query_or_option_is_refused(arguments):
     with pytest.raises(SystemExit):
         main(["query", *arguments, "--inputs", "anywhere"])
 
 
+def refresh_catalog(inputs: str, warehouse: str, run_id: str) -> None:
+    main(["refresh", "--inputs", inputs, "--warehouse", warehouse, "--job", "refresh_catalog", "--run-id", run_id])
+
+
 def test_one_job_runs_by_name_and_once_per_run(odd, warehouse, capsys):
-    command = [
-        "refresh", "--inputs", odd, "--warehouse", warehouse.folder, "--job", "refresh_catalog", "--run-id", "today"
-    ]
-    main(command)
-    main(command)
-    assert capsys.readouterr().out.splitlines()[1::2] == [
-        "finished: refresh_catalog", "finished: nothing was left to do"
-    ]
+    refresh_catalog(odd, warehouse.folder, "today")
+    refresh_catalog(odd, warehouse.folder, "today")
+    outcomes = capsys.readouterr().out.splitlines()[1::2]
+    assert outcomes == ["finished: refresh_catalog", "finished: nothing was left to do"]
     assert warehouse.catalog.tags() == ["today"] and not warehouse.events.tags()
+
+
+def test_status_shows_the_latest_write_and_what_it_superseded(odd, warehouse, capsys):
+    refresh_catalog(odd, warehouse.folder, "monday")
+    refresh_catalog(odd, warehouse.folder, "tuesday")
+    capsys.readouterr()
+    main(["status", "--warehouse", warehouse.folder])
+    lines = [line.split() for line in capsys.readouterr().out.splitlines()]
+    assert [(line[0], line[-1]) for line in lines] == [("catalog", "tuesday"), ("rejects/catalog", "tuesday")]
+    main(["status", "--warehouse", warehouse.folder, "--superseded"])
+    assert [Path(line).suffix for line in capsys.readouterr().out.splitlines()] == [".monday"] * 2
+
+
+def test_a_stream_catches_up_once_with_what_has_landed(odd, warehouse, tmp_path):
+    arrivals = tmp_path / "landing" / "gh_events.parquet"
+    arrivals.mkdir(parents=True)
+    shutil.copy(f"{odd}/gh_events.parquet", arrivals / "first.parquet")
+    folders = ["--inputs", odd, "--warehouse", warehouse.folder, "--landing", str(arrivals.parent)]
+    main(["stream", "count_activity", *folders])
+    main(["stream", "count_activity", *folders])
+    assert assert_matches_sql(live_counts(warehouse).read(), odd, streams_sql.STREAM_DAILY_ACTIVITY) > 0
+
+
+def test_a_failed_restore_ends_with_its_reason(warehouse, tmp_path):
+    with pytest.raises(SystemExit, match="no finished backup"):
+        main(["restore", "--backup", str(tmp_path / "nothing"), "--warehouse", warehouse.folder])

@@ -88,6 +88,5 @@ def test_the_bootstrap_repeats_itself_and_stays_within_the_uplifts(spark, at_sca
     interval = rows_of(effects.bootstrap_mean_uplift(places))
     assert_rows(effects.bootstrap_mean_uplift(places.repartition(3)), interval)
     assert 0 <= interval[0][2] < interval[0][3] <= 6.4
-    assert rows_of(
-        effects.bootstrap_mean_uplift(places.selectExpr("location_id", "0.1D AS uplift"))
-    )[0][2:] == (0.1, 0.1)
+    all_alike = places.selectExpr("location_id", "0.1D AS uplift")
+    assert rows_of(effects.bootstrap_mean_uplift(all_alike))[0][2:] == (0.1, 0.1)

@@ -43,9 +43,8 @@ def test_day_ranges_are_inclusive_and_may_be_open(spark):
 
 def test_a_reversed_range_has_no_days(spark):
     ranges = [{"a": date(2020, 2, 28), "b": date(2020, 3, 1)}, {"a": date(2020, 3, 1), "b": date(2020, 2, 28)}]
-    assert evaluate(
-        spark, F.array_size(dates.days_between("x.a", "x.b")), ranges, "struct<a: date, b: date>"
-    ) == [3, None]
+    n_days = F.array_size(dates.days_between("x.a", "x.b"))
+    assert evaluate(spark, n_days, ranges, "struct<a: date, b: date>") == [3, None]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])

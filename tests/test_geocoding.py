@@ -59,11 +59,24 @@ def test_new_texts_are_resolved_and_stored_once(spark, tmp_path, warehouse, at_s
     assert_rows(
         resolved.select("location", "method", "locality", "country"), [(text, *row) for text, row in expected.items()]
     )
-    assert warehouse.locations.read().count() == 4 + 5
+    data = Dataset(spark, folder, warehouse.folder)
+    assert data.locations().count() == 4 + 5
 
     again = places.geocode_profile_texts(spark, folder, warehouse.folder)
     assert_rows(again.select("location"), [("the moon",), ("???",)])
-    assert warehouse.locations.read().count() == 4 + 5
+    assert data.locations().count() == 4 + 5
+
+
+def test_the_geocoders_own_answer_replaces_a_borrowed_one(spark, tmp_path, warehouse):
+    def country_of_the_typo(folder: str) -> list[tuple]:
+        geocodes = Dataset(spark, folder, warehouse.folder).geocodes()
+        return rows_of(geocodes.where("location = 'Aldbby'").select("country"))
+
+    known = [b.city("Aldby", "Aldby")]
+    before = b.write_inputs(tmp_path / "before", users=[b.user(1, "Aldbby")], locations=known)
+    after = b.write_inputs(tmp_path / "after", locations=[*known, b.city("Aldbby", "Aldbby", country="BB")])
+    places.geocode_profile_texts(spark, before, warehouse.folder)
+    assert (country_of_the_typo(before), country_of_the_typo(after)) == ([("AA",)], [("BB",)])
 
 
 def test_held_out_texts_get_the_geocoders_place(spark, data_dir):

@@ -16,7 +16,17 @@ from raincheck.operators import mappings
 from raincheck.plans import jobs
 from raincheck.plans.dataset import Dataset
 from raincheck.plans.refresh import JOBS, Refresh
-from raincheck.queries import activity, events_sql, places, profiles_sql, steps_sql, weather, weather_sql
+from raincheck.queries import (
+    activity,
+    activity_sql,
+    events_sql,
+    places,
+    profiles_sql,
+    steps_sql,
+    upkeep,
+    weather,
+    weather_sql,
+)
 from tests import builders as b
 from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, run_sql, stop_after_each_write
 
@@ -48,7 +58,7 @@ def test_files_load_once_and_a_mended_file_loads_later(warehouse, tmp_path):
 
 def test_an_interrupted_import_neither_loses_nor_doubles_a_file(warehouse, tmp_path, monkeypatch):
     archive = write_archive(tmp_path / "archive", {f"{i}/parsed_events.tsv": [b.event_line(str(i))] for i in range(3)})
-    stop_after_each_write(monkeypatch, only="events")
+    stop_after_each_write(monkeypatch, only="gh_events")
     for _ in range(2):
         with pytest.raises(Stopped):
             jobs.import_events(warehouse, archive, files_per_commit=2)
@@ -124,7 +134,7 @@ def test_a_crosswalk_corrects_a_code_that_means_another_country(spark, tmp_path)
         country_codes=[("AA", "ZZ")],
     )
     data = Dataset(spark, folder)
-    translated = mappings.place_mapping(data.geocodes(), data.catalog(), data.table("country_codes"))
+    translated = mappings.place_mapping(data.geocodes(), data.catalog(), data.crosswalk())
     assert (data.mapping().first().n_id, translated.first().n_id) == ("FIPS:AA", "FIPS:ZZ")
 
 
@@ -162,10 +172,28 @@ def test_answers_make_rows_and_unanswered_days_stay_pending(spark, town, warehou
     assert_rows(warehouse.weather_rejects.read().select("seq", "reason"), [(1, "overflow"), (4, "unreadable")])
 
 
+def test_queries_read_what_the_jobs_have_stored(spark, town, warehouse):
+    def owed(*store: str) -> list[tuple]:
+        return rows_of(weather.weather_requests(spark, town, *store).select("startdate", "count"))
+
+    refresh = Refresh(Dataset(spark, town, warehouse.folder), matching="all-spellings")
+    refresh.run("refresh_mapping")
+    assert owed(warehouse.folder) == [("2020-01-06", 2), ("2020-01-07", 1), ("2020-01-08", 1), ("2020-01-09", 1)]
+    refresh.run("enrich_weather")
+    assert owed(warehouse.folder) == [("2020-01-08", 1), ("2020-01-09", 1)]
+    assert owed() == [(f"2020-01-0{day}", 1) for day in (6, 7, 8, 9)]
+    assert not warehouse.events.exists() and not warehouse.users.exists()
+
+
+def test_events_can_be_counted_by_their_best_place(spark, odd, warehouse):
+    Refresh(Dataset(spark, odd, warehouse.folder), matching="best-place").run("refresh_mapping")
+    counted = activity.daily_geo_activity(spark, odd, warehouse.folder).select("day", "location_id", "count")
+    assert assert_matches_sql(counted, odd, activity_sql.DAILY_ACTIVITY_BEST_PLACES) > 0
+
+
 def test_later_pages_and_other_spellings_count_on_request(spark, town, warehouse):
-    Refresh(Dataset(spark, town), warehouse, all_spellings=True, all_pages=True).run(
-        "refresh_mapping", "enrich_weather"
-    )
+    refresh = Refresh(Dataset(spark, town, warehouse.folder), matching="all-spellings", all_pages=True)
+    refresh.run("refresh_mapping", "enrich_weather")
     assert_rows(warehouse.weather.read().dropna().select("datatype", "value", "count"), [("TAVG", Decimal(-3), 2)])
 
 
@@ -188,7 +216,7 @@ def test_refreshing_the_mapping_again_leaves_it_as_it_is(spark, odd, warehouse):
 
 
 def test_a_range_of_activity_is_the_union_of_its_days(spark, town):
-    counted = activity.daily_geo_activity(spark, town, DayRange(date(2020, 1, 7), date(2020, 1, 8)))
+    counted = activity.daily_geo_activity(spark, town, days=DayRange(date(2020, 1, 7), date(2020, 1, 8)))
     assert_rows(counted.select("day", "count"), [(date(2020, 1, 7), 1), (date(2020, 1, 8), 1)])
 
 
@@ -222,17 +250,16 @@ def tables_after_a_refresh(inputs: str, folder: Path) -> str:
 
 def test_a_full_refresh_equals_the_jobs_one_after_another(spark, sample, tmp_path):
     expected = tables_after_a_refresh(sample, tmp_path / "expected")
-    assert_matches_sql(weather.full_refresh(spark, sample), expected, weather_sql.PRECIPITATION_REPORT)
+    assert_matches_sql(upkeep.full_refresh(spark, sample), expected, weather_sql.PRECIPITATION_REPORT)
 
 
 def test_a_refresh_that_stops_after_every_write_ends_the_same(spark, odd, warehouse, tmp_path, monkeypatch):
-    data = Dataset(spark, odd)
-    refresh = Refresh(data, warehouse, data.unpack_archive())
+    data = Dataset(spark, odd, warehouse.folder)
+    refresh = Refresh(data, data.unpack_archive())
     stops = stop_after_each_write(monkeypatch)
     for _ in range(4 * len(JOBS)):
         with suppress(Stopped):
             refresh.run()
     assert len(stops) > 2 * len(JOBS) and refresh.run() == []
-    assert_matches_sql(
-        refresh.report(), tables_after_a_refresh(odd, tmp_path / "expected"), weather_sql.PRECIPITATION_REPORT
-    )
+    expected = tables_after_a_refresh(odd, tmp_path / "expected")
+    assert_matches_sql(refresh.report(), expected, weather_sql.PRECIPITATION_REPORT)

@@ -26,9 +26,8 @@ def both_values(place, day, rain, temp, count):
 
 def complete_days(weather) -> pd.DataFrame:
     rows = weather.toPandas().dropna(subset="value").astype({"value": float})
-    days = rows[rows.datatype == "PRCP"].merge(
-        rows[rows.datatype == "TAVG"], on=["location_id", "day"], suffixes=("", "_t")
-    )
+    rain, temps = rows[rows.datatype == "PRCP"], rows[rows.datatype == "TAVG"]
+    days = rain.merge(temps, on=["location_id", "day"], suffixes=("", "_t"))
     return days.assign(rain=days.value, temp=days.value_t, weekend=(days.day.dt.dayofweek >= 5) * 1.0)
 
 
@@ -160,12 +159,8 @@ def test_the_forecast_beats_the_mean(spark, sample, warehouse):
 def test_temperature_estimates_cover_the_unknown_days_and_ignore_held_out_values(stored_weather):
     rows = stored_weather.where("datatype = 'TAVG'").toPandas()
     hidden = rows.value.isna() | (rows.day.dt.day % 5 == 0)
-    known = (
-        rows[~hidden].astype({"value": float})
-        .groupby("location_id")
-        .value.agg(["size", "mean"])
-        .query("size >= 10")
-    )
+    training = rows[~hidden].astype({"value": float})
+    known = training.groupby("location_id").value.agg(["size", "mean"]).query("size >= 10")
     asked = rows[hidden].join(known, on="location_id", how="inner")
     estimates = temperature.estimate_temperatures(stored_weather, temperature.every_fifth_day())
     assert_rows(estimates.drop("estimate"), zip(asked.location_id, asked.day.dt.date, asked.value, asked["mean"]))
@@ -195,12 +190,10 @@ def test_climate_clusters_are_a_converged_grouping(stored_weather):
         .sort_index()
     )
     values = stored_weather.toPandas().astype({"value": float}).dropna(subset="value").set_index("location_id")
-    temps, wet = values.value[values.datatype == "TAVG"].groupby(level=0), (
-        values.value[values.datatype == "PRCP"] >= 1
-    ).groupby(level=0)
-    features = pd.concat(
-        [temps.mean()[temps.size() >= 10], temps.std(ddof=0), wet.mean()[wet.size() >= 10]], axis=1
-    ).dropna()
+    temps = values.value[values.datatype == "TAVG"].groupby(level=0)
+    wet = (values.value[values.datatype == "PRCP"] >= 1).groupby(level=0)
+    columns = [temps.mean()[temps.size() >= 10], temps.std(ddof=0), wet.mean()[wet.size() >= 10]]
+    features = pd.concat(columns, axis=1).dropna()
     assert_rows(places[list(climate.FEATURES)].itertuples(), features.itertuples())
 
     points = ((features - features.mean()) / features.std(ddof=0)).sort_index()
@@ -219,11 +212,8 @@ def test_few_distinct_climates_each_get_a_cluster(spark):
 def test_guessed_countries_beat_the_most_common_one(spark, data_dir, warehouse):
     users = models.infer_user_country(spark, str(data_dir / "sf0.1"), warehouse.folder).toPandas()
     train, test = users[users.role == "train"], users[users.role == "test"]
-    right, usual = (
-        (test.known_country == test.predicted_country)
-        .mean(), (test.known_country == train.known_country.mode()[0])
-        .mean()
-    )
+    right = (test.known_country == test.predicted_country).mean()
+    usual = (test.known_country == train.known_country.mode()[0]).mean()
     assert len(test) >= 200 and right >= usual + 0.1
     assert users.predicted_country.isin(train.known_country).all()
     assert stored_metrics(warehouse, "user_country")[:3] == pytest.approx((len(test), right, usual))

@@ -15,13 +15,11 @@ ONE_DAY = DayRange(date(2020, 1, 6), date(2020, 1, 6))
 
 
 def test_daily_activity_reads_two_columns_and_counts_before_it_joins(spark, odd, at_scale):
-    plan = final_plan(queries.activity.daily_geo_activity(spark, odd, ONE_DAY))
+    plan = final_plan(queries.activity.daily_geo_activity(spark, odd, days=ONE_DAY))
     assert "ReadSchema: struct<userid:string,createdat:timestamp_ntz>" in plan
     assert "GreaterThanOrEqual(createdat" in plan
     above_the_scan = plan[: plan.index("FileScan parquet [userid")]
-    assert above_the_scan.rindex("partial_count") > max(
-        above_the_scan.rindex("Join"), above_the_scan.rindex("Exchange")
-    )
+    assert not re.search("Join|Exchange", above_the_scan[above_the_scan.rindex("partial_count") :])
 
 
 def test_stored_events_are_read_by_day(spark, odd, warehouse):
@@ -48,3 +46,8 @@ def test_each_document_is_parsed_once_and_in_the_jvm(spark, odd, name, n_documen
 )
 def test_searches_are_equi_joins_that_need_no_broadcast(spark, odd, at_scale, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast", final_plan(queries.by_name()[name](spark, odd)))
+
+
+@pytest.mark.parametrize("name", ["measurement_pages_flatten", "station_daily_summary", "station_outliers"])
+def test_ordinary_downloads_are_shuffled_once(spark, odd, name):
+    assert final_plan(queries.by_name()[name](spark, odd)).count("Exchange") == 1

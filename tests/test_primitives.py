@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from raincheck.functions.numbers import median_of_sorted
 from raincheck.primitives import graph, ordering, spatial
 from raincheck.primitives.edits import within_one_edit
-from raincheck.primitives.skew import hot_key_test, spread_join
+from raincheck.primitives.pruning import possible_partners
+from raincheck.primitives.skew import hot_key_test, per_key, spread_join
 from tests.builders import frame
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, final_plan, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -37,9 +39,8 @@ def components_of(nodes, edges) -> set[frozenset]:
 
 def kilometres(p, q) -> float:
     (lat, lng), (other_lat, other_lng) = (map(math.radians, point) for point in (p, q))
-    h = math.sin(
-        (other_lat - lat) / 2
-    ) ** 2 + math.cos(lat) * math.cos(other_lat) * math.sin((other_lng - lng) / 2) ** 2
+    north, east = math.sin((other_lat - lat) / 2), math.sin((other_lng - lng) / 2)
+    h = north**2 + math.cos(lat) * math.cos(other_lat) * east**2
     return 2 * 6371 * math.asin(math.sqrt(min(h, 1)))
 
 
@@ -76,6 +77,30 @@ def test_a_spread_join_deals_a_hot_key_to_all_tasks(spark):
     assert sum(sizes) == 300_000 and max(sizes) < 120_000
 
 
+@pytest.mark.parametrize(("lookup_rows", "broadcast"), [(10, True), (10_000, False)])
+def test_a_lookup_is_broadcast_only_within_the_threshold(spark, lookup_rows, broadcast):
+    rows = spark.range(10_000).selectExpr("id AS i", "id % 2 AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        plan = final_plan(spread_join(rows, spark.range(lookup_rows), ["id"], spread_by=["i"]))
+    assert ("Broadcast" in plan, "_salt" in plan) == (broadcast, not broadcast)
+
+
+def test_only_ordinary_keys_are_gathered_in_one_task(spark):
+    def note_task(form: str):
+        return lambda rows: rows.select("key", F.lit(form).alias("form"), F.spark_partition_id().alias("task"))
+
+    rows = spark.range(0, 120, 1, 4).selectExpr("if(id % 3 = 0, -1, id % 60) AS key")
+    noted = per_key(rows, ["key"], note_task("gathered"), note_task("spread"))
+    expected = [(-1, "spread", 40, 5)] + [(key, "gathered", 2, 1) for key in range(60) if key % 3]
+    assert_rows(noted.groupBy("key", "form").agg(F.count("*"), F.count_distinct("task")), expected)
+
+
+def test_pruning_keeps_every_partner_and_few_others(spark):
+    history = spark.range(200_000).selectExpr("id", "nullif(string(id), '0') AS key")
+    kept = {row[0] for row in rows_of(possible_partners(history, history.where("id % 10 = 0"), ["key"]))}
+    assert kept >= set(range(0, 200_000, 10)) and len(kept) < 20_100
+
+
 def test_ranks_equal_those_of_one_window(timeline):
     order = [F.desc("key"), F.asc_nulls_last("value")]
     assert_rows(
@@ -111,8 +136,10 @@ def test_medians_are_exact_for_hot_and_ordinary_groups(spark):
     groups = {size: [random.choice([0.0, random.random()]) for _ in range(size)] for size in (1, 2, 3, 4, 50, 51, 600)}
     groups[0] = [1.0] * 40 + [2.0] * 40
     rows = frame(spark, "key int, value double", [(key, value) for key, values in groups.items() for value in values])
-    result = ordering.aggregate_with_median(rows, ["key"], "value", "median", F.count("*").alias("n"))
-    assert_rows(result, [(key, len(values), statistics.median(values)) for key, values in groups.items()])
+    expected = [(key, statistics.median(values)) for key, values in groups.items()]
+    assert_rows(ordering.medians_by_rank(rows, ["key"], "value", "median"), expected)
+    in_arrays = rows.groupBy("key").agg(F.sort_array(F.collect_list("value")).alias("sorted"))
+    assert_rows(in_arrays.select("key", median_of_sorted("sorted")), expected)
 
 
 def test_components_of_a_chain_a_star_and_a_random_graph(spark):
@@ -175,9 +202,8 @@ def test_one_edit_matches_equal_those_of_all_pairs(spark):
     candidates = [(word, i) for i, word in enumerate(random.choices(words, k=120))]
     expected = []
     for text in texts:
-        if near := sorted(
-            (distance, label) for word, label in candidates if (distance := edit_distance(text, word)) <= 1
-        ):
+        distances = [(edit_distance(text, word), label) for word, label in candidates]
+        if near := sorted(match for match in distances if match[0] <= 1):
             expected.append((text, *near[0], len(near)))
     found = within_one_edit(frame(spark, "text string", zip(texts)), frame(spark, "text string, label int", candidates))
     assert_rows(found, expected)

@@ -3,8 +3,9 @@
 import pytest
 
 from raincheck import queries
+from raincheck.primitives.skew import HOT_KEY_SETTING
 from raincheck.queries import events, events_sql, steps, streams, streams_sql, weather, weather_sql
-from tests.support import assert_matches_sql, queries_with_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, queries_with_sql, rows_of, run_sql, settings
 
 WITH_SQL = queries_with_sql()
 WITH_NEW_IDS = [
@@ -26,6 +27,14 @@ def test_on_odd_rows_with_the_plans_of_large_data(spark, odd, at_scale, name):
     assert assert_matches_sql(query(spark, odd), odd, sql) > 0
 
 
+@pytest.mark.parametrize("hot_from", ["100", "1000000"], ids=["some downloads hot", "no download hot"])
+@pytest.mark.parametrize("name", ["measurement_pages_flatten", "station_daily_summary", "station_outliers"])
+def test_on_odd_rows_whichever_downloads_are_hot(spark, odd, name, hot_from):
+    query, sql = WITH_SQL[name]
+    with settings(spark, {HOT_KEY_SETTING: hot_from}):
+        assert assert_matches_sql(query(spark, odd), odd, sql) > 0
+
+
 @pytest.mark.parametrize("dataset", ["sample", "odd"])
 @pytest.mark.parametrize(("query", "sql", "table"), WITH_NEW_IDS, ids=[case[0].__name__ for case in WITH_NEW_IDS])
 def test_new_rows_match_and_have_unused_ids(spark, request, dataset, query, sql, table):
@@ -48,7 +57,7 @@ def test_enriched_weather_matches_and_keeps_stored_rows(spark, request, dataset)
 
 @pytest.mark.parametrize("name", sorted(queries.by_name().keys() - WITH_SQL.keys()))
 def test_queries_without_sql_accept_empty_tables(spark, empty, name):
-    fixed_rows = {"rain_effect_fixed_effects": 1, "activity_count_model": 3}
+    fixed_rows = {"rain_effect_fixed_effects": 1, "activity_count_model": 3, "warehouse_backup": 3}
     assert len(queries.by_name()[name](spark, empty).collect()) == fixed_rows.get(name, 0)
 
 

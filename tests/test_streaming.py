@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.queries import streams, streams_sql
 from raincheck.sources.event_files import stream_lines
-from raincheck.sources.inputs import stream_table
+from raincheck.sources.inputs import Inputs
 from raincheck.streaming import activity, events, profiles, replay
 from raincheck.streaming.sinks import catch_up
 from tests import builders as b
@@ -35,18 +35,18 @@ def catch_up_despite_crashes(job) -> None:
 
 @pytest.mark.parametrize("name", IN_ANY_ORDER + IN_LANDING_ORDER)
 def test_a_crash_after_every_write_changes_nothing(spark, odd, monkeypatch, name):
-    def crash_and_play(job, *replays):
-        stops = stop_after_each_write(monkeypatch)
-        replay.play(job, *replays)
-        assert len(stops) >= replay.BATCHES
-
-    in_order = replay.Replay.of_table
-    if name in IN_ANY_ORDER:
-        monkeypatch.setattr(
-            replay.Replay, "of_table", lambda rows, key: in_order(rows.withColumn("turn", F.hash(key)), "turn")
-        )
+    class CrashingReplay(replay.Replay):
+        def add_table(self, table, rows, order_by):
+            turn = F.hash(order_by) if name in IN_ANY_ORDER else F.col(order_by)
+            super().add_table(table, rows.withColumn("turn", turn), "turn")
+
+        def play(self, job):
+            stops = stop_after_each_write(monkeypatch)
+            super().play(job)
+            assert len(stops) >= replay.BATCHES
+
     monkeypatch.setattr(replay, "catch_up", catch_up_despite_crashes)
-    monkeypatch.setattr(streams, "play", crash_and_play)
+    monkeypatch.setattr(streams, "Replay", CrashingReplay)
 
     result = getattr(streams, name)(spark, odd)
     if name in WITHOUT_IDS:
@@ -65,54 +65,57 @@ def test_closed_days_hold_at_least_their_punctual_events(spark, request, dataset
     assert all(on_time <= counts.get(key, 0) <= in_all for key, (on_time, in_all) in bounds.items())
 
 
-def feed(job, inbox: Path, table: str, rows: list) -> None:
-    b.write_file(inbox / f"{len(list(inbox.iterdir()))}.parquet", schemas.INPUT_TABLES[table], rows)
+def feed(job, landing: Inputs, table: str, rows: list) -> None:
+    folder = Path(landing.path(table))
+    b.write_file(folder / f"{len(list(folder.iterdir()))}.parquet", schemas.INPUT_TABLES[table], rows)
     catch_up_despite_crashes(job)
 
 
 @pytest.fixture
-def inbox(tmp_path) -> Path:
-    (tmp_path / "inbox").mkdir()
-    return tmp_path / "inbox"
+def landing(spark, tmp_path) -> Inputs:
+    landing = Inputs(spark, str(tmp_path / "landing"))
+    for table in schemas.INPUT_TABLES:
+        Path(landing.path(table)).mkdir(parents=True)
+    return landing
 
 
-def test_any_event_closes_a_day_and_nothing_reopens_it(spark, warehouse, inbox, at_scale, monkeypatch):
+def test_any_event_closes_a_day_and_nothing_reopens_it(spark, warehouse, landing, at_scale, monkeypatch):
     users = b.frame(spark, schemas.USERS, [b.user(1, "Aldby")])
     places = b.frame(
         spark, "profile_location string, location_id string, location_name string", [("Aldby", "P", "Aldby")]
     )
     history = b.frame(spark, schemas.EVENTS, [b.event(i, "1", None) for i in range(9)])
-    locate = activity.Locator(users, places, history, warehouse)
-    job = activity.count_closed_days(stream_table(spark, "gh_events", str(inbox)), locate, warehouse)
+    locate = activity.Locator(users, places, history, warehouse, "closed")
+    job = activity.count_closed_days(landing.stream("gh_events"), locate, warehouse)
     closed = activity.closed_counts(warehouse)
     stop_after_each_write(monkeypatch)
 
-    feed(job, inbox, "gh_events", [b.event(1, "1", b.january(6, 1)), b.event(2, "1", b.january(7, 23.9999))])
+    feed(job, landing, "gh_events", [b.event(1, "1", b.january(6, 1)), b.event(2, "1", b.january(7, 23.9999))])
     assert closed.read().isEmpty()
-    feed(job, inbox, "gh_events", [b.event(3, "1", b.january(6, 23)), b.event(4, None, b.january(8))])
+    feed(job, landing, "gh_events", [b.event(3, "1", b.january(6, 23)), b.event(4, None, b.january(8))])
     assert_rows(closed.read(), [(date(2020, 1, 6), "P", "Aldby", 2)])
-    feed(job, inbox, "gh_events", [b.event(5, "1", b.january(6, 12))])
+    feed(job, landing, "gh_events", [b.event(5, "1", b.january(6, 12))])
     assert_rows(closed.read(), [(date(2020, 1, 6), "P", "Aldby", 2)])
 
 
-def test_repeated_lookups_and_refused_ids_are_remembered(spark, warehouse, inbox):
+def test_repeated_lookups_and_refused_ids_are_remembered(spark, warehouse, landing):
     def found(seq, user_id, login, location):
         return (seq, login, str(user_id), 200, b.profile_body(user_id, login, location), b.january(1))
 
     warehouse.users.seed(b.frame(spark, schemas.USERS, [b.user(1, "old")]))
-    job = profiles.apply_responses(stream_table(spark, "profile_responses", str(inbox)), warehouse)
+    job = profiles.apply_responses(landing.stream("profile_responses"), warehouse)
     early = [found(1, 1, "user1", "first"), found(2, 2, "user1", "taken"), found(3, 3, "user3", "new")]
-    feed(job, inbox, "profile_responses", [*early, found(4, 1, "user1", "second")])
-    feed(job, inbox, "profile_responses", [*early, found(5, 2, "free", "still refused")])
+    feed(job, landing, "profile_responses", [*early, found(4, 1, "user1", "second")])
+    feed(job, landing, "profile_responses", [*early, found(5, 2, "free", "still refused")])
     assert_rows(warehouse.users.read().select("id", "location", "statuscode"), [(1, "second", 200), (3, "new", None)])
 
 
-def test_ordinary_files_are_ingested_once_and_left_in_place(spark, warehouse, inbox):
-    file = inbox / "2020" / "01" / "parsed_events.tsv"
+def test_ordinary_files_are_ingested_once_and_left_in_place(spark, warehouse, landing):
+    file = Path(landing.folder, "2020", "01", "parsed_events.tsv")
     file.parent.mkdir(parents=True)
     file.write_text(content := f"{b.event_line()}\ntoo short\n")
     file.with_suffix(".tsv.tmp").write_text(content)
-    job = events.ingest(stream_lines(spark, str(inbox)), warehouse)
+    job = events.ingest(stream_lines(spark, landing.folder), warehouse)
     catch_up(job)
     catch_up(job)
     path = "2020/01/parsed_events.tsv"

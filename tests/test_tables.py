@@ -35,7 +35,7 @@ def test_a_tag_is_written_once(spark, table):
     table.append(frame(spark, SCHEMA, [(1, "first")]), "run.1")
     again = table.append(frame(spark, SCHEMA, [(2, "second")]), "run.1")
     table.seed(frame(spark, SCHEMA, [(3, "seed")]))
-    assert_rows(again, [(1, "first")])
+    assert_rows(table.written_by(again), [(1, "first")])
     assert_rows(table.read(), [(1, "first")])
 
 
@@ -61,6 +61,17 @@ def test_the_latest_upsert_wins_before_and_after_a_rewrite(spark, table, monkeyp
     assert len(list(Path(table.path).glob("commit=*.replace.*"))) == 2
 
 
+def test_appends_are_merged_without_forgetting_their_tags(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_BEFORE_MERGE", 2)
+    for step in (0, 1, 2, 3, 4, 0, 3):
+        table.append(frame(spark, SCHEMA, [(step, "new")]), f"batch-{step}")
+        if step == 1:
+            table.upsert(frame(spark, SCHEMA, [(1, "changed")]))
+    assert len(table.superseded_folders()) == 4
+    assert not any("batch-3" in file for file in table.read().inputFiles())
+    assert_rows(table.read(), [(step, "changed" if step == 1 else "new") for step in range(5)])
+
+
 def test_a_tag_cannot_leave_the_table(spark, table):
     with pytest.raises(ValueError, match="tag"):
         table.append(frame(spark, SCHEMA, []), "../elsewhere")
