@@ -6,6 +6,7 @@ both leave unexplained of activity is regressed on what they leave of rain (the
 """
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,26 @@ _NOTHING_BELOW = 1e-12
 
 def rain_elasticity(weather: DataFrame) -> DataFrame:
     """One row with ``beta``, the coefficient of log(1 + rain) on log(count), and the fit's size and ``rmse``."""
-    places = checkpointed(_demeaned_places(weather))
+    rows = by_date(weather, RAIN).where("value >= 0 AND count > 0")
+    rows = rows.selectExpr("location_id", "unix_date(day) AS day", "log1p(value) AS rain", "ln(count) AS activity")
+    beta, squared_error = _least_squares(checkpointed(_demeaned_places(_on_shared_days(rows))))
+    return rows.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("location_id").alias("n_places"),
+        F.count_distinct("day").alias("n_days"),
+        F.lit(beta).cast("double").alias("beta"),
+        F.sqrt(F.try_divide(F.lit(squared_error), F.count("*"))).alias("rmse"),
+    )
+
+
+def _on_shared_days(rows: DataFrame) -> DataFrame:
+    """Leave out the days with a single row. Their own constant fits them exactly, so they cannot affect the fit."""
+    # The broadcast has one row per calendar day.
+    return rows.join(F.broadcast(rows.groupBy("day").count().where("count > 1")), "day", "left_semi")
+
+
+def _least_squares(places: DataFrame) -> tuple[float | None, float]:
+    """The coefficient of rain, if the data determine it, and the sum of squared residuals."""
     totals = (
         places.selectExpr("inline(days)")
         .groupBy("day")
@@ -38,26 +58,19 @@ def rain_elasticity(weather: DataFrame) -> DataFrame:
     left_of_rain, product = residuals.selectExpr("sum(rain * rain)", "sum(rain * activity)").first()
     determined = left_of_rain is not None and left_of_rain > _NOTHING_BELOW * squares[0]
     beta = product / left_of_rain if determined else None
-    return residuals.select(
-        F.count("*").alias("n_rows"),
-        F.expr("count_if(pos = 0)").alias("n_places"),
-        F.lit(len(days)).cast("bigint").alias("n_days"),
-        F.lit(beta).cast("double").alias("beta"),
-        F.sqrt(F.avg((F.col("activity") - (beta or 0.0) * F.col("rain")) ** 2)).alias("rmse"),
-    )
+    (squared_error,) = residuals.agg(F.sum((F.col("activity") - (beta or 0.0) * F.col("rain")) ** 2)).first()
+    return beta, squared_error or 0.0
 
 
-def _demeaned_places(weather: DataFrame) -> DataFrame:
-    """One row per place, with its ``days`` as an array. A constant series becomes exactly zero."""
-    rows = by_date(weather, RAIN).where("value >= 0 AND count > 0")
-    rows = rows.selectExpr("location_id", "unix_date(day) AS day", "log1p(value) AS rain", "ln(count) AS activity")
+def _demeaned_places(rows: DataFrame) -> DataFrame:
+    """One row per place, with an array of ``days`` that the calendar bounds. A constant series becomes exactly zero."""
     means = (F.expr(f"if(min({name}) = max({name}), min({name}), avg({name})) AS mean_{name}") for name in _SERIES)
     places = rows.groupBy("location_id").agg(F.collect_list(F.struct("day", *_SERIES)).alias("days"), *means)
     demeaned = ", ".join(f"d.{name} - mean_{name} AS {name}" for name in _SERIES)
     return places.selectExpr(f"transform(days, d -> struct(d.day AS day, {demeaned})) AS days")
 
 
-def _effect_of(days: np.ndarray, effects: np.ndarray):
+def _effect_of(days: np.ndarray, effects: np.ndarray) -> Callable[[Column], Column]:
     """A function from a day column to that day's effect, as a lookup in a constant array."""
     first = int(days[0]) if len(days) else 0
     by_offset = np.zeros(np.ptp(days) + 1 if len(days) else 1)

@@ -67,20 +67,33 @@ def _merge_chunks(pass_number: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
 def trace_roots(parents: DataFrame) -> DataFrame:
     """Follow ``(node, parent)`` links, one per node, to each node's ``root`` and count the steps as ``depth``.
 
-    Nodes whose path runs into a loop are left out. Every pass doubles the distance that unfinished nodes have
-    covered. Once no node finishes at the full distance, no longer path exists and the rest are loops.
+    Nodes whose path runs into a loop are left out. Only nodes with children are traced, which in a bushy tree are
+    few. Every node then takes its parent's result.
     """
+    with_children = parents.selectExpr("parent AS node").distinct()
+    traced = _follow_by_doubling(parents.join(with_children, "node", "left_semi")).withColumnRenamed("node", "parent")
+    return (
+        spread_join(parents, traced, ["parent"], "left", spread_by=["node"])
+        .where("done IS NOT FALSE")
+        .selectExpr("node", "coalesce(root, parent) AS root", "coalesce(depth, 0) + 1 AS depth")
+    )
+
+
+def _follow_by_doubling(parents: DataFrame) -> DataFrame:
+    """Each node's ``root`` and ``depth``, which hold only if it is ``done``.
+
+    Every pass doubles the distance that unfinished nodes have covered. Once no node finishes at the full distance,
+    no longer path exists and the rest lead into loops.
+    """
+    parents = staged(parents)
     inner = parents.selectExpr("node AS parent", "false AS done")
     steps = spread_join(parents, inner, ["parent"], "left", spread_by=["node"])
     steps = steps.selectExpr("node", "parent AS root", "1L AS depth", "done IS NULL AS done")
-    finished = []
     for doublings in count():
         progress = Observation()
-        steps = staged(steps.observe(progress, F.expr("max(if(done, depth, 0)) AS deepest")))
-        finished.append(steps.where("done"))
+        steps = staged(steps.hint("rebalance").observe(progress, F.expr("max(if(done, depth, 0)) AS deepest")))
         if (progress.get["deepest"] or 0) < 2**doublings:
-            return union_all(finished).drop("done")
-        unfinished = steps.where("NOT done")
-        onward = union_all([*finished, unfinished]).selectExpr("node AS root", "root AS next", "depth AS more", "done")
-        steps = spread_join(unfinished.drop("done"), onward, ["root"], spread_by=["node"])
-        steps = steps.selectExpr("node", "next AS root", "depth + more AS depth", "done")
+            return steps
+        onward = steps.selectExpr("node AS root", "root AS next", "depth AS more", "done")
+        advanced = spread_join(steps.where("NOT done").drop("done"), onward, ["root"], spread_by=["node"])
+        steps = steps.where("done").union(advanced.selectExpr("node", "next", "depth + more", "done"))

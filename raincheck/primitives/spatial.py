@@ -13,6 +13,7 @@ from raincheck.sources.scratch import checkpointed, staged
 
 SMALLEST_LINK_KM = 0.02
 POINTS_PER_CUBE = 24
+CROWDED_ABOVE = 200
 
 _AXES = "xyz"
 _SLACK = 1e-9
@@ -38,21 +39,66 @@ def nearest_within(points: DataFrame, sites: DataFrame, radius_km: float) -> Dat
     """For distinct points ``(lat, lng)``, the nearest of the sites ``(site, lat, lng)`` within the radius.
 
     Returns ``lat, lng, site, distance_km`` and ``n_within``, the number of sites in the radius. The smallest site
-    wins a tie. Sites on one spot are compared once, and a point meets only the sites of the cubes around it.
+    wins a tie. A point meets only the candidates of its cube: at first the sites in the cubes around it, with those
+    on one spot counted as one. A cube crowded with both is split until it has few points or few candidates left.
     """
     place = position("lat", "lng", chord_km(radius_km))
     spots = sites.groupBy("lat", "lng").agg(F.min("site").alias("site"), F.count("*").alias("n_sites"))
-    spots = spots.withColumn("position", place).withColumnsRenamed({"lat": "site_lat", "lng": "site_lng"})
-    reachable = _with_cubes_around(spots, "position", 1 + _SLACK, 1, "cube").drop("position")
-    placed = points.withColumn("position", place).select("lat", "lng", _cube("position").alias("cube"))
+    spots = spots.withColumn("spot", place).withColumnsRenamed({"lat": "site_lat", "lng": "site_lng"})
+    candidates = staged(_with_cubes_around(spots, "spot", 1 + _SLACK, 1, "cube"))
+    points = points.withColumn("position", place).withColumns({"cube": _cube("position"), "n_sure": F.lit(0)})
+
+    found = []
+    for level in range(1, _FINEST_LEVEL + 1):
+        crowded = _crowded_cubes(candidates).join(_crowded_cubes(points), "cube")
+        if crowded.isEmpty():
+            break
+        crowded = staged(crowded.withColumn("crowded", F.lit(True)))
+        points = staged(spread_join(points, crowded, ["cube"], "left", spread_by=["position"]))
+        found.append(_nearest_candidate(points.where("crowded IS NULL"), candidates, radius_km))
+        points, candidates = _split_cubes(points.where("crowded").drop("crowded"), candidates, _SPLIT**level)
+    return union_all([*found, _nearest_candidate(points, candidates, radius_km)])
+
+
+def _crowded_cubes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("cube").count().where(F.col("count") > CROWDED_ABOVE).select("cube")
+
+
+def _nearest_candidate(points: DataFrame, candidates: DataFrame, radius_km: float) -> DataFrame:
     return (
-        spread_join(placed, reachable, ["cube"], spread_by=["lat", "lng"])
+        spread_join(points, candidates, ["cube"], spread_by=["position"])
         .withColumn("distance_km", distance_km("lat", "lng", "site_lat", "site_lng"))
         .where(F.col("distance_km") <= radius_km)
-        .groupBy("lat", "lng")
-        .agg(F.min(F.struct("distance_km", "site")).alias("nearest"), F.sum("n_sites").alias("n_within"))
-        .select("lat", "lng", "nearest.site", "nearest.distance_km", "n_within")
+        .groupBy("lat", "lng", "n_sure")
+        .agg(F.min(F.struct("distance_km", "site")).alias("nearest"), F.sum("n_sites").alias("n_compared"))
+        .selectExpr("lat", "lng", "nearest.site", "nearest.distance_km", "n_sure + n_compared AS n_within")
+    )
+
+
+def _split_cubes(points: DataFrame, candidates: DataFrame, scale: int) -> tuple[DataFrame, DataFrame]:
+    """Move points and candidates to the cubes of a finer grid, where the radius is 1 unit and a cube 1 / ``scale``.
+
+    A site out of reach of a whole cube is dropped there. One in reach of all of it goes into its points' ``n_sure``,
+    and stays a candidate, which no longer counts, only if it could be the nearest to some point of the cube.
+    """
+    points = points.withColumnRenamed("cube", "parent").withColumn("cube", _cube("position", scale))
+    parts = points.select("parent", "cube").distinct()
+    to_corner = math.sqrt(3) / 2 / scale + _SLACK
+    squares = " + ".join(f"pow(spot.{axis} - (cube.{axis} + 0.5D) / {scale}D, 2)" for axis in _AXES)
+    reachable = staged(
+        spread_join(candidates.withColumnRenamed("cube", "parent"), parts, ["parent"], spread_by=["site"])
+        .withColumn("to_centre", F.expr(f"sqrt({squares})"))
+        .where(F.col("to_centre") <= 1 + to_corner)
+        .withColumn("sure", F.col("to_centre") < 1 - to_corner)
+    )
+    cubes = reachable.groupBy("cube").agg(F.min("to_centre").alias("least"), F.expr("sum(if(sure, n_sites, 0)) AS n"))
+    remaining = (
+        spread_join(reachable, cubes, ["cube"], spread_by=["site"])
+        .where(~F.col("sure") | (F.col("to_centre") <= F.col("least") + 2 * to_corner))
+        .withColumn("n_sites", F.expr("if(sure, 0, n_sites)"))
     )
+    counted = spread_join(points, cubes, ["cube"], spread_by=["position"]).withColumn("n_sure", F.expr("n_sure + n"))
+    return counted.drop("parent", "least", "n"), staged(remaining.select(candidates.columns))
 
 
 def link_points(points: DataFrame, link_km: float) -> DataFrame:

@@ -54,6 +54,7 @@ PANELS = {
     "two groups without a common day": lambda p, d: (p < 3) == (d < 7) and (p * d) % 5 + 1,
     "rain that is the same everywhere": lambda p, d: (p + d) % 4 and d + 1,
     "rain that never changes": lambda p, d: (p + d) % 4 and p + 0.7,
+    "one place with many days to itself": lambda p, d: (p == 0 or d < 4) and (p * d) % 5 + d % 3 + 1,
     "a single place": lambda p, d: p == 0 and d + 1,
 }
 

@@ -168,12 +168,7 @@ def scattered(random, centres, n, spread) -> list[tuple]:
     ]
 
 
-def test_nearest_sites_across_the_date_line_and_the_pole(spark):
-    random = Random(5)
-    centres = [(0, 180), (89.8, 0), (89.8, 180), (-45, 30)]
-    sites = scattered(random, centres, 6, 0.6)
-    sites.append(sites[0])
-    points = list({*scattered(random, centres, 60, 0.9), sites[0]})
+def assert_nearest_sites(spark, points: list[tuple], sites: list[tuple]) -> None:
     expected = []
     for point in points:
         if near := sorted((km, i) for i, site in enumerate(sites) if (km := kilometres(point, site)) <= 50):
@@ -182,6 +177,31 @@ def test_nearest_sites_across_the_date_line_and_the_pole(spark):
     assert_rows(spatial.nearest_within(frame(spark, "lat double, lng double", points), numbered, 50), expected)
 
 
+def test_nearest_sites_across_the_date_line_and_the_pole(spark):
+    random = Random(5)
+    centres = [(0, 180), (89.8, 0), (89.8, 180), (-45, 30)]
+    sites = scattered(random, centres, 6, 0.6)
+    sites.append(sites[0])
+    assert_nearest_sites(spark, list({*scattered(random, centres, 60, 0.9), sites[0]}), sites)
+
+
+def test_nearest_sites_in_a_crowd_without_comparing_all_pairs(spark, monkeypatch):
+    compare, n_pairs = spatial._nearest_candidate, []
+
+    def count_and_compare(points, candidates, radius_km):
+        n_pairs.append(points.join(candidates, "cube").count())
+        return compare(points, candidates, radius_km)
+
+    monkeypatch.setattr(spatial, "_nearest_candidate", count_and_compare)
+    monkeypatch.setattr(spatial, "CROWDED_ABOVE", 20)
+    random = Random(9)
+    sites = scattered(random, [(40, 180)], 300, 0.02) + scattered(random, [(40, 180)], 60, 0.7)
+    sites += sites[:5]
+    points = scattered(random, [(40, 180)], 600, 0.02) + scattered(random, [(40, 180)], 60, 1.2) + sites[:3]
+    assert_nearest_sites(spark, points, sites)
+    assert sum(n_pairs) < len(points) * len(sites) / 3
+
+
 def test_linked_points_including_crowds_that_one_pair_joins(spark):
     random = Random(6)
     points = scattered(random, [(0, 180), (89.9, 0), (89.9, 170), (50, 8)], 40, 0.45)
