@@ -79,7 +79,9 @@ def wet_against_dry(weather: DataFrame, min_days: int = 5) -> DataFrame:
     for side, count in sides.items():
         variance = F.when(varies(count), F.var_samp(count)).otherwise(0)
         moments += [
-            F.count(count).alias(f"{side}_days"), F.avg(count).alias(f"{side}_mean"), variance.alias(f"{side}_var")
+            F.count(count).alias(f"{side}_days"),
+            F.avg(count).alias(f"{side}_mean"),
+            variance.alias(f"{side}_var"),
         ]
     return (
         by_date(weather, RAIN)

@@ -4,6 +4,7 @@ For given coefficients, the best constant of a place makes its expected total eq
 constants replaced by that, three unknowns remain, and each Newton step is one aggregation to a handful of sums.
 """
 
+from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -71,7 +72,7 @@ def _literals(betas: np.ndarray) -> list[str]:
     return [f"double('{beta}')" for beta in betas]
 
 
-def _linear(betas: list[str], columns) -> str:
+def _linear(betas: Sequence[str], columns: Sequence[str]) -> str:
     return "(" + " + ".join(f"{beta} * {column}" for beta, column in zip(betas, columns)) + ")"
 
 
@@ -86,10 +87,9 @@ def _slope_at(samples: DataFrame, betas: np.ndarray) -> _Slope:
         *(f"sum(weight * {term}) / sum(weight) AS mean_{term}" for term in TERMS),
         *(f"sum(weight * {a} * {b}) / sum(weight) AS mean_{a}_{b}" for a, b in pairs),
     ]
-    scored = samples.selectExpr("*", f"{_linear(_literals(betas), TERMS)} AS score").selectExpr(
-        "*", "exp(score) AS weight"
-    )
-    overall = scored.groupBy("location_id").agg(*map(F.expr, sums)).selectExpr(
+    scored = samples.withColumn("score", F.expr(_linear(_literals(betas), TERMS))).withColumn("weight", F.exp("score"))
+    per_place = scored.groupBy("location_id").agg(*map(F.expr, sums))
+    overall = per_place.selectExpr(
         "sum(fit - total * ln(mass))",
         *(f"sum(seen_{term} - total * mean_{term})" for term in TERMS),
         *(f"sum(total * (mean_{a}_{b} - mean_{a} * mean_{b}))" for a, b in pairs),

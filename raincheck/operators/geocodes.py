@@ -60,7 +60,9 @@ def answer_histogram(locations: DataFrame) -> DataFrame:
     groups = checkpointed(
         canonical.groupBy(F.isnull("canonical"), F.sha2(F.coalesce("canonical", "data"), 256))
         .agg(
-            F.expr("min(location) AS first_location"), F.expr("min_by(data, location) AS data"), F.expr("count(*) AS c")
+            F.min("location").alias("first_location"),
+            F.min_by("data", "location").alias("data"),
+            F.count("*").alias("c"),
         )
         .select("first_location", "data", "c")
     )

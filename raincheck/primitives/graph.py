@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from raincheck.primitives.rows import union_all
 from raincheck.primitives.skew import spread_join
 from raincheck.sources.scratch import checkpointed, staged
 

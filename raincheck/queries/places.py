@@ -116,7 +116,8 @@ def mapping_refresh(spark: SparkSession, folder: str, warehouse: str | None = No
     """
     data = Dataset(spark, folder, warehouse)
     texts = checkpointed(data.geocodes().select("location", "shortname", "components", "country_like", "city_like"))
-    old = jobs.refresh_mapping(data.warehouse, mappings.place_mapping(texts, data.catalog()), tag="seed")
+    old = checkpointed(mappings.place_mapping(texts, data.catalog()))
+    data.warehouse.mapping.seed(old)
     new = jobs.refresh_mapping(data.warehouse, mappings.place_mapping(texts, data.downloaded_catalog()))
     return mappings.mapping_changes(old, new)
 

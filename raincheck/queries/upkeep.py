@@ -1,7 +1,5 @@
 """Jobs on the warehouse as a whole."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck.plans.backup import back_up
@@ -11,15 +9,13 @@ from raincheck.plans.warehouse import Warehouse
 from raincheck.sources.scratch import scratch_folder
 
 
-def full_refresh(
-    spark: SparkSession, folder: str, warehouse: str | None = None, *, run_id: str | None = None
-) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: str, warehouse: str | None = None, **settings) -> DataFrame:
     """Run all jobs in order, from waiting files and landed responses on; return the precipitation report.
 
     Events, profiles, catalog, mapping and weather are brought up to date in turn, each from what the jobs before it
-    stored. Giving a stopped run's ``run_id`` again skips the jobs that it finished.
+    stored. ``settings`` are the fields of ``Refresh``, such as the days to cover or a stopped run's ``run_id``.
     """
-    refresh = Refresh(Dataset(spark, folder, warehouse), run_id=run_id or uuid4().hex)
+    refresh = Refresh(Dataset(spark, folder, warehouse), **settings)
     refresh.run()
     return refresh.report()
 

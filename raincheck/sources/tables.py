@@ -80,9 +80,8 @@ class Table:
         if not upserts:
             return rows
         changes = self._load(upserts)
-        if len(upserts) > 1:
-            changes = first_per_group(changes, self.key, [F.desc("commit")])
-        return self._changed(rows, changes.drop("commit"))
+        latest = first_per_group(changes, self.key, [F.desc("commit")]) if len(upserts) > 1 else changes
+        return self._unchanged(rows, changes).unionByName(latest.drop("commit"))
 
     def written_by(self, *tags: str) -> DataFrame:
         """The rows of the writes with those tags."""
@@ -118,10 +117,10 @@ class Table:
         if sum(commit.kind == "upsert" for commit in self._live()) < UPSERTS_BEFORE_REWRITE:
             self._write(rows, "upsert", tag)
         else:
-            self._write(self._changed(self.read(), rows), "replace", tag)
+            self._write(self._unchanged(self.read(), rows).unionByName(rows), "replace", tag)
 
-    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes, list(self.key), "left_anti").select(rows.columns).unionByName(changes)
+    def _unchanged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return rows.join(changes, list(self.key), "left_anti").select(rows.columns)
 
     def _finished(self) -> list[_Commit]:
         return [_Commit.of(marker) for marker in Folder(self.spark, self.path).find("commit=*/_SUCCESS")]

@@ -44,9 +44,8 @@ def january(day: int, hour: float = 0) -> datetime:
 
 
 def event(event_id: int, userid: str | None, createdat: datetime | None, **fields) -> dict:
-    return {
-        "id": event_id, "type": "PushEvent", "userid": userid, "username": f"user{userid}", "createdat": createdat
-    } | fields
+    author = {"userid": userid, "username": f"user{userid}"}
+    return {"id": event_id, "type": "PushEvent", "createdat": createdat} | author | fields
 
 
 def event_line(userid: str = "1", time: str = "2020-01-06T10:00:00Z", reponame: str = "a/b") -> str:

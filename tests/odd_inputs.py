@@ -189,16 +189,8 @@ def _profile_responses(random: Random) -> list:
         body = profile_body(user_id, login, random.choice([None, "", " ", *TEXTS[:9]]))
         userid = _userid(random)
         status = random.choice([200] * 8 + [203, 404, 404, 403, None])
-        rows.append(
-            (
-                seq,
-                f"name{userid}",
-                userid,
-                status,
-                random.choice([body] * 8 + [random.choice(BROKEN_BODIES)]),
-                _time(random),
-            )
-        )
+        landed = random.choice([body] * 8 + [random.choice(BROKEN_BODIES)])
+        rows.append((seq, f"name{userid}", userid, status, landed, _time(random)))
     return _with_copies(random, rows)
 
 
@@ -243,15 +235,6 @@ def _weather(random: Random) -> list:
         for day in [*range(-45, 6), *random.sample(range(6, 12), 2)]:
             for datatype in ("PRCP", "TAVG"):
                 if random.random() < 0.85:
-                    value = random.choice(values)
-                    rows.append(
-                        (
-                            datatype,
-                            january(day),
-                            value and Decimal(value),
-                            random.choice(names),
-                            place,
-                            random.choice(counts),
-                        )
-                    )
+                    value, name, count = random.choice(values), random.choice(names), random.choice(counts)
+                    rows.append((datatype, january(day), value and Decimal(value), name, place, count))
     return [(i, *row) for i, row in enumerate(random.sample(rows, len(rows)))]

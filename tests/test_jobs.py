@@ -142,6 +142,7 @@ def test_a_crosswalk_corrects_a_code_that_means_another_country(spark, tmp_path)
 def town(spark, tmp_path) -> str:
     """One city with an event on each of four days, whose answers are whole, empty, cut off and missing."""
     sixth = b.january(6)
+    rain = [b.reading("PRCP", 1e6, sixth), b.reading("PRCP", 2.5, sixth, "S2")]
     return b.write_inputs(
         tmp_path / "inputs",
         gh_events=[b.event(day, "1", b.january(day, 23.9999)) for day in (6, 7, 8, 9)] + [b.event(1, "2", sixth)],
@@ -149,13 +150,7 @@ def town(spark, tmp_path) -> str:
         locations=[b.city("Aldby", "Aldby"), b.city("aldby, aa", "Aldby")],
         city_records=[b.record("CITY:AA1", "Aldby, AA")],
         measurement_pages=[
-            (
-                1,
-                "CITY:AA1",
-                sixth,
-                1,
-                b.page_body([b.reading("PRCP", 1e6, sixth), b.reading("PRCP", 2.5, sixth, "S2")]),
-            ),
+            (1, "CITY:AA1", sixth, 1, b.page_body(rain)),
             (2, "CITY:AA1", sixth, 26, b.page_body([b.reading("TAVG", -3, sixth)])),
             (3, "CITY:AA1", b.january(7), 1, "{}"),
             (4, "CITY:AA1", b.january(8), 1, '{"results": ['),
