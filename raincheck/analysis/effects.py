@@ -4,7 +4,7 @@ That table has one row per place, day and datatype. A window over one place is t
 however busy the place is.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from raincheck.functions.dates import weekday
@@ -131,16 +131,17 @@ def bootstrap_mean_uplift(places: DataFrame, resamples: int = 1000, seed: int =
 def activity_by_band(weather: DataFrame) -> DataFrame:
     """Activity against what is usual for the place and weekday, per band of rain and of temperature."""
     measured = weather.where(F.col("datatype").isin(*STORED_DATATYPES) & F.col("value").isNotNull())
-    band = F.when(F.col("datatype") == RAIN, rain_band("value")).otherwise(F.expr("int(floor(value / 5) * 5)"))
-    usual = F.avg("count").over(Window.partitionBy("location_id", "datatype", weekday("day")))
+    band = F.when(F.col("datatype") == RAIN, rain_band("value")).otherwise(F.expr("int(floor(double(value) / 5) * 5)"))
     return (
-        measured.withColumn("usual", usual)
-        .groupBy("datatype", band.alias("band_start"))
+        measured.groupBy("location_id", "datatype", weekday("day").alias("weekday"), band.alias("band_start"))
+        .agg(*_days_and_total())
+        .withColumn("usual", _mean_count("location_id", "datatype", "weekday"))
+        .groupBy("datatype", "band_start")
         .agg(
-            F.count("*").alias("n_days"),
+            F.sum("n_days").alias("n_days"),
             F.count_distinct("location_id").alias("n_places"),
-            F.sum("count").alias("observed"),
-            F.sum("usual").alias("expected"),
+            F.sum("total").alias("observed"),
+            F.sum(F.col("n_days") * F.col("usual")).alias("expected"),
         )
         .selectExpr("*", "try_divide(observed, expected) AS activity_index")
     )
@@ -152,14 +153,28 @@ def weekday_profile(weather: DataFrame) -> DataFrame:
     return (
         by_date(weather, RAIN)
         .where("count > 0")
-        .selectExpr("*", "count / avg(count) OVER (PARTITION BY location_id) AS relative")
-        .groupBy(country_code("location_id").alias("country_code"), weekday("day").alias("weekday"), sky.alias("sky"))
+        .groupBy("location_id", weekday("day").alias("weekday"), sky.alias("sky"))
+        .agg(*_days_and_total())
+        .withColumn("relative", F.col("total") / _mean_count("location_id"))
+        .groupBy(country_code("location_id").alias("country_code"), "weekday", "sky")
         .agg(
-            F.count("*").alias("n_days"), F.sum("count").alias("total_count"), F.avg("relative").alias("mean_relative")
+            F.sum("n_days").alias("n_days"),
+            F.sum("total").alias("total_count"),
+            (F.sum("relative") / F.sum("n_days")).alias("mean_relative"),
         )
     )
 
 
+def _days_and_total() -> list[Column]:
+    return [F.count("*").alias("n_days"), F.sum("count").alias("total")]
+
+
+def _mean_count(*keys: str) -> Column:
+    """The mean daily count per key from ``_days_and_total``, so that the window sees a few sums and not every day."""
+    same_key = Window.partitionBy(*keys)
+    return F.sum("total").over(same_key) / F.sum("n_days").over(same_key)
+
+
 def wet_spells(weather: DataFrame, min_days: int = 3) -> DataFrame:
     """Runs of consecutive wet days with their activity, beside the place's activity on dry days.
 

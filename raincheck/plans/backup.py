@@ -2,10 +2,12 @@
 
 A backup is a warehouse of its own with one write per table, so it is free of superseded rows and small files. Its
 manifest holds each table's size and checksum as read from the source. Published results and the tables and progress
-of streams are left out, since they can be computed again.
+of streams are left out, since they can be computed again. So is the record of loaded files, which may lag behind the
+events and which the next import derives from them.
 """
 
 from collections.abc import Mapping
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,6 @@ from raincheck.plans.warehouse import Warehouse
 from raincheck.primitives.rows import union_all
 from raincheck.sources.tables import Table
 
-_TAG = "copy"
-
 
 class BackupError(Exception):
     """A backup cannot be made or trusted, or restoring it would mix it with other data."""
@@ -26,8 +26,8 @@ def back_up(warehouse: Warehouse, backup: Warehouse) -> DataFrame:
     if _manifest(backup).exists():
         raise BackupError(f"{backup.folder} already holds a backup")
     tables = _contents(warehouse)
-    _copy(tables, backup)
-    _manifest(backup).replace(_checksums(tables), _TAG)
+    _copy(tables, warehouse, backup)
+    _manifest(backup).replace(_checksums(tables))
     verify(backup)
     return _manifest(backup).read()
 
@@ -35,7 +35,7 @@ def back_up(warehouse: Warehouse, backup: Warehouse) -> DataFrame:
 def restore(backup: Warehouse, warehouse: Warehouse) -> None:
     """Check a backup and copy it into an unused warehouse. A stopped restore resumes."""
     verify(backup)
-    _copy(_contents(backup), warehouse)
+    _copy(_contents(backup), backup, warehouse)
 
 
 def verify(backup: Warehouse) -> None:
@@ -52,17 +52,20 @@ def _manifest(backup: Warehouse) -> Table:
 
 
 def _contents(warehouse: Warehouse) -> dict[str, DataFrame]:
-    contents = {name: table.read() for name, table in warehouse.tables.items() if table.exists()}
+    kept = {name: table for name, table in warehouse.tables.items() if table is not warehouse.loaded_files}
+    contents = {name: table.read() for name, table in kept.items() if table.exists()}
     if not contents:
         raise BackupError(f"{warehouse.folder} holds no tables")
     return contents
 
 
-def _copy(tables: Mapping[str, DataFrame], target: Warehouse) -> None:
-    if any(tag != _TAG for table in target.tables.values() for tag in table.tags()):
+def _copy(tables: Mapping[str, DataFrame], source: Warehouse, target: Warehouse) -> None:
+    """The writes are tagged by their source, so only a stopped copy from that same source is taken up again."""
+    tag = f"copy-{sha256(source.folder.encode()).hexdigest()[:16]}"
+    if any(written != tag for table in target.tables.values() for written in table.tags()):
         raise BackupError(f"{target.folder} is in use; choose a new folder")
     for name, rows in tables.items():
-        target.tables[name].replace(rows, _TAG)
+        target.tables[name].replace(rows, tag)
 
 
 def _checksums(tables: Mapping[str, DataFrame]) -> DataFrame:

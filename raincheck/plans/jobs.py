@@ -68,14 +68,10 @@ def _record_loaded_files(warehouse: Warehouse) -> None:
 
 
 def upsert_users(
-    warehouse: Warehouse,
-    results: DataFrame,
-    tag: str | None = None,
-    barred: DataFrame | None = None,
-    status_on_insert: bool = False,
+    warehouse: Warehouse, results: DataFrame, tag: str | None = None, status_on_insert: bool = False
 ) -> None:
     """Apply profile lookup results to the stored users."""
-    changes = profiles.apply_results(warehouse.users.read(), results, barred, status_on_insert)
+    changes = profiles.apply_results(warehouse.users.read(), results, status_on_insert=status_on_insert)
     warehouse.profile_rejects.append_missing(changes.rejects, tag)
     warehouse.users.upsert(changes.rows, tag)
 

@@ -94,7 +94,7 @@ def stream_users_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_enrich_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Store weather for pending days and places as their answers land; return the appended rows.
 
-    What is pending is fixed when the job first starts. Of two answers that give the same row, the earlier wins.
+    What is pending is fixed when the job starts. Of two answers that give the same row, the earlier wins.
     """
     data, replay = Dataset(spark, folder), Replay(spark)
     replay.add_table("measurement_pages", data.weather_pages(), order_by="seq")

@@ -139,14 +139,15 @@ class Table:
         return self._load(commits).drop("commit")
 
     def _load(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, commit string")
+        schema = f"{self.schema}, commit string"
         folders = [f"{self.path}/{commit.folder}" for commit in commits]
         if self.file_format == "text":
             # The text reader rejects partition columns for which it finds no folders.
             folders = [folder for folder in folders if Folder(self.spark, folder).find("[^_]*")]
         if not folders:
-            return reader.parquet().limit(0)
-        return reader.load([literal_path(folder) for folder in folders], self.file_format, basePath=self.path)
+            # The limit tells the optimizer that there are no rows, so that it drops joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.load(list(map(literal_path, folders)), self.file_format, schema, basePath=self.path)
 
     def _write(self, rows: DataFrame, kind: _Kind, tag: str | None) -> str:
         tag = tag or uuid4().hex

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from raincheck.functions.dates import DayRange
-from raincheck.operators.profiles import decode_responses, first_loaded_candidates
-from raincheck.plans.jobs import PROFILE_DAYS, upsert_users
+from raincheck.operators.profiles import apply_results, decode_responses, first_loaded_candidates
+from raincheck.plans.jobs import PROFILE_DAYS
 from raincheck.plans.warehouse import Warehouse
 from raincheck.primitives.pruning import possible_partners
 from raincheck.sources.tables import Table
@@ -48,6 +48,8 @@ def apply_responses(responses: DataFrame, warehouse: Warehouse) -> DataStreamWri
         applied = possible_partners(log.read().select("seq"), batch, ["seq"])
         log.append(decode_responses(batch).join(applied, "seq", "left_anti"), tag)
         refused = warehouse.profile_rejects.read().where("reason = 'login_taken'").select("id")
-        upsert_users(warehouse, log.written_by(tag), tag, barred=refused)
+        changes = apply_results(warehouse.users.read(), log.written_by(tag), barred=refused)
+        warehouse.profile_rejects.append(changes.rejects, tag)
+        warehouse.users.upsert(changes.rows, tag)
 
     return each_batch(responses, warehouse.users, write)

@@ -26,10 +26,11 @@ _STATUS = (
 def enrich(landed: DataFrame, pending: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append to the warehouse's weather as the first answer for each pending place and day lands.
 
-    What is pending is stored at the first start, so the job's own rows cannot change it after a restart.
+    Each start adds what has become pending to a stored list and takes nothing off it. So the job's own rows, such as
+    those of a country, cannot settle another place just because of a restart.
     """
     owed = warehouse.table("live/weather_pending", _PENDING)
-    owed.seed(pending.select(*PLACE_DAY, "location_name", "count"))
+    owed.append(pending.select(*PLACE_DAY, "location_name", "count").join(owed.read(), PLACE_DAY, "left_anti"))
     offers = warehouse.table("live/weather_offers", _OFFERS)
 
     def write(batch: DataFrame, tag: str) -> None:

@@ -36,9 +36,22 @@ def test_a_restored_warehouse_has_the_same_rows_and_knows_its_loaded_files(spark
 
     backup.back_up(warehouse, saved)
     backup.restore(saved, restored)
+    assert jobs.import_events(restored, archive).isEmpty()
     for name, table in warehouse.tables.items():
         assert_rows(restored.tables[name].read(), table.read())
-    assert jobs.import_events(restored, archive).isEmpty()
+
+
+def test_a_backup_after_a_stopped_import_does_not_load_its_file_again(warehouse, saved, restored, tmp_path):
+    archive = tmp_path / "archive"
+    archive.mkdir()
+    (archive / "parsed_events.tsv").write_text(f"{b.event_line()}\n")
+    warehouse.events.seed(b.frame(warehouse.spark, warehouse.events.schema, [b.event(1, "0", None)]))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        stop_after_each_write(patch, only="gh_events")
+        jobs.import_events(warehouse, str(archive))
+    backup.back_up(warehouse, saved)
+    backup.restore(saved, restored)
+    assert jobs.import_events(restored, str(archive)).isEmpty() and restored.events.read().count() == 2
 
 
 def test_the_manifest_counts_the_rows_of_each_table(spark, odd):
@@ -75,3 +88,13 @@ def test_neither_direction_writes_into_a_folder_in_use(spark, warehouse, saved):
         backup.back_up(warehouse, saved)
     with pytest.raises(backup.BackupError, match="in use"):
         backup.restore(saved, warehouse)
+
+
+def test_a_second_backup_is_not_restored_over_a_first(spark, warehouse, saved, restored, tmp_path):
+    warehouse.users.seed(users(spark, "Aldby"))
+    newer = Warehouse(spark, str(tmp_path / "newer"))
+    backup.back_up(warehouse, saved)
+    backup.back_up(warehouse, newer)
+    backup.restore(saved, restored)
+    with pytest.raises(backup.BackupError, match="in use"):
+        backup.restore(newer, restored)

@@ -11,7 +11,7 @@ from raincheck import schemas
 from raincheck.queries import streams, streams_sql
 from raincheck.sources.event_files import stream_lines
 from raincheck.sources.inputs import Inputs
-from raincheck.streaming import activity, events, profiles, replay
+from raincheck.streaming import activity, events, profiles, replay, weather
 from raincheck.streaming.sinks import catch_up
 from tests import builders as b
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, stop_after_each_write
@@ -110,6 +110,18 @@ def test_repeated_lookups_and_refused_ids_are_remembered(spark, warehouse, landi
     assert_rows(warehouse.users.read().select("id", "location", "statuscode"), [(1, "second", 200), (3, "new", None)])
 
 
+def test_a_restart_adds_to_the_pending_weather(spark, warehouse, landing):
+    def start(day: int):
+        schema = "location_id string, day date, location_name string, count bigint"
+        pending = b.frame(spark, schema, [("P", b.january(day).date(), "Aldby", day)])
+        return weather.enrich(landing.stream("measurement_pages"), pending, warehouse)
+
+    start(6)
+    feed(start(7), landing, "measurement_pages", [(day, "P", b.january(day), 1, "{}") for day in (6, 7, 8)])
+    rain = warehouse.weather.read().where("datatype = 'PRCP'")
+    assert_rows(rain.select("day", "count"), [(b.january(6), 6), (b.january(7), 7)])
+
+
 def test_ordinary_files_are_ingested_once_and_left_in_place(spark, warehouse, landing):
     file = Path(landing.folder, "2020", "01", "parsed_events.tsv")
     file.parent.mkdir(parents=True)
