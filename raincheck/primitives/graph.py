@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from raincheck.primitives.skew import spread_join
+from raincheck.primitives.skew import hot_key_rows, spread_join
 from raincheck.sources.scratch import checkpointed, staged
 
 _BATCHES_PER_CHUNK = 100
+_HOT_KEYS_PER_CHUNK = 10
 _GOLDEN_RATIO_BITS = 0x9E3779B97F4A7C15
 
 
@@ -21,21 +22,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges the nodes of every chunk of edges into leaders chosen at random. A node that several chunks
     gave different leaders links those leaders, and these links are the smaller graph of the next pass. See
     Boegeholz, Brand and Todor, "In-database connected component analysis" (2020), for why it shrinks geometrically.
+    The last pass is the one whose edges make a single chunk.
     """
+    chunk_edges = _HOT_KEYS_PER_CHUNK * hot_key_rows(edges.sparkSession)
     levels = []
     for number in count(1):
+        edges = staged(edges.select("a", "b"))
+        if edges.count() <= chunk_edges:
+            merged = edges.coalesce(1).mapInArrow(_merge_chunks(number, None), "node bigint, leader bigint")
+            labels = staged(merged.withColumnRenamed("leader", "component"))
+            break
         both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         # A node's edges stay together unless they are too many for one task, when rebalancing splits them.
         chunks = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
-        merged = chunks.mapInArrow(_merge_chunks(number), "node bigint, leader bigint")
+        merged = chunks.mapInArrow(_merge_chunks(number, _BATCHES_PER_CHUNK), "node bigint, leader bigint")
         merged = checkpointed(merged.withColumn("component", F.min("leader").over(Window.partitionBy("node"))))
         levels.append(merged.select("node", "component").distinct())
-        links = merged.where("leader != component").selectExpr("leader AS a", "component AS b")
-        if links.isEmpty():
-            break
-        edges = links.distinct()
+        edges = merged.where("leader != component").selectExpr("leader AS a", "component AS b").distinct()
 
-    labels = levels.pop()
     for level in reversed(levels):
         above = labels.selectExpr("node AS component", "component AS final")
         joined = spread_join(level, above, ["component"], "left", spread_by=["node"])
@@ -43,12 +47,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_chunks(pass_number: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _merge_chunks(pass_number: int, batches_per_chunk: int | None) -> Callable[..., Iterator[pa.RecordBatch]]:
     """The task of one pass. It is a closure, so executors run it without having this package installed."""
     scramble = np.uint64(pow(_GOLDEN_RATIO_BITS, pass_number, 2**64))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        while chunk := list(islice(batches, batches_per_chunk)):
             ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
             _, first, slots = np.unique(ends.view(np.uint64) * scramble, return_index=True, return_inverse=True)
             leader = np.arange(len(first))

@@ -6,7 +6,7 @@ be counted before a join, the operators do that instead and need nothing from th
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck.primitives.rows import fits_broadcast
@@ -21,13 +21,18 @@ _SALTS_PER_PARTITION = 4
 Step = Callable[[DataFrame], DataFrame]
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key counts as hot."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> Column | None:
     """A condition that holds for keys with more rows than one task should get; ``None`` if there are none.
 
     The rows are sampled now, and each counts as ``weight`` rows. A key beyond the ``MAX_HOT_KEYS`` largest has under
     a thousandth of the rows and is treated as an ordinary one.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS))) / weight
+    threshold = hot_key_rows(rows.sparkSession) / weight
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(digest.alias("digest")).count()
@@ -47,8 +52,8 @@ def spread_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)``, without sending all rows of a hot key to one task.
 
-    A lookup within the session's broadcast threshold is broadcast. Beyond that size, the rows of each hot key are
-    salted across all shuffle partitions, and only the lookup rows of those keys are copied.
+    The rows of each hot key are salted across all shuffle partitions, and only the lookup rows of those keys are
+    copied. No broadcast is forced; where Spark plans one by itself, there is no need to look for hot keys.
 
     :param spread_by: columns that vary among the rows of a key. Their hash is the salt, so a task that is run again
         sends each row where it went before.
@@ -58,7 +63,7 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied lookup rows")
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
+        return rows.join(lookup, list(on), how)
     if costly:
         rows = staged(rows)
     is_hot = hot_key_test(rows if like is None else like, on)

@@ -1,6 +1,9 @@
 """The few folder operations that DataFrames lack, on whichever file system the session can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +31,16 @@ class Folder:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._as_path(self.path))
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new name, and remove it with its contents at the end of the block."""
+        made = f"{self.path}/work-{uuid4().hex}"
+        self._files.mkdirs(self._as_path(made))
+        try:
+            yield made
+        finally:
+            self._files.delete(self._as_path(made), True)
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern."""
         depth = pattern.count("/") + 1

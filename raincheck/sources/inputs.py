@@ -14,6 +14,13 @@ FILE_STREAM = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 * 2**30, "
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of the Parquet files at a path out to all cores, if scanning them would leave some idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = Folder(rows.sparkSession, path).measure()
+    return rows.repartition(cores) if max(n_files, n_bytes / _ROW_GROUP_BYTES) < cores else rows
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder with a Parquet file or dataset ``<name>.parquet`` per input table. It is only ever read."""
@@ -31,10 +38,7 @@ class Inputs:
 
     def table_on_all_cores(self, name: str) -> DataFrame:
         """A table whose rows are costly to parse, dealt out to all cores if its scan would leave some idle."""
-        rows = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        n_files, n_bytes = Folder(self.spark, self.path(name)).measure()
-        return rows.repartition(cores) if max(n_files, n_bytes / _ROW_GROUP_BYTES) < cores else rows
+        return on_all_cores(self.table(name), self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """The rows of a table as its files arrive in its folder or below it, oldest files first."""

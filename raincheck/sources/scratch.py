@@ -1,13 +1,20 @@
 """Space for intermediate results that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raincheck.sources.folders import literal_path
+from raincheck.sources.folders import Folder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -15,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="raincheck-")
     if not context.getCheckpointDir():
@@ -25,20 +32,56 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path below the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/raincheck/{label}-{uuid4().hex}"
+    parent = _work_folder.get() or f"{shared_folder(spark)}/raincheck"
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give back, at the end of the block, all scratch space taken within it. Rows staged there are then gone."""
+    with Folder(spark, f"{shared_folder(spark)}/raincheck").temporary_subfolder() as folder:
+        token = _work_folder.set(folder)
+        try:
+            yield
+        finally:
+            _work_folder.reset(token)
+
+
+def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function of a DataFrame stage its result and give back the scratch space that it took on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_folder(rows.sparkSession, "result")
+        with releasing_scratch(rows.sparkSession):
+            return _written(step(rows, *args, **kwargs), path, {})
+
+    return run
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, for results that are read several times."""
+    if _work_folder.get():
+        return staged(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, options: Mapping[str, str | int] | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: slower to start, yet compact, read by column and of known size.
 
     That suits results as large as the events or readings, and loops, where each join multiplies size estimates.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"), options or {})
+
+
+def _written(rows: DataFrame, path: str, options: Mapping[str, str | int]) -> DataFrame:
+    """Write the rows and read them back. The shuffles behind them are freed now, not at some garbage collection."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.options(**options).parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
