@@ -1,8 +1,11 @@
 """What the operators share on the Spark side: reading tables, telling documents apart and staging bulky rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raincheck.llm.arrays import Batches
 from raincheck.sources.folders import literal_path
 from raincheck.sources.inputs import on_all_cores
 from raincheck.sources.scratch import staged
@@ -15,6 +18,9 @@ LARGE_ROWS = {
     "parquet.statistics.truncate.length": 64,
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``<name>.parquet`` of a folder."""
@@ -47,6 +53,21 @@ def count_parts(docs: DataFrame, part_bytes: int) -> int:
     return max(n_bytes // part_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
 
 
+def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` on batches of a few megabytes."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have a session that names no limit of its own send Python small batches. No result depends on that.
+
+    Each batch is held several times on its way, outside the heap, and Spark's default size suits short rows.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def staged_compactly(rows: DataFrame) -> DataFrame:
     """Stage rows that hold texts or packed arrays."""
     return staged(rows, {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, **LARGE_ROWS})

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import Batches, bounds_of, listed, packed, text_chunks, unpacked
-from raincheck.llm.corpus import LARGE_ROWS, count_parts, document_id, staged_compactly, text_bytes
+from raincheck.llm.corpus import LARGE_ROWS, count_parts, document_id, map_batches, staged_compactly, text_bytes
 from raincheck.llm.rans import Coder, scale_counts
 from raincheck.llm.tokenizing import TextEncoder
 from raincheck.sources.folders import literal_path
@@ -59,16 +59,17 @@ def write_token_files(
     texts = valid.select("doc_id", text_bytes(valid), *ties)
     order = [F.asc_nulls_last("doc_id"), "tie", "copy"]
     shards = texts.repartitionByRange(count_parts(docs, shard_bytes), *order).sortWithinPartitions(*order)
-    tokenize = partial(_tokenize, definition=definition, end_id=end_id, block_bytes=block_bytes)
+    tokenize = partial(_tokenize, encoder=TextEncoder(definition), end_id=end_id, block_bytes=block_bytes)
 
     with releasing_scratch(spark):
-        plain = staged_compactly(shards.mapInArrow(tokenize, _PLAIN_BLOCK).withColumn("shard", F.spark_partition_id()))
+        plain = map_batches(shards, tokenize, _PLAIN_BLOCK)
+        plain = staged_compactly(plain.withColumn("shard", F.spark_partition_id()))
         frequencies = scale_counts(_sums(plain.select(F.inline("counts")), "id", "n"))
         table = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies}).filter(frequencies > 0)
         spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/frequencies")
 
         encode = partial(_encode, frequencies=frequencies, shard_starts=bounds_of(_sums(plain, "shard", "n_ids")))
-        blocks = plain.drop("counts").mapInArrow(encode, f"first string, {_BLOCK}")
+        blocks = map_batches(plain.drop("counts"), encode, f"first string, {_BLOCK}")
         writer = blocks.sortWithinPartitions("first", "start").write.options(**LARGE_ROWS)
         writer.parquet(f"{folder}/blocks", partitionBy="first")
 
@@ -84,7 +85,7 @@ def read_token_files(spark: SparkSession, folder: str, start: int = 0, end: int
     blocks = spark.read.schema(_BLOCK).parquet(literal_path(f"{folder}/blocks"), recursiveFileLookup=True)
     needed = blocks.where((F.col("end") > start) & (F.col("start") < end))
     decode = partial(_decode, frequencies=frequencies, start=start, end=end)
-    return needed.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_batches(needed, decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def _sums(rows: DataFrame, number: str, value: str) -> np.ndarray:
@@ -95,9 +96,11 @@ def _sums(rows: DataFrame, number: str, value: str) -> np.ndarray:
     return dense
 
 
-def _tokenize(batches: Batches, definition: str, end_id: int, block_bytes: int) -> Batches:
+def _tokenize(batches: Batches, encoder: TextEncoder, end_id: int, block_bytes: int) -> Batches:
     """Turn one shard into blocks of plain ids, each with its ``offset`` in the shard and its counts of ids."""
-    encoder, offset = TextEncoder(definition), 0
+    # A task has one core, and the tokenizer's threads would each hold memory of their own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    offset = 0
     for chunk in text_chunks(batches, block_bytes):
         ids, bounds = encoder.encode(chunk["text"])
         ids = np.insert(ids, bounds[1:], end_id)
