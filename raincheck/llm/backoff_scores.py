@@ -27,7 +27,7 @@ from raincheck.llm.arrays import (
     unpacked,
     window_hashes,
 )
-from raincheck.llm.corpus import document_id, staged_compactly, text_bytes
+from raincheck.llm.corpus import document_id, map_batches, staged_compactly, text_bytes
 from raincheck.llm.words import word_hashes
 from raincheck.primitives.rows import union_all
 from raincheck.sources.scratch import keeps_only_result
@@ -84,7 +84,7 @@ def backoff_scores(
 
 def _blocks(docs: DataFrame, block_bytes: int, counted: bool, scored: bool) -> DataFrame:
     texts = docs.select(document_id(docs), text_bytes(docs))
-    blocks = texts.mapInArrow(partial(_pack_blocks, block_bytes=block_bytes), _BLOCK)
+    blocks = map_batches(texts, partial(_pack_blocks, block_bytes=block_bytes), _BLOCK)
     return blocks.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
 
 
@@ -112,7 +112,7 @@ def _ngrams(block: pa.Table | pa.RecordBatch, n: int) -> tuple[np.ndarray, np.nd
 
 def _corpus_counts(blocks: DataFrame, n: int, n_partitions: int) -> DataFrame:
     """The corpus count of each distinct n-gram of each scored block, in the order in which the block sent them."""
-    exploded = blocks.mapInArrow(partial(_explode, n=n, n_partitions=n_partitions), _NGRAMS)
+    exploded = map_batches(blocks, partial(_explode, n=n, n_partitions=n_partitions), _NGRAMS)
     return exploded.groupBy("partition").applyInArrow(_count_and_join, _COUNTS).withColumn("n", F.lit(n))
 
 

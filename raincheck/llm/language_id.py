@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import Batches, equal_runs, text_chunks, unpacked
 from raincheck.llm.context_tree import MAX_ORDER, ContextTree, build_tree, byte_grams, code_lengths
-from raincheck.llm.corpus import document_id, text_bytes
+from raincheck.llm.corpus import document_id, map_batches, text_bytes
 from raincheck.sources.scratch import releasing_scratch, staged
 
 UNDETERMINED = "und"
@@ -37,7 +37,7 @@ def train_languages(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000)
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     texts = docs.select(docs["lang"].cast("string").alias("lang"), text_bytes(docs)).where("lang IS NOT NULL")
-    grams = texts.mapInArrow(partial(_count_grams, order=order), "lang string, gram bigint, n bigint")
+    grams = map_batches(texts, partial(_count_grams, order=order), "lang string, gram bigint, n bigint")
     suffixes = F.array(*(F.col("gram") % 256**length + 256**length for length in range(1, order + 2)))
     with releasing_scratch(docs.sparkSession):
         nodes = staged(
@@ -66,7 +66,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     has_letter = F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
     texts = docs.select(document_id(docs), text_bytes(docs), has_letter)
     schema = "doc_id bigint, lang_pred string, score double, bits_per_byte double"
-    return texts.mapInArrow(partial(_identify, model=model), schema)
+    return map_batches(texts, partial(_identify, model=model), schema)
 
 
 def _count_grams(batches: Batches, order: int) -> Batches:

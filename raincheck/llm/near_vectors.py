@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import Batches, packed, unpacked
 from raincheck.llm.binary_codes import encode, error_bounds, estimate_cosines, rescaled, rotated_units
+from raincheck.llm.corpus import map_batches
 from raincheck.primitives.graph import connected_components
 from raincheck.primitives.rows import union_all
 from raincheck.primitives.skew import spread_join
@@ -88,7 +89,7 @@ def _coded_nodes(rows: DataFrame, search: _Search) -> DataFrame:
         .withColumn("dimension", F.size("embedding"))
     )
     schema = f"{distinct.schema.toDDL()}, code binary, factor double"
-    coded = distinct.mapInArrow(partial(_encode, search=search), schema)
+    coded = map_batches(distinct, partial(_encode, search=search), schema)
     return coded.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -135,7 +136,7 @@ def _search_tables(nodes: DataFrame, first: int, search: _Search) -> DataFrame:
     """Search a few tables only, so that the disks hold only a few copies of the vectors at a time."""
     tables = F.expr(f"explode(sequence({first}L, least({first + _TABLES_PER_PASS}, n_tables) - 1))")
     copies = nodes.where(F.col("n_tables") > first).withColumn("hash_table", tables)
-    entries = staged(copies.mapInArrow(partial(_place, search=search), f"{copies.schema.toDDL()}, cell bigint"))
+    entries = staged(map_batches(copies, partial(_place, search=search), f"{copies.schema.toDDL()}, cell bigint"))
     n_tiles = F.ceil(F.col("count") / search.tile_rows).alias("n_tiles")
     cells = entries.groupBy(*_CELL).count().where("count > 1").select(*_CELL, n_tiles)
     partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -30,7 +30,7 @@ from raincheck.llm.arrays import (
     unpacked,
     window_hashes,
 )
-from raincheck.llm.corpus import document_key, staged_compactly, text_bytes
+from raincheck.llm.corpus import document_key, map_batches, staged_compactly, text_bytes
 from raincheck.llm.spans import SPANS, cut_out, flat_spans, merge_spans, texts_with_spans
 from raincheck.llm.suffix_array import suffix_array
 from raincheck.primitives.skew import spread_join
@@ -57,7 +57,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, max_family: int
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     found = texts_with_spans(docs, _find_spans(docs, min_bytes, max_family))
-    return found.mapInArrow(_cut_spans, f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary")
+    return map_batches(found, _cut_spans, f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary")
 
 
 @keeps_only_result
@@ -100,7 +100,7 @@ def _shared_segments(texts: DataFrame, window: int, anchor_length: int) -> DataF
         f"key {texts.schema['key'].dataType.simpleString()}, copies bigint, start bigint, end bigint, "
         "anchor bigint, digest bigint, recurs boolean"
     )
-    places = staged(texts.mapInArrow(partial(_segment, window=window, anchor_length=anchor_length), schema))
+    places = staged(map_batches(texts, partial(_segment, window=window, anchor_length=anchor_length), schema))
     occurrences = places.groupBy("anchor").agg(F.expr("sum(copies + int(recurs)) AS n"))
     shared = occurrences.where("n > 1").select("anchor")
     return spread_join(places.drop("recurs"), shared, ["anchor"], "left_semi", spread_by=["key", "start"])
@@ -159,7 +159,7 @@ def _with_texts(segments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = segments.groupBy("key").agg(F.collect_list(fields).alias("spans"))
     holders = texts.select("key", "text").dropDuplicates(["key"]).join(wanted, "key").select("text", "spans")
     schema = "anchor bigint, digest bigint, copies bigint, crowded boolean, length bigint, text binary"
-    return staged_compactly(holders.mapInArrow(_copy_segments, schema))
+    return staged_compactly(map_batches(holders, _copy_segments, schema))
 
 
 def _copy_segments(batches: Batches) -> Batches:

@@ -48,6 +48,7 @@ _SLOTS = 2**_SLOT_BITS
 _ROUTE = ["doc_id", "slot", "source_id", "source_slot"]
 _PASSAGE, _SOURCE = _ROUTE[:2], _ROUTE[2:]
 _KEY = "key struct<doc_id: bigint, text_hash: bigint>"
+_CELLS = "bucket int, marks binary, doc_ids binary, routes binary"
 _FOUND = f"{_KEY}, start bigint, end bigint"
 
 _CHUNK_BYTES = 2**22
@@ -96,12 +97,15 @@ def _find_spans(docs: DataFrame, window: int, shard_passages: int) -> DataFrame:
 
 def _routes(texts: DataFrame, window: int) -> DataFrame:
     """For each window that an earlier document has: the window's passage, and one earlier passage that has it."""
-    marks = texts.select("doc_id", "text").mapInArrow(
-        partial(_mark_windows, window=window, n_buckets=count_parts(texts, _BUCKET_BYTES)),
-        "bucket int, marks binary, doc_ids binary, routes binary",
+    n_buckets = count_parts(texts, _BUCKET_BYTES)
+    mark = partial(_mark_windows, window=window, n_buckets=n_buckets)
+    return (
+        map_batches(texts.select("doc_id", "text"), mark, _CELLS)
+        .groupBy("bucket")
+        .applyInArrow(lambda cells: _route_bucket(cells, n_buckets), _CELLS)
+        .groupBy("bucket")
+        .applyInArrow(_unpack_routes, ", ".join(f"{name} bigint" for name in _ROUTE))
     )
-    schema = ", ".join(f"{name} bigint" for name in _ROUTE)
-    return marks.groupBy("bucket").applyInArrow(_route_bucket, schema).distinct()
 
 
 def _mark_windows(batches: Batches, window: int, n_buckets: int) -> Batches:
@@ -121,9 +125,8 @@ def _mark_windows(batches: Batches, window: int, n_buckets: int) -> Batches:
         codes = pd.factorize(hashes)[0]
         first = first_places(codes)[codes]
         later = doc_ids > doc_ids[first]
-        routes = _distinct_routes(doc_ids[later], slots[later], doc_ids[first[later]], slots[first[later]]).to_numpy()
-        order, buckets, cells = by_bucket(mixed(routes[:, 0].astype(np.uint64)), n_buckets)
-        yield _cells(buckets, routes=packed(routes[order].ravel(), len(_ROUTE) * cells))
+        routes = np.stack([doc_ids[later], slots[later], doc_ids[first[later]], slots[first[later]]], axis=1)
+        yield _route_cells(routes, n_buckets)
 
         sent = first == np.arange(len(first))
         again = np.flatnonzero(~sent & ~later)
@@ -138,11 +141,22 @@ def _cells(buckets: np.ndarray, **columns: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets, "marks": nothing, "doc_ids": nothing, "routes": nothing} | columns)
 
 
-def _distinct_routes(*columns: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame(dict(zip(_ROUTE, columns))).drop_duplicates()
+def _route_cells(routes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Deal the distinct rows of a matrix of routes out by document."""
+    routes = pd.DataFrame(routes).drop_duplicates().to_numpy()
+    order, buckets, cells = by_bucket(mixed(routes[:, 0].astype(np.uint64)), n_buckets)
+    return _cells(buckets, routes=packed(routes[order].ravel(), len(_ROUTE) * cells))
 
 
-def _route_bucket(cells: pa.Table) -> pa.Table:
+def _routes_in(cells: pa.Table) -> np.ndarray:
+    return unpacked(cells["routes"], np.int64)[0].reshape(-1, len(_ROUTE))
+
+
+def _unpack_routes(cells: pa.Table) -> pa.Table:
+    return pa.Table.from_pandas(pd.DataFrame(_routes_in(cells), columns=_ROUTE).drop_duplicates(), preserve_index=False)
+
+
+def _route_bucket(cells: pa.Table, n_buckets: int) -> pa.Table:
     marks, doc_ids = unpacked(cells["marks"], np.int64)[0], unpacked(cells["doc_ids"], np.int64)[0]
     codes, windows = pd.factorize(marks >> _SLOT_BITS)
     shared = np.bincount(codes)[codes] > 1
@@ -152,9 +166,8 @@ def _route_bucket(cells: pa.Table) -> pa.Table:
     np.minimum.at(first_doc, codes, doc_ids)
     later = doc_ids > first_doc[codes]
     np.minimum.at(first_slot, codes[~later], slots[~later])
-    found = np.stack([doc_ids[later], slots[later], first_doc[codes[later]], first_slot[codes[later]]])
-    known = unpacked(cells["routes"], np.int64)[0].reshape(-1, len(_ROUTE)).T
-    return pa.Table.from_pandas(_distinct_routes(*np.hstack([found, known])), preserve_index=False)
+    found = np.stack([doc_ids[later], slots[later], first_doc[codes[later]], first_slot[codes[later]]], axis=1)
+    return pa.table(_route_cells(np.vstack([found, _routes_in(cells)]), n_buckets))
 
 
 def _passages(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:

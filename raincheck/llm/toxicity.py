@@ -27,7 +27,7 @@ from raincheck.llm.arrays import (
     text_chunks,
     true_runs,
 )
-from raincheck.llm.corpus import document_id, staged_compactly, text_bytes
+from raincheck.llm.corpus import document_id, limit_batches, map_batches, staged_compactly, text_bytes
 from raincheck.llm.words import span_hashes
 from raincheck.sources.scratch import releasing_scratch
 
@@ -102,7 +102,7 @@ def train_toxicity(
         sample = staged_compactly(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
         features = _telling_features(sample, max_features, min_evidence)
         schema = "doc_id bigint, toxic boolean, n_sentences bigint, sentences array<int>, features array<int>"
-        bags = sample.mapInArrow(partial(_bags, features=features), schema).where("n_sentences > 0").toArrow()
+        bags = map_batches(sample, partial(_bags, features=features), schema).where("n_sentences > 0").toArrow()
     return ToxicityModel(features, *_fit_noisy_or(bags.sort_by("doc_id"), len(features), shrinkage))
 
 
@@ -178,7 +178,7 @@ def _telling_features(sample: DataFrame, max_features: int, min_evidence: float)
     """The words and stems whose presence in a document goes most clearly with its being toxic."""
     n_toxic, n_documents = sample.agg(F.count_if("toxic"), F.count("*")).first()
     share = (n_toxic + 0.5) / (n_documents + 1)
-    counts = sample.mapInArrow(_count_features, "feature bigint, toxic bigint, n bigint")
+    counts = map_batches(sample, _count_features, "feature bigint, toxic bigint, n bigint")
     totals = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     toxic, n = F.col("toxic"), F.col("n")
     log_ratio = sum(
