@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from raincheck.llm.arrays import Batches, listed, text_chunks
-from raincheck.llm.corpus import LARGE_ROWS, document_key, text_bytes
+from raincheck.llm.corpus import LARGE_ROWS, document_key, map_batches, text_bytes
 from raincheck.llm.similarity_sketch import band_keys, shingle_sets, sketch_sets
 from raincheck.primitives.graph import connected_components
 from raincheck.primitives.rows import first_per_group
@@ -45,7 +45,7 @@ def near_duplicate_groups(
     texts = docs.select(document_key(docs), text_bytes(docs))
     sketch = partial(_sketch, shingle_words=shingle_words, n_bands=n_bands, rows_per_band=rows_per_band)
     schema = "key struct<doc_id: bigint, text_hash: bigint>, size bigint, digest binary, buckets array<bigint>"
-    rows = staged(texts.mapInArrow(sketch, schema).withColumn("node", F.monotonically_increasing_id()))
+    rows = staged(map_batches(texts, sketch, schema).withColumn("node", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.isnull("key.doc_id").alias("nameless"), "key", "node", "size", "buckets"))
     nodes = staged(rows.where("size > 0").groupBy("digest").agg(first.alias("first")).select("digest", "first.*"))
 
@@ -53,7 +53,7 @@ def near_duplicate_groups(
     candidates = nodes.select("node", "key").join(members.select("node").distinct(), "node")
     wanted = texts.dropDuplicates(["key"]).join(candidates, "key").select("node", "text")
     shingle = partial(_shingle, shingle_words=shingle_words)
-    sets = staged(wanted.mapInArrow(shingle, "node bigint, shingles array<bigint>"), LARGE_ROWS)
+    sets = staged(map_batches(wanted, shingle, "node bigint, shingles array<bigint>"), LARGE_ROWS)
 
     grouped = _labelled(nodes.drop("buckets"), _components(members, sets, min_percent))
     leaders = grouped.groupBy("component").agg(F.min(F.struct("nameless", "key"))["key"].alias("leader"))

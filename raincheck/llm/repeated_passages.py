@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import (
     Batches,
-    bounds_of,
     by_bucket,
     first_places,
     mixed,
@@ -31,7 +30,7 @@ from raincheck.llm.arrays import (
     unpacked,
     window_hashes,
 )
-from raincheck.llm.corpus import count_parts, document_key, staged_compactly, text_bytes
+from raincheck.llm.corpus import count_parts, document_key, map_batches, staged_compactly, text_bytes
 from raincheck.llm.spans import SPANS, cut_out, flat_spans, merge_spans, texts_with_spans
 from raincheck.llm.suffix_automaton import Automaton, build_automaton, matched_spans
 from raincheck.llm.words import word_hashes, word_spans
@@ -71,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, shard_passage
         has no effect on the result.
     """
     found = texts_with_spans(docs, _find_spans(docs, min_words, shard_passages))
-    cut = found.mapInArrow(_cut_spans, f"doc_id bigint, n_words bigint, spans {SPANS}, kept binary")
+    cut = map_batches(found, _cut_spans, f"doc_id bigint, n_words bigint, spans {SPANS}, kept binary")
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
@@ -175,7 +174,7 @@ def _passages(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     ends = routes.selectExpr("stack(2, doc_id, slot, source_id, source_slot) AS (doc_id, slot)")
     wanted = ends.groupBy("doc_id").agg(F.collect_set("slot").alias("slots"))
     schema = f"{_KEY}, slot bigint, origin bigint, text binary"
-    copied = texts.join(wanted, "doc_id").mapInArrow(partial(_copy_passages, window=window), schema)
+    copied = map_batches(texts.join(wanted, "doc_id"), partial(_copy_passages, window=window), schema)
     return copied.dropDuplicates(["key", "origin"]).select("*", "key.doc_id")
 
 
@@ -210,7 +209,7 @@ def _match_by_broadcast(passages: DataFrame, references: DataFrame, window: int)
         for batch in batches:
             yield from _stream(pa.table(batch), Automaton(*shard.value), window).to_batches()
 
-    return passages.select("key", "origin", "text").mapInArrow(match, _FOUND)
+    return map_batches(passages.select("key", "origin", "text"), match, _FOUND)
 
 
 def _match_by_shard(

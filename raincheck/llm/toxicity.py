@@ -126,6 +126,7 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
         chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
         return pa.concat_arrays([_judge(chunk["text"], model) for chunk in chunks])
 
+    limit_batches(docs.sparkSession)
     return toxicity(text_bytes(docs))
 
 
