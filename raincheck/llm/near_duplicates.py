@@ -25,7 +25,8 @@ from raincheck.primitives.skew import spread_join
 from raincheck.sources.scratch import keeps_only_result, staged
 
 _CHUNK_BYTES = 2**21
-_PIVOT_GROWTH = 16
+_CROWDED_ABOVE = 32
+_PIVOT_GROWTH = 32
 
 
 @keeps_only_result
@@ -120,13 +121,17 @@ def _components(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
         return labels
 
     hopeful = staged(_shared_shingles(members, sets).where(f"100 * shared >= {min_percent} * size"))
-    members, sets = members.select("bucket", "node").join(hopeful, "node"), sets.join(hopeful, "node", "left_semi")
-    for number in count(1):
+    sets = sets.join(hopeful, "node", "left_semi")
+    # A large group fills a bucket in every band. Those buckets are merged, so that its members meet a pivot once.
+    bucket = F.expr("if(crowded, xxhash64(largest), bucket) AS bucket")
+    members = members.select(bucket, "node").distinct().join(hopeful, "node")
+    for number in count():
         members = staged(_unsettled(members, labels, min_percent))
         if members.isEmpty():
             return labels
-        likeliest = [F.expr("size - shared"), "node"]
-        strays = first_per_group(members.where("component != largest"), ["bucket"], likeliest, _PIVOT_GROWTH**number)
+        # A crowded bucket first tries its centre alone, which mostly links all that the first pivot could not.
+        strays = members.where(f"component != largest AND ({number} > 0 OR NOT crowded)")
+        strays = first_per_group(strays, ["bucket"], [F.expr("size - shared"), "node"], _PIVOT_GROWTH ** max(number, 1))
         pivots = staged(strays.union(members.where("node = centre")))
         links = staged(_confirmed(_pivot_pairs(members, pivots, min_percent), sets, min_percent))
         if not links.isEmpty():
@@ -164,7 +169,8 @@ def _shared_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, labels: DataFrame, min_percent: int) -> DataFrame:
     """The members that may still link to another component of their bucket.
 
-    Each comes with the bucket's ``largest`` component, and its ``centre``, the node with the fewest unshared shingles.
+    Each comes with whether the bucket is ``crowded``, its ``largest`` component, and its ``centre``, the node with the
+    fewest unshared shingles.
     """
     members = _labelled(members, labels)
     buckets = (
@@ -178,6 +184,7 @@ def _unsettled(members: DataFrame, labels: DataFrame, min_percent: int) -> DataF
         .groupBy("bucket")
         .agg(
             F.expr("count(*) AS n_components"),
+            F.expr(f"sum(n) > {_CROWDED_ABOVE} AS crowded"),
             F.expr("min(size) AS least_size"),
             F.expr("min(unshared) AS least_unshared"),
             F.expr("min_by(centre, unshared) AS centre"),
@@ -188,7 +195,7 @@ def _unsettled(members: DataFrame, labels: DataFrame, min_percent: int) -> DataF
     return (
         spread_join(members, buckets.where("n_components > 1"), ["bucket"], spread_by=["node"])
         .where(f"100 * shared >= {min_percent} * ({least_union})")
-        .select(*members.columns, "centre", "largest")
+        .select(*members.columns, "crowded", "centre", "largest")
     )
 
 
