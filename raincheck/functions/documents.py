@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_ZERO = r"-?0(?:\.0++)?+(?:[eE][+-]?\d++)?+(?![\d.])"
-_WITH_EXPONENT = r"-?[\d.]++[eE][+-]?\d++"
-_LONG_INTEGER = r"-?\d{16,}+(?:\.0++)?+(?![\d.])"
-_NUMBER = r"-?\d[\d.eE+-]*+"
+_NUMBER = r"(-?)(0|[1-9]\d*+)(?:\.(\d++))?+(?:[eE]([+-]?\d++))?+"
 
 
 def parse_document(text: str, schema: str) -> Column:
@@ -18,32 +15,45 @@ def parse_document(text: str, schema: str) -> Column:
     ``from_json`` alone overlooks trailing text and wraps a lone object in an array. Parsing the text inside an
     envelope exposes both in the same pass. A field of the wrong kind is null and leaves the rest readable.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":true}'))
     parsed = F.from_json(envelope, f"values array<{schema}>, closed boolean, damaged string", _STRICT)
+    # Only a text that ends a list with a null could pass for the end of the envelope.
+    stays_inside = ~F.contains(text, F.lit("null")) | ~F.rlike(text, F.lit(r"null\s*\]")) | _stays_inside(F.col(text))
 
     def only_value(found: Column) -> Column:
         well_formed = found["damaged"].isNull() | F.try_parse_json(envelope).isNotNull()
-        return F.when(found["closed"].isNotNull() & (F.size(found["values"]) == 1) & well_formed, found["values"][0])
+        alone = (F.size(found["values"]) == 2) & F.get(found["values"], 1).isNull()
+        return F.when(found["closed"].isNotNull() & alone & well_formed & stays_inside, found["values"][0])
 
     return F.transform(F.array(parsed), only_value)[0]
 
 
-def _rewrite_numbers(text: Column | str, number: str, replacement: str) -> Column:
-    """Replace the numbers outside strings that match ``number``, which the replacement can cite as ``$2``."""
-    skipped = rf'(?:{_STRING}|[^"\d-]++|(?!{number}){_NUMBER})*+'
-    return F.regexp_replace(text, rf"\G({skipped})({number})", f"$1{replacement}")
+def _stays_inside(text: Column) -> Column:
+    """Whether the text closes no bracket that it has not opened. No text can name its own digest as a key."""
+    keys = F.json_object_keys(F.concat(F.lit('{"a":['), text, F.lit('],"'), F.md5(text), F.lit('":0}')))
+    return keys == F.array(F.lit("a"), F.md5(text))
+
+
+def _exact_number(piece: Column) -> Column:
+    """A number as its significant digits and their exponent, such as ``[0,"15e-9"]``; any other text as it is."""
+    sign, whole, fraction, exponent = (F.regexp_extract(piece, _NUMBER, group) for group in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", "0").otherwise(exponent).try_cast("decimal(36,0)") + F.length(whole)
+    spelling = F.concat(sign, F.ltrim(digits, F.lit("0")), F.lit("e"), (power - F.length(digits)).cast("string"))
+    wrapped = F.concat(F.lit('[0,"'), F.when(digits == "", "0").otherwise(spelling), F.lit('"]'))
+    return F.when(piece.rlike(r"\A-?\d"), wrapped).otherwise(piece)
 
 
 def canonical_json(text: str) -> Column:
-    """One spelling per JSON value, whatever its key order, spacing and escapes; null if it is not JSON.
+    """One text per JSON value, whatever its key order, spacing, escapes and spelling of numbers; null if it is none.
 
-    A variant prints ``100`` and ``1e2`` differently, so numbers are given an exponent first, which makes all of
-    them doubles. Integers too long for a double stay exact.
+    A variant would round long numbers, so all numbers are turned into texts first. The only numbers left are those
+    that mark these texts, which keeps them apart from real strings.
     """
-    numbers = _rewrite_numbers(text, _ZERO, " 0")
-    numbers = _rewrite_numbers(numbers, f"(?!{_WITH_EXPONENT}|{_LONG_INTEGER}){_NUMBER}", "$2e0")
-    spelling = F.to_json(F.try_parse_json(F.concat(F.lit('{"a":'), numbers, F.lit(',"b":true}'))))
-    return F.get(F.regexp_extract_all(spelling, F.lit(r'(?s)\A\{"a":(.*),"b":true\}\z')), 0)
+    pieces = F.regexp_extract_all(text, F.lit(rf'(?s)(?:{_STRING}|[^"\d-]++)++|{_NUMBER}|.+'), 0)
+    exact = F.array_join(F.transform(pieces, _exact_number), "", "?")
+    spelling = F.to_json(F.try_parse_json(F.concat(F.lit('{"a":'), exact, F.lit(',"b":1}'))))
+    return F.get(F.regexp_extract_all(spelling, F.lit(r'(?s)\A\{"a":(.*),"b":1\}\z')), 0)
 
 
 def json_path_text(text: str, path: str) -> Column:

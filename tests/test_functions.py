@@ -61,7 +61,9 @@ def test_only_one_complete_object_is_a_document(spark):
     damaged = [
         None, "", "null", "7", '{"a": 1', '{"a": 1} x', '{"a": 1}{}', "{},{}", '{"a": 1}]', '[{"a": 1}]', "{'a': 1}"
     ]
+    damaged += ['{"a":1}],"x":[1', '{"a":1},null],"x":[1', '{"a":1},null],"closed":true}']
     cases = {
+        '{"a": 2, "other": [null]}': {"a": 2, "b": None},
         ' {"a": 1, "other": [1]}\n': {"a": 1, "b": None},
         "{}": {"a": None, "b": None},
         '{"a": "one", "b": "\\u00e9"}': {"a": None, "b": "é"},
@@ -91,6 +93,10 @@ def test_canonical_json_is_equal_exactly_for_equal_values(spark):
         ['["a\\"1"]', '["a\\u00221"]'],
         ["9007199254740993", "9007199254740993.0"],
         ["9007199254740992"],
+        ["[1000000000000000]", "[1e15]", "[0.1E+16]"],
+        ["[0.1]"],
+        ["[0.10000000000000000001]"],
+        ['[[0, "1e-1"]]'],
         ["null", " null "],
         ['"null"'],
     ]
