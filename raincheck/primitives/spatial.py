@@ -138,8 +138,8 @@ def _linked_cells(points: DataFrame) -> DataFrame:
         undecided = compared.where("NOT linked").join(linked, ["a", "b"], "left_anti")
         undecided = undecided.selectExpr("a_cube AS a_parent", "b_cube AS b_parent")
         if undecided.isEmpty():
-            break
-    return union_all(links)
+            return union_all(links)
+    raise ArithmeticError("crowds of points are a step apart to within rounding; change the step very slightly")
 
 
 def _cube_pairs(points: DataFrame, undecided: DataFrame | None) -> DataFrame:
