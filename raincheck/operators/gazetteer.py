@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.text import plain_words
-from raincheck.operators.geocodes import SHORTEST_MISTYPED_TEXT
 from raincheck.primitives.edits import within_one_edit
 from raincheck.primitives.rows import first_per_group
 from raincheck.primitives.skew import spread_join
 from raincheck.sources.scratch import checkpointed
 
-SHORTEST_NAME_IN_A_TEXT = 4
 PLACE_COLUMNS = ["shortname", "locality", "state", "country"]
 
 
 def build_gazetteer(geocodes: DataFrame) -> DataFrame:
-    """One row ``(phrase, donor, is_name)`` per known phrase.
+    """One row ``(phrase, donor, is_name, is_region, n_places)`` per known phrase.
 
     Phrases are the geocoded texts, and each place's name alone and followed by a state or country. An ambiguous
-    phrase goes to the place that the geocoder chose for that very wording, then to the one with the most texts.
+    phrase goes to the place that the geocoder chose for that very wording, then to the one with the most texts. The
+    names and codes of the regions that places lie in are listed even if they have no donor.
     """
     own_name = "coalesce(components[0].long_name, shortname)"
     qualified = f"array({own_name} || ' ' || wider.long_name, {own_name} || ' ' || wider.short_name)"
@@ -36,49 +35,87 @@ def build_gazetteer(geocodes: DataFrame) -> DataFrame:
     votes = phrases.groupBy("phrase", *PLACE_COLUMNS).agg(
         F.expr("count_if(i = 0) AS n_asked"), F.expr("count_if(i > 0) AS n_named"), F.min("location").alias("donor")
     )
+    votes = checkpointed(votes)
     best = first_per_group(votes, ["phrase"], [F.desc("n_asked"), F.desc("n_named"), "donor"])
-    return checkpointed(best.selectExpr("phrase", "donor", "n_named > 0 AS is_name")).where("phrase != ''")
+    places = best.selectExpr("phrase", "donor", "n_named > 0 AS is_name").join(
+        votes.groupBy("phrase").agg(F.count("*").alias("n_places")), "phrase"
+    )
+    regions = (
+        geocodes.where("n_components > 1")
+        .selectExpr("inline(slice(components, 2, n_components))")
+        .selectExpr("explode(array(long_name, short_name)) AS wording")
+        .distinct()
+        .select(plain_words("wording").alias("phrase"), F.lit(True).alias("is_region"))
+        .distinct()
+    )
+    return checkpointed(places.join(regions, "phrase", "full").fillna(False)).where("phrase != ''")
 
 
 def resolve_texts(texts: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Add each ``location``'s ``donor`` and the ``method`` that found it: wording, typo, mention or none."""
-    worded = checkpointed(texts.withColumn("phrase", plain_words("location")))
+    """Add each ``location``'s ``donor`` and the ``method`` that found it: wording, typo, mention or none.
+
+    A typo counts if just one phrase is that near, however short the text. A mention right after the first comma does
+    not count, since it only says where an unknown place lies.
+    """
+    names, gazetteer = gazetteer.where("is_name OR is_region"), gazetteer.where("donor IS NOT NULL")
+    first_comma = F.size(F.split(plain_words(F.substring_index("location", ",", 1)), " "))
+    worded = checkpointed(texts.withColumns({"phrase": plain_words("location"), "first_comma": first_comma}))
     unknown = checkpointed(worded.select("phrase").distinct().join(gazetteer, "phrase", "left_anti"))
     typos = within_one_edit(
-        unknown.where(F.length("phrase") >= SHORTEST_MISTYPED_TEXT).selectExpr("phrase AS text"),
+        unknown.selectExpr("phrase AS text"),
         gazetteer.selectExpr("phrase AS text", "donor AS label"),
-    )
+    ).where("n_matches = 1")
     guesses = typos.selectExpr("text AS phrase", "label AS by_typo").join(
-        _mentions(unknown, gazetteer), "phrase", "full"
+        _mentions(unknown, names), "phrase", "full"
     )
-    answers = gazetteer.selectExpr("phrase", "'wording' AS method", "donor").unionByName(
+    answers = gazetteer.selectExpr("phrase", "'wording' AS method", "donor", "int(NULL) AS start").unionByName(
         guesses.selectExpr(
-            "phrase", "if(by_typo IS NULL, 'mention', 'typo') AS method", "coalesce(by_typo, donor) AS donor"
+            "phrase", "if(by_typo IS NULL, 'mention', 'typo') AS method", "coalesce(by_typo, donor) AS donor", "start"
         )
     )
     resolved = spread_join(worded, answers, ["phrase"], "left", spread_by=["location"])
-    return resolved.selectExpr(*texts.columns, "coalesce(method, 'none') AS method", "donor")
+    counts = "method != 'mention' OR start != first_comma"
+    return resolved.selectExpr(
+        *texts.columns, f"if({counts}, method, 'none') AS method", f"if({counts}, donor, NULL) AS donor"
+    )
+
+
+def _mentions(phrases: DataFrame, names: DataFrame) -> DataFrame:
+    """The donor of the leftmost and then longest name in each phrase, unless that leaves the place in doubt.
+
+    It does if several places have the name, if a region follows that the place is not known to lie in, or if the name
+    is itself a region that ends the phrase, where it most likely qualifies a town that is unknown.
+    """
+    found = checkpointed(_names_in(phrases, names.withColumnRenamed("phrase", "name")))
+    firsts = first_per_group(found.where("is_name"), ["digest"], ["start", F.desc("end")])
+    regions = found.where("is_region").selectExpr("digest", "start AS end")
+    sure = firsts.where("n_places = 1 AND NOT (is_region AND is_last)").join(regions, ["digest", "end"], "left_anti")
+    return sure.join(phrases.withColumn("digest", F.sha2("phrase", 256)), "digest").select("phrase", "donor", "start")
 
 
-def _mentions(phrases: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The donor of the leftmost and then longest place name in each phrase.
+def _names_in(phrases: DataFrame, names: DataFrame) -> DataFrame:
+    """Each occurrence of a name, from word ``start`` to ``end`` of the phrase with that ``digest``.
 
     Each word looks up how long the names that start with it are, so only runs of words that could be a name are
-    formed, however long the phrase is.
+    formed. They are cut from one split of the phrase, so the work grows with its length.
     """
-    names = gazetteer.where(F.col("is_name") & (F.length("phrase") >= SHORTEST_NAME_IN_A_TEXT))
-    names = names.selectExpr("phrase AS name", "donor")
     lengths = names.groupBy(F.expr("substring_index(name, ' ', 1) AS word")).agg(
         F.expr("collect_set(size(split(name, ' '))) AS lengths")
     )
-    words = phrases.selectExpr("phrase", "posexplode(split(phrase, ' ')) AS (start, word)")
+    split = phrases.select(F.sha2("phrase", 256).alias("digest"), F.split("phrase", " ").alias("words"))
+    words = split.selectExpr("digest", "posexplode(words) AS (start, word)")
     runs = checkpointed(
-        spread_join(words, lengths, ["word"], spread_by=["phrase"])
-        .selectExpr("phrase", "start", "explode(lengths) AS n_words")
-        .selectExpr("*", "array_join(slice(split(phrase, ' '), start + 1, n_words), ' ') AS name")
+        spread_join(words, lengths, ["word"], spread_by=["digest", "start"])
+        .selectExpr("digest", "start", "explode(lengths) AS n_words")
+        .groupBy("digest")
+        .agg(F.expr("collect_list(struct(start, start + n_words AS end)) AS runs"))
+        .join(split, "digest")
+        .selectExpr("digest", "words", "inline(runs)")
+        .selectExpr("*", "end = size(words) AS is_last")
+        .selectExpr("*", "array_join(slice(words, start + 1, end - start), ' ') AS name")
+        .drop("words")
     )
-    found = spread_join(runs, names, ["name"], spread_by=["phrase"])
-    return first_per_group(found, ["phrase"], ["start", F.desc("n_words")]).select("phrase", "donor")
+    return spread_join(runs, names, ["name"], spread_by=["digest", "start"])
 
 
 def borrowed_answers(resolved: DataFrame, locations: DataFrame) -> DataFrame:
