@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--matching", choices=MATCHINGS, default="one-spelling", help="how texts find their place")
     refresh.add_argument("--translate-codes", action="store_true", help="match countries through country_codes")
     refresh.add_argument("--all-pages", action="store_true", help="look for readings beyond an answer's first page")
+    refresh.add_argument("--reload", action="store_true", help="let changed event files replace their earlier load")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMING_JOBS)
@@ -120,6 +121,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
         matching=arguments.matching,
         translate_codes=arguments.translate_codes,
         all_pages=arguments.all_pages,
+        reload=arguments.reload,
     )
     print(f"run {refresh.run_id}", flush=True)
     print(f"finished: {', '.join(refresh.run(*arguments.job)) or 'nothing was left to do'}")
@@ -138,7 +140,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _status(arguments: argparse.Namespace) -> None:
-    """Show the size and latest write of each table of the batch jobs."""
+    """Show the size and latest write of each table of the jobs."""
     for name, table in Warehouse(build_session(), arguments.warehouse).tables.items():
         if arguments.superseded:
             for folder in table.superseded_folders():
@@ -148,7 +150,7 @@ def _status(arguments: argparse.Namespace) -> None:
 
 
 def _backup(arguments: argparse.Namespace) -> None:
-    """Copy the tables of the batch jobs to a new folder, and check the copy."""
+    """Copy the tables of the jobs to a new folder, and check the copy."""
     spark = build_session()
     backup.back_up(Warehouse(spark, arguments.warehouse), Warehouse(spark, arguments.backup)).show(truncate=False)
 

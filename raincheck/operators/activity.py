@@ -44,9 +44,15 @@ def at_places(per_text: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def daily_activity(events: DataFrame, users: DataFrame, places: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
-    """The ``count`` of events per day and row of ``mappings.places_by_text``."""
-    counted = at_places(events_per_text(in_range(events, days), users, "day"), places)
-    return counted.selectExpr("day", *PLACE_COLUMNS, "n_events AS count")
+    """The ``count`` of events per day and row of ``mappings.places_by_text``.
+
+    Users are reduced to those with a place before they meet the events. A text's places travel as one value, so
+    that namesakes multiply only the final rows.
+    """
+    by_text = places.groupBy("profile_location").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("places"))
+    per_author = in_range(events, days).groupBy("userid", "day").count().join(residents(users, by_text), "userid")
+    counted = per_author.groupBy("day", "places").agg(F.sum("count").alias("count"))
+    return counted.select("day", F.inline("places"), "count").select("day", *PLACE_COLUMNS, "count")
 
 
 def merge_spellings(activity: DataFrame) -> DataFrame:

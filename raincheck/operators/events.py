@@ -44,6 +44,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return checked.select(*lines.columns, *EVENT_FIELDS, "reason")
 
 
+def parse_once(lines: DataFrame) -> DataFrame:
+    """Stage ``parse_lines`` for several readers. Only a line that cannot be loaded keeps its text."""
+    return staged(parse_lines(lines).withColumn("line", F.expr("if(reason IS NULL, NULL, line)")))
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The ``(path, line_no, line)`` rows that cannot be loaded, with the reason and the size of their file."""
     bad = parse_lines(lines).where("reason IS NOT NULL").select("path", "line_no", "reason", "line")

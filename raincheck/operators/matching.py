@@ -123,9 +123,14 @@ def best_places(geocodes: DataFrame, catalog: DataFrame, crosswalk: DataFrame) -
 def best_place_mapping(geocodes: DataFrame, catalog: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The ``best_places`` as a mapping that events can be counted by. Texts without a place are left out."""
     geocodes = checkpointed(geocodes)
+    return as_mapping(best_places(geocodes, catalog, crosswalk), geocodes, catalog, crosswalk)
+
+
+def as_mapping(best: DataFrame, geocodes: DataFrame, catalog: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Give the texts that have an ``n_id`` the columns of a mapping."""
     places = catalog_keys(catalog, crosswalk).groupBy("n_id")
     places = places.agg(*(F.min(column).alias(column) for column in ("kind", "n_name", "shortname")))
-    texts = best_places(geocodes, catalog, crosswalk).join(geocodes.select("location", "components"), "location")
+    texts = best.join(geocodes.select("location", "components"), "location")
     placed = spread_join(texts, places, ["n_id"], spread_by=["location"], costly=True)
     return placed.withColumnRenamed("location", "profile_location").select(MAPPING_COLUMNS)
 

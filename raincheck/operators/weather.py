@@ -130,9 +130,9 @@ def unstored_rows(offered: DataFrame, weather: DataFrame, priority: str = "activ
     return first_per_group(offered, SERIES, [priority]).join(stored, SERIES, "left_anti")
 
 
-def new_rows(offered: DataFrame, weather: DataFrame, priority: str = "activity_day") -> DataFrame:
+def new_rows(offered: DataFrame, weather: DataFrame) -> DataFrame:
     """The ``unstored_rows`` with unused ids, ready to append."""
-    return with_new_ids(unstored_rows(offered, weather, priority), highest_id(weather)).select(WEATHER_COLUMNS)
+    return with_new_ids(unstored_rows(offered, weather), highest_id(weather)).select(WEATHER_COLUMNS)
 
 
 def restated_counts(weather: DataFrame, activity: DataFrame) -> DataFrame:

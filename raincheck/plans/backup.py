@@ -1,9 +1,9 @@
-"""Backing up the tables of the batch jobs, and restoring them.
+"""Backing up the tables of the jobs, and restoring them.
 
 A backup is a warehouse of its own with one write per table, so it is free of superseded rows and small files. Its
-manifest holds each table's size and checksum as read from the source. Published results and the tables and progress
-of streams are left out, since they can be computed again. So is the record of loaded files, which may lag behind the
-events and which the next import derives from them.
+manifest holds each table's size and checksum as read from the source. Streams keep their progress. Published results
+are left out, since they can be computed again. So is the record of loaded files, which may lag behind the events and
+which the next import derives from them.
 """
 
 from collections.abc import Mapping
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.plans.warehouse import Warehouse
-from raincheck.primitives.rows import union_all
-from raincheck.sources.tables import Table
+from raincheck.primitives.rows import checksum, union_all
+from raincheck.sources.folders import Folder
+from raincheck.sources.tables import PROGRESS_FOLDER, Table
 
 
 class BackupError(Exception):
@@ -66,6 +67,8 @@ def _copy(tables: Mapping[str, DataFrame], source: Warehouse, target: Warehouse)
         raise BackupError(f"{target.folder} is in use; choose a new folder")
     for name, rows in tables.items():
         target.tables[name].replace(rows, tag)
+        original, copy = (Folder(side.spark, side.tables[name].path) for side in (source, target))
+        original.copy_entry(PROGRESS_FOLDER, copy)
 
 
 def _checksums(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,7 +77,7 @@ def _checksums(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.agg(
             F.lit(name).alias("name"),
             F.count("*").alias("n_rows"),
-            F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("checksum"),
+            checksum(rows.columns).alias("checksum"),
         )
         for name, rows in tables.items()
     )

@@ -7,7 +7,7 @@ from raincheck.functions.dates import ALL_DAYS, DayRange
 from raincheck.operators import activity, catalog, events, geocodes, mappings, profiles, readings, weather
 from raincheck.plans.warehouse import Warehouse
 from raincheck.primitives.rows import union_all
-from raincheck.sources.event_files import write_archive
+from raincheck.sources.event_files import is_due, write_archive
 from raincheck.sources.inputs import Inputs
 from raincheck.sources.scratch import scratch_folder
 
@@ -46,9 +46,9 @@ class Dataset:
         return self._current("gh_events").drop("path")
 
     def unpack_archive(self) -> str:
-        """Lay the table of event lines out as an archive in scratch space, and return its folder."""
+        """Lay the due files in the table of event lines out as an archive in scratch space, and return its folder."""
         archive = scratch_folder(self.spark, "archive")
-        write_archive(self.inputs.table("event_lines"), archive)
+        write_archive(self.inputs.table("event_lines").where(is_due("path")), archive)
         return archive
 
     def users(self) -> DataFrame:
@@ -67,9 +67,13 @@ class Dataset:
         return answers.unionByName(self.warehouse.locations.read().join(answers, "location", "left_anti"))
 
     def geocodes(self) -> DataFrame:
-        """The geocoder's answers, typed."""
+        """The geocoder's answers and the borrowed ones, typed."""
         return geocodes.parse_geocodes(self.locations())
 
+    def own_geocodes(self) -> DataFrame:
+        """The geocoder's own answers, typed. A borrowed one must neither be a place's spelling nor settle a request."""
+        return geocodes.parse_geocodes(self.inputs.table_on_all_cores("locations"))
+
     def crosswalk(self) -> DataFrame:
         """The geocoder's country codes beside the catalog's."""
         return self.inputs.table("country_codes")
@@ -95,7 +99,7 @@ class Dataset:
 
     def mapping(self, category: str | None = None) -> DataFrame:
         """One profile text per place of the stored catalog, matched afresh."""
-        return mappings.place_mapping(self.geocodes(), self.catalog(category))
+        return mappings.place_mapping(self.own_geocodes(), self.catalog(category))
 
     def mapping_in_use(self) -> DataFrame:
         """The mapping that events are counted by: the stored one if there is one, whichever way it was matched."""

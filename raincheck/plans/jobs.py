@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from raincheck.functions.dates import DayRange
 from raincheck.operators import catalog, events, pages, profiles, weather
 from raincheck.plans.warehouse import Warehouse
-from raincheck.primitives.rows import highest_id, with_new_ids
+from raincheck.primitives.rows import checksum, highest_id, with_new_ids
+from raincheck.primitives.skew import spread_join
 from raincheck.sources import event_files
-from raincheck.sources.scratch import checkpointed
+from raincheck.sources.scratch import checkpointed, releasing_scratch, staged
+from raincheck.sources.tables import BATCH_TAG
 
 # The days that the study covers, unless a job is given others.
 PROFILE_DAYS = DayRange(date(2020, 1, 1), date(2020, 3, 31))
@@ -27,44 +29,75 @@ FILES_PER_COMMIT = 10_000
 log = logging.getLogger(__name__)
 
 
-def import_events(warehouse: Warehouse, archive: str, files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
-    """Load the archive's new files, each whole or not at all, and return the appended events.
+def import_events(
+    warehouse: Warehouse, archive: str, files_per_commit: int = FILES_PER_COMMIT, reload: bool = False
+) -> DataFrame:
+    """Load the archive's new files, each whole or not at all, and return the events that were written.
 
-    Files are chosen by name, so those loaded earlier are never opened again. A file with a bad line is listed in
+    Files are chosen by name, so those loaded earlier are not opened again. A file with a bad line is listed in
     ``held_files`` and tried again by the next run. A stop loses the work on at most ``files_per_commit`` files.
+
+    With ``reload``, all files are read, and one that now holds other events takes the place of its earlier load.
     """
-    _record_loaded_files(warehouse)
-    due = event_files.list_due_files(warehouse.spark, archive)
-    waiting = due.join(warehouse.loaded_files.read(), "path", "left_anti").orderBy("path").toLocalIterator()
-    tags = []
-    while files := {file.path: file.source for file in islice(waiting, files_per_commit)}:
-        held = _hold_back_bad_files(warehouse, event_files.read_lines(warehouse.spark, archive, files.values()))
-        log.info("loading %d event files and holding back %d", len(files) - len(held), len(held))
-        if sound := [source for path, source in files.items() if path not in held]:
-            tags.append(_append_events(warehouse, event_files.read_lines(warehouse.spark, archive, sound)))
-            _record_loaded_files(warehouse)
+    spark = warehouse.spark
+    record_loaded_files(warehouse)
+    due = event_files.list_due_files(spark, archive)
+    chosen = due if reload else due.join(warehouse.loaded_files.read(), "path", "left_anti")
+    waiting = chosen.orderBy("path").toLocalIterator()
+    write, tags = warehouse.events.upsert if reload else warehouse.events.append, []
+    while sources := [file.source for file in islice(waiting, files_per_commit)]:
+        with releasing_scratch(spark):
+            sound = _sound_files(warehouse, event_files.read_lines(spark, archive, sources))
+            if reload:
+                sound = staged(_changed_files(warehouse, sound))
+            if not sound.isEmpty():
+                tags.append(write(numbered_events(warehouse, sound)))
+                record_loaded_files(warehouse)
     return warehouse.events.written_by(*tags).drop("day")
 
 
-def _hold_back_bad_files(warehouse: Warehouse, lines: DataFrame) -> set[str]:
-    """List the faults of one commit's files as rejects, and return the paths of the files that have any."""
-    faults = checkpointed(events.faults_per_file(events.parse_lines(lines)))
+def _sound_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Parse one commit's files, list their faults as rejects, and return the events of the files that have none."""
+    parsed = events.parse_once(lines)
+    faults = events.faults_per_file(parsed)
     warehouse.held_files.append_missing(faults)
-    return {fault.path for fault in faults.select("path").collect()}
+    held = {fault.path for fault in faults.select("path").collect()}
+    log.info("holding back %d event files", len(held))
+    return parsed.where(~F.col("path").isin(held))
+
+
+def _changed_files(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    loaded = warehouse.loaded_files.read().groupBy("path").agg(F.max_by("content", "last_id").alias("content"))
+    offered = parsed.groupBy("path").agg(checksum(events.EVENT_FIELDS).alias("content"))
+    changed = staged(offered.join(loaded, ["path", "content"], "left_anti"))
+    return spread_join(parsed, changed, ["path"], "left_semi", spread_by=events.EVENT_FIELDS)
 
 
-def _append_events(warehouse: Warehouse, lines: DataFrame) -> str:
-    parsed = events.parse_lines(with_new_ids(lines, highest_id(warehouse.loaded_files.read(), "last_id")))
-    return warehouse.events.append(events.with_day(parsed.select("id", *events.EVENT_FIELDS, "path")))
+def numbered_events(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Parsed lines as rows of the events table, with ids above those of all recorded files."""
+    above = highest_id(warehouse.loaded_files.read(), "last_id")
+    return events.with_day(with_new_ids(parsed.select(*events.EVENT_FIELDS, "path"), above))
 
 
-def _record_loaded_files(warehouse: Warehouse) -> None:
+def record_loaded_files(warehouse: Warehouse) -> None:
     """Derive the record of loaded files from the events' own commits, so that a stop between the two is harmless."""
     recorded = set(warehouse.loaded_files.tags())
     for tag in warehouse.events.tags():
         if tag not in recorded:
             files = warehouse.events.written_by(tag).groupBy("path")
-            warehouse.loaded_files.append(files.agg(F.count("*").alias("n_events"), F.max("id").alias("last_id")), tag)
+            record = files.agg(
+                F.count("*").alias("n_events"),
+                F.max("id").alias("last_id"),
+                checksum(events.EVENT_FIELDS).alias("content"),
+                F.lit(tag.startswith(BATCH_TAG)).alias("streamed"),
+            )
+            warehouse.loaded_files.append(record, tag)
+
+
+def tag_for_responses(job: str, responses: DataFrame) -> str:
+    """A tag that stays the same until further responses land, so that a job that is repeated changes nothing."""
+    n_responses, content = responses.agg(F.count("*"), checksum(["seq"])).first()
+    return f"{job}-{n_responses}-{content}"
 
 
 def upsert_users(

@@ -34,6 +34,7 @@ class Refresh:
     :param matching: one of ``MATCHINGS``.
     :param translate_codes: match countries through the table of country codes, as ``best-place`` always does.
     :param all_pages: look for a reading beyond the first page of an answer.
+    :param reload: let event files that have changed take the place of their earlier load.
     """
 
     data: Dataset
@@ -45,6 +46,7 @@ class Refresh:
     matching: str = "one-spelling"
     translate_codes: bool = False
     all_pages: bool = False
+    reload: bool = False
 
     def __post_init__(self) -> None:
         if self.matching not in MATCHINGS:
@@ -69,7 +71,8 @@ class Refresh:
         return report.in_report_order(self.data.warehouse.report.read())
 
     def _import_events(self) -> None:
-        jobs.import_events(self.data.warehouse_with("gh_events"), self.archive or self.data.unpack_archive())
+        archive = self.archive or self.data.unpack_archive()
+        jobs.import_events(self.data.warehouse_with("gh_events"), archive, reload=self.reload)
 
     def _refresh_profiles(self) -> None:
         jobs.refresh_profiles(
@@ -86,7 +89,8 @@ class Refresh:
 
     def _refresh_mapping(self) -> None:
         crosswalk = self.data.crosswalk() if self.translate_codes or self.matching == "best-place" else None
-        mapping = MATCHINGS[self.matching](self.data.geocodes(), self.data.catalog(), crosswalk)
+        geocodes = self.data.own_geocodes() if self.matching == "one-spelling" else self.data.geocodes()
+        mapping = MATCHINGS[self.matching](geocodes, self.data.catalog(), crosswalk)
         jobs.refresh_mapping(self.data.warehouse, mapping, self.run_id)
 
     def _enrich_weather(self) -> None:

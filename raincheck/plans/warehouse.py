@@ -7,9 +7,9 @@ from raincheck.sources.tables import Table
 
 
 class Warehouse:
-    """A folder of stored tables. ``tables`` holds those of the batch jobs by name; each is also an attribute.
+    """A folder of stored tables. ``tables`` holds those of the jobs by name; the batch jobs' are also attributes.
 
-    Published results and the tables of streaming jobs lie in the same folder, under names of their own.
+    Published results lie in the same folder, under names of their own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -17,7 +17,7 @@ class Warehouse:
         self.folder = folder.rstrip("/")
         self.tables: dict[str, Table] = {}
 
-        self.events = self._keep("gh_events", schemas.STORED_EVENTS, partition_by="day", bulk=True)
+        self.events = self._keep("gh_events", schemas.STORED_EVENTS, key=("path",), partition_by="day", bulk=True)
         self.loaded_files = self._keep("loaded_files", schemas.LOADED_FILES)
         self.users = self._keep("users", schemas.USERS, key=("id",))
         self.locations = self._keep("locations", schemas.LOCATIONS)
@@ -31,6 +31,18 @@ class Warehouse:
         self.catalog_rejects = self._keep("rejects/catalog", schemas.PAGE_REJECTS)
         self.weather_rejects = self._keep("rejects/weather", schemas.PAGE_REJECTS)
 
+        self._keep("rejects/event_lines", schemas.LINE_REJECTS)
+        self._keep("live/unique_events", schemas.UNIQUE_EVENTS, partition_by="day")
+        self._keep("live/daily_activity", schemas.PLACE_COUNTS, key=("day", "location_id"))
+        self._keep("live/closed_day_activity", schemas.PLACE_COUNTS)
+        self._keep("live/activity_with_rain", schemas.COUNTS_WITH_RAIN, key=("day", "location_id"))
+        self._keep("live/profile_requests", schemas.PROFILE_REQUESTS)
+        self._keep("live/profile_results", schemas.PROFILE_RESULTS)
+        self._keep("live/weather_pending", schemas.PLACE_COUNTS, partition_by="day")
+        self._keep("live/weather_offers", schemas.WEATHER_OFFERS, partition_by="activity_day")
+        self._keep("live/page_landings", schemas.PAGE_LANDINGS, partition_by="day")
+        self._keep("live/download_status", schemas.DOWNLOAD_STATUS, key=("location_id", "day"))
+
     def table(self, name: str, schema: str, **layout) -> Table:
         """A table of this warehouse. ``layout`` takes the further fields of ``Table``."""
         return Table(self.spark, f"{self.folder}/{name}", schema, **layout)

@@ -52,3 +52,8 @@ def with_new_ids(rows: DataFrame, above: int) -> DataFrame:
     The ids have gaps, and are fixed only once the rows are written.
     """
     return rows.select((F.monotonically_increasing_id() + (above + 1)).alias("id"), "*")
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that depends on the rows' values but not on their order. Hashes skip nulls, so those are marked."""
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)"))

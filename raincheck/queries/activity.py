@@ -6,12 +6,13 @@ only clue to where the event happened. Events that were loaded twice count twice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from raincheck.analysis import accounts, coverage, regions, sketches
+from raincheck.analysis import accounts, coverage, regions, sessions, sketches
 from raincheck.functions.dates import ALL_DAYS, DayRange
 from raincheck.operators import activity, mappings, matching, profiles, readings
 from raincheck.operators.events import in_range
 from raincheck.operators.geocodes import countries_by_text
 from raincheck.plans.dataset import Dataset
+from raincheck.primitives.skew import spread_join
 from raincheck.sources.scratch import staged
 
 
@@ -64,7 +65,8 @@ def event_geolocation_funnel(spark: SparkSession, folder: str, warehouse: str |
     Undated events appear under a null day.
     """
     data = Dataset(spark, folder, warehouse)
-    return coverage.event_funnel(data.events(), data.users(), mappings.match_status(data.geocodes(), data.catalog()))
+    status = mappings.match_status(data.own_geocodes(), data.catalog())
+    return coverage.event_funnel(data.events(), data.users(), status)
 
 
 def events_with_weather(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -163,3 +165,19 @@ def approx_rolling_active_users(spark: SparkSession, folder: str, warehouse: str
     data = Dataset(spark, folder, warehouse)
     user_days = in_range(data.events(), ALL_DAYS).groupBy("userid", "day").count().join(_home_countries(data), "userid")
     return sketches.rolling_users(data.warehouse.publish("daily_author_sketches", sketches.daily_summaries(user_days)))
+
+
+def work_sessions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Each author's working sessions, which a pause of over 30 minutes ends, to measure time rather than events.
+
+    A session has the author's best place and the first usable rain reading there on the day it starts, or nulls.
+    """
+    data = Dataset(spark, folder, warehouse)
+    best = matching.best_places(staged(data.geocodes()), data.catalog(), data.crosswalk())
+    places = staged(best.selectExpr("location", "n_id AS location_id"))
+    homes = spread_join(activity.authors(data.users()), places, ["location"], "left", spread_by=["userid"])
+    placed = sessions.sessions(data.events()).join(homes.select("userid", "user_id", "location_id"), "userid")
+    dated = placed.selectExpr("*", "date(session_start) AS day")
+    rain = readings.first_values(readings.sound_readings(data.readings()), [readings.RAIN])
+    joined = spread_join(dated, rain, readings.PLACE_DAY, "left", spread_by=["userid"], costly=True)
+    return joined.select("user_id", "session_start", "session_end", "n_events", "location_id", "prcp")

@@ -139,3 +139,19 @@ SELECT d.country, d.day, n_events, count(DISTINCT user_id) FILTER (a.day > d.day
 FROM (SELECT country, day, sum(n)::BIGINT AS n_events FROM active GROUP BY ALL) d
 JOIN active a ON a.country = d.country AND a.day BETWEEN d.day - 27 AND d.day GROUP BY ALL
 """
+
+WORK_SESSIONS = f"""
+WITH pauses AS (
+    SELECT user_id, location, createdat,
+           createdat - lag(createdat) OVER (PARTITION BY user_id ORDER BY createdat) > INTERVAL 30 MINUTE AS resumes
+    FROM ({AUTHORED_EVENTS}) WHERE user_id IS NOT NULL AND createdat IS NOT NULL
+),
+numbered AS (SELECT *, sum(if(resumes, 1, 0)) OVER (PARTITION BY user_id ORDER BY createdat) AS number FROM pauses),
+spans AS (
+    SELECT user_id, location, min(createdat) AS session_start, max(createdat) AS session_end, count(*) AS n_events
+    FROM numbered GROUP BY user_id, location, number
+)
+SELECT user_id, session_start, session_end, n_events, n_id AS location_id, rain.value AS prcp
+FROM spans LEFT JOIN ({BEST_PLACE_MATCH}) USING (location)
+LEFT JOIN ({FIRST_USABLE_READINGS}) rain ON datatype = 'PRCP' AND rain.location_id = n_id AND day = session_start::DATE
+"""

@@ -5,6 +5,7 @@ smallest in byte order is, so that results do not depend on the order of rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from raincheck.analysis import coverage
 from raincheck.functions.text import is_blank
@@ -22,6 +23,15 @@ def _addresses(data: Dataset) -> DataFrame:
     return checkpointed(data.geocodes().select("location", "in_state", "city_like", *_ADDRESS))
 
 
+def _store_mapping(spark: SparkSession, folder: str, warehouse: str | None, category: str, kind: str) -> DataFrame:
+    """Replace one kind of place in the mapping that events are counted by. A given warehouse keeps the other kind."""
+    data = Dataset(spark, folder, warehouse)
+    mapping = data.mapping(category)
+    if warehouse:
+        mapping = mapping.unionByName(data.mapping_in_use().where(f"kind != '{kind}'"))
+    return jobs.refresh_mapping(data.warehouse, mapping).where(f"kind = '{kind}'")
+
+
 def structured_locations(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Store the geocoder's answers as a typed table of locality, state, country and coordinates.
 
@@ -47,7 +57,7 @@ def geocode_requests(spark: SparkSession, folder: str, warehouse: str | None = N
     blank texts are not worth a request.
     """
     data = Dataset(spark, folder, warehouse)
-    texts = geocodes.texts_to_geocode(data.events(), data.users(), data.geocodes())
+    texts = geocodes.texts_to_geocode(data.events(), data.users(), data.own_geocodes())
     return data.warehouse.publish("requests/geocodes", texts)
 
 
@@ -72,8 +82,9 @@ def fuzzy_location_match(spark: SparkSession, folder: str, warehouse: str | None
 def geocode_profile_texts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Geocode new profile texts from the stored answers and add them to the warehouse's locations.
 
-    Returns each new text with its place and the method that found it; those of method ``none`` are not added. Later
-    jobs use an added answer until the geocoder delivers its own for that text.
+    Returns each new text with its place and the method that found it; those of method ``none`` are not added. Jobs
+    that count every spelling use an added answer until the geocoder, which is still asked, delivers its own. An added
+    text never becomes a place's one spelling.
     """
     data = Dataset(spark, folder, warehouse)
     known = data.locations()
@@ -91,8 +102,7 @@ def countries_in_profiles(spark: SparkSession, folder: str, warehouse: str | Non
 
     The geocoder's code is compared with the catalog's as it is; ``countries_by_crosswalk`` shows where that misleads.
     """
-    data = Dataset(spark, folder, warehouse)
-    stored = data.warehouse.publish("countries_in_profiles", data.mapping(COUNTRIES))
+    stored = _store_mapping(spark, folder, warehouse, COUNTRIES, "country")
     return stored.selectExpr("shortname", "profile_location", "n_name AS n_shortname", "n_id")
 
 
@@ -102,22 +112,22 @@ def cities_in_profiles(spark: SparkSession, folder: str, warehouse: str | None =
     A text must lie in a state but not in a minor division of one. Only names are compared, so namesakes in different
     countries get the same text; ``city_homonym_resolve`` tells them apart.
     """
-    data = Dataset(spark, folder, warehouse)
-    stored = data.warehouse.publish("cities_in_profiles", data.mapping(CITIES))
+    stored = _store_mapping(spark, folder, warehouse, CITIES, "city")
     return stored.selectExpr(
         "n_id", "profile_location", "shortname", "n_name", "array_size(components) AS n_components"
     )
 
 
 def mapping_refresh(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Replace the stored catalog's mappings by those of the landed download; return what changed per place.
+    """Replace the stored mappings by those of the landed download; return what changed per place.
 
     Countries and cities are replaced in a single write, so a reader never sees one refreshed without the other.
     """
     data = Dataset(spark, folder, warehouse)
-    texts = checkpointed(data.geocodes().select("location", "shortname", "components", "country_like", "city_like"))
-    old = checkpointed(mappings.place_mapping(texts, data.catalog()))
-    data.warehouse.mapping.seed(old)
+    texts = data.own_geocodes().select("location", "shortname", "components", "country_like", "city_like")
+    texts = checkpointed(texts)
+    data.warehouse.mapping.seed(mappings.place_mapping(texts, data.catalog()))
+    old = data.warehouse.mapping.read().groupBy("kind", "n_id").agg(F.min("profile_location").alias("profile_location"))
     new = jobs.refresh_mapping(data.warehouse, mappings.place_mapping(texts, data.downloaded_catalog()))
     return mappings.mapping_changes(old, new)
 
@@ -125,7 +135,7 @@ def mapping_refresh(spark: SparkSession, folder: str, warehouse: str | None = No
 def match_coverage(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """How many profile texts survive each stage from geocoding to the mappings, and their percentage of all."""
     data = Dataset(spark, folder, warehouse)
-    return coverage.text_funnel(mappings.match_status(data.geocodes(), data.catalog()))
+    return coverage.text_funnel(mappings.match_status(data.own_geocodes(), data.catalog()))
 
 
 def unmatched_places_ranked(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -173,12 +183,14 @@ def nearest_city_match(spark: SparkSession, folder: str, warehouse: str | None =
 def best_place_match(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Store each profile text's best catalog place: by name, else radius, else state, else country.
 
-    Every geocoded text gets one row, with the ``method`` that placed it and the number of users who wrote it.
+    Every geocoded text gets one row, with the ``method`` that placed it and the number of users who wrote it. The
+    result becomes the mapping that the warehouse's events are counted by.
     """
     data = Dataset(spark, folder, warehouse)
-    best = matching.best_places(_addresses(data), data.catalog(), data.crosswalk())
-    counted = best.join(users_per_text(data.users()), "location", "left").fillna(0, ["n_users"])
-    return data.warehouse.publish("best_places", counted)
+    texts = checkpointed(data.geocodes())
+    best = checkpointed(matching.best_places(texts, data.catalog(), data.crosswalk()))
+    jobs.refresh_mapping(data.warehouse, matching.as_mapping(best, texts, data.catalog(), data.crosswalk()))
+    return best.join(users_per_text(data.users()), "location", "left").fillna(0, ["n_users"])
 
 
 def metro_areas(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

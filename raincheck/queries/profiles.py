@@ -63,10 +63,12 @@ def refresh_profiles(
 ) -> DataFrame:
     """Complete the candidates' stored profiles from their first usable lookups; return the users table.
 
-    Results are applied as in ``users_upsert``. A candidate without a usable lookup is left for a later run.
+    Results are applied as in ``users_upsert``. A candidate without a usable lookup is left for a later run. Until
+    further lookups land, running it again for the same days changes nothing.
     """
     data = Dataset(spark, folder, warehouse)
-    jobs.refresh_profiles(data.warehouse_with("users"), data.events(), data.profile_responses(), days)
+    tag = jobs.tag_for_responses(f"refresh-{days.first}-{days.last}", data.inputs.table("profile_responses"))
+    jobs.refresh_profiles(data.warehouse_with("users"), data.events(), data.profile_responses(), days, tag)
     return data.users()
 
 
@@ -77,7 +79,8 @@ def users_upsert(spark: SparkSession, folder: str, warehouse: str | None = None)
     Failed lookups and refused users go to ``rejects/profiles``.
     """
     data = Dataset(spark, folder, warehouse)
-    jobs.upsert_users(data.warehouse_with("users"), checkpointed(data.profile_results()))
+    tag = jobs.tag_for_responses("replay", data.inputs.table("profile_responses"))
+    jobs.upsert_users(data.warehouse_with("users"), checkpointed(data.profile_results()), tag)
     return data.users()
 
 

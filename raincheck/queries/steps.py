@@ -9,17 +9,19 @@ from raincheck.operators import activity, catalog, events, mappings, pages, prof
 from raincheck.operators.catalog import CITIES, COUNTRIES
 from raincheck.operators.readings import PLACE_DAY, SERIES
 from raincheck.plans.dataset import Dataset
-from raincheck.plans.jobs import PROFILE_DAYS, WEATHER_DAYS
+from raincheck.plans.jobs import PROFILE_DAYS
 from raincheck.primitives.rows import first_per_group, highest_id, with_new_ids
 from raincheck.sources.event_files import is_due, read_lines
-from raincheck.sources.scratch import checkpointed
+from raincheck.sources.scratch import checkpointed, staged
 
 SHORT_NAME_PATH = "$[0].address_components[0].short_name"
 
 
 def events_tsv_scan(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """The sound lines of the archive's due files as typed events."""
-    parsed = events.parse_lines(read_lines(spark, Dataset(spark, folder, warehouse).unpack_archive()))
+    """The sound lines of the archive's due files as typed events. The others go to ``rejects/scanned_lines``."""
+    data = Dataset(spark, folder, warehouse)
+    parsed = staged(events.parse_lines(read_lines(spark, data.unpack_archive())))
+    data.warehouse.publish("rejects/scanned_lines", parsed.where("reason IS NOT NULL").select("path", "reason", "line"))
     return parsed.where("reason IS NULL").drop("line", "reason")
 
 
@@ -158,7 +160,7 @@ def city_geocodes(spark: SparkSession, folder: str, warehouse: str | None = None
 
 
 def _matches(data: Dataset, category: str) -> DataFrame:
-    return mappings.all_spellings_mapping(data.geocodes(), data.catalog(category))
+    return mappings.all_spellings_mapping(data.own_geocodes(), data.catalog(category))
 
 
 def country_matches(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -194,9 +196,11 @@ def geolocated_events(spark: SparkSession, folder: str, warehouse: str | None =
 
 
 def activity_counts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Events and authors per day and profile text, before texts without a place drop out."""
+    """Events and authors per day, profile text and place. A text without a place is kept, with nulls."""
     data = Dataset(spark, folder, warehouse)
-    return activity.events_per_text(events.in_range(data.events(), dates.ALL_DAYS), data.users(), "day")
+    per_text = activity.events_per_text(events.in_range(data.events(), dates.ALL_DAYS), data.users(), "day")
+    placed = per_text.join(data.places().withColumnRenamed("profile_location", "location"), "location", "left")
+    return placed.select("location", "day", "country", "country_nid", "city", "city_nid", "n_events", "n_users")
 
 
 def null_to_empty(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -211,7 +215,7 @@ def weather_presence_counts(spark: SparkSession, folder: str, warehouse: str | N
 
 
 def pending_weather(
-    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = WEATHER_DAYS
+    spark: SparkSession, folder: str, warehouse: str | None = None, *, days: DayRange = dates.ALL_DAYS
 ) -> DataFrame:
     """The daily activity that has no stored weather yet."""
     return Dataset(spark, folder, warehouse).pending_activity(days)

@@ -17,8 +17,8 @@ from raincheck.queries.common_sql import (
 from raincheck.queries.events_sql import EVENT_FIELDS, PARSED_LINES
 from raincheck.queries.profiles_sql import CANDIDATE_EVENTS, CANDIDATE_RESULTS
 from raincheck.queries.weather_sql import (
+    ACTIVITY_WITHOUT_WEATHER,
     ANSWERS,
-    PENDING_ACTIVITY,
     PRECIPITATION_REPORT,
     as_stored,
     offered_for,
@@ -106,7 +106,8 @@ FROM ({PLACED_EVENTS})
 """
 
 ACTIVITY_COUNTS = f"""
-SELECT location, day, count(*) AS n_events, count(DISTINCT user_id) AS n_users FROM ({AUTHORED_EVENTS})
+SELECT location, day, country, country_nid, city, city_nid, count(*) AS n_events, count(DISTINCT user_id) AS n_users
+FROM ({AUTHORED_EVENTS}) LEFT JOIN ({PLACES}) ON location = profile_location
 WHERE location IS NOT NULL AND day IS NOT NULL GROUP BY ALL
 """
 
@@ -118,7 +119,7 @@ FROM ({ACTIVITY})
 
 WEATHER_PRESENCE_COUNTS = "SELECT location_id, day::DATE AS day, count(*) AS n_rows FROM location_weather GROUP BY ALL"
 
-PENDING_WEATHER = PENDING_ACTIVITY
+PENDING_WEATHER = ACTIVITY_WITHOUT_WEATHER
 
 FIRST_PAGE_LIMIT = f"SELECT * EXCLUDE (usable) FROM ({READINGS}) WHERE pos <= 25"
 

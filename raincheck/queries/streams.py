@@ -6,9 +6,15 @@ A replay always writes to a new scratch warehouse, so it cannot count rows into
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raincheck.operators.activity import daily_activity
+from raincheck.operators.events import distinct_events
 from raincheck.plans.dataset import Dataset
+from raincheck.plans.jobs import import_events
+from raincheck.sources.event_files import stream_lines
+from raincheck.sources.scratch import staged
 from raincheck.streaming import activity, events, jobs, profiles, weather
 from raincheck.streaming.replay import Replay
+from raincheck.streaming.sinks import catch_up
 
 # All that the counting jobs read of an event. Their replays copy no more than this.
 _COUNTED = ("id", "userid", "createdat")
@@ -22,8 +28,30 @@ def stream_events_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """
     data, replay = Dataset(spark, folder), Replay(spark)
     replay.add_event_files(data.inputs.table("event_lines"))
-    replay.play(jobs.ingest_events(data, replay.landing))
-    return events.ingested_events(data.warehouse).read().drop("day")
+    replay.play(events.ingest(stream_lines(spark, replay.landing.folder), data.warehouse))
+    return data.warehouse.events.read().drop("id", "day")
+
+
+def stream_archive_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed the stored events from the stream and the batch import in turn; return the counts per day and place.
+
+    The two share one record of loaded files, so each archived event is counted once whichever of them loads it.
+    ``unique_count`` also counts events that agree in everything but their id only once.
+    """
+    data, replay = Dataset(spark, folder), Replay(spark)
+    replay.add_event_files(data.inputs.table("event_lines"))
+    ingest = jobs.ingest_events(data, replay.landing)
+    replay.deliver(0)
+    catch_up(ingest)
+    replay.deliver(1)
+    import_events(data.warehouse, replay.landing.folder)
+    replay.play(ingest)
+
+    places = staged(data.places())
+    counts, unique = (daily_activity(e, data.users(), places) for e in (data.events(), distinct_events(data.events())))
+    return counts.select("day", "location_id", "location_name", "count").join(
+        unique.selectExpr("day", "location_id", "count AS unique_count"), ["day", "location_id"]
+    )
 
 
 def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:

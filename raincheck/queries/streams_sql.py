@@ -1,12 +1,20 @@
 """DuckDB SQL for the final tables of ``queries.streams``."""
 
-from raincheck.queries.common_sql import ACTIVITY, PLACED_EVENTS, WEATHER_LANDINGS
+from raincheck.queries.common_sql import ACTIVITY, PLACED_EVENTS, PLACES, WEATHER_LANDINGS
 from raincheck.queries.events_sql import EVENT_FIELDS, PARSED_LINES
 from raincheck.queries.profiles_sql import CANDIDATE_EVENTS, USERS_UPSERT
 from raincheck.queries.weather_sql import ANSWERS, PENDING_ACTIVITY, unstored_for
 
 STREAM_EVENTS_INGEST = f"SELECT {EVENT_FIELDS}, path FROM ({PARSED_LINES}) WHERE reason IS NULL"
 
+STREAM_ARCHIVE_ACTIVITY = f"""
+WITH loaded AS (SELECT {EVENT_FIELDS} FROM gh_events UNION ALL SELECT {EVENT_FIELDS} FROM ({STREAM_EVENTS_INGEST}))
+SELECT createdat::DATE AS day, location_id, location_name, sum(copies)::BIGINT AS count, count(*) AS unique_count
+FROM (SELECT {EVENT_FIELDS}, count(*) AS copies FROM loaded GROUP BY ALL)
+JOIN users ON users.id::VARCHAR = userid JOIN ({PLACES}) ON location = profile_location
+WHERE createdat IS NOT NULL GROUP BY ALL
+"""
+
 STREAM_EVENT_DEDUP = f"SELECT min(id) AS id, {EVENT_FIELDS} FROM gh_events GROUP BY ALL"
 
 STREAM_DAILY_ACTIVITY = f"SELECT day, location_id, location_name, count FROM ({ACTIVITY})"

@@ -19,11 +19,13 @@ MEASUREMENT_PAGES_FLATTEN = READINGS
 
 ANSWERS = f"SELECT location_id, day, seq, page.results FROM ({WEATHER_PAGES}) WHERE page_offset = 1"
 
-PENDING_ACTIVITY = f"""
-SELECT * FROM ({ACTIVITY}) a WHERE day BETWEEN '2020-01-06' AND '2020-01-31'
-AND NOT EXISTS (FROM location_weather w WHERE w.day = a.day AND w.location_id IN (city_nid, country_nid))
+ACTIVITY_WITHOUT_WEATHER = f"""
+SELECT * FROM ({ACTIVITY}) a
+WHERE NOT EXISTS (FROM location_weather w WHERE w.day = a.day AND w.location_id IN (city_nid, country_nid))
 """
 
+PENDING_ACTIVITY = f"SELECT * FROM ({ACTIVITY_WITHOUT_WEATHER}) WHERE day BETWEEN '2020-01-06' AND '2020-01-31'"
+
 WEATHER_REQUESTS = f"""
 SELECT location_id, day::VARCHAR AS startdate, day::VARCHAR AS enddate, 'GHCND' AS datasetid, 'metric' AS units,
        25 AS page_limit, count, seq IS NOT NULL AS landed

@@ -68,7 +68,7 @@ PAGE_METADATA = "struct<resultset: struct<offset: int, count: int, limit: int>>"
 
 # The tables that only a warehouse has. A stored event also names its file, and its day is its partition.
 STORED_EVENTS = f"{EVENTS}, path string, day date"
-LOADED_FILES = "path string, n_events bigint, last_id bigint"
+LOADED_FILES = "path string, n_events bigint, last_id bigint, content decimal(38,0), streamed boolean"
 CATALOG_FILES = "jsonrecord string, category string"
 PLACE_MAPPING = (
     "kind string, n_id string, n_name string, profile_location string, shortname string, "
@@ -82,6 +82,26 @@ FILE_REJECTS = "path string, reason string, n_lines bigint, example string"
 PROFILE_REJECTS = "seq bigint, reason string, id bigint, name string, n_results bigint"
 PAGE_REJECTS = "seq bigint, reason string, detail string"
 
+# The tables of the streaming jobs.
+LINE_REJECTS = "path string, reason string, line string"
+UNIQUE_EVENTS = f"{EVENTS}, day date"
+PLACE_COUNTS = "day date, location_id string, location_name string, count bigint"
+COUNTS_WITH_RAIN = "day date, location_id string, count bigint, answer_seq bigint, prcp double"
+PROFILE_REQUESTS = "username string, event_id bigint, userid string, createdat timestamp_ntz"
+PROFILE_RESULTS = (
+    "seq bigint, id bigint, login string, location string, code int, reject_reason string, username string, "
+    "fetched timestamp_ntz"
+)
+WEATHER_OFFERS = (
+    "seq bigint, activity_day date, reading double, datatype string, day timestamp_ntz, value decimal(7,2), "
+    "location_name string, location_id string, count int"
+)
+PAGE_LANDINGS = "seq bigint, location_id string, day date, page_offset int, readable boolean, total int, page_size int"
+DOWNLOAD_STATUS = (
+    "location_id string, day date, n_landings bigint, n_unreadable bigint, pages_needed int, pages_landed int, "
+    "complete boolean"
+)
+
 
 def column_names(schema: str) -> list[str]:
     """The column names of one of the flat schemas above, in order."""

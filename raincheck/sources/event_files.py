@@ -1,7 +1,8 @@
 """The archive: event files in nested folders.
 
 A file's ``path`` is relative to the archive. A file is either an ordinary one or, when Spark wrote it, a folder
-``folder=<its folder>/file=<its name>`` of parts, so that no single task has to write a large file.
+``folder=<its folder>/file=<its name>`` of parts, so that no single task has to write a large file. A long folder
+goes on in further levels ``more1=``, ``more2=`` and so on, because file systems limit the length of a name.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,6 +15,7 @@ from raincheck.sources.inputs import FILE_STREAM
 
 DUE_FILE_NAME = "parsed_events.tsv"
 
+_LEVEL_CHARACTERS = 60
 _URI = "_metadata.file_path"
 _IS_PART = f"contains({_URI}, '/file={DUE_FILE_NAME}/')"
 
@@ -25,29 +27,42 @@ def is_due(path: str) -> Column:
 
 def write_archive(lines: DataFrame, archive: str, subfolders: Sequence[str] = ()) -> None:
     """Lay ``(path, line_no, line)`` rows out as the files of a new archive, below the ``subfolders`` columns."""
-    layout = [*subfolders, "folder", "file"]
     named = lines.withColumn("file", F.substring_index("path", "/", -1))
-    placed = named.withColumn("folder", F.expr("'/' || left(path, length(path) - length(file))"))
+    folder = F.expr("left(path, length(path) - length(file))")
+    starts = range(0, named.agg(F.max(F.length(folder))).first()[0] or 1, _LEVEL_CHARACTERS)
+    levels = {
+        f"more{number}" if number else "folder": F.concat(F.lit("/"), F.substring(folder, start + 1, _LEVEL_CHARACTERS))
+        for number, start in enumerate(starts)
+    }
+    layout = [*subfolders, *levels, "file"]
+    placed = named.withColumns(levels)
     ordered = placed.orderBy(*layout, "line_no").select(*layout, "line")
     ordered.write.partitionBy(*layout).text(archive)
 
 
 def list_due_files(spark: SparkSession, archive: str) -> DataFrame:
     """The ``path`` of each due file and the ``source`` to read it from. No file is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal_path(archive))
+    listing = spark.read.load(_everything_in(spark, archive), "binaryFile", recursiveFileLookup=True)
     source = _decoded(f"if({_IS_PART}, regexp_replace({_URI}, '/[^/]*$', ''), {_URI})")
     return _of_due_files(listing, archive, f"{source} AS source").groupBy("path").agg(F.min("source").alias("source"))
 
 
 def read_lines(spark: SparkSession, archive: str, sources: Iterable[str] | None = None) -> DataFrame:
     """The ``(path, line)`` rows of all due files, or only of the given sources from ``list_due_files``."""
-    paths = [literal_path(source) for source in ([archive] if sources is None else sources)]
+    paths = _everything_in(spark, archive) if sources is None else [literal_path(source) for source in sources]
     return _of_due_files(spark.read.text(paths, recursiveFileLookup=True), archive, "value AS line")
 
 
 def stream_lines(spark: SparkSession, archive: str) -> DataFrame:
-    """The ``(path, line)`` rows of due files as they arrive."""
-    return _of_due_files(spark.readStream.options(**FILE_STREAM).text(literal_path(archive)), archive, "value AS line")
+    """The ``(path, line)`` rows of due files as they arrive. A new hidden folder is watched from the next start."""
+    scan = spark.readStream.options(**FILE_STREAM).text(_everything_in(spark, archive))
+    return _of_due_files(scan, archive, "value AS line")
+
+
+def _everything_in(spark: SparkSession, archive: str) -> str:
+    """A pattern for the archive and for the folders in it that Spark lists only if they are named."""
+    hidden = [literal_path(path).replace(",", r"\,") for path in Folder(spark, archive).hidden_folders()]
+    return f"{literal_path(archive)}/{{{','.join(['.', *hidden])}}}" if hidden else literal_path(archive)
 
 
 def _of_due_files(scan: DataFrame, archive: str, column: str) -> DataFrame:
@@ -57,7 +72,8 @@ def _of_due_files(scan: DataFrame, archive: str, column: str) -> DataFrame:
     """
     ordinary = _decoded(f"substr({_URI}, {len(Folder(scan.sparkSession, archive).uri) + 2})")
     # A folder's name is escaped once as a partition value and once more in the URI.
-    escaped = f"substr(substring_index(substring_index({_URI}, '/', -3), '/', 1), {len('folder=%252F') + 1})"
+    levels = f"substring_index(substring_index({_URI}, '/folder=%252F', -1), '/file=', 1)"
+    escaped = f"if(contains({_URI}, '/more1='), regexp_replace({levels}, '/more[0-9]+=%252F', ''), {levels})"
     folder = _decoded(f"replace({escaped}, '%252F', '/')", times=2)
     due = scan.where(f"_metadata.file_name = '{DUE_FILE_NAME}' OR {_IS_PART}")
     return due.selectExpr(f"if({_IS_PART}, {folder} || '{DUE_FILE_NAME}', {ordinary}) AS path", column)

@@ -18,6 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -47,6 +48,29 @@ class Folder:
         found = self._files.globStatus(self._as_path(f"{literal_path(self.path)}/{pattern}")) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def hidden_folders(self) -> list[str]:
+        """The relative paths of the folders below this one whose name starts with ``_`` or ``.``.
+
+        What Spark has written or is writing is not searched.
+        """
+        hidden, unsearched = [], [""] if self._files.exists(self._as_path(self.path)) else []
+        while unsearched:
+            parent = unsearched.pop()
+            for entry in self._files.listStatus(self._as_path(f"{self.path}/{parent}")):
+                name = entry.getPath().getName()
+                if name != "_temporary" and not name.startswith("folder=") and entry.isDirectory():
+                    unsearched.append(f"{parent}{name}/")
+                    if name.startswith(("_", ".")) and not (name.startswith("_") and "=" in name):
+                        hidden.append(parent + name)
+        return hidden
+
+    def copy_entry(self, name: str, target: "Folder") -> None:
+        """Copy an entry, if there is one of that name, into another folder."""
+        if self.holds(name):
+            source, destination = self._as_path(f"{self.path}/{name}"), self._as_path(target.path)
+            copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+            copy(self._files, source, target._files, destination, False, True, self._files.getConf())
+
     def measure(self) -> tuple[int, int]:
         """The number of files at or below this path, and their bytes."""
         summary = self._files.getContentSummary(self._as_path(self.path))

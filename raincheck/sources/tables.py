@@ -11,15 +11,18 @@ from dataclasses import dataclass
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from raincheck.primitives.rows import first_per_group
 from raincheck.sources.folders import Folder, literal_path
 
 UPSERTS_BEFORE_REWRITE = 16
 APPENDS_BEFORE_MERGE = 64
 
+# How the tags of a stream's writes begin, and where in its target table it keeps its progress.
+BATCH_TAG = "batch-"
+PROGRESS_FOLDER = "_progress"
+
 log = logging.getLogger(__name__)
 
 # A replace takes the place of all earlier writes, and a merge of all earlier appends.
@@ -80,8 +83,9 @@ class Table:
         if not upserts:
             return rows
         changes = self._load(upserts)
-        latest = first_per_group(changes, self.key, [F.desc("commit")]) if len(upserts) > 1 else changes
-        return self._unchanged(rows, changes).unionByName(latest.drop("commit"))
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
+        latest = changes.withColumn("_age", age).where("_age = 1") if len(upserts) > 1 else changes
+        return self._unchanged(rows, changes).unionByName(latest.drop("commit", "_age"))
 
     def written_by(self, *tags: str) -> DataFrame:
         """The rows of the writes with those tags."""
@@ -108,7 +112,7 @@ class Table:
         self.append(rows.subtract(self.read()), tag)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add the rows, one per key, each taking the place of a stored row with that key.
+        """Add the rows, which take the place of all stored rows with their keys.
 
         Only these rows are written and readers merge them in. Now and then the table is rewritten as a whole.
         """

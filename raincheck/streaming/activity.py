@@ -13,8 +13,6 @@ from raincheck.plans.warehouse import Warehouse
 from raincheck.sources.tables import Table
 from raincheck.streaming.sinks import each_batch
 
-_COUNTS = "day date, location_id string, location_name string, count bigint"
-
 
 class Locator:
     """Gives streamed events their places, from a snapshot of who lives where that it keeps in the warehouse.
@@ -35,7 +33,7 @@ class Locator:
 
 def live_counts(warehouse: Warehouse) -> Table:
     """The counts that ``count_live`` keeps up to date."""
-    return warehouse.table("live/daily_activity", _COUNTS, key=("day", "location_id"))
+    return warehouse.tables["live/daily_activity"]
 
 
 def count_live(events: DataFrame, locate: Locator, warehouse: Warehouse) -> DataStreamWriter:
@@ -47,7 +45,7 @@ def count_live(events: DataFrame, locate: Locator, warehouse: Warehouse) -> Data
 
 def closed_counts(warehouse: Warehouse) -> Table:
     """The counts that ``count_closed_days`` published."""
-    return warehouse.table("live/closed_day_activity", _COUNTS)
+    return warehouse.tables["live/closed_day_activity"]
 
 
 def count_closed_days(
@@ -67,8 +65,7 @@ def count_closed_days(
 
 def counts_with_rain(warehouse: Warehouse) -> Table:
     """The pairs that ``pair_with_rain`` keeps up to date."""
-    schema = "day date, location_id string, count bigint, answer_seq bigint, prcp double"
-    return warehouse.table("live/activity_with_rain", schema, key=("day", "location_id"))
+    return warehouse.tables["live/activity_with_rain"]
 
 
 def pair_with_rain(events: DataFrame, pages: DataFrame, locate: Locator, warehouse: Warehouse) -> DataStreamWriter:

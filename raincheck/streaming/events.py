@@ -3,38 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from raincheck import schemas
-from raincheck.operators.events import EVENT_FIELDS, parse_lines, unseen_events, with_day
+from raincheck.operators.events import parse_once, unseen_events, with_day
+from raincheck.plans.jobs import numbered_events, record_loaded_files
 from raincheck.plans.warehouse import Warehouse
+from raincheck.primitives.skew import spread_join
 from raincheck.sources.tables import Table
 from raincheck.streaming.sinks import each_batch, stored_on_days_of
 
 
-def ingested_events(warehouse: Warehouse) -> Table:
-    """The events that ``ingest`` loaded, by day."""
-    return warehouse.table("live/events", f"{schemas.EVENT_FIELDS}, path string, day date", partition_by="day")
-
-
 def quarantined_lines(warehouse: Warehouse) -> Table:
     """The lines that ``ingest`` set aside."""
-    return warehouse.table("rejects/event_lines", "path string, reason string, line string")
+    return warehouse.tables["rejects/event_lines"]
 
 
 def ingest(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Load a stream of ``(path, line)`` rows. A bad line is set aside and the rest of its file loads."""
-    target = ingested_events(warehouse)
+    """Append a stream of ``(path, line)`` rows to the stored events, leaving out the files that an import has loaded.
+
+    A bad line is set aside and the rest of its file loads.
+    """
 
     def write(batch: DataFrame, tag: str) -> None:
-        parsed = parse_lines(batch)
+        record_loaded_files(warehouse)
+        imported = warehouse.loaded_files.read().where("NOT streamed").select("path")
+        parsed = parse_once(spread_join(batch, imported, ["path"], "left_anti", spread_by=["line"]))
         quarantined_lines(warehouse).append(parsed.where("reason IS NOT NULL").select("path", "reason", "line"), tag)
-        target.append(with_day(parsed.where("reason IS NULL").select(*EVENT_FIELDS, "path")), tag)
+        warehouse.events.append(numbered_events(warehouse, parsed.where("reason IS NULL")), tag)
 
-    return each_batch(lines, target, write)
+    return each_batch(lines, warehouse.events, write)
 
 
 def unique_events(warehouse: Warehouse) -> Table:
     """The events that ``deduplicate`` let through, by day."""
-    return warehouse.table("live/unique_events", f"{schemas.EVENTS}, day date", partition_by="day")
+    return warehouse.tables["live/unique_events"]
 
 
 def deduplicate(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

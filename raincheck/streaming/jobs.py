@@ -19,8 +19,8 @@ def _locator(data: Dataset, job: str) -> activity.Locator:
 
 
 def ingest_events(data: Dataset, landing: Inputs) -> DataStreamWriter:
-    """Load event files as they arrive."""
-    return events.ingest(stream_lines(data.spark, landing.folder), data.warehouse)
+    """Append event files to the stored events as they arrive."""
+    return events.ingest(stream_lines(data.spark, landing.folder), data.warehouse_with("gh_events"))
 
 
 def deduplicate_events(data: Dataset, landing: Inputs) -> DataStreamWriter:

@@ -4,24 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from raincheck.functions.dates import DayRange
-from raincheck.operators.profiles import apply_results, decode_responses, first_loaded_candidates
+from raincheck.operators.profiles import apply_results, decode_responses, first_loaded_candidates, incomplete_authors
 from raincheck.plans.jobs import PROFILE_DAYS
 from raincheck.plans.warehouse import Warehouse
 from raincheck.primitives.pruning import possible_partners
 from raincheck.sources.tables import Table
-from raincheck.streaming.sinks import each_batch
-
-_RESULTS = (
-    "seq bigint, id bigint, login string, location string, code int, reject_reason string, username string, "
-    "fetched timestamp_ntz"
-)
+from raincheck.streaming.sinks import each_batch, stored_among_seqs_of
 
 
 def requested_profiles(warehouse: Warehouse) -> Table:
     """The lookups that ``request_profiles`` asked for."""
-    return warehouse.table(
-        "live/profile_requests", "username string, event_id bigint, userid string, createdat timestamp_ntz"
-    )
+    return warehouse.tables["live/profile_requests"]
 
 
 def request_profiles(
@@ -29,6 +22,8 @@ def request_profiles(
 ) -> DataStreamWriter:
     """Request each name once, at the first event of an author with an incomplete profile."""
     target = requested_profiles(warehouse)
+    incomplete = incomplete_authors(users).selectExpr("user_id AS id", "login", "location", "statuscode")
+    users = warehouse.publish("live/incomplete_users", incomplete)
 
     def write(batch: DataFrame, tag: str) -> None:
         requested = possible_partners(target.read().select("username"), batch, ["username"])
@@ -42,10 +37,10 @@ def apply_responses(responses: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
     A log of results recognises a lookup that lands again, and the rejects remember the ids that were refused.
     """
-    log = warehouse.table("live/profile_results", _RESULTS)
+    log = warehouse.tables["live/profile_results"]
 
     def write(batch: DataFrame, tag: str) -> None:
-        applied = possible_partners(log.read().select("seq"), batch, ["seq"])
+        applied = possible_partners(stored_among_seqs_of(batch, log).select("seq"), batch, ["seq"])
         log.append(decode_responses(batch).join(applied, "seq", "left_anti"), tag)
         refused = warehouse.profile_rejects.read().where("reason = 'login_taken'").select("id")
         changes = apply_results(warehouse.users.read(), log.written_by(tag), barred=refused)

@@ -40,11 +40,15 @@ class Replay:
     def play(self, job: DataStreamWriter) -> None:
         """Deliver one batch of everything at a time. After each, the job starts from its saved progress."""
         for number in range(self._batches):
-            for waiting, landing in self._routes:
-                if waiting.holds(f"batch={number}"):
-                    waiting.hand_over(f"batch={number}", landing)
+            self.deliver(number)
             catch_up(job)
 
+    def deliver(self, number: int) -> None:
+        """Move a batch to the landing folder, unless it is there already."""
+        for waiting, landing in self._routes:
+            if waiting.holds(f"batch={number}"):
+                waiting.hand_over(f"batch={number}", landing)
+
     def _route(self, waiting: str, landing: str) -> None:
         target = Folder(self.landing.spark, landing)
         target.create()

@@ -3,11 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from raincheck.sources.tables import Table
-
-BATCH_TAG = "batch-"
+from raincheck.sources.scratch import releasing_scratch
+from raincheck.sources.tables import BATCH_TAG, PROGRESS_FOLDER, Table
 
 
 def each_batch(
@@ -15,7 +15,8 @@ def each_batch(
 ) -> DataStreamWriter:
     """Call ``write(batch, tag)`` for each batch. Its last write must be to ``target``, under that tag.
 
-    The stream's progress is kept in the target's folder, so the two cannot be separated.
+    The stream's progress is kept in the target's folder, so the two cannot be separated. A batch gives back its
+    scratch space.
     """
 
     def write_once(batch: DataFrame, number: int) -> None:
@@ -24,20 +25,29 @@ def each_batch(
             # The batch was stored just before a stop. It still has to be computed for Spark to advance its state.
             batch.write.format("noop").mode("append").save()
         else:
-            write(batch, tag)
+            with releasing_scratch(batch.sparkSession):
+                write(batch, tag)
 
     return (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{target.path}/_progress")
+        .option("checkpointLocation", f"{target.path}/{PROGRESS_FOLDER}")
         .foreachBatch(write_once)
     )
 
 
-def stored_on_days_of(batch: DataFrame, table: Table) -> DataFrame:
+def stored_on_days_of(batch: DataFrame, table: Table, column: str = "day") -> DataFrame:
     """The table's rows on the days that a batch touches. Naming the days lets Spark skip the files of all others."""
-    days = [row.day for row in batch.selectExpr("string(day)").distinct().collect()]
-    listed = ", ".join(["NULL", *(f"DATE '{day}'" for day in days if day)])
-    return table.read().where(f"day IN ({listed}) OR (day IS NULL AND {None in days})")
+    days = [row.day for row in batch.selectExpr("string(date(day)) AS day").distinct().collect()]
+    rows = table.read()
+    kind = rows.schema[column].dataType.simpleString()
+    listed = ", ".join(["NULL", *(f"{kind} '{day}'" for day in days if day)])
+    return rows.where(f"{column} IN ({listed}) OR ({column} IS NULL AND {None in days})")
+
+
+def stored_among_seqs_of(batch: DataFrame, table: Table) -> DataFrame:
+    """The table's rows within a batch's range of ``seq``. Files of earlier landings are skipped by their statistics."""
+    first, last = batch.agg(F.min("seq"), F.max("seq")).first()
+    return table.read().where(F.col("seq").between(F.lit(first), F.lit(last)))
 
 
 def catch_up(job: DataStreamWriter) -> None:

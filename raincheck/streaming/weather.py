@@ -6,21 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from raincheck.operators import pages, weather
 from raincheck.operators.readings import PLACE_DAY, with_page_day
 from raincheck.plans.warehouse import Warehouse
+from raincheck.primitives.rows import highest_id, with_new_ids
 from raincheck.primitives.skew import spread_join
 from raincheck.sources.scratch import checkpointed
-from raincheck.sources.tables import Table
-from raincheck.streaming.sinks import BATCH_TAG, each_batch, stored_on_days_of
-
-_PENDING = "location_id string, day date, location_name string, count bigint"
-_OFFERS = (
-    "seq bigint, activity_day date, reading double, datatype string, day timestamp_ntz, value decimal(7,2), "
-    "location_name string, location_id string, count int"
-)
-_LANDINGS = "seq bigint, location_id string, day date, page_offset int, readable boolean, total int, page_size int"
-_STATUS = (
-    "location_id string, day date, n_landings bigint, n_unreadable bigint, pages_needed int, pages_landed int, "
-    "complete boolean"
-)
+from raincheck.sources.tables import BATCH_TAG, Table
+from raincheck.streaming.sinks import each_batch, stored_among_seqs_of, stored_on_days_of
 
 
 def enrich(landed: DataFrame, pending: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -29,18 +19,21 @@ def enrich(landed: DataFrame, pending: DataFrame, warehouse: Warehouse) -> DataS
     Each start adds what has become pending to a stored list and takes nothing off it. So the job's own rows, such as
     those of a country, cannot settle another place just because of a restart.
     """
-    owed = warehouse.table("live/weather_pending", _PENDING)
+    owed = warehouse.tables["live/weather_pending"]
     owed.append(pending.select(*PLACE_DAY, "location_name", "count").join(owed.read(), PLACE_DAY, "left_anti"))
-    offers = warehouse.table("live/weather_offers", _OFFERS)
+    offers = warehouse.tables["live/weather_offers"]
 
     def write(batch: DataFrame, tag: str) -> None:
         decoded = checkpointed(batch)
-        answered = offers.read().selectExpr("location_id", "activity_day AS day")
-        unanswered = owed.read().join(answered, PLACE_DAY, "left_anti")
+        answered = stored_on_days_of(decoded, offers, "activity_day").selectExpr("location_id", "activity_day AS day")
+        unanswered = stored_on_days_of(decoded, owed).join(answered, PLACE_DAY, "left_anti")
         offers.append(weather.offered_rows(unanswered, weather.first_answers(decoded)), tag)
         offered = offers.written_by(tag)
-        warehouse.weather_rejects.append_missing(weather.rejects(decoded, offered), tag)
-        warehouse.weather.append(weather.new_rows(offered, warehouse.weather.read(), priority="seq"), tag)
+        rejected = stored_among_seqs_of(decoded, warehouse.weather_rejects)
+        warehouse.weather_rejects.append(weather.rejects(decoded, offered).subtract(rejected), tag)
+        unstored = weather.unstored_rows(offered, stored_on_days_of(offered, warehouse.weather), priority="seq")
+        numbered = with_new_ids(unstored, highest_id(warehouse.weather.read()))
+        warehouse.weather.append(numbered.select(weather.WEATHER_COLUMNS), tag)
 
     return each_batch(weather.decode_answers(landed), warehouse.weather, write)
 
@@ -52,7 +45,7 @@ def enriched_rows(warehouse: Warehouse) -> DataFrame:
 
 def download_statuses(warehouse: Warehouse) -> Table:
     """The status that ``track_downloads`` keeps for each place and day."""
-    return warehouse.table("live/download_status", _STATUS, key=("location_id", "day"))
+    return warehouse.tables["live/download_status"]
 
 
 def track_downloads(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -60,7 +53,7 @@ def track_downloads(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
     A late page can change the page size and so which earlier pages count, so a touched download is counted anew.
     """
-    log = warehouse.table("live/page_landings", _LANDINGS)
+    log = warehouse.tables["live/page_landings"]
     target = download_statuses(warehouse)
 
     def write(batch: DataFrame, tag: str) -> None:

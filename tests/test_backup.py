@@ -9,6 +9,9 @@ from raincheck.plans import backup, jobs
 from raincheck.plans.dataset import Dataset
 from raincheck.plans.warehouse import Warehouse
 from raincheck.queries import upkeep
+from raincheck.sources.event_files import stream_lines
+from raincheck.streaming import events
+from raincheck.streaming.sinks import catch_up
 from tests import builders as b
 from tests.support import Stopped, assert_rows, rows_of, run_sql, stop_after_each_write
 
@@ -98,3 +101,26 @@ def test_a_second_backup_is_not_restored_over_a_first(spark, warehouse, saved, r
     backup.restore(saved, restored)
     with pytest.raises(backup.BackupError, match="in use"):
         backup.restore(newer, restored)
+
+
+def test_a_value_that_moved_between_null_columns_is_noticed(spark, warehouse, saved):
+    warehouse.users.seed(users(spark, "Aldby"))
+    backup.back_up(warehouse, saved)
+    saved.users.upsert(b.frame(spark, schemas.USERS, [b.user(0, bio="Aldby")]))
+    with pytest.raises(backup.BackupError, match="differ"):
+        backup.verify(saved)
+
+
+def test_a_restored_stream_has_its_rows_and_goes_on_where_it_was(spark, warehouse, saved, restored, tmp_path):
+    def deliver(userid: str, target: Warehouse) -> None:
+        (tmp_path / "archive" / userid).mkdir(parents=True)
+        (tmp_path / "archive" / userid / "parsed_events.tsv").write_text(f"{b.event_line(userid)}\nbad {userid}\n")
+        catch_up(events.ingest(stream_lines(spark, str(tmp_path / "archive")), target))
+
+    deliver("1", warehouse)
+    backup.back_up(warehouse, saved)
+    backup.restore(saved, restored)
+    deliver("2", restored)
+    assert_rows(restored.events.read().select("userid"), [("1",), ("2",)])
+    assert_rows(events.quarantined_lines(restored).read().select("line"), [("bad 1",), ("bad 2",)])
+    assert restored.events.tags()[-1] == "batch-1"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from raincheck.operators import gazetteer
 from raincheck.plans.dataset import Dataset
-from raincheck.queries import places
+from raincheck.queries import activity, places
 from tests import builders as b
 from tests.support import assert_rows, rows_of, run_sql
 
@@ -42,6 +42,8 @@ def test_new_texts_are_resolved_and_stored_once(spark, tmp_path, warehouse, at_s
         "Aldbby": ("typo", "Aldby", "AA"),
         "remote, mostly from Port Ash or Aldby": ("mention", "Port Ash", "AA"),
         "some words " * 2000 + "near Aldby BB": ("mention", "Aldby", "BB"),
+        "living in Ulm": ("mention", "Ulm", "AA"),
+        "Port Ash, BB": ("none", None, None),
         "the moon": ("none", None, None),
         "???": ("none", None, None),
     }
@@ -52,6 +54,7 @@ def test_new_texts_are_resolved_and_stored_once(spark, tmp_path, warehouse, at_s
             b.city("Aldby", "Aldby"),
             b.city("my town", "Aldby", country="BB"),
             b.city("P.A.", "Port Ash"),
+            b.city("Ulm", "Ulm"),
             {"location": "moon"},
         ],
     )
@@ -60,11 +63,11 @@ def test_new_texts_are_resolved_and_stored_once(spark, tmp_path, warehouse, at_s
         resolved.select("location", "method", "locality", "country"), [(text, *row) for text, row in expected.items()]
     )
     data = Dataset(spark, folder, warehouse.folder)
-    assert data.locations().count() == 4 + 5
+    assert data.locations().count() == 5 + 6
 
     again = places.geocode_profile_texts(spark, folder, warehouse.folder)
-    assert_rows(again.select("location"), [("the moon",), ("???",)])
-    assert data.locations().count() == 4 + 5
+    assert_rows(again.select("location"), [("Port Ash, BB",), ("the moon",), ("???",)])
+    assert data.locations().count() == 5 + 6
 
 
 def test_the_geocoders_own_answer_replaces_a_borrowed_one(spark, tmp_path, warehouse):
@@ -79,15 +82,31 @@ def test_the_geocoders_own_answer_replaces_a_borrowed_one(spark, tmp_path, wareh
     assert (country_of_the_typo(before), country_of_the_typo(after)) == ([("AA",)], [("BB",)])
 
 
+def test_a_borrowed_answer_displaces_no_spelling_and_is_still_requested(spark, tmp_path, warehouse):
+    folder = b.write_inputs(
+        tmp_path / "inputs",
+        gh_events=[b.event(1, "1", b.january(6))],
+        users=[b.user(1, "Aldby"), b.user(2, "  Aldby ")],
+        locations=[b.city("Aldby", "Aldby")],
+        city_records=[b.record("CITY:AA1", "Aldby, AA")],
+    )
+    places.geocode_profile_texts(spark, folder, warehouse.folder)
+    assert_rows(activity.daily_geo_activity(spark, folder, warehouse.folder).select("count"), [(1,)])
+    assert_rows(places.geocode_requests(spark, folder, warehouse.folder).select("location"), [("  Aldby ",)])
+
+
 def test_held_out_texts_get_the_geocoders_place(spark, data_dir):
     geocodes = Dataset(spark, str(data_dir / "sf0.1")).geocodes().where("shortname IS NOT NULL")
     held_out = F.pmod(F.hash("location"), 5) == 0
+    geocodes = geocodes.withColumn("place", F.concat_ws("/", "shortname", "state", "country"))
     known = geocodes.where(~held_out)
     resolved = gazetteer.resolve_texts(
-        geocodes.where(held_out).select("location", "shortname"), gazetteer.build_gazetteer(known)
+        geocodes.where(held_out).select("location", "shortname", "place"), gazetteer.build_gazetteer(known)
     )
-    texts = resolved.join(known.selectExpr("location AS donor", "shortname AS guess"), "donor", "left").toPandas()
+    guesses = known.selectExpr("location AS donor", "shortname AS guess", "place AS guessed_place")
+    texts = resolved.join(guesses, "donor", "left").toPandas()
     findable = texts[texts.shortname.isin(known.toPandas().shortname)]
     answered = texts.dropna(subset="guess")
     assert (findable.guess == findable.shortname).mean() > 0.85
     assert (answered.guess == answered.shortname).mean() > 0.85
+    assert (answered.guessed_place == answered.place).groupby(answered.method).mean().min() >= 0.9

@@ -21,6 +21,8 @@ from raincheck.queries import (
     activity_sql,
     events_sql,
     places,
+    places_sql,
+    profiles,
     profiles_sql,
     steps_sql,
     upkeep,
@@ -67,6 +69,28 @@ def test_an_interrupted_import_neither_loses_nor_doubles_a_file(warehouse, tmp_p
     assert warehouse.events.read().select("id").distinct().count() == 3
 
 
+def test_hidden_folders_and_long_paths_load(spark, warehouse, tmp_path):
+    hidden = [f"{folder}/parsed_events.tsv" for folder in ("a", "_late", "a/.x,y", "_late/_later")]
+    archive = write_archive(tmp_path / "archive", dict.fromkeys(hidden, [b.event_line()]))
+    assert_rows(jobs.import_events(warehouse, archive).select("path"), zip(hidden))
+
+    long = ["a folder/more1=%2F/東京/" * 15 + "parsed_events.tsv", "parsed_events.tsv"]
+    inputs = b.write_inputs(tmp_path / "inputs", event_lines=[(path, 1, b.event_line()) for path in long])
+    assert_rows(jobs.import_events(warehouse, Dataset(spark, inputs).unpack_archive()).select("path"), zip(long))
+
+
+def test_a_corrected_file_replaces_its_earlier_load_and_nothing_else(warehouse, tmp_path):
+    def deliver(**files: list[str]) -> list[tuple]:
+        archive = write_archive(tmp_path / "archive", {f"{name}/parsed_events.tsv": v for name, v in files.items()})
+        jobs.import_events(warehouse, archive, reload=True)
+        return rows_of(warehouse.events.read().select("userid", "id"))
+
+    first = deliver(a=[b.event_line("1"), b.event_line("1")], b=[b.event_line("2")])
+    second = deliver(a=[b.event_line("3", time="2020-02-01T00:00:00")] * 2, b=[b.event_line("4"), "cut off"])
+    assert [userid for userid, _ in second] == ["2", "3", "3"] and second[0] == first[2]
+    assert deliver() == second
+
+
 def test_an_upsert_equals_applying_results_one_by_one(spark, warehouse):
     random = Random(1)
     results = [
@@ -204,12 +228,24 @@ def test_a_repair_changes_one_column_and_then_has_nothing_to_do(spark, odd, ware
 
 
 def test_refreshing_the_mapping_again_leaves_it_as_it_is(spark, odd, warehouse):
-    changes = rows_of(places.mapping_refresh(spark, odd, warehouse.folder))
+    places.mapping_refresh(spark, odd, warehouse.folder)
     stored = rows_of(warehouse.mapping.read().drop("components"))
-    assert_rows(places.mapping_refresh(spark, odd, warehouse.folder), changes)
+    assert_rows(places.mapping_refresh(spark, odd, warehouse.folder).select("change").distinct(), [("same",)])
     assert_rows(warehouse.mapping.read().drop("components"), stored)
 
 
+def test_a_mapping_refresh_compares_with_the_mapping_in_use(spark, odd, warehouse):
+    places.countries_in_profiles(spark, odd, warehouse.folder)
+    jobs.refresh_catalog(warehouse, Dataset(spark, odd).catalog_pages())
+    assert_matches_sql(places.mapping_refresh(spark, odd, warehouse.folder), odd, places_sql.MAPPING_REFRESH)
+
+
+@pytest.mark.parametrize("job", [profiles.refresh_profiles, profiles.users_upsert])
+def test_a_profile_job_that_is_run_again_changes_no_user(spark, sample, warehouse, job):
+    first = rows_of(job(spark, sample, warehouse.folder))
+    assert_rows(job(spark, sample, warehouse.folder), first)
+
+
 def test_a_range_of_activity_is_the_union_of_its_days(spark, town):
     counted = activity.daily_geo_activity(spark, town, days=DayRange(date(2020, 1, 7), date(2020, 1, 8)))
     assert_rows(counted.select("day", "count"), [(date(2020, 1, 7), 1), (date(2020, 1, 8), 1)])

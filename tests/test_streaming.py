@@ -1,5 +1,6 @@
 """The streaming jobs under late data, any arrival order and crashes."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -11,10 +12,11 @@ from raincheck import schemas
 from raincheck.queries import streams, streams_sql
 from raincheck.sources.event_files import stream_lines
 from raincheck.sources.inputs import Inputs
+from raincheck.sources.scratch import shared_folder
 from raincheck.streaming import activity, events, profiles, replay, weather
-from raincheck.streaming.sinks import catch_up
+from raincheck.streaming.sinks import catch_up, stored_on_days_of
 from tests import builders as b
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, stop_after_each_write
+from tests.support import assert_matches_sql, assert_rows, final_plan, rows_of, run_sql, stop_after_each_write
 
 IN_ANY_ORDER = ["stream_daily_activity", "stream_activity_weather_join", "stream_page_completion", "stream_event_dedup"]
 IN_LANDING_ORDER = ["stream_events_ingest", "stream_profile_candidates", "stream_users_upsert", "stream_enrich_weather"]
@@ -123,14 +125,29 @@ def test_a_restart_adds_to_the_pending_weather(spark, warehouse, landing):
 
 
 def test_ordinary_files_are_ingested_once_and_left_in_place(spark, warehouse, landing):
-    file = Path(landing.folder, "2020", "01", "parsed_events.tsv")
+    file = Path(landing.folder, "2020", "_late", "parsed_events.tsv")
     file.parent.mkdir(parents=True)
     file.write_text(content := f"{b.event_line()}\ntoo short\n")
     file.with_suffix(".tsv.tmp").write_text(content)
     job = events.ingest(stream_lines(spark, landing.folder), warehouse)
     catch_up(job)
     catch_up(job)
-    path = "2020/01/parsed_events.tsv"
-    assert_rows(events.ingested_events(warehouse).read().select("path", "day"), [(path, date(2020, 1, 6))])
+    path = "2020/_late/parsed_events.tsv"
+    assert_rows(warehouse.events.read().select("path", "day"), [(path, date(2020, 1, 6))])
     assert_rows(events.quarantined_lines(warehouse).read(), [(path, "field_count", "too short")])
     assert file.read_text() == content
+
+
+@pytest.mark.parametrize("name", ["live/page_landings", "live/weather_pending", "live/weather_offers"])
+def test_a_batch_opens_only_its_own_days_of_a_log(spark, warehouse, name):
+    table, days = warehouse.tables[name], [date(2020, 1, 6), date(2020, 1, 7)]
+    table.append(b.frame(spark, table.schema, [{table.partition_by: day} for day in days]))
+    touched = stored_on_days_of(b.frame(spark, "day date", [days[:1]]), table, table.partition_by)
+    assert touched.count() == 1 and re.search(r"PartitionFilters: \[[^]]*2020-01-06", final_plan(touched))
+
+
+def test_a_batch_leaves_no_scratch_space_behind(spark, warehouse, landing):
+    job = profiles.apply_responses(landing.stream("profile_responses"), warehouse)
+    before = set(Path(shared_folder(spark)).glob("*/*"))
+    feed(job, landing, "profile_responses", [(1, "user1", "1", 404, None, b.january(1))])
+    assert set(Path(shared_folder(spark)).glob("*/*")) <= before and warehouse.users.read().count() == 1
