@@ -4,7 +4,8 @@ Documents with the same shingle set become one node. Nodes whose sketches agree
 any two nodes of a bucket may be linked. Only the components matter, so a bucket is never expanded into pairs: its
 nodes are compared with a few **pivots**, which then leave it, until it holds a single component. One pivot settles
 most groups of copies. In a bucket that a common passage has filled, a count of the shingles that each node shares
-with other components at all proves of nearly every node that it cannot be linked.
+with other components at all proves of nearly every node that it cannot be linked. Copies that just miss their
+group must each become a pivot, and short bitmaps then spare nearly all comparisons of full sets.
 """
 
 from functools import partial
@@ -18,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from raincheck.llm.arrays import Batches, listed, text_chunks
 from raincheck.llm.corpus import LARGE_ROWS, document_key, map_batches, text_bytes
-from raincheck.llm.similarity_sketch import band_keys, shingle_sets, sketch_sets
+from raincheck.llm.similarity_sketch import band_keys, parity_bitmaps, shingle_sets, sketch_sets
 from raincheck.primitives.graph import connected_components
 from raincheck.primitives.rows import first_per_group
 from raincheck.primitives.skew import spread_join
@@ -27,6 +28,7 @@ from raincheck.sources.scratch import keeps_only_result, staged
 _CHUNK_BYTES = 2**21
 _CROWDED_ABOVE = 32
 _PIVOT_GROWTH = 32
+_BITMAP_WORDS = 16
 
 
 @keeps_only_result
@@ -54,7 +56,7 @@ def near_duplicate_groups(
     candidates = nodes.select("node", "key").join(members.select("node").distinct(), "node")
     wanted = texts.dropDuplicates(["key"]).join(candidates, "key").select("node", "text")
     shingle = partial(_shingle, shingle_words=shingle_words)
-    sets = staged(map_batches(wanted, shingle, "node bigint, shingles array<bigint>"), LARGE_ROWS)
+    sets = staged(map_batches(wanted, shingle, "node bigint, shingles array<bigint>, bitmap array<bigint>"), LARGE_ROWS)
 
     grouped = _labelled(nodes.drop("buckets"), _components(members, sets, min_percent))
     leaders = grouped.groupBy("component").agg(F.min(F.struct("nameless", "key"))["key"].alias("leader"))
@@ -101,7 +103,14 @@ def _sketch(batches: Batches, shingle_words: int, n_bands: int, rows_per_band: i
 def _shingle(batches: Batches, shingle_words: int) -> Batches:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         shingles, bounds = shingle_sets(chunk["text"], shingle_words)
-        yield pa.record_batch({"node": chunk["node"], "shingles": listed(shingles.view(np.int64), bounds)})
+        bitmaps = parity_bitmaps(shingles, bounds, _BITMAP_WORDS)
+        yield pa.record_batch(
+            {
+                "node": chunk["node"],
+                "shingles": listed(shingles.view(np.int64), bounds),
+                "bitmap": listed(bitmaps.view(np.int64).ravel(), _BITMAP_WORDS * np.arange(len(bounds))),
+            }
+        )
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -120,7 +129,8 @@ def _components(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
     if members.isEmpty():
         return labels
 
-    hopeful = staged(_shared_shingles(members, sets).where(f"100 * shared >= {min_percent} * size"))
+    hopeful = _shared_shingles(members, sets).where(f"100 * shared >= {min_percent} * size")
+    hopeful = staged(hopeful.join(sets.select("node", "bitmap"), "node"))
     sets = sets.join(hopeful, "node", "left_semi")
     # A large group fills a bucket in every band. Those buckets are merged, so that its members meet a pivot once.
     bucket = F.expr("if(crowded, xxhash64(largest), bucket) AS bucket")
@@ -136,7 +146,7 @@ def _components(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
         links = staged(_confirmed(_pivot_pairs(members, pivots, min_percent), sets, min_percent))
         if not links.isEmpty():
             labels = connected_components(links.union(labels.select("node", "component")))
-        members = members.join(pivots, ["bucket", "node"], "left_anti").select("bucket", "node", "size", "shared")
+        members = members.join(pivots, ["bucket", "node"], "left_anti").select("bucket", *hopeful.columns)
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -201,10 +211,12 @@ def _unsettled(members: DataFrame, labels: DataFrame, min_percent: int) -> DataF
 
 def _pivot_pairs(members: DataFrame, pivots: DataFrame, min_percent: int) -> DataFrame:
     """Each member with those pivots of its bucket that are in another component and may be similar enough."""
-    pivots = pivots.select("bucket", F.struct("node", "component", "size", "shared").alias("pivot"))
+    pivots = pivots.select("bucket", F.struct("node", "component", "size", "shared", "bitmap").alias("pivot"))
+    least_difference = " + ".join(f"bit_count(bitmap[{i}] ^ pivot.bitmap[{i}])" for i in range(_BITMAP_WORDS))
     return (
         spread_join(members, pivots, ["bucket"], spread_by=["node"])
         .where("component != pivot.component")
         .where(f"{100 + min_percent} * least(shared, pivot.shared) >= {min_percent} * (size + pivot.size)")
+        .where(f"{100 + min_percent} * ({least_difference}) <= {100 - min_percent} * (size + pivot.size)")
         .selectExpr("node AS a", "pivot.node AS b")
     )

@@ -66,3 +66,14 @@ def band_keys(sketches: np.ndarray, rows_per_band: int) -> np.ndarray:
     for row in range(rows_per_band):
         keys = mixed(keys + sketches[:, row::rows_per_band])
     return keys
+
+
+def parity_bitmaps(elements: np.ndarray, bounds: np.ndarray, n_words: int) -> np.ndarray:
+    """A bitmap of 64-bit words for each set, in which every element flips one bit.
+
+    Two sets differ in at least as many elements as their bitmaps do in bits (Sandes, Teodoro and Melo, 2020).
+    """
+    bitmaps = np.zeros((len(bounds) - 1, n_words), np.uint64)
+    words = row_numbers(np.diff(bounds)) * n_words + ((elements >> 6) % n_words).astype(np.int64)
+    np.bitwise_xor.at(bitmaps.reshape(-1), words, 1 << (elements & 63))
+    return bitmaps
