@@ -129,9 +129,9 @@ def _components(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFr
     if members.isEmpty():
         return labels
 
-    hopeful = _shared_shingles(members, sets).where(f"100 * shared >= {min_percent} * size")
-    hopeful = staged(hopeful.join(sets.select("node", "bitmap"), "node"))
-    sets = sets.join(hopeful, "node", "left_semi")
+    sharing = staged(_shared_shingles(members, sets).where(f"100 * shared >= {min_percent} * size"))
+    sets = staged(sets.join(sharing, "node"), LARGE_ROWS)
+    hopeful = sets.drop("shingles")
     # A large group fills a bucket in every band. Those buckets are merged, so that its members meet a pivot once.
     bucket = F.expr("if(crowded, xxhash64(largest), bucket) AS bucket")
     members = members.select(bucket, "node").distinct().join(hopeful, "node")
