@@ -60,14 +60,6 @@ def candidates(events: DataFrame, users: DataFrame, days: DayRange, include_unkn
     return earliest.selectExpr("username", "userid", "login AS stored_login", "date(createdat) AS day")
 
 
-def first_loaded_candidates(events: DataFrame, users: DataFrame, days: DayRange) -> DataFrame:
-    """Like ``candidates``, but from each name's first event in load order, which later events cannot change."""
-    accounts = named_events(events, days).groupBy("userid", "username")
-    accounts = accounts.agg(F.min("id").alias("event_id"), F.min_by("createdat", "id").alias("createdat"))
-    earliest = first_per_group(_with_profiles(accounts, incomplete_authors(users)), ["username"], ["event_id"])
-    return earliest.select("username", "event_id", "userid", "createdat")
-
-
 def fetch_queue(events: DataFrame, users: DataFrame, days: DayRange) -> DataFrame:
     """All names whose author needs a lookup, unknown authors included, numbered from the busiest down."""
     accounts = named_events(events, days).groupBy("userid", "username")
@@ -83,11 +75,15 @@ def fetch_queue(events: DataFrame, users: DataFrame, days: DayRange) -> DataFram
     return with_rank(names, [F.desc("n_events"), "username"], "queue_rank")
 
 
-def read_responses(responses: DataFrame) -> DataFrame:
-    """Each distinct lookup with the ``login``, ``location`` and status ``code`` it gives, or a ``reject_reason``."""
+def read_responses(responses: DataFrame, *carried: str) -> DataFrame:
+    """Each distinct lookup with the ``login``, ``location`` and status ``code`` it gives, or a ``reject_reason``.
+
+    The ``carried`` columns are kept as they are.
+    """
     parsed = with_computed(responses, "profile", parse_document("body", schemas.PROFILE_BODY))
     longest_login = schemas.TEXT_LIMITS["users"]["login"]
     return parsed.selectExpr(
+        *carried,
         "seq",
         "username",
         "userid",
@@ -126,11 +122,13 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 
 def candidate_results(wanted: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each candidate's first usable result, and all its unusable ones as rejected results."""
+    """Each candidate's first usable result, and all its unusable ones as rejected results.
+
+    Only the responses for a candidate's name are parsed.
+    """
     asked = wanted.selectExpr("username", "userid AS asked", "stored_login")
-    answered = checkpointed(
-        spread_join(read_responses(responses), asked, ["username"], spread_by=["seq"], like=responses)
-    )
+    relevant = spread_join(responses, asked, ["username"], spread_by=["seq"])
+    answered = checkpointed(read_responses(relevant, "asked", "stored_login"))
     first_usable = first_per_group(answered.where("reject_reason IS NULL"), ["username"], ["seq"])
     stored_id = F.when(F.col("stored_login").isNotNull(), F.col("asked").try_cast("bigint"))
     considered = first_usable.unionByName(answered.where("reject_reason IS NOT NULL"))

@@ -46,7 +46,7 @@ def pair_with_rain(data: Dataset, landing: Inputs) -> DataStreamWriter:
 
 def request_profiles(data: Dataset, landing: Inputs, days: DayRange = PROFILE_DAYS) -> DataStreamWriter:
     """Request the profiles of incomplete authors as they become active."""
-    return profiles.request_profiles(landing.stream("gh_events"), data.users(), data.warehouse, days)
+    return profiles.request_profiles(landing.stream("gh_events"), data.users(), data.events(), data.warehouse, days)
 
 
 def apply_profiles(data: Dataset, landing: Inputs) -> DataStreamWriter:

@@ -1,10 +1,12 @@
 """Requesting profile lookups and applying them as they land."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from raincheck.functions.dates import DayRange
-from raincheck.operators.profiles import apply_results, decode_responses, first_loaded_candidates, incomplete_authors
+from raincheck.operators.activity import with_author
+from raincheck.operators.profiles import apply_results, decode_responses, incomplete_authors, named_events
 from raincheck.plans.jobs import PROFILE_DAYS
 from raincheck.plans.warehouse import Warehouse
 from raincheck.primitives.pruning import possible_partners
@@ -18,18 +20,22 @@ def requested_profiles(warehouse: Warehouse) -> Table:
 
 
 def request_profiles(
-    events: DataFrame, users: DataFrame, warehouse: Warehouse, days: DayRange = PROFILE_DAYS
+    events: DataFrame, users: DataFrame, history: DataFrame, warehouse: Warehouse, days: DayRange = PROFILE_DAYS
 ) -> DataStreamWriter:
-    """Request each name once, at the first event of an author with an incomplete profile."""
-    target = requested_profiles(warehouse)
-    incomplete = incomplete_authors(users).selectExpr("user_id AS id", "login", "location", "statuscode")
-    users = warehouse.publish("live/incomplete_users", incomplete)
-
-    def write(batch: DataFrame, tag: str) -> None:
-        requested = possible_partners(target.read().select("username"), batch, ["username"])
-        target.append(first_loaded_candidates(batch, users, days).join(requested, "username", "left_anti"), tag)
+    """Request each name once, at the first event of an author with an incomplete profile.
 
-    return each_batch(events.select("id", "userid", "username", "createdat"), target, write)
+    Spark's state remembers the names, so no batch reads the earlier requests. A name is new while all its events
+    come from one batch, which a batch's time shows even if it runs again. Hot accounts are taken from ``history``.
+    """
+    incomplete = warehouse.publish("live/incomplete_users", incomplete_authors(users).select("userid"))
+    names = (
+        with_author(named_events(events, days), incomplete, "left_semi", like=history)
+        .selectExpr("username", "struct(id AS event_id, userid, createdat) AS event", "now() AS batch_time")
+        .groupBy("username")
+        .agg(F.expr("min(event) AS first"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    )
+    target = requested_profiles(warehouse)
+    return each_batch(names.where("is_new").select("username", "first.*"), target, target.append, "update")
 
 
 def apply_responses(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

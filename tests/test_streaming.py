@@ -13,6 +13,7 @@ from raincheck.queries import streams, streams_sql
 from raincheck.sources.event_files import stream_lines
 from raincheck.sources.inputs import Inputs
 from raincheck.sources.scratch import shared_folder
+from raincheck.sources.tables import Table
 from raincheck.streaming import activity, events, profiles, replay, weather
 from raincheck.streaming.sinks import catch_up, stored_on_days_of
 from tests import builders as b
@@ -112,6 +113,20 @@ def test_repeated_lookups_and_refused_ids_are_remembered(spark, warehouse, landi
     assert_rows(warehouse.users.read().select("id", "location", "statuscode"), [(1, "second", 200), (3, "new", None)])
 
 
+def test_a_name_is_requested_once_without_reading_earlier_requests(spark, warehouse, landing, at_scale, monkeypatch):
+    users = b.frame(spark, schemas.USERS, [b.user(1), b.user(2), b.user(3, "Aldby"), b.user(4, statuscode=404)])
+    history = b.frame(spark, schemas.EVENTS, [b.event(i, "1", None) for i in range(9)])
+    job = profiles.request_profiles(landing.stream("gh_events"), users, history, warehouse)
+    first = [b.event(6, "1", b.january(2)), b.event(5, "1", b.january(3)), b.event(7, "3", b.january(3))]
+    late = [b.event(1, "1", b.january(1)), b.event(2, "2", b.january(1), username="user1")]
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "read")
+        feed(job, landing, "gh_events", first)
+        feed(job, landing, "gh_events", [*late, b.event(8, "2", b.january(4)), b.event(9, "4", b.january(4))])
+    requests = profiles.requested_profiles(warehouse).read()
+    assert_rows(requests, [("user1", 5, "1", b.january(3)), ("user2", 8, "2", b.january(4))])
+
+
 def test_a_restart_adds_to_the_pending_weather(spark, warehouse, landing):
     def start(day: int):
         schema = "location_id string, day date, location_name string, count bigint"
