@@ -215,6 +215,13 @@ def test_linked_points_including_crowds_that_one_pair_joins(spark):
     assert {302, 150} <= set(map(len, clusters))
 
 
+def test_crowds_that_stay_undecided_raise_rather_than_count_as_unlinked(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "_FINEST_LEVEL", 0)
+    points = scattered(Random(3), [(20, 20), (20.0945, 20)], 150, 0.001)
+    with pytest.raises(ArithmeticError, match="crowds"):
+        spatial.link_points(frame(spark, "lat double, lng double", points), 10)
+
+
 def test_one_edit_matches_equal_those_of_all_pairs(spark):
     random = Random(7)
     words = ["".join(letters) for n in range(1, 6) for letters in product("ab🌧", repeat=n)]
