@@ -21,8 +21,8 @@ from raincheck.operators.readings import (
     sound_readings,
     with_page_day,
 )
-from raincheck.primitives.pruning import possible_partners
-from raincheck.primitives.rows import first_per_group, highest_id, with_new_ids
+from raincheck.primitives.pruning import on_days_of, possible_partners
+from raincheck.primitives.rows import first_per_group, with_new_ids
 from raincheck.primitives.skew import spread_join
 
 # What every lookup asks the weather service for: its daily summaries, in metric units.
@@ -130,9 +130,10 @@ def unstored_rows(offered: DataFrame, weather: DataFrame, priority: str = "activ
     return first_per_group(offered, SERIES, [priority]).join(stored, SERIES, "left_anti")
 
 
-def new_rows(offered: DataFrame, weather: DataFrame) -> DataFrame:
-    """The ``unstored_rows`` with unused ids, ready to append."""
-    return with_new_ids(unstored_rows(offered, weather), highest_id(weather)).select(WEATHER_COLUMNS)
+def new_rows(offered: DataFrame, weather: DataFrame, last_id: int, priority: str = "activity_day") -> DataFrame:
+    """The ``unstored_rows`` with ids above ``last_id``, ready to append. Only the offered days' weather is read."""
+    unstored = unstored_rows(offered, on_days_of(weather, offered), priority)
+    return with_new_ids(unstored, last_id).select(WEATHER_COLUMNS)
 
 
 def restated_counts(weather: DataFrame, activity: DataFrame) -> DataFrame:

@@ -158,7 +158,7 @@ def enrich_weather(
     pending = weather.pending_activity(activity, stored, days)
     offered = checkpointed(weather.offered_rows(pending, weather.first_answers(decoded, all_pages)))
     warehouse.weather_rejects.append_missing(weather.rejects(decoded, offered), tag)
-    warehouse.weather.append(weather.new_rows(offered, stored), tag)
+    warehouse.weather.append(weather.new_rows(offered, stored, highest_id(warehouse.weather.last_added())), tag)
 
 
 def restate_counts(warehouse: Warehouse, activity: DataFrame) -> DataFrame:

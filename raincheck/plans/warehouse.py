@@ -23,7 +23,7 @@ class Warehouse:
         self.locations = self._keep("locations", schemas.LOCATIONS)
         self.catalog = self._keep("catalog", schemas.CATALOG_FILES, partition_by="category", file_format="text")
         self.mapping = self._keep("place_mapping", schemas.PLACE_MAPPING)
-        self.weather = self._keep("location_weather", schemas.LOCATION_WEATHER, key=("id",))
+        self.weather = self._keep("location_weather", schemas.LOCATION_WEATHER, key=("id",), partition_by="day")
         self.report = self._keep("precipitation_report", schemas.PRECIPITATION_REPORT)
 
         self.held_files = self._keep("rejects/event_files", schemas.FILE_REJECTS)

@@ -11,6 +11,14 @@ from raincheck.primitives.rows import fits_broadcast
 FILTER_WORDS = 2**21
 
 
+def on_days_of(history: DataFrame, rows: DataFrame, column: str = "day") -> DataFrame:
+    """The history on each ``day`` of the rows. Naming the days lets Spark skip the files of all others."""
+    days = [row.day for row in rows.selectExpr("string(date(day)) AS day").distinct().collect()]
+    kind = history.schema[column].dataType.simpleString()
+    listed = ", ".join(["NULL", *(f"{kind} '{day}'" for day in days if day)])
+    return history.where(f"{column} IN ({listed}) OR ({column} IS NULL AND {None in days})")
+
+
 def possible_partners(history: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows of the history that share their key with one of the rows, and a few that do not.
 

@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from raincheck.sources.folders import Folder, literal_path
 
@@ -91,6 +92,11 @@ class Table:
         """The rows of the writes with those tags."""
         return self._rows([commit for commit in self._finished() if commit.tag in tags])
 
+    def last_added(self) -> DataFrame:
+        """The rows of the newest write that has any, upserts aside. Where appends number upwards, it has the top id."""
+        added = (self._rows([commit]) for commit in reversed(self._live()) if commit.kind != "upsert")
+        return next((rows for rows in added if not rows.isEmpty()), None) or self._rows([])
+
     def seed(self, rows: DataFrame) -> None:
         """Start the table as a copy of the rows, unless it has been written before."""
         if not self.exists():
@@ -151,7 +157,8 @@ class Table:
         if not folders:
             # The limit tells the optimizer that there are no rows, so that it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.load(list(map(literal_path, folders)), self.file_format, schema, basePath=self.path)
+        rows = self.spark.read.load(list(map(literal_path, folders)), self.file_format, schema, basePath=self.path)
+        return rows.select(StructType.fromDDL(schema).names) if self.partition_by else rows
 
     def _write(self, rows: DataFrame, kind: _Kind, tag: str | None) -> str:
         tag = tag or uuid4().hex

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from raincheck.primitives.pruning import on_days_of
 from raincheck.sources.scratch import releasing_scratch
 from raincheck.sources.tables import BATCH_TAG, PROGRESS_FOLDER, Table
 
@@ -36,12 +37,8 @@ def each_batch(
 
 
 def stored_on_days_of(batch: DataFrame, table: Table, column: str = "day") -> DataFrame:
-    """The table's rows on the days that a batch touches. Naming the days lets Spark skip the files of all others."""
-    days = [row.day for row in batch.selectExpr("string(date(day)) AS day").distinct().collect()]
-    rows = table.read()
-    kind = rows.schema[column].dataType.simpleString()
-    listed = ", ".join(["NULL", *(f"{kind} '{day}'" for day in days if day)])
-    return rows.where(f"{column} IN ({listed}) OR ({column} IS NULL AND {None in days})")
+    """The table's rows on the days that a batch touches."""
+    return on_days_of(table.read(), batch, column)
 
 
 def stored_among_seqs_of(batch: DataFrame, table: Table) -> DataFrame:

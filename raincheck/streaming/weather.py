@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from raincheck.operators import pages, weather
 from raincheck.operators.readings import PLACE_DAY, with_page_day
 from raincheck.plans.warehouse import Warehouse
-from raincheck.primitives.rows import highest_id, with_new_ids
+from raincheck.primitives.rows import highest_id
 from raincheck.primitives.skew import spread_join
 from raincheck.sources.scratch import checkpointed
 from raincheck.sources.tables import BATCH_TAG, Table
@@ -31,9 +31,8 @@ def enrich(landed: DataFrame, pending: DataFrame, warehouse: Warehouse) -> DataS
         offered = offers.written_by(tag)
         rejected = stored_among_seqs_of(decoded, warehouse.weather_rejects)
         warehouse.weather_rejects.append(weather.rejects(decoded, offered).subtract(rejected), tag)
-        unstored = weather.unstored_rows(offered, stored_on_days_of(offered, warehouse.weather), priority="seq")
-        numbered = with_new_ids(unstored, highest_id(warehouse.weather.read()))
-        warehouse.weather.append(numbered.select(weather.WEATHER_COLUMNS), tag)
+        last_id = highest_id(warehouse.weather.last_added())
+        warehouse.weather.append(weather.new_rows(offered, warehouse.weather.read(), last_id, priority="seq"), tag)
 
     return each_batch(weather.decode_answers(landed), warehouse.weather, write)
 

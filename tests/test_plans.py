@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
-from raincheck import queries
+from raincheck import queries, schemas
 from raincheck.functions.dates import DayRange
-from raincheck.operators import events
+from raincheck.operators import events, weather
 from raincheck.plans.dataset import Dataset
-from tests.support import final_plan
+from tests import builders as b
+from tests.support import assert_rows, final_plan
 
 ONE_DAY = DayRange(date(2020, 1, 6), date(2020, 1, 6))
 
@@ -28,6 +29,18 @@ def test_stored_events_are_read_by_day(spark, odd, warehouse):
     assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >= 2020-01-06", plan)
 
 
+def test_new_weather_is_checked_against_its_own_days_only(spark, warehouse, at_scale):
+    def rain(*days: int) -> list[tuple]:
+        return b.weather_rows([("P", b.january(day), "PRCP", 1.0, 3) for day in days])
+
+    warehouse.weather.seed(b.frame(spark, schemas.LOCATION_WEATHER, rain(5, 6)))
+    stored = warehouse.weather.read()
+    added = weather.new_rows(b.frame(spark, schemas.LOCATION_WEATHER, rain(6, 7)).drop("id"), stored, 2, "count")
+    assert_rows(stored, rain(5, 6))
+    assert_rows(added.selectExpr("day", "id > 2"), [(b.january(7), True)])
+    assert re.search(r"PartitionFilters: \[[^]]*2020-01-06", final_plan(added))
+
+
 def test_repeated_landings_are_dropped_before_the_shuffle(spark, odd):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(Dataset(spark, odd).readings()))
 

@@ -72,6 +72,15 @@ def test_appends_are_merged_without_forgetting_their_tags(spark, table, monkeypa
     assert_rows(table.read(), [(step, "changed" if step == 1 else "new") for step in range(5)])
 
 
+def test_the_last_added_rows_are_found_behind_upserts_and_empty_appends(spark, table):
+    assert table.last_added().isEmpty()
+    table.seed(frame(spark, SCHEMA, [(1, "seed")]))
+    table.append(frame(spark, SCHEMA, [(2, "added")]))
+    table.upsert(frame(spark, SCHEMA, [(1, "changed")]))
+    table.append(frame(spark, SCHEMA, []))
+    assert_rows(table.last_added(), [(2, "added")])
+
+
 def test_a_tag_cannot_leave_the_table(spark, table):
     with pytest.raises(ValueError, match="tag"):
         table.append(frame(spark, SCHEMA, []), "../elsewhere")
