@@ -3,6 +3,9 @@
 A sentence offends with the probability that a logistic model gives its words and word stems. A document is toxic
 unless none of its sentences offends (noisy-or). Fitting that to the labels puts the blame on single sentences, so a
 slur counts as much in a long text as in a short one, and the model can point at it.
+
+Among so many words, some occur in toxic documents only by chance. A word therefore gets a weight only if its evidence
+is more than chance would give any of the words seen, or if it explains toxic documents that stronger words do not.
 """
 
 import math
@@ -29,7 +32,7 @@ from raincheck.llm.arrays import (
 )
 from raincheck.llm.corpus import document_id, limit_batches, map_batches, staged_compactly, text_bytes
 from raincheck.llm.words import span_hashes
-from raincheck.sources.scratch import releasing_scratch
+from raincheck.sources.scratch import releasing_scratch, staged
 
 # The characters that end a sentence. A full stop does so only where no letter or digit follows.
 _SENTENCE_ENDS = ".!?\n。！？؟।"
@@ -100,10 +103,14 @@ def train_toxicity(
     labelled = docs.select(document_id(docs), text_bytes(docs)).join(F.broadcast(drawn.limit(max_documents)), "doc_id")
     with releasing_scratch(docs.sparkSession):
         sample = staged_compactly(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
-        features = _telling_features(sample, max_features, min_evidence)
+        counts = map_batches(sample, _count_features, "feature bigint, toxic bigint, n bigint")
+        totals = staged(counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
+        features = _telling_features(sample, totals, max_features, min_evidence)
         schema = "doc_id bigint, toxic boolean, n_sentences bigint, sentences array<int>, features array<int>"
         bags = map_batches(sample, partial(_bags, features=features), schema).where("n_sentences > 0").toArrow()
-    return ToxicityModel(features, *_fit_noisy_or(bags.sort_by("doc_id"), len(features), shrinkage))
+        credible = _credible(bags, len(features), totals.count())
+    weights, bias, leak = _fit_noisy_or(bags.sort_by("doc_id"), credible, shrinkage)
+    return ToxicityModel(features[credible], weights[credible], bias, leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -175,12 +182,10 @@ def _numbered(hashes: np.ndarray, features: np.ndarray) -> np.ndarray:
     return pd.Index(features).get_indexer(hashes.ravel()).reshape(hashes.shape)
 
 
-def _telling_features(sample: DataFrame, max_features: int, min_evidence: float) -> np.ndarray:
+def _telling_features(sample: DataFrame, totals: DataFrame, max_features: int, min_evidence: float) -> np.ndarray:
     """The words and stems whose presence in a document goes most clearly with its being toxic."""
     n_toxic, n_documents = sample.agg(F.count_if("toxic"), F.count("*")).first()
     share = (n_toxic + 0.5) / (n_documents + 1)
-    counts = map_batches(sample, _count_features, "feature bigint, toxic bigint, n bigint")
-    totals = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     toxic, n = F.col("toxic"), F.col("n")
     log_ratio = sum(
         seen * F.log(F.greatest(seen, F.lit(1)) / (n * expected))
@@ -224,12 +229,37 @@ def _bags(batches: Batches, features: np.ndarray) -> Batches:
         )
 
 
-def _fit_noisy_or(bags: pa.Table, n_features: int, shrinkage: float) -> tuple[np.ndarray, float, float]:
+def _credible(bags: pa.Table, n_features: int, n_seen: int) -> np.ndarray:
+    """Which features are too telling to be the luckiest of ``n_seen``, or are needed to cover the toxic documents.
+
+    The cover is greedy: the best feature is taken, its documents are set aside, and the others are judged on the rest.
+    """
+    toxic, found = bags["toxic"].to_numpy(), bags["features"].combine_chunks()
+    pairs = np.unique(row_numbers(found.value_lengths().to_numpy()) << 32 | found.flatten().to_numpy())
+    bag, feature = np.divmod(pairs, 2**32)
+
+    def log_ratios(among: np.ndarray) -> np.ndarray:
+        share = (toxic[among].sum() + 0.5) / (among.sum() + 1)
+        seen = np.array([np.bincount(feature[(among & kind)[bag]], minlength=n_features) for kind in (toxic, ~toxic)])
+        expected = np.outer([share, 1 - share], np.maximum(seen.sum(axis=0), 1))
+        raises_odds = seen[0] * (1 - share) > _MIN_ODDS_RATIO * share * seen[1]
+        return raises_odds * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
+
+    by_luck, uncovered = math.log1p(n_seen), np.ones(len(toxic), bool)
+    credible = log_ratios(uncovered) > by_luck
+    mostly_toxic = np.bincount(feature, toxic[bag] - 0.5, n_features) > 0
+    while (gains := mostly_toxic * log_ratios(uncovered)).max(initial=0) > by_luck / 2:
+        credible[gains.argmax()] = True
+        uncovered[bag[feature == gains.argmax()]] = False
+    return credible
+
+
+def _fit_noisy_or(bags: pa.Table, credible: np.ndarray, shrinkage: float) -> tuple[np.ndarray, float, float]:
     """The non-negative weights, bias and leak that maximise the penalised likelihood, by resilient gradient steps.
 
     With a sentence's hazard ``-log(1 - p)``, a document is clean with probability ``exp(-sum of hazards)``.
     """
-    toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
+    toxic, n_sentences, n_features = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy(), len(credible)
     places, feature = bags["sentences"].combine_chunks(), bags["features"].combine_chunks().flatten().to_numpy()
     holder = row_numbers(places.value_lengths().to_numpy())
     firsts, lengths = equal_runs(holder << 32 | places.flatten().to_numpy())
@@ -250,11 +280,12 @@ def _fit_noisy_or(bags: pa.Table, n_features: int, shrinkage: float) -> tuple[np
         return np.zeros(n_features), -np.inf, -np.inf
     values = np.append(np.zeros(n_features), np.log(toxic.sum() / np.array([n_sentences.sum(), 2 * len(toxic)])))
     lowest = np.append(np.zeros(n_features), [-_MAX_LOG_ODDS] * 2)
+    highest = _MAX_LOG_ODDS * np.append(credible, [True, True])
     steps, previous = np.full(len(values), 0.05), np.zeros(len(values))
     for _ in range(_FIT_STEPS):
         signs = np.sign(gradient(values[:-2], *values[-2:]))
         agreement = signs * previous
         steps = np.clip(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 1e-6, 0.25)
         previous = np.where(agreement < 0, 0.0, signs)
-        values = np.clip(values - previous * steps, lowest, _MAX_LOG_ODDS)
+        values = np.clip(values - previous * steps, lowest, highest)
     return values[:-2], *values[-2:].tolist()

@@ -59,6 +59,15 @@ def test_odd_rows_are_clean_and_wordless_ones_score_zero(spark, model):
     assert score_toxicity(corpus(spark, []), model).isEmpty()
 
 
+def test_a_rare_insult_is_learned_but_not_a_word_that_only_keeps_bad_company(spark):
+    rng = random.Random(4)
+    marks = ["zwonk"] * 25 + ["zwonk quixby"] * 3 + ["жмых"] * 3 + [None] * 200
+    docs = corpus(spark, [(i, text_of(rng, 3, mark)) for i, mark in enumerate(marks)])
+    model = train_toxicity(docs, frame(spark, LABELS, [(i, int(bool(mark))) for i, mark in enumerate(marks)]))
+    unseen = corpus(spark, [(1, "such a жмых"), (2, "quixby " * 50)])
+    assert_rows(drop_toxic(unseen, model).select("doc_id"), [(2,)])
+
+
 def test_a_bounded_sample_does_not_depend_on_partitioning(training, model):
     docs, labels = training
     first, second = (train_toxicity(docs.repartition(n), labels, max_documents=100) for n in (1, 4))
