@@ -7,6 +7,7 @@ from raincheck.operators import constraints, events
 from raincheck.plans import jobs
 from raincheck.plans.dataset import Dataset
 from raincheck.primitives.rows import union_all
+from raincheck.session import concurrently
 from raincheck.sources.event_files import is_due
 
 
@@ -17,7 +18,8 @@ def import_events(spark: SparkSession, folder: str, warehouse: str | None = None
     New events get ids above all stored ones and keep the ``path`` of their file.
     """
     data = Dataset(spark, folder, warehouse)
-    return jobs.import_events(data.warehouse_with("gh_events"), data.unpack_archive())
+    stored, files = concurrently(spark, lambda: data.warehouse_with("gh_events"), data.unpack_archive)
+    return jobs.import_events(stored, files)
 
 
 def event_line_rejects(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from raincheck.operators import pages, readings, report, weather
 from raincheck.plans import jobs
 from raincheck.plans.dataset import Dataset
 from raincheck.plans.jobs import WEATHER_DAYS
+from raincheck.session import concurrently
 from raincheck.sources.scratch import checkpointed
 
 
@@ -53,7 +54,10 @@ def enrich_weather(
     days stay pending, and unreadable pages and oversized values go to ``rejects/weather``.
     """
     data = Dataset(spark, folder, warehouse)
-    jobs.enrich_weather(data.warehouse_with("location_weather"), data.activity(days), data.weather_pages(), days)
+    stored, activity = concurrently(
+        spark, lambda: data.warehouse_with("location_weather"), lambda: checkpointed(data.activity(days))
+    )
+    jobs.enrich_weather(stored, activity, data.weather_pages(), days)
     return data.weather()
 
 

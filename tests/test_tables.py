@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from raincheck.session import concurrently
 from raincheck.sources import scratch, tables
 from tests.builders import frame
 from tests.support import assert_rows, settings
@@ -92,6 +93,14 @@ def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
             assert all(str(tmp_path) in file for file in scratch.staged(spark.range(3)).inputFiles())
 
 
+def test_concurrent_steps_share_their_callers_scratch_space_and_pass_errors_on(spark):
+    with scratch.releasing_scratch(spark):
+        folder, n = concurrently(spark, lambda: scratch.scratch_folder(spark, "step"), spark.range(3).count)
+        assert n == 3 and Path(folder).parent == Path(scratch.scratch_folder(spark, "caller")).parent
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
