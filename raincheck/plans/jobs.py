@@ -6,7 +6,7 @@ finished, so a job that was stopped ends in the same tables as one that was not.
 
 import logging
 from datetime import date
-from itertools import islice
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from raincheck.functions.dates import DayRange
 from raincheck.operators import catalog, events, pages, profiles, weather
 from raincheck.plans.warehouse import Warehouse
+from raincheck.primitives.pruning import on_days_of
 from raincheck.primitives.rows import checksum, highest_id, with_new_ids
 from raincheck.primitives.skew import spread_join
 from raincheck.sources import event_files
@@ -56,6 +57,21 @@ def import_events(
     return warehouse.events.written_by(*tags).drop("day")
 
 
+def import_unique_events(warehouse: Warehouse) -> None:
+    """Append the events that the deduplicating stream has let through since the last call, under new ids.
+
+    An event that has a stored copy is left out, so it counts once. Only the days of the new events are searched.
+    """
+    unique, imported = warehouse.tables["live/unique_events"], set(warehouse.events.tags())
+    batches = list(takewhile(lambda tag: f"unique-{tag}" not in imported, reversed(unique.tags())))
+    if batches:
+        record_loaded_files(warehouse)
+        arrived = unique.written_by(*batches)
+        unseen = events.unseen_events(arrived, on_days_of(warehouse.events.read(), arrived))
+        rows = numbered_events(warehouse, unseen.selectExpr("*", "string(NULL) AS path"))
+        warehouse.events.append(rows, f"unique-{batches[0]}")
+
+
 def _sound_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Parse one commit's files, list their faults as rejects, and return the events of the files that have none."""
     parsed = events.parse_once(lines)
@@ -84,7 +100,10 @@ def record_loaded_files(warehouse: Warehouse) -> None:
     recorded = set(warehouse.loaded_files.tags())
     for tag in warehouse.events.tags():
         if tag not in recorded:
-            files = warehouse.events.written_by(tag).groupBy("path")
+            written = warehouse.events.written_by(tag)
+            # Events without a file, like the whole history that a table starts with, need no checksum of their fields.
+            others = written.where("path IS NULL").select("id")
+            files = written.where("path IS NOT NULL").unionByName(others, allowMissingColumns=True).groupBy("path")
             record = files.agg(
                 F.count("*").alias("n_events"),
                 F.max("id").alias("last_id"),

@@ -73,6 +73,7 @@ class Refresh:
     def _import_events(self) -> None:
         archive = self.archive or self.data.unpack_archive()
         jobs.import_events(self.data.warehouse_with("gh_events"), archive, reload=self.reload)
+        jobs.import_unique_events(self.data.warehouse)
 
     def _refresh_profiles(self) -> None:
         jobs.refresh_profiles(
