@@ -120,14 +120,16 @@ class Table:
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add the rows, which take the place of all stored rows with their keys.
 
-        Only these rows are written and readers merge them in. Now and then the table is rewritten as a whole.
+        Only these rows are written and readers merge them in. Now and then the table is rewritten as a whole, with
+        each file in key order so that a filter on the key skips most of it.
         """
         if not self.key:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
         if sum(commit.kind == "upsert" for commit in self._live()) < UPSERTS_BEFORE_REWRITE:
             self._write(rows, "upsert", tag)
         else:
-            self._write(self._unchanged(self.read(), rows).unionByName(rows), "replace", tag)
+            whole = self._unchanged(self.read(), rows).unionByName(rows).sortWithinPartitions(*self.key)
+            self._write(whole, "replace", tag)
 
     def _unchanged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, list(self.key), "left_anti").select(rows.columns)

@@ -1,4 +1,4 @@
-"""Live counts of events per day and place. Spark's state holds one row per day and place, never single events."""
+"""Live counts of events per day and place. The state is one row per day and place, never single events."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from raincheck.operators.events import in_range
 from raincheck.operators.readings import PLACE_DAY, RAIN
 from raincheck.operators.weather import decode_answers
 from raincheck.plans.warehouse import Warehouse
+from raincheck.sources.scratch import checkpointed
 from raincheck.sources.tables import Table
-from raincheck.streaming.sinks import each_batch
+from raincheck.streaming.sinks import each_batch, stored_on_days_of
 
 
 class Locator:
@@ -30,6 +31,11 @@ class Locator:
         # With a nullable key, the join's null filter would move ahead of a watermark and hide events from it.
         return with_author(events.fillna("", ["userid"]), self._homes, like=self._history)
 
+    def count(self, batch: DataFrame) -> DataFrame:
+        """A batch's events per day and place. They are counted per author first, so not even a new bot is hot."""
+        per_author = batch.groupBy("userid", "day").count().join(self._homes, "userid")
+        return per_author.groupBy("day", "location_id", "location_name").agg(F.sum("count").alias("count"))
+
 
 def live_counts(warehouse: Warehouse) -> Table:
     """The counts that ``count_live`` keeps up to date."""
@@ -37,10 +43,20 @@ def live_counts(warehouse: Warehouse) -> Table:
 
 
 def count_live(events: DataFrame, locate: Locator, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep every day's counts up to date, however late an event arrives."""
-    counts = locate(in_range(events, ALL_DAYS)).groupBy("day", "location_id", "location_name").count()
+    """Keep every day's counts up to date, however late an event arrives.
+
+    No day could ever leave a state store, so the stored table is the state: each batch is added, once, to the counts
+    of its own days.
+    """
     target = live_counts(warehouse)
-    return each_batch(counts, target, target.upsert, "update")
+
+    def write(batch: DataFrame, tag: str) -> None:
+        added = checkpointed(locate.count(batch))
+        earlier = stored_on_days_of(added, target).selectExpr(*target.key, "count AS earlier")
+        both = added.join(earlier, list(target.key), "left")
+        target.upsert(both.withColumn("count", F.expr("count + coalesce(earlier, 0)")).drop("earlier"), tag)
+
+    return each_batch(in_range(events, ALL_DAYS).select("userid", "day"), target, write)
 
 
 def closed_counts(warehouse: Warehouse) -> Table:

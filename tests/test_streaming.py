@@ -9,6 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from raincheck import schemas
+from raincheck.plans import jobs
+from raincheck.plans.dataset import Dataset
+from raincheck.plans.refresh import Refresh
 from raincheck.queries import streams, streams_sql
 from raincheck.sources.event_files import stream_lines
 from raincheck.sources.inputs import Inputs
@@ -82,13 +85,46 @@ def landing(spark, tmp_path) -> Inputs:
     return landing
 
 
-def test_any_event_closes_a_day_and_nothing_reopens_it(spark, warehouse, landing, at_scale, monkeypatch):
+@pytest.fixture
+def locate(spark, warehouse, at_scale) -> activity.Locator:
     users = b.frame(spark, schemas.USERS, [b.user(1, "Aldby")])
     places = b.frame(
         spark, "profile_location string, location_id string, location_name string", [("Aldby", "P", "Aldby")]
     )
     history = b.frame(spark, schemas.EVENTS, [b.event(i, "1", None) for i in range(9)])
-    locate = activity.Locator(users, places, history, warehouse, "closed")
+    return activity.Locator(users, places, history, warehouse, "test")
+
+
+def test_a_batch_is_counted_per_author_before_it_is_shuffled(spark, locate):
+    counts = locate.count(b.frame(spark, "userid string, day date", [("1", date(2020, 1, 6))] * 50))
+    plan = final_plan(counts)
+    assert "Join" in plan and not re.search("Join|Exchange", plan[plan.index("partial_count") : plan.index("Scan")])
+    assert_rows(counts, [(date(2020, 1, 6), "P", "Aldby", 50)])
+
+
+def test_late_events_add_to_their_days_across_rewrites(warehouse, landing, locate, monkeypatch):
+    monkeypatch.setattr("raincheck.sources.tables.UPSERTS_BEFORE_REWRITE", 1)
+    job = activity.count_live(landing.stream("gh_events"), locate, warehouse)
+    for author, days in (("1", [6, 6, 7]), ("1", [6, 8]), ("unknown", [6]), ("1", [6])):
+        feed(job, landing, "gh_events", [b.event(day, author, b.january(day)) for day in days])
+    expected = [(date(2020, 1, day), "P", "Aldby", n) for day, n in ((6, 4), (7, 1), (8, 1))]
+    assert_rows(activity.live_counts(warehouse).read(), expected)
+
+
+def test_deduplicated_events_reach_the_stored_events_once(spark, warehouse, landing, tmp_path):
+    inputs = b.write_inputs(tmp_path / "inputs", gh_events=[b.event(50, "1", b.january(6))])
+    data, job = Dataset(spark, inputs, warehouse.folder), events.deduplicate(landing.stream("gh_events"), warehouse)
+    feed(job, landing, "gh_events", [b.event(i, author, b.january(6)) for i, author in enumerate("122")])
+    feed(job, landing, "gh_events", [b.event(50, "3", None)])
+    Refresh(data).run("import_events")
+    feed(job, landing, "gh_events", [b.event(4, "2", b.january(6)), b.event(5, "4", b.january(7))])
+    for _ in range(2):
+        jobs.import_unique_events(warehouse)
+    assert_rows(data.events().select("userid"), zip("1234"))
+    assert data.events().select("id").distinct().count() == 4 and len(warehouse.events.tags()) == 3
+
+
+def test_any_event_closes_a_day_and_nothing_reopens_it(warehouse, landing, locate, monkeypatch):
     job = activity.count_closed_days(landing.stream("gh_events"), locate, warehouse)
     closed = activity.closed_counts(warehouse)
     stop_after_each_write(monkeypatch)
