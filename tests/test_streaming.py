@@ -18,7 +18,7 @@ from raincheck.sources.inputs import Inputs
 from raincheck.sources.scratch import shared_folder
 from raincheck.sources.tables import Table
 from raincheck.streaming import activity, events, profiles, replay, weather
-from raincheck.streaming.sinks import catch_up, stored_on_days_of
+from raincheck.streaming.sinks import catch_up, each_batch, stored_on_days_of
 from tests import builders as b
 from tests.support import assert_matches_sql, assert_rows, final_plan, rows_of, run_sql, stop_after_each_write
 
@@ -111,6 +111,15 @@ def test_late_events_add_to_their_days_across_rewrites(warehouse, landing, locat
     assert_rows(activity.live_counts(warehouse).read(), expected)
 
 
+def test_counts_that_were_kept_in_a_state_store_go_on_without_it(warehouse, landing, locate, tmp_path):
+    target, arriving = activity.live_counts(warehouse), landing.stream("gh_events")
+    counts = locate(arriving).groupBy(F.to_date("createdat").alias("day"), "location_id", "location_name").count()
+    feed(each_batch(counts, target, target.upsert, "update"), landing, "gh_events", [b.event(1, "1", b.january(6, 12))])
+    Path(target.path, "_progress", "state").rename(tmp_path / "earlier_state")
+    feed(activity.count_live(arriving, locate, warehouse), landing, "gh_events", [b.event(2, "1", b.january(6))])
+    assert_rows(target.read(), [(date(2020, 1, 6), "P", "Aldby", 2)])
+
+
 def test_deduplicated_events_reach_the_stored_events_once(spark, warehouse, landing, tmp_path):
     inputs = b.write_inputs(tmp_path / "inputs", gh_events=[b.event(50, "1", b.january(6))])
     data, job = Dataset(spark, inputs, warehouse.folder), events.deduplicate(landing.stream("gh_events"), warehouse)
