@@ -7,6 +7,9 @@ hash-joined to those of the benchmark. The windows that meet an item at the same
 An alignment is a re-parameterised copy if its slots are consistent: wherever the item repeats a value the document
 repeats one, and the other way round. "Ann gives Bob 3 pens, and Bob gives Ann 5" is thus found in "Eve gives Tom 4
 pens, and Tom gives Eve 9", but not in a text about four different people.
+
+Slots alone fit any table of figures or list of names. So a copy must also share **words**, the tokens that are not
+slots, with its item. They are counted over the whole alignment, however few of them a single window has.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +48,8 @@ _PLACEHOLDERS = (
     (rf" (?=\p{{Lu}})(?!(?:{'|'.join(SENTENCE_OPENERS)}) )\S++", " <name>"),
 )
 _ALIGNMENT = ["key", "item", "item_length", "offset"]
+# One word among slots is no more than the label of a list.
+_WORDS_OF_WHOLE_COPY = 2
 
 
 def spaced_tokens(text: Column) -> Column:
@@ -67,7 +72,7 @@ def find_leaks(
 
     A leak covers at least ``min_tokens`` of an item, or all of a shorter item. Case, punctuation and spacing do not
     matter. An item of fewer than ``window`` tokens cannot be told from ordinary prose and matches nothing, as does a
-    null text on either side.
+    null text on either side. A re-parameterised copy of a whole item needs two words, and one of a part half a window.
 
     Returns a row per leak, however often its rows are repeated: the document's ``key`` and ``doc_id``, the
     ``item_id``, the ``start`` among the document's tokens, the ``n_tokens`` covered, and ``n_changed``, the slots
@@ -86,8 +91,6 @@ def find_leaks(
             f"slice(literal, position + 1, {window}) AS expected",
             f"transform(slice(tokens, position + 1, {window}), token -> startswith(token, '<')) AS is_slot",
         )
-        # A window of mostly slots fits any table of figures or list of names.
-        .where(f"2 * size(array_remove(is_slot, false)) <= {window}")
         .distinct()
     )
     hashes = known.select("hash").distinct()
@@ -99,7 +102,7 @@ def find_leaks(
         )
         for scan in range(n_scans)
     )
-    return _leaks(spread_join(staged(hits), known, ["hash"], spread_by=["key", "position"]), min_tokens)
+    return _leaks(_matches(staged(hits), known), window, min_tokens)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -153,12 +156,28 @@ def _windows(texts: DataFrame, key: Column, window: int) -> DataFrame:
     )
 
 
-def _leaks(matches: DataFrame, min_tokens: int) -> DataFrame:
-    """The alignments that are long enough, and either verbatim or consistent in their slots."""
+def _matches(hits: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs of equal windows of a document and an item, with their ``offset``.
+
+    Joined by hash, windows of nothing but slots would pair every run of figures with every other. They make no leak
+    on their own, so they are compared only at the offsets where a window with a word meets their item.
+    """
+    has_word = F.array_contains("is_slot", False)
+    seeds = spread_join(hits, known.where(has_word), ["hash"], spread_by=["key", "position"])
+    seeds = seeds.withColumn("offset", F.expr("position - item_position"))
+    wordless = known.where(~has_word)
+    if wordless.isEmpty():
+        return seeds
+    offsets = seeds.select("key", "item", "offset").distinct()
+    wanted = spread_join(offsets, wordless, ["item"], spread_by=["key", "offset"], costly=True)
+    placed = wanted.withColumn("position", F.expr("item_position + offset"))
+    return seeds.unionByName(placed.join(hits, ["hash", "key", "position"]))
+
+
+def _leaks(matches: DataFrame, window: int, min_tokens: int) -> DataFrame:
+    """The alignments that are long enough, and either verbatim or consistent in their slots with enough words."""
     tokens = (
-        matches.selectExpr(
-            "*", "position - item_position AS offset", "posexplode(arrays_zip(found, expected, is_slot)) AS (i, token)"
-        )
+        matches.selectExpr("*", "posexplode(arrays_zip(found, expected, is_slot)) AS (i, token)")
         .where("token.is_slot OR token.found = token.expected")
         .selectExpr(*_ALIGNMENT, "position + i AS position", "token.*", "found = expected AS verbatim")
         .groupBy(*_ALIGNMENT, "position", "found", "expected")
@@ -172,9 +191,11 @@ def _leaks(matches: DataFrame, min_tokens: int) -> DataFrame:
     alignments = tokens.groupBy(*_ALIGNMENT).agg(
         F.expr("min(position) AS start"),
         F.expr("count(*) AS n_tokens"),
+        F.expr("count_if(NOT is_slot) AS n_words"),
         F.expr("count_if(verbatim) AS n_verbatim"),
         F.expr("count_if(found != expected) AS n_changed"),
         ((n_pairs == n_values("found")) & (n_pairs == n_values("expected"))).alias("consistent"),
     )
-    leaks = alignments.where(f"if(consistent, n_tokens, n_verbatim) >= least({min_tokens}, item_length)")
+    worded = f"2 * n_words >= {window} OR (n_tokens = item_length AND n_words >= {_WORDS_OF_WHOLE_COPY})"
+    leaks = alignments.where(f"if(consistent AND ({worded}), n_tokens, n_verbatim) >= least({min_tokens}, item_length)")
     return leaks.select("key", "key.doc_id", "item.item_id", "start", "n_tokens", "n_changed")

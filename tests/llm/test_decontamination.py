@@ -59,6 +59,38 @@ def test_planted_items_and_odd_rows(spark, at_scale, max_broadcast_windows):
     assert_rows(flags.select("doc_id", "contaminated", "reparameterised"), expected + [(None, True, False)] * 2)
 
 
+def test_stretches_rich_in_slots_count_towards_coverage_and_consistency(spark, at_scale):
+    pens = "{} gives {} {} pens, and {} gives {} {}".format
+    drive = "{0} drove {1} {2} in {3} hours and {4} {2} in 1 hour".format
+    mean = "Find the mean of the marks {} and round it".format
+    ask = ". What was the average speed?"
+    items = [
+        (1, pens("Ann", "Bob", 3, "Bob", "Ann", 5)),
+        (2, drive("Tom", 120, "miles", 2, 60)),
+        (3, drive("Tom", 120, "miles", 2, 60) + ask),
+        (4, "What is 12% of $350 + $20?"),
+        (5, FIGURES),
+        (None, mean([*range(30, 50), 40])),
+    ]
+    # Each text with the item, start, tokens and changed slots of its leaks.
+    cases = [
+        (pens("Eve", "Tom", 4, "Tom", "Eve", 9), [(1, 0, 10, 6)]),
+        (pens("Eve", "Tom", 4, "Raj", "Zoë", 9), []),
+        (pens("Eve", "Tom", 4, "Tom", "Eve", 4), []),
+        (drive("Eve", 90, "km", 3, 40), [(2, 0, 13, 6), (3, 0, 13, 6)]),
+        ("so then " + drive("Eve", 90, "km", 3, 40) + ask, [(2, 2, 13, 6), (3, 2, 18, 6)]),
+        (drive("Eve", 90, "km", 3, 90) + ask, []),
+        ("What is 5% of $80 + $7?", [(4, 0, 9, 3)]),
+        (mean([*range(60, 80), 70]), [(None, 0, 30, 21)]),
+        (mean([*range(60, 80), 99]), []),
+        (f"the marks {[*range(60, 80)]}", []),
+        (f"sum {[*range(1, 9), *range(20, 26)]}", []),
+    ]
+    docs = corpus(spark, [(i, text) for i, (text, _) in enumerate(cases)])
+    expected = [(i, *leak) for i, (_, leaks) in enumerate(cases) for leak in leaks]
+    assert_rows(find_leaks(docs, corpus(spark, items, BENCHMARK)).drop("key"), expected)
+
+
 def test_leaks_are_located_and_only_their_rows_go(spark):
     docs, benchmark = corpus(spark, [(1, f"one two {FACT}"), (1, "clean"), (2, None)]), corpus(spark, ITEMS, BENCHMARK)
     assert_rows(find_leaks(docs, benchmark).drop("key"), [(1, 2, 2, len(FACT.split()), 0)])
