@@ -42,16 +42,20 @@ def suffix_nodes(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:
     return grams & (256**length - 1) | 256**length
 
 
-def build_tree(nodes: np.ndarray, counts: np.ndarray) -> ContextTree:
+def build_tree(nodes: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> ContextTree:
     """Freeze the counts of a set of nodes that holds, with each node, all its shorter substrings.
 
+    ``totals`` has, for each node, the counts of all bytes seen in its context plus the context's escape count. Bytes
+    that were seen but are not among the nodes are reached by the escape, which therefore takes over their counts.
+
     What a shorter context excludes after an escape depends only on the context escaped from, since that has seen all
     bytes that longer ones have. So the gain from exclusion is folded into that context's escape.
     """
     order = np.argsort(nodes)
     nodes, counts = nodes[order], counts[order]
-    contexts, parent, escapes = np.unique(nodes >> 8, return_inverse=True, return_counts=True)
-    totals = np.bincount(parent, counts) + escapes
+    contexts, first, parent = np.unique(nodes >> 8, return_index=True, return_inverse=True)
+    totals = totals[order][first]
+    escapes = totals - np.bincount(parent, counts)
 
     # Below the empty context, each of the 256 bytes has the count 1.
     excluded = np.bincount(parent, _of_shorter(nodes, counts, shortest=1, default=1))

@@ -28,11 +28,12 @@ class LanguageModel(NamedTuple):
     trees: dict[str, ContextTree]
 
 
-def train_languages(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000) -> LanguageModel:
+def train_languages(docs: DataFrame, order: int = 4, max_nodes: int | None = None) -> LanguageModel:
     """Count the byte contexts of all rows that have a ``lang``. Null texts add nothing; repeated rows count again.
 
-    :param max_nodes: the bound on the size of the model. The languages share it equally, and each keeps the nodes
-        above the smallest count at which they fit.
+    :param max_nodes: a bound for a model that would not fit in memory; by default every node is kept. The languages
+        share it equally, and each keeps the nodes above the smallest count at which they fit. Contexts are totalled
+        before that, so a kept node has the probability that it has in the whole model.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -47,12 +48,12 @@ def train_languages(docs: DataFrame, order: int = 4, max_nodes: int = 1_000_000)
             .groupBy("lang", "node")
             .agg(F.sum("n").alias("n"))
         )
-        share = max_nodes // max(nodes.select("lang").distinct().count(), 1)
-        n_from_here = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-        fitting = nodes.groupBy("lang", "n").count().withColumn("fits", n_from_here <= share).where("fits")
-        floors = staged(fitting.groupBy("lang").agg(F.min("n").alias("floor")))
-        kept = nodes.join(floors, "lang").where("n >= floor").select("lang", "node", "n").toArrow().to_pandas()
-    trees = {lang: build_tree(rows["node"].to_numpy(), rows["n"].to_numpy()) for lang, rows in kept.groupby("lang")}
+        nodes = nodes.withColumn("context", F.shiftright("node", 8))
+        totals = nodes.groupBy("lang", "context").agg(F.expr("sum(n) + count(*) AS total"))
+        if max_nodes is not None:
+            nodes = _most_frequent(nodes, max_nodes)
+        kept = nodes.join(totals, ["lang", "context"]).select("lang", "node", "n", "total").toArrow().to_pandas()
+    trees = {lang: build_tree(*rows[["node", "n", "total"]].to_numpy().T) for lang, rows in kept.groupby("lang")}
     return LanguageModel(order, trees)
 
 
@@ -69,6 +70,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(texts, partial(_identify, model=model), schema)
 
 
+def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
+    share = max_nodes // max(nodes.select("lang").distinct().count(), 1)
+    n_from_here = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    fitting = nodes.groupBy("lang", "n").count().withColumn("fits", n_from_here <= share).where("fits")
+    floors = staged(fitting.groupBy("lang").agg(F.min("n").alias("floor")))
+    return nodes.join(floors, "lang").where("n >= floor")
+
+
 def _count_grams(batches: Batches, order: int) -> Batches:
     for counts in batched(_count_per_chunk(batches, order), _COUNTS_MERGED_AT_ONCE):
         merged = pa.Table.from_batches(counts).group_by(["lang", "gram"], use_threads=False).aggregate([("n", "sum")])
@@ -86,7 +95,7 @@ def _count_per_chunk(batches: Batches, order: int) -> Batches:
 
 
 def _identify(batches: Batches, model: LanguageModel) -> Batches:
-    trees = model.trees or {UNDETERMINED: build_tree(*np.empty((2, 0), np.int64))}
+    trees = model.trees or {UNDETERMINED: build_tree(*np.empty((3, 0), np.int64))}
     names = np.array(sorted(trees))
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         data, bounds = unpacked(chunk["text"])

@@ -79,6 +79,23 @@ def test_a_pruned_model_is_bounded_and_still_a_code(spark, training):
             assert np.exp2(-code_lengths(tree, grams, 3)).sum() == pytest.approx(1)
 
 
+def test_pruning_leaves_the_kept_nodes_their_code_lengths(spark, training, model):
+    small = train_languages(corpus(spark, training), max_nodes=300)
+    for lang in SYLLABLES:
+        pruned, whole = small.trees[lang], model.trees[lang]
+        assert 0 < len(pruned.nodes) < len(whole.nodes)
+        assert pruned.symbol_bits == pytest.approx(whole.symbol_bits[np.isin(whole.nodes, pruned.nodes)])
+
+
+def test_rare_contexts_are_kept_however_many_languages_there_are(spark):
+    rng = random.Random(4)
+    varied = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3000))
+    rows = [(None, varied, "varied"), *((None, "x", f"other {i}") for i in range(199))]
+    found = identify_languages(corpus(spark, [(1, varied[100:200])]), train_languages(corpus(spark, rows)))
+    expected = bits_step_by_step([varied], varied[100:200], 4) / 100
+    assert_rows(found.select("lang_pred", "bits_per_byte"), [("varied", expected)])
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     rows = [*odd_rows(random.Random(3)), (1, "12 + 3 😀"), (2, "東")]
     found = identify_languages(corpus(spark, rows), model)
