@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -84,9 +84,8 @@ class Table:
         if not upserts:
             return rows
         changes = self._load(upserts)
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-        latest = changes.withColumn("_age", age).where("_age = 1") if len(upserts) > 1 else changes
-        return self._unchanged(rows, changes).unionByName(latest.drop("commit", "_age"))
+        latest = self._latest(changes) if len(upserts) > 1 else changes
+        return self._unchanged(rows, changes).unionByName(latest.drop("commit"))
 
     def written_by(self, *tags: str) -> DataFrame:
         """The rows of the writes with those tags."""
@@ -131,6 +130,12 @@ class Table:
             whole = self._unchanged(self.read(), rows).unionByName(rows).sortWithinPartitions(*self.key)
             self._write(whole, "replace", tag)
 
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        """The rows of each key's newest commit. Unlike a window, a join need not gather a key's rows in one task."""
+        keyed = changes.withColumn("_key", F.struct(*self.key))
+        newest = keyed.groupBy("_key").agg(F.max("commit").alias("commit"))
+        return keyed.join(newest, ["_key", "commit"], "left_semi").select(changes.columns)
+
     def _unchanged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, list(self.key), "left_anti").select(rows.columns)
 

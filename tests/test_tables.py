@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from raincheck.session import concurrently
 from raincheck.sources import scratch, tables
 from tests.builders import frame
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, final_plan, settings
 
 SCHEMA = "key int, text string"
 
@@ -62,6 +62,16 @@ def test_the_latest_upsert_wins_before_and_after_a_rewrite(spark, table, monkeyp
     assert len(list(Path(table.path).glob("commit=*.replace.*"))) == 2
 
 
+def test_the_latest_rows_of_a_large_key_are_not_gathered_in_one_task(spark, table):
+    large = spark.range(0, 400, 1, 4).selectExpr("1 AS key", "string(id) AS text")
+    table.upsert(frame(spark, SCHEMA, [(1, "old"), (2, "kept"), (None, "old")]))
+    table.upsert(large.union(frame(spark, SCHEMA, [(None, "new")])))
+    assert_rows(table.read(), [*large.collect(), (2, "kept"), (None, "new")])
+    tasks = table.read().selectExpr("key", "spark_partition_id() AS task").collect()
+    assert len({task for key, task in tasks if key == 1}) > 1
+    assert "Window" not in final_plan(table.read())
+
+
 def test_appends_are_merged_without_forgetting_their_tags(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "APPENDS_BEFORE_MERGE", 2)
     for step in (0, 1, 2, 3, 4, 0, 3):
