@@ -1,15 +1,10 @@
-"""Thin out a long history before it is joined with a few new rows, so that the history is not shuffled."""
+"""Thin out a long history before it is joined with a few new rows, so that later steps handle little of it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.primitives.rows import fits_broadcast
-
-# The filter has at most this many rows of two bigints, whatever the data, which bounds its broadcast.
-FILTER_WORDS = 2**21
-
 
 def on_days_of(history: DataFrame, rows: DataFrame, column: str = "day") -> DataFrame:
     """The history on each ``day`` of the rows. Naming the days lets Spark skip the files of all others."""
@@ -20,16 +15,6 @@ def on_days_of(history: DataFrame, rows: DataFrame, column: str = "day") -> Data
 
 
 def possible_partners(history: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All rows of the history that share their key with one of the rows, and a few that do not.
-
-    The rows' keys make a Bloom filter, which lets about 2% of the other keys pass at ten million keys, and more
-    beyond. The key columns must have the same types on both sides. A small history is returned as it is.
-    """
-    if fits_broadcast(history):
-        return history
-    digest = f"xxhash64({', '.join(on)})"
-    word = F.expr(f"shiftrightunsigned({digest}, 12) % {FILTER_WORDS}")
-    bits = F.expr(f"shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(shiftright({digest}, 6) & 63))")
-    bloom = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return history.join(F.broadcast(bloom), passes, "left_semi")
+    """The rows of the history that share their key with one of the rows. A null equals a null."""
+    keys = rows.select(*(F.col(column).alias(f"_{column}") for column in on)).distinct()
+    return history.join(keys, [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in on], "left_semi")

@@ -101,6 +101,16 @@ def test_pruning_keeps_every_partner_and_few_others(spark):
     assert kept >= set(range(0, 200_000, 10)) and len(kept) < 20_100
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_pruning_is_exact_and_leaves_broadcasts_to_spark(spark, threshold):
+    partners = [(1, "a"), (1, "a"), (None, "a"), (2, None)]
+    history = frame(spark, "n int, text string", [*partners, (1, "b"), (1, None), (None, None)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        kept = possible_partners(history, history.where("text = 'a' OR n = 2"), ["n", "text"])
+        assert_rows(kept, partners)
+        assert ("Broadcast" in final_plan(kept)) == (threshold != "-1")
+
+
 def test_ranks_equal_those_of_one_window(timeline):
     order = [F.desc("key"), F.asc_nulls_last("value")]
     assert_rows(
