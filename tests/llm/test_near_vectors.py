@@ -7,8 +7,10 @@ from itertools import chain, combinations
 import numpy as np
 import pytest
 
+from raincheck.llm import near_vectors
 from raincheck.llm.binary_codes import encode, error_bounds, estimate_cosines, rotated_units
 from raincheck.llm.near_vectors import near_vector_groups
+from raincheck.llm.neighbourhoods import most_differences, sketches_of
 from tests.llm.corpora import corpus, smallest_reachable
 from tests.support import assert_rows
 
@@ -72,5 +74,42 @@ def test_a_large_label_is_searched_by_cells_and_counts_each_link_once(spark, at_
     assert_rows(near_vector_groups(corpus(spark, rows, VECTORS), tile_rows=32), by_brute_force(rows))
 
 
+@pytest.fixture
+def searched(monkeypatch) -> list[int]:
+    """For each vector that is sent to the comparison of tiles, in how many tables."""
+    n_tables, search_tables = [], near_vectors._search_tables
+
+    def recording(nodes, first, search):
+        if first == 0:
+            n_tables.extend(row.n_tables for row in nodes.select("n_tables").collect())
+        return search_tables(nodes, first, search)
+
+    monkeypatch.setattr(near_vectors, "_search_tables", recording)
+    return n_tables
+
+
+def test_a_large_label_sends_only_vectors_with_neighbours_to_the_tiles(spark, searched):
+    vectors = clustered(300, 60, 64) + np.random.default_rng(0).standard_normal((700, 64)).tolist()
+    rows = [(i, vector, 1) for i, vector in enumerate(np.float32(vectors + vectors[-3:]).tolist())]
+    rows += [(2000, [1.0, 0.0], 2), (2001, [1.0, -0.0], 2), (2002, [1.0, 0.125], 2), (2003, [1.0, None], 2)]
+    result = near_vector_groups(corpus(spark, rows, VECTORS.replace("double", "float")), tile_rows=32)
+    assert_rows(result, by_brute_force(rows))
+    assert sum(searched) < 400
+
+
+def test_near_copies_are_compared_in_one_table(spark, searched):
+    vectors = 1 + 0.14 * np.random.default_rng(0).standard_normal((600, 16))
+    rows = [(i, vector, 1) for i, vector in enumerate(vectors.tolist())]
+    assert_rows(near_vector_groups(corpus(spark, rows, VECTORS), tile_rows=32), by_brute_force(rows))
+    assert searched == [1] * 600
+
+
+def test_sketches_of_a_similar_pair_differ_within_their_bound():
+    pair = np.array([[1, 0], [0.98, math.sqrt(1 - 0.98**2)]])
+    differences = [np.bitwise_count(np.bitwise_xor(*sketches_of(pair, seed))).sum() for seed in range(20_000)]
+    bound = most_differences(1 - math.acos(0.98) / math.pi, miss_chance=0.05)
+    assert np.mean(np.greater(differences, bound)) <= 0.05 < np.mean(np.greater(differences, bound - 2))
+
+
 def test_an_empty_table(spark):
     assert near_vector_groups(corpus(spark, [], VECTORS)).isEmpty()
