@@ -10,8 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from raincheck.llm import repeated_bytes
 from raincheck.llm.arrays import unpacked
 from raincheck.llm.repeated_bytes import remove_repeated_bytes
+from raincheck.llm.spans import merge_spans
 from raincheck.llm.suffix_array import suffix_array
 from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support import assert_rows
@@ -62,6 +64,53 @@ def test_a_passage_in_most_documents_is_divided_by_longer_anchors(spark, at_scal
     assert_exact(spark, list(enumerate(texts)), 40, max_family=3)
 
 
+def test_copies_of_crowded_segments_do_not_each_get_a_span_per_window(spark, monkeypatch):
+    n_spans = []
+    monkeypatch.setattr(repeated_bytes, "merge_spans", lambda rows: n_spans.append(rows.count()) or merge_spans(rows))
+    passage = prose(random.Random(3), 120)
+    variants = [f"{passage[:i]}#{passage[i:]}" for i in range(0, len(passage), 25)]
+    rows = list(enumerate(variants + [passage] * 200))
+    assert_exact(spark, rows, 400, max_family=3)
+    assert n_spans[-1] < 20 * len(rows)
+
+
+def repeated_windows(texts: list[bytes], window: int, anchor_length: int) -> set[tuple[int, int]]:
+    """The text and start of each window that is found repeated when all segments are sorted in one shard."""
+    batch = pa.record_batch({"key": range(len(texts)), "text": texts, "copies": [1] * len(texts)})
+    segments = [row for found in repeated_bytes._segment([batch], window, anchor_length) for row in found.to_pylist()]
+    shard = [s | {"digest": n, "text": texts[s["key"]][s["start"] : s["end"]]} for n, s in enumerate(segments)]
+    return {
+        (segments[span["digest"]]["key"], segments[span["digest"]]["start"] + start)
+        for span in repeated_bytes._sort_shard(pa.Table.from_pylist(shard), window).to_pylist()
+        for start in range(span["start"], span["end"] - window + 1)
+    }
+
+
+def windows_by_brute_force(texts: list[bytes], window: int) -> set[tuple[int, int]]:
+    contents = {(n, i): text[i : i + window] for n, text in enumerate(texts) for i in range(len(text) - window + 1)}
+    counts = Counter(contents.values())
+    return {place for place, content in contents.items() if counts[content] > 1}
+
+
+def test_sorting_finds_exactly_the_repeated_windows_of_patchwork_texts():
+    for seed in range(100):
+        rng = random.Random(seed)
+        patches = [bytes(rng.choices(b"\x00ab\xff", k=rng.randint(1, 30))) for _ in range(4)]
+        texts = [b"".join(rng.choice(patches) * rng.randint(1, 3) for _ in range(rng.randint(0, 6))) for _ in range(5)]
+        texts.append((patches[0] * 50)[:50])
+        window = rng.randint(8, 40)
+        assert repeated_windows(texts, window, rng.randint(8, window)) == windows_by_brute_force(texts, window)
+
+
+def test_the_overlap_of_segments_is_not_sorted_byte_by_byte(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(repeated_bytes, "suffix_array", lambda *args: sizes.append(len(args[0])) or suffix_array(*args))
+    text = prose(random.Random(4), 2000).encode()
+    texts = [text, b"#".join(text[i : i + 700] for i in range(0, len(text), 700))]
+    assert repeated_windows(texts, 400, 133) == windows_by_brute_force(texts, 400)
+    assert sum(sizes) < 2 * sum(map(len, texts))
+
+
 def test_an_empty_table(spark):
     assert_exact(spark, [], 400)
 
