stream_event_dedup: compare a large batch with stored events in one pass

Symptom: Each batch was read three times, and its full rows were shuffled twice only to thin out stored events that the next grouping compares anyway.
Evidence: On 2,000,000 events the job read 12,234,980 rows and shuffled 574 MB, with 16 exchanges, 2 sort-merge joins and 921 CPU seconds a GB.
Fix: Stored events are thinned by the batch's keys only when those can be broadcast, and otherwise go straight into the grouping; the first batch lists no days, as nothing is stored yet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 841 -> 784 s, shuffle 5.92 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.93 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3600 -> 2716 s, shuffle 36.15 -> 24.25 GB, spill 0.00 -> 0.00 GB, read 30.11 -> 24.15 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 901 -> 650 s, shuffle 5.94 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 3.76 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -83,9 +83,9 @@ def surplus_copies(events: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def unseen_events(events: DataFrame, seen: DataFrame) -> DataFrame:
     """One row, with the smallest ``id``, for each distinct event that has no copy among those seen."""
-    earlier = possible_partners(seen.select(EVENT_FIELDS), events, EVENT_FIELDS).withColumn("seen", F.lit(True))
+    earlier = possible_partners(seen.select(EVENT_FIELDS), events, EVENT_FIELDS, exact=False)
     return (
-        events.unionByName(earlier, allowMissingColumns=True)
+        events.unionByName(earlier.withColumn("seen", F.lit(True)), allowMissingColumns=True)
         .groupBy(*EVENT_FIELDS)
         .agg(F.min("id").alias("id"), F.count("seen").alias("n_seen"))
         .where("n_seen = 0")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raincheck.primitives.rows import fits_broadcast
+
 
 def on_days_of(history: DataFrame, rows: DataFrame, column: str = "day") -> DataFrame:
     """The history on each ``day`` of the rows. Naming the days lets Spark skip the files of all others."""
@@ -14,7 +16,13 @@ def on_days_of(history: DataFrame, rows: DataFrame, column: str = "day") -> Data
     return history.where(f"{column} IN ({listed}) OR ({column} IS NULL AND {None in days})")
 
 
-def possible_partners(history: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of the history that share their key with one of the rows. A null equals a null."""
+def possible_partners(history: DataFrame, rows: DataFrame, on: Sequence[str], *, exact: bool = True) -> DataFrame:
+    """The rows of the history that share their key with one of the rows. A null equals a null.
+
+    :param exact: turn it off where the next step compares the keys itself. If they are too many to broadcast, the
+        history is then left whole, because thinning it out would take the very shuffle that it is meant to save.
+    """
     keys = rows.select(*(F.col(column).alias(f"_{column}") for column in on)).distinct()
+    if not exact and not fits_broadcast(keys):
+        return history
     return history.join(keys, [F.col(column).eqNullSafe(F.col(f"_{column}")) for column in on], "left_semi")

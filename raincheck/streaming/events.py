@@ -46,7 +46,8 @@ def deduplicate(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     target = unique_events(warehouse)
 
     def write(batch: DataFrame, tag: str) -> None:
-        seen = stored_on_days_of(with_day(batch), target)
+        # Listing the days takes a pass over the batch, and the first one is often a whole backlog.
+        seen = stored_on_days_of(with_day(batch), target) if target.exists() else target.read()
         target.append(with_day(unseen_events(batch, seen)), tag)
 
     return each_batch(events, target, write)

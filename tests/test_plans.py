@@ -10,7 +10,7 @@ from raincheck.functions.dates import DayRange
 from raincheck.operators import events, weather
 from raincheck.plans.dataset import Dataset
 from tests import builders as b
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, settings
 
 ONE_DAY = DayRange(date(2020, 1, 6), date(2020, 1, 6))
 
@@ -41,6 +41,27 @@ def test_new_weather_is_checked_against_its_own_days_only(spark, warehouse, at_s
     assert re.search(r"PartitionFilters: \[[^]]*2020-01-06", final_plan(added))
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_a_batch_is_thinned_against_seen_events_only_while_it_is_small(spark, tmp_path, threshold):
+    def stored(name: str, *rows: dict):
+        b.write_file(tmp_path / name / "part.parquet", schemas.EVENTS, rows)
+        return spark.read.parquet(str(tmp_path / name))
+
+    sixth = b.january(6)
+    seen = stored("seen", b.event(1, "1", sixth), b.event(2, None, None), b.event(3, "3", sixth), {"id": 4})
+    copies = [b.event(5, "1", sixth), b.event(6, None, None), {"id": 7}]
+    new = [b.event(8, "1", sixth, forkid=""), b.event(8, "2", None), b.event(9, "2", None), b.event(9, "2", None)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        unseen = events.unseen_events(stored("batch", *copies, *new), seen)
+        assert_rows(unseen.select("id", "userid", "forkid"), [(8, "1", ""), (8, "2", None)])
+        plan = final_plan(unseen)
+        assert events.unseen_events(stored("nothing"), seen).isEmpty()
+    if threshold == "-1":
+        assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (2, 1, 0)
+    else:
+        assert re.search("BroadcastHashJoin .*LeftSemi", plan)
+
+
 def test_repeated_landings_are_dropped_before_the_shuffle(spark, odd):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(Dataset(spark, odd).readings()))
 
