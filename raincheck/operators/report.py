@@ -7,13 +7,15 @@ from raincheck.functions.dates import weekday
 from raincheck.operators.readings import RAIN
 from raincheck.primitives.ordering import with_rank
 from raincheck.primitives.skew import spread_join
+from raincheck.sources.scratch import checkpointed
 
 NAME_COLLATION = "en"
 
 
-def measurements(weather: DataFrame, datatype: str = RAIN) -> DataFrame:
-    """The stored rows of one datatype under the report's column names."""
-    return weather.where(F.col("datatype") == datatype).select(
+def measurements(weather: DataFrame, datatype: str | None = RAIN) -> DataFrame:
+    """The stored rows of one datatype, or with ``None`` of all, under the report's column names."""
+    rows = weather if datatype is None else weather.where(F.col("datatype") == datatype)
+    return rows.select(
         "day",
         weekday("day").alias("weekday"),
         "datatype",
@@ -24,14 +26,19 @@ def measurements(weather: DataFrame, datatype: str = RAIN) -> DataFrame:
     )
 
 
-def rows_per_name(weather: DataFrame) -> DataFrame:
-    """The ``location_count`` of each place name: its rows of all datatypes, shared by same-named places."""
-    return weather.where("location_name IS NOT NULL").groupBy("location_name").agg(F.count("*").alias("location_count"))
+def rows_per_name(weather: DataFrame, weight: str | None = None) -> DataFrame:
+    """The ``location_count`` of each place name: its rows of all datatypes, shared by same-named places.
+
+    For weather that has been counted already, pass the count as ``weight``.
+    """
+    size = F.sum(weight) if weight else F.count("*")
+    return weather.where("location_name IS NOT NULL").groupBy("location_name").agg(size.alias("location_count"))
 
 
-def with_location_count(rows: DataFrame, weather: DataFrame, spread_by: str) -> DataFrame:
+def with_location_count(rows: DataFrame, weather: DataFrame, spread_by: str, weight: str | None = None) -> DataFrame:
     """Add the ``location_count`` of each row's place name; null for a null name."""
-    return spread_join(rows, rows_per_name(weather), ["location_name"], "left", spread_by=[spread_by], like=weather)
+    counts = rows_per_name(weather, weight)
+    return spread_join(rows, counts, ["location_name"], "left", spread_by=[spread_by], like=weather)
 
 
 def _report_order() -> list[Column]:
@@ -42,10 +49,14 @@ def _report_order() -> list[Column]:
 def ranked_lines(weather: DataFrame, datatype: str = RAIN) -> DataFrame:
     """Each distinct name and measurement with its ``n_rows`` and ``report_rank``.
 
-    Ranking these instead of the rows keeps the long ties, such as a place's dry days, out of the sort.
+    Ranking these instead of the rows keeps the long ties, such as a place's dry days, out of the sort. The rows of
+    other datatypes are counted by name in the same pass, so the names' totals need no further one.
     """
-    lines = measurements(weather, datatype).groupBy("location_name", "measurement").agg(F.count("*").alias("n_rows"))
-    sized = with_location_count(lines, weather, spread_by="measurement")
+    reported = F.col("datatype") == datatype
+    keys = ["location_name", reported.alias("reported"), F.when(reported, F.col("measurement")).alias("measurement")]
+    tally = checkpointed(measurements(weather, None).groupBy(*keys).agg(F.count("*").alias("n_rows")))
+    lines = tally.where("reported").drop("reported")
+    sized = with_location_count(lines, tally, spread_by="measurement", weight="n_rows")
     return with_rank(sized, _report_order(), "report_rank", weight="n_rows")
 
 

@@ -2,13 +2,17 @@
 
 import re
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from raincheck import queries, schemas
 from raincheck.functions.dates import DayRange
-from raincheck.operators import events, weather
+from raincheck.operators import events, profiles, report, weather
+from raincheck.plans import jobs
 from raincheck.plans.dataset import Dataset
+from raincheck.primitives.rows import checksum
+from raincheck.sources.tables import Table
 from tests import builders as b
 from tests.support import assert_rows, final_plan, settings
 
@@ -62,6 +66,46 @@ def test_a_batch_is_thinned_against_seen_events_only_while_it_is_small(spark, tm
         assert re.search("BroadcastHashJoin .*LeftSemi", plan)
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator of how many have been read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
+def test_report_lines_and_their_names_totals_take_one_pass_over_the_weather(spark, at_scale):
+    one, two = Decimal("1.00"), Decimal("2.00")
+    rain = [("A", one), ("A", one), ("A", None), ("B", two), (None, one)]
+    others = [("A", "TAVG", one), ("A", "TAVG", None), ("A", None, two), ("C", "TAVG", one), (None, None, None)]
+    listed = [(name, "PRCP", value) for name, value in rain] + others
+    rows = [{"id": 1, "location_name": name, "datatype": kind, "value": value} for name, kind, value in listed]
+    stored, n_read = counting_reads(b.frame(spark, schemas.LOCATION_WEATHER, rows))
+    assert_rows(
+        report.ranked_lines(stored).select("location_name", "measurement", "n_rows", "location_count", "report_rank"),
+        [(None, one, 1, None, 1), ("A", one, 2, 6, 2), ("A", None, 1, 6, 4), ("B", two, 1, 1, 5)],
+    )
+    assert n_read.value == len(rows)
+    assert report.ranked_lines(b.frame(spark, schemas.LOCATION_WEATHER, [])).isEmpty()
+
+
+def test_lookup_results_read_the_users_once_by_id_and_once_by_login(spark, at_scale):
+    rows = [b.user(1), b.user(1), b.user(2, login=None), b.user(3)]
+    users, n_read = counting_reads(b.frame(spark, schemas.USERS, rows))
+    claims = [(1, "renamed"), (2, "free"), (4, "user3"), (5, "new"), (6, "new"), (7, "new"), (8, None), (None, "none")]
+    results = [(seq, user_id, login, "Aldby", 200) for seq, (user_id, login) in enumerate(claims)]
+    schema = "seq bigint, id bigint, login string, location string, code int, reject_reason string, username string"
+    changes = profiles.apply_results(users, b.frame(spark, schema, results), b.frame(spark, "id bigint", [(5,)]))
+    assert_rows(changes.rows.select("id", "login"), [(1, "user1"), (1, "user1"), (6, "new"), (8, None)])
+    assert_rows(changes.rejects.select("id"), [(2,), (4,), (5,), (7,), (None,)])
+    assert n_read.value == 2 * len(rows)
+    assert profiles.apply_results(users, b.frame(spark, schema, [])).rows.isEmpty()
+
+
 def test_repeated_landings_are_dropped_before_the_shuffle(spark, odd):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(Dataset(spark, odd).readings()))
 
